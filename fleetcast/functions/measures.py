@@ -1,0 +1,41 @@
+"""Exact sums and means of measured values.
+
+Sensor readings, flight hours and delays are recorded with a few decimals.
+Summing them as doubles gives a result that depends on the order in which
+Spark combines partial sums, so a rerun (or a recomputed partition after a
+lost executor) can differ in the last bits.  These aggregates sum the values
+as whole micro-units in a ``bigint`` instead: the sum is exact, order does not
+matter, and the aggregation stays on the fast fixed-width hash path.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Fixed-point resolution: values are summed in millionths.
+MICRO = 1_000_000
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def micro_units(c: Column | str) -> Column:
+    """A measured value as whole millionths."""
+    return F.round(_col(c) * F.lit(float(MICRO))).cast("long")
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a measured column, NULL when it has no value."""
+    return F.sum(micro_units(c)).cast("double") / F.lit(float(MICRO))
+
+
+def exact_sum_over(c: Column | str, window) -> Column:
+    """:func:`exact_sum` over a window frame."""
+    return F.sum(micro_units(c)).over(window).cast("double") / F.lit(float(MICRO))
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean of the non-NULL values of a measured column, NULL when none."""
+    return F.try_divide(exact_sum(c), F.count(_col(c)))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.config import FEATURES, HORIZON_DAYS, KEY, MAINTENANCE, WATCHED_SUBSYSTEM
 from fleetcast.functions.keys import month_start
+from fleetcast.functions.measures import exact_avg
 from fleetcast.functions.labels import label_from_flag
 from fleetcast.operators.interruptions import check_horizon, expand_horizon, positive_days, watched_event_days
 from fleetcast.operators.samples import daily_sensor_mean, day_lines
@@ -148,9 +149,9 @@ def feature_drift_monthly(matrix: DataFrame) -> DataFrame:
     """Monthly feature means and Maintenance share of the matrix."""
     return matrix.groupBy(month_start("day").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg("flight_hours").alias("mean_flight_hours"),
+        exact_avg("flight_hours").alias("mean_flight_hours"),
         F.avg("flight_cycles").alias("mean_flight_cycles"),
-        F.avg("delayed_minutes").alias("mean_delayed_minutes"),
+        exact_avg("delayed_minutes").alias("mean_delayed_minutes"),
         F.avg("sensor_avg").alias("mean_sensor_avg"),
         (F.count_if(F.col("label") == F.lit(MAINTENANCE)) / F.count(F.lit(1))).alias(
             "maintenance_share"

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcast.functions.measures import exact_avg
 from fleetcast.functions.keys import (
     aircraft_from_file_name,
     file_day,
@@ -99,7 +100,7 @@ def daily_sensor_mean(lines: DataFrame) -> DataFrame:
     lines with a value and ``files`` the distinct files of the day.
     """
     return lines.groupBy("aircraft_id", "day").agg(
-        F.avg("value").alias("sensor_avg"),
+        exact_avg("value").alias("sensor_avg"),
         F.count("value").alias("samples"),
         F.count_distinct("file_name").alias("files"),
     )
@@ -205,7 +206,7 @@ def flight_summary(samples: DataFrame) -> DataFrame:
         F.count("value").alias("samples"),
         first.alias("first_time"),
         last.alias("last_time"),
-        F.avg("value").alias("mean_value"),
+        exact_avg("value").alias("mean_value"),
     )
     return per_file.select(
         "file_name",
@@ -432,5 +433,5 @@ def file_day_means(lines: DataFrame) -> DataFrame:
     return lines.groupBy("aircraft_id", "day_token").agg(
         F.count_distinct("file_name").alias("files"),
         F.count("value").alias("samples"),
-        F.avg("value").alias("sensor_avg"),
+        exact_avg("value").alias("sensor_avg"),
     )

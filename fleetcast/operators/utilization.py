@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.keys import month_start
+from fleetcast.functions.measures import exact_sum, exact_sum_over
 
 KPI_COLUMNS = ["flight_hours", "flight_cycles", "delayed_minutes"]
 
@@ -107,9 +108,9 @@ def rolling_7day_utilization(resolved: DataFrame, days: int = 7) -> DataFrame:
     return resolved.select(
         "aircraft_id",
         "day",
-        F.sum("flight_hours").over(w).alias("hours_7d"),
+        exact_sum_over("flight_hours", w).alias("hours_7d"),
         F.sum("flight_cycles").over(w).alias("cycles_7d"),
-        F.sum("delayed_minutes").over(w).alias("delay_7d"),
+        exact_sum_over("delayed_minutes", w).alias("delay_7d"),
         F.count(F.lit(1)).over(w).alias("days_7d"),
     )
 
@@ -119,9 +120,9 @@ def monthly_utilization_rollup(resolved: DataFrame) -> DataFrame:
     month = month_start("day").alias("month")
     rolled = resolved.rollup(month, "aircraft_id").agg(
         F.count(F.lit(1)).alias("days"),
-        F.coalesce(F.sum("flight_hours"), F.lit(0.0)).alias("flight_hours"),
+        F.coalesce(exact_sum("flight_hours"), F.lit(0.0)).alias("flight_hours"),
         F.coalesce(F.sum("flight_cycles"), F.lit(0)).cast("bigint").alias("flight_cycles"),
-        F.coalesce(F.sum("delayed_minutes"), F.lit(0.0)).alias("delayed_minutes"),
+        F.coalesce(exact_sum("delayed_minutes"), F.lit(0.0)).alias("delayed_minutes"),
         F.grouping_id().alias("gid"),
     )
     level = (
@@ -148,7 +149,7 @@ def top_delay_aircraft_monthly(resolved: DataFrame, k: int = 10) -> DataFrame:
     """
     per_month = (
         resolved.groupBy(month_start("day").alias("month"), "aircraft_id")
-        .agg(F.sum("delayed_minutes").alias("delay"))
+        .agg(exact_sum("delayed_minutes").alias("delay"))
         .where(F.col("delay").isNotNull())
     )
     w = Window.partitionBy("month").orderBy(F.col("delay").desc(), F.col("aircraft_id").asc())
@@ -163,9 +164,9 @@ def fleet_daily_totals(resolved: DataFrame, interruptions: DataFrame, watched: s
     """Fleet totals per day: aircraft reporting, KPIs and interruptions started."""
     kpis = resolved.groupBy("day").agg(
         F.count(F.lit(1)).alias("aircraft"),
-        F.sum("flight_hours").alias("flight_hours"),
+        exact_sum("flight_hours").alias("flight_hours"),
         F.sum("flight_cycles").alias("flight_cycles"),
-        F.sum("delayed_minutes").alias("delayed_minutes"),
+        exact_sum("delayed_minutes").alias("delayed_minutes"),
     )
     events = (
         interruptions.where(F.col("start_time").isNotNull())

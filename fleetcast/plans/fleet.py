@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.config import HORIZON_DAYS, WATCHED_SUBSYSTEM
+from fleetcast.functions import sql
+from fleetcast.functions.measures import exact_sum
 from fleetcast.functions.keys import (
     aircraft_from_file_name,
     file_day,
@@ -176,7 +178,7 @@ def interruption_rate_per_flight_hour(spark: SparkSession, tables_dir: str) -> D
     """Interruptions per thousand flight hours per aircraft and month."""
     hours = resolved_utilization(spark, tables_dir).groupBy(
         "aircraft_id", month_start("day").alias("month")
-    ).agg(F.sum("flight_hours").alias("flight_hours"))
+    ).agg(exact_sum("flight_hours").alias("flight_hours"))
     events = (
         read_interruptions(spark, tables_dir)
         .where(F.col("start_time").isNotNull())
@@ -324,7 +326,7 @@ def hours_vs_sensor_airtime(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("line_time").alias("first"),
         F.max("line_time").alias("last"),
     )
-    airtime = F.when(F.col("readable") >= 2, seconds_between("first", "last") / F.lit(3600.0)).otherwise(F.lit(0.0))
+    airtime = F.when(F.col("readable") >= 2, seconds_between("first", "last")).otherwise(F.lit(0))
     per_day = (
         per_file.select(
             aircraft_from_file_name("file_name").alias("aircraft_id"),
@@ -333,7 +335,7 @@ def hours_vs_sensor_airtime(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("day").isNotNull())
         .groupBy("aircraft_id", "day")
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("airtime").alias("airtime_hours"))
+        .agg(F.count(F.lit(1)).alias("files"), (F.sum("airtime") / F.lit(3600.0)).alias("airtime_hours"))
     )
     util = resolved_utilization(spark, tables_dir).select("aircraft_id", "day", "flight_hours")
     return util.join(per_day, ["aircraft_id", "day"], "inner").select(
@@ -344,3 +346,217 @@ def hours_vs_sensor_airtime(spark: SparkSession, tables_dir: str) -> DataFrame:
         "flight_hours",
         (F.col("flight_hours") - F.col("airtime_hours")).alias("diff_hours"),
     )
+
+
+# Reference statements in DuckDB SQL of what the jobs above return, over the
+# source tables registered as views under their names.
+
+LATEST_UTILIZATION_SQL = f"""
+WITH v AS (SELECT aircraft_id, day, count(DISTINCT (flight_hours, flight_cycles, delayed_minutes, loaded_at))
+                  AS versions FROM utilization GROUP BY aircraft_id, day)
+SELECT r.aircraft_id, r.day, r.flight_hours, r.flight_cycles, r.delayed_minutes, r.loaded_at, v.versions
+FROM ({sql.RESOLVED_UTILIZATION}) r JOIN v USING (aircraft_id, day)
+"""
+
+UPSERT_UTILIZATION_SQL = f"""
+SELECT aircraft_id, day, flight_hours, flight_cycles, delayed_minutes, loaded_at
+FROM ({sql.RESOLVED_UTILIZATION})
+"""
+
+LOAD_UTILIZATION_SQL = """
+SELECT aircraft_id, day, flight_hours, flight_cycles, delayed_minutes,
+       count(*) OVER (PARTITION BY aircraft_id, day) AS key_rows
+FROM utilization
+"""
+
+DUPLICATE_UTILIZATION_KEYS_SQL = """
+SELECT aircraft_id, day, count(*) AS rows,
+       count(DISTINCT (flight_hours, flight_cycles, delayed_minutes)) AS versions,
+       count(DISTINCT (flight_hours, flight_cycles, delayed_minutes)) = 1 AS identical,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM utilization GROUP BY aircraft_id, day HAVING count(*) >= 2
+"""
+
+ROLLING_7DAY_UTILIZATION_SQL = f"""
+WITH r AS ({sql.RESOLVED_UTILIZATION})
+SELECT a.aircraft_id, a.day, {sql.exact_sum('b.flight_hours')} AS hours_7d, sum(b.flight_cycles) AS cycles_7d,
+       {sql.exact_sum('b.delayed_minutes')} AS delay_7d, count(*) AS days_7d
+FROM r a JOIN r b ON a.aircraft_id = b.aircraft_id AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.aircraft_id, a.day
+"""
+
+MONTHLY_UTILIZATION_ROLLUP_SQL = f"""
+WITH r AS (SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM ({sql.RESOLVED_UTILIZATION}))
+SELECT 'aircraft_month' AS level, aircraft_id, month, count(*) AS days,
+       coalesce({sql.exact_sum('flight_hours')}, 0) AS flight_hours, coalesce(sum(flight_cycles), 0) AS flight_cycles,
+       coalesce({sql.exact_sum('delayed_minutes')}, 0) AS delayed_minutes FROM r GROUP BY aircraft_id, month
+UNION ALL
+SELECT 'month', NULL, month, count(*), coalesce({sql.exact_sum('flight_hours')}, 0), coalesce(sum(flight_cycles), 0),
+       coalesce({sql.exact_sum('delayed_minutes')}, 0) FROM r GROUP BY month
+UNION ALL
+SELECT 'total', NULL, NULL, count(*), coalesce({sql.exact_sum('flight_hours')}, 0), coalesce(sum(flight_cycles), 0),
+       coalesce({sql.exact_sum('delayed_minutes')}, 0) FROM r
+"""
+
+TOP_DELAY_AIRCRAFT_MONTHLY_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, aircraft_id,
+                  {sql.exact_sum('delayed_minutes')} AS delay
+           FROM ({sql.RESOLVED_UTILIZATION}) GROUP BY ALL HAVING sum(delayed_minutes) IS NOT NULL),
+k AS (SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY delay DESC, aircraft_id ASC) AS INT)
+             AS rank, aircraft_id, delay FROM m)
+SELECT * FROM k WHERE rank <= 10
+"""
+
+FLEET_DAILY_TOTALS_SQL = f"""
+WITH k AS (SELECT day, count(*) AS aircraft, {sql.exact_sum('flight_hours')} AS fh, sum(flight_cycles) AS fc,
+                  {sql.exact_sum('delayed_minutes')} AS dm FROM ({sql.RESOLVED_UTILIZATION}) GROUP BY day),
+e AS (SELECT CAST(start_time AS DATE) AS day, count(*) AS n, count(*) FILTER (WHERE subsystem = '3453') AS w
+      FROM interruptions WHERE start_time IS NOT NULL GROUP BY ALL)
+SELECT coalesce(k.day, e.day) AS day, coalesce(aircraft, 0) AS aircraft, coalesce(fh, 0) AS flight_hours,
+       coalesce(fc, 0) AS flight_cycles, coalesce(dm, 0) AS delayed_minutes,
+       coalesce(n, 0) AS interruptions, coalesce(w, 0) AS watched
+FROM k FULL OUTER JOIN e ON k.day = e.day
+"""
+
+LOOKUP_AIRCRAFT_DAY_SQL = f"""
+WITH target AS (
+  SELECT aircraft_id AS a, {sql.REQUESTED_DAY} AS d FROM prediction_requests
+  WHERE {sql.REQUESTED_DAY} IS NOT NULL ORDER BY request_id LIMIT 1)
+SELECT aircraft_id, day, flight_hours, flight_cycles, delayed_minutes, loaded_at
+FROM utilization, target WHERE aircraft_id = target.a AND day = target.d
+"""
+
+WATCHED_EVENT_DAYS_SQL = """
+SELECT aircraft_id, CAST(start_time AS DATE) AS event_day, count(*) AS reports
+FROM interruptions WHERE subsystem = '3453' AND start_time IS NOT NULL GROUP BY ALL
+"""
+
+POSITIVE_DAYS_SQL = """
+WITH e AS (SELECT DISTINCT aircraft_id, CAST(start_time AS DATE) AS event_day
+           FROM interruptions WHERE subsystem = '3453' AND start_time IS NOT NULL),
+d AS (SELECT aircraft_id, event_day, CAST(unnest(generate_series(event_day - INTERVAL 6 DAY,
+             CAST(event_day AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM e)
+SELECT aircraft_id, day, min(event_day) AS next_event_day FROM d GROUP BY aircraft_id, day
+"""
+
+MAINTENANCE_EPISODES_SQL = f"""
+WITH p AS ({POSITIVE_DAYS_SQL}),
+g AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY aircraft_id ORDER BY day) AS INT) AS run FROM p)
+SELECT aircraft_id, min(day) AS first_day, max(day) AS last_day,
+       CAST(max(day) - min(day) + 1 AS INT) AS days, count(*) FILTER (WHERE day = next_event_day) AS events
+FROM g GROUP BY aircraft_id, run
+"""
+
+DAYS_TO_NEXT_INTERRUPTION_SQL = """
+WITH k AS (SELECT DISTINCT aircraft_id, day FROM utilization),
+e AS (SELECT DISTINCT aircraft_id, CAST(start_time AS DATE) AS event_day
+      FROM interruptions WHERE subsystem = '3453' AND start_time IS NOT NULL)
+SELECT aircraft_id, day, next_event_day, CAST(next_event_day - day AS INT) AS days_to_next
+FROM (SELECT k.aircraft_id, k.day,
+             (SELECT min(event_day) FROM e WHERE e.aircraft_id = k.aircraft_id AND e.event_day >= k.day)
+               AS next_event_day
+      FROM k)
+"""
+
+DAYS_SINCE_LAST_INTERRUPTION_SQL = """
+WITH k AS (SELECT DISTINCT aircraft_id, day FROM utilization),
+c AS (SELECT k.aircraft_id, k.day, i.start_time, i.subsystem, i.report_id
+      FROM k LEFT JOIN interruptions i ON i.aircraft_id = k.aircraft_id AND i.start_time IS NOT NULL
+           AND CAST(i.start_time AS DATE) <= k.day
+      QUALIFY row_number() OVER (PARTITION BY k.aircraft_id, k.day
+                                 ORDER BY i.start_time DESC NULLS LAST, i.report_id ASC) = 1)
+SELECT aircraft_id, day, start_time AS last_start_time, subsystem AS last_subsystem,
+       report_id AS last_report_id, CAST(day - CAST(start_time AS DATE) AS INT) AS days_since
+FROM c
+"""
+
+REPEATED_INTERRUPTIONS_SQL = """
+SELECT aircraft_id, start_time, subsystem, count(*) AS reports, min(report_id) AS first_report_id,
+       list_sort(list(report_id)) AS report_ids,
+       list_sort(list(DISTINCT kind) FILTER (WHERE kind IS NOT NULL)) AS kinds
+FROM interruptions GROUP BY aircraft_id, start_time, subsystem HAVING count(*) >= 2
+"""
+
+SUBSYSTEM_INTERRUPTION_SUMMARY_SQL = """
+SELECT subsystem, kind, count(*) AS reports, count(DISTINCT (aircraft_id, start_time)) AS events,
+       count(DISTINCT aircraft_id) AS aircraft, sum(duration_minutes) AS duration_minutes,
+       count(*) FILTER (WHERE reported_at > start_time + INTERVAL 7 DAY) AS late_reports
+FROM interruptions GROUP BY subsystem, kind
+"""
+
+INTERRUPTION_REPORT_LAG_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', start_time) AS DATE) AS month,
+                  date_diff('second', start_time, reported_at) / 3600.0 AS lag, subsystem
+           FROM interruptions WHERE start_time IS NOT NULL)
+SELECT month, count(*) AS reports, quantile_cont(lag, 0.5) AS median_lag_hours, max(lag) AS max_lag_hours,
+       count(*) FILTER (WHERE lag > 168) AS late_reports,
+       count(*) FILTER (WHERE lag > 168 AND subsystem = '3453') AS watched_late
+FROM r GROUP BY month
+"""
+
+LOAD_INTERRUPTIONS_SQL = """
+SELECT report_id, aircraft_id, start_time, CAST(start_time AS DATE) AS start_day, subsystem
+FROM interruptions WHERE subsystem = '3453'
+"""
+
+INTERRUPTION_RATE_PER_FLIGHT_HOUR_SQL = f"""
+WITH h AS (SELECT aircraft_id, CAST(date_trunc('month', day) AS DATE) AS month,
+                  {sql.exact_sum('flight_hours')} AS fh
+           FROM ({sql.RESOLVED_UTILIZATION}) GROUP BY ALL),
+e AS (SELECT aircraft_id, CAST(date_trunc('month', start_time) AS DATE) AS month,
+             count(DISTINCT (start_time, subsystem)) AS n
+      FROM interruptions WHERE start_time IS NOT NULL GROUP BY ALL),
+j AS (SELECT coalesce(h.aircraft_id, e.aircraft_id) AS aircraft_id, coalesce(h.month, e.month) AS month,
+             coalesce(fh, 0) AS flight_hours, coalesce(n, 0) AS interruptions
+      FROM h FULL OUTER JOIN e ON h.aircraft_id = e.aircraft_id AND h.month = e.month)
+SELECT *, CASE WHEN flight_hours <> 0 THEN interruptions * 1000.0 / flight_hours END AS rate_per_1000h FROM j
+"""
+
+AIRCRAFT_DATA_COVERAGE_SQL = f"""
+WITH k AS (SELECT DISTINCT aircraft_id, day FROM utilization),
+s AS (SELECT DISTINCT {sql.AIRCRAFT} AS aircraft_id, {sql.LINE_DAY} AS day FROM flight_samples
+      WHERE {sql.LINE_DAY} IS NOT NULL),
+d AS (SELECT coalesce(k.aircraft_id, s.aircraft_id) AS aircraft_id, coalesce(k.day, s.day) AS day,
+             k.day IS NOT NULL AS in_k, s.day IS NOT NULL AS in_s
+      FROM k FULL OUTER JOIN s ON k.aircraft_id = s.aircraft_id AND k.day = s.day),
+a AS (SELECT aircraft_id, count(*) FILTER (WHERE in_k) AS kpi_days, count(*) FILTER (WHERE in_s) AS sensor_days,
+             count(*) FILTER (WHERE in_k AND in_s) AS both_days, min(day) AS first_day, max(day) AS last_day
+      FROM d GROUP BY aircraft_id),
+r AS (SELECT aircraft_id, count(*) AS n FROM interruptions GROUP BY aircraft_id)
+SELECT coalesce(a.aircraft_id, r.aircraft_id) AS aircraft_id, coalesce(kpi_days, 0) AS kpi_days,
+       coalesce(sensor_days, 0) AS sensor_days, coalesce(both_days, 0) AS both_days,
+       coalesce(n, 0) AS interruption_reports, first_day, last_day
+FROM a FULL OUTER JOIN r ON a.aircraft_id = r.aircraft_id
+"""
+
+ORPHAN_SENSOR_DAYS_SQL = f"""
+SELECT aircraft_id, day, samples, files FROM ({sql.DAILY_MEANS}) d
+WHERE NOT EXISTS (SELECT 1 FROM utilization u WHERE u.aircraft_id = d.aircraft_id AND u.day = d.day)
+"""
+
+KPI_DAYS_WITHOUT_SAMPLES_SQL = f"""
+WITH s AS (SELECT DISTINCT {sql.AIRCRAFT} AS aircraft_id, {sql.LINE_DAY} AS day FROM flight_samples)
+SELECT aircraft_id, day, count(*) AS kpi_rows, coalesce(bool_or(flight_cycles > 0), false) AS flew
+FROM utilization u WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.aircraft_id = u.aircraft_id AND s.day = u.day)
+GROUP BY aircraft_id, day
+"""
+
+CYCLES_VS_FLIGHT_FILES_SQL = f"""
+WITH f AS (SELECT {sql.AIRCRAFT} AS aircraft_id, {sql.FILE_DAY} AS day, count(*) AS files
+           FROM (SELECT DISTINCT file_name FROM flight_samples) WHERE {sql.FILE_DAY} IS NOT NULL GROUP BY ALL),
+j AS (SELECT coalesce(r.aircraft_id, f.aircraft_id) AS aircraft_id, coalesce(r.day, f.day) AS day,
+             r.aircraft_id IS NOT NULL AS has_kpi, r.flight_cycles, coalesce(f.files, 0) AS files
+      FROM ({sql.RESOLVED_UTILIZATION}) r FULL OUTER JOIN f ON r.aircraft_id = f.aircraft_id AND r.day = f.day)
+SELECT aircraft_id, day, has_kpi, flight_cycles, files, files - flight_cycles AS diff
+FROM j WHERE NOT has_kpi OR flight_cycles IS NULL OR flight_cycles <> files
+"""
+
+HOURS_VS_SENSOR_AIRTIME_SQL = f"""
+WITH l AS (SELECT file_name, {sql.LINE_TIME} AS t FROM ({sql.LATEST_LINES})),
+pf AS (SELECT file_name, CASE WHEN count(t) >= 2 THEN date_diff('second', min(t), max(t)) ELSE 0 END
+              AS airtime FROM l GROUP BY file_name),
+pd AS (SELECT {sql.AIRCRAFT} AS aircraft_id, {sql.FILE_DAY} AS day, count(*) AS files,
+              sum(airtime) / 3600.0 AS airtime_hours FROM pf WHERE {sql.FILE_DAY} IS NOT NULL GROUP BY ALL)
+SELECT r.aircraft_id, r.day, files, airtime_hours, r.flight_hours, r.flight_hours - airtime_hours AS diff_hours
+FROM ({sql.RESOLVED_UTILIZATION}) r JOIN pd ON r.aircraft_id = pd.aircraft_id AND r.day = pd.day
+"""

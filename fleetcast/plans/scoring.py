@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.config import FEATURES
+from fleetcast.functions import sql
+from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import model as mdl
 from fleetcast.operators import requests as rops
 from fleetcast.operators import samples as sops
@@ -93,7 +95,7 @@ def score_fleet_day(spark: SparkSession, tables_dir: str, day: dt.date | str | N
         )
     files = samples.where(F.col("sample_time").startswith(target.isoformat())).select("file_name").distinct()
     lines = sops.day_lines(samples.join(files, "file_name", "left_semi")).where(F.col("day") == F.lit(target))
-    means = lines.groupBy("aircraft_id").agg(F.avg("value").alias("sensor_avg"))
+    means = lines.groupBy("aircraft_id").agg(exact_avg("value").alias("sensor_avg"))
     kpis = latest_utilization(util.where(F.col("day") == F.lit(target)), with_versions=False)
     rows = kpis.join(means, "aircraft_id", "inner")
     eligible = F.lit(True)
@@ -161,3 +163,35 @@ def run_forecast_from_stage(
         read_utilization(spark, tables_dir),
         read_flight_samples(spark, tables_dir),
     )
+
+
+# Reference statements in DuckDB SQL of what the jobs above return, over the
+# source tables registered as views under their names.
+
+VALIDATE_PREDICTION_REQUESTS_SQL = f"""
+WITH r AS (SELECT *, {sql.REQUESTED_DAY} AS day,
+                  min(request_id) OVER (PARTITION BY aircraft_id, requested_day) AS first_request_id
+           FROM prediction_requests),
+k AS (SELECT DISTINCT aircraft_id FROM utilization)
+SELECT request_id, r.aircraft_id, requested_day, day, k.aircraft_id IS NOT NULL AS known_aircraft,
+       first_request_id,
+       CASE WHEN day IS NULL THEN 'bad_day' WHEN k.aircraft_id IS NULL THEN 'unknown_aircraft'
+            WHEN first_request_id <> request_id THEN 'repeat' ELSE 'ok' END AS status
+FROM r LEFT JOIN k ON r.aircraft_id = k.aircraft_id
+"""
+
+REQUEST_FEATURES_SQL = f"""
+WITH r AS (SELECT request_id, aircraft_id, {sql.REQUESTED_DAY} AS day FROM prediction_requests),
+cur AS ({sql.RESOLVED_UTILIZATION}),
+cnt AS (SELECT aircraft_id, day, count(*) AS kpi_rows FROM utilization GROUP BY ALL),
+fm AS (SELECT {sql.AIRCRAFT} AS aircraft_id, substr(file_name, 1, 6) AS token,
+              count(DISTINCT file_name) AS files, count(value) AS samples, {sql.exact_avg('value')} AS sensor_avg
+       FROM ({sql.LATEST_LINES}) GROUP BY ALL)
+SELECT r.request_id, r.aircraft_id, r.day, coalesce(cnt.kpi_rows, 0) AS kpi_rows,
+       cur.flight_hours, cur.flight_cycles, cur.delayed_minutes,
+       coalesce(fm.files, 0) AS files, coalesce(fm.samples, 0) AS samples, fm.sensor_avg
+FROM r
+LEFT JOIN cnt ON cnt.aircraft_id = r.aircraft_id AND cnt.day = r.day
+LEFT JOIN cur ON cur.aircraft_id = r.aircraft_id AND cur.day = r.day
+LEFT JOIN fm ON fm.aircraft_id = r.aircraft_id AND fm.token = strftime(r.day, '%d%m%y')
+"""

@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.functions import sql
 from fleetcast.functions.keys import aircraft_from_file_name, line_day, month_start
+from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import samples as ops
 from fleetcast.sources.tables import read_flight_samples
 from fleetcast.workspace import work_dir
@@ -160,7 +162,7 @@ def flight_files_for_aircraft_day(
     return lines.agg(
         F.count_distinct("file_name").alias("files"),
         F.count("value").alias("samples"),
-        F.avg("value").alias("sensor_avg"),
+        exact_avg("value").alias("sensor_avg"),
     ).select(
         F.lit(aircraft).alias("aircraft_id"),
         F.lit(day).alias("day"),
@@ -193,3 +195,150 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(
         "file_name", "line_no", "aircraft_id", "file_day", "day", "value", "received_at"
     )
+
+
+# Reference statements in DuckDB SQL of what the jobs above return, over the
+# source tables registered as views under their names.
+
+DAILY_SENSOR_MEAN_SQL = sql.DAILY_MEANS
+
+SENSOR_DAILY_STATS_SQL = f"""
+SELECT aircraft_id, day, count(value) AS samples, count(*) - count(value) AS missing,
+       min(value) AS min_value, max(value) AS max_value, stddev_samp(value) AS std_value
+FROM ({sql.DAY_LINES}) GROUP BY aircraft_id, day
+"""
+
+SENSOR_DAILY_MEDIAN_SQL = f"""
+SELECT aircraft_id, day, count(value) AS samples,
+       quantile_cont(value, 0.5) AS median_value, quantile_cont(value, 0.95) AS p95_value
+FROM ({sql.DAY_LINES}) WHERE value IS NOT NULL GROUP BY aircraft_id, day
+"""
+
+SENSOR_ANOMALY_DAYS_SQL = f"""
+WITH d AS (SELECT aircraft_id, day, sensor_avg FROM ({sql.DAILY_MEANS}) WHERE sensor_avg IS NOT NULL),
+lvl AS (SELECT aircraft_id, count(*) AS n, avg(sensor_avg) AS aircraft_mean,
+               stddev_pop(sensor_avg) AS aircraft_std FROM d GROUP BY aircraft_id)
+SELECT d.aircraft_id, d.day, d.sensor_avg, lvl.aircraft_mean, lvl.aircraft_std,
+       (d.sensor_avg - lvl.aircraft_mean) / lvl.aircraft_std AS z
+FROM d JOIN lvl USING (aircraft_id)
+WHERE lvl.n >= 2 AND lvl.aircraft_std > 0
+  AND abs((d.sensor_avg - lvl.aircraft_mean) / lvl.aircraft_std) > 3
+"""
+
+DEDUPE_FLIGHT_SAMPLES_SQL = """
+SELECT file_name, line_no, arg_max_null(sample_time, received_at) AS sample_time,
+       arg_max_null(value, received_at) AS value, max(received_at) AS received_at, count(*) AS copies
+FROM flight_samples GROUP BY file_name, line_no
+"""
+
+SENSOR_VALUE_HISTOGRAM_SQL = f"""
+WITH v AS (
+  SELECT {sql.AIRCRAFT} AS aircraft_id,
+         CAST(CASE WHEN value < 0 THEN -5 WHEN value >= 200 THEN 200
+                   ELSE floor(value / 5) * 5 END AS DOUBLE) AS bin_low
+  FROM ({sql.LATEST_LINES}) WHERE value IS NOT NULL)
+SELECT aircraft_id, bin_low, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY aircraft_id) AS share
+FROM v GROUP BY aircraft_id, bin_low
+"""
+
+FLIGHT_SUMMARY_SQL = f"""
+WITH l AS (SELECT file_name, line_no, value, {sql.LINE_TIME} AS t FROM ({sql.LATEST_LINES}))
+SELECT file_name, {sql.AIRCRAFT} AS aircraft_id, {sql.FILE_DAY} AS file_day,
+       count(*) AS lines, count(value) AS samples, min(t) AS first_time, max(t) AS last_time,
+       date_diff('second', min(t), max(t)) / 60.0 AS duration_minutes, {sql.exact_avg('value')} AS mean_value
+FROM l GROUP BY file_name
+"""
+
+MIDNIGHT_CROSSING_FLIGHTS_SQL = f"""
+WITH l AS (SELECT file_name, {sql.LINE_DAY} AS day FROM ({sql.LATEST_LINES})),
+f AS (SELECT file_name, min(day) AS first_day, max(day) AS last_day FROM l
+      WHERE day IS NOT NULL GROUP BY file_name)
+SELECT f.file_name, {sql.AIRCRAFT} AS aircraft_id, {sql.FILE_DAY} AS file_day, first_day, last_day,
+       (SELECT count(*) FROM l WHERE l.file_name = f.file_name AND l.day > f.first_day) AS next_day_lines
+FROM f WHERE last_day > first_day
+"""
+
+FILE_DAY_MISMATCH_SQL = f"""
+WITH l AS (SELECT file_name, line_no, {sql.LINE_DAY} AS day FROM ({sql.LATEST_LINES})),
+f AS (SELECT file_name, arg_min(day, line_no) AS first_line_day FROM l
+      WHERE day IS NOT NULL GROUP BY file_name)
+SELECT file_name, {sql.FILE_DAY} AS file_day, first_line_day,
+       coalesce({sql.FILE_DAY_SWAPPED} = first_line_day, false) AS swapped
+FROM f WHERE {sql.FILE_DAY} IS NULL OR {sql.FILE_DAY} <> first_line_day
+"""
+
+LATE_FILE_DELIVERIES_SQL = f"""
+WITH f AS (
+  SELECT file_name, max({sql.LINE_TIME}) AS last_sample, min(received_at) AS first_received,
+         count(DISTINCT received_at) AS deliveries
+  FROM flight_samples GROUP BY file_name)
+SELECT file_name, {sql.AIRCRAFT} AS aircraft_id, last_sample, first_received,
+       date_diff('second', last_sample, first_received) / 3600.0 AS lateness_hours, deliveries
+FROM f WHERE last_sample IS NOT NULL
+  AND date_diff('second', last_sample, first_received) / 3600.0 > 24
+"""
+
+SAMPLING_INTERVAL_PROFILE_SQL = f"""
+WITH l AS (SELECT file_name, line_no, {sql.LINE_TIME} AS t FROM ({sql.LATEST_LINES})),
+lines AS (SELECT file_name, count(*) AS lines FROM l GROUP BY file_name),
+g AS (SELECT file_name, date_diff('second', lag(t) OVER (PARTITION BY file_name ORDER BY line_no), t) AS gap
+      FROM l WHERE t IS NOT NULL),
+c AS (SELECT file_name, gap, count(*) AS n FROM g WHERE gap IS NOT NULL GROUP BY file_name, gap),
+m AS (SELECT file_name, gap AS interval_s FROM c
+      QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY n DESC, gap ASC) = 1)
+SELECT {sql.AIRCRAFT} AS aircraft_id, interval_s, count(*) AS files, sum(lines) AS lines
+FROM m JOIN lines USING (file_name) GROUP BY aircraft_id, interval_s
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH d AS (SELECT DISTINCT file_name, received_at, line_no, sample_time, value FROM flight_samples),
+per_delivery AS (SELECT file_name, received_at, count(*) AS n FROM d GROUP BY file_name, received_at),
+per_file AS (SELECT file_name, count(*) AS deliveries, min(received_at) AS first_received,
+                    max(received_at) AS last_received, min(n) AS smallest
+             FROM per_delivery GROUP BY file_name HAVING count(*) >= 2),
+u AS (SELECT file_name, count(*) AS union_lines FROM
+        (SELECT DISTINCT file_name, line_no, sample_time, value FROM d) GROUP BY file_name),
+ln AS (SELECT file_name, count(DISTINCT line_no) AS lines FROM d GROUP BY file_name)
+SELECT p.file_name, deliveries, first_received, last_received, lines, smallest = union_lines AS same_content
+FROM per_file p JOIN u USING (file_name) JOIN ln USING (file_name)
+"""
+
+INVALID_FILE_NAMES_SQL = f"""
+WITH n AS (SELECT file_name, count(DISTINCT line_no) AS lines FROM flight_samples GROUP BY file_name),
+r AS (SELECT file_name, lines,
+        CASE WHEN NOT suffix(file_name, '.csv') THEN 'extension'
+             WHEN {sql.FILE_DAY} IS NULL THEN 'day_token'
+             WHEN substr(file_name, 7, 1) <> '-'
+               OR (CASE WHEN length(file_name) >= 11 THEN substr(file_name, length(file_name) - 10, 1)
+                        ELSE '' END) <> '-' THEN 'separator'
+             WHEN NOT regexp_full_match({sql.AIRCRAFT}, '[A-Z]{{2}}-[A-Z]{{3}}') THEN 'aircraft'
+        END AS reason FROM n)
+SELECT file_name, reason, lines FROM r WHERE reason IS NOT NULL
+"""
+
+APPROX_TOP_AIRCRAFT_BY_SAMPLES_SQL = f"""
+WITH r AS (SELECT date_trunc('month', {sql.LINE_DAY}) AS month, {sql.AIRCRAFT} AS aircraft_id
+           FROM flight_samples WHERE {sql.LINE_DAY} IS NOT NULL),
+c AS (SELECT CAST(month AS DATE) AS month, aircraft_id, count(*) AS lines FROM r GROUP BY ALL),
+t AS (SELECT month, sum(lines) AS n FROM c GROUP BY month)
+SELECT month, aircraft_id, CAST(lines AS DOUBLE) AS lines_estimate, lines / n AS share_estimate
+FROM c JOIN t USING (month) WHERE lines >= 0.05 * n
+"""
+
+FLIGHT_FILES_FOR_AIRCRAFT_DAY_SQL = f"""
+WITH target AS (
+  SELECT aircraft_id AS a, {sql.REQUESTED_DAY} AS d FROM prediction_requests
+  WHERE {sql.REQUESTED_DAY} IS NOT NULL ORDER BY request_id LIMIT 1),
+l AS (SELECT x.* FROM ({sql.LATEST_LINES}) x, target
+      WHERE substr(file_name, 1, 6) = strftime(target.d, '%d%m%y') AND {sql.AIRCRAFT} = target.a)
+SELECT target.a AS aircraft_id, target.d AS day, (SELECT count(DISTINCT file_name) FROM l) AS files,
+       (SELECT count(value) FROM l) AS samples, (SELECT {sql.exact_avg('value')} FROM l) AS sensor_avg
+FROM target
+"""
+
+INGEST_FLIGHT_SAMPLES_SQL = f"""
+SELECT file_name, line_no, {sql.AIRCRAFT} AS aircraft_id, {sql.FILE_DAY} AS file_day,
+       {sql.LINE_DAY} AS day, value, received_at
+FROM ({sql.LATEST_LINES}) WHERE {sql.LINE_DAY} IS NOT NULL
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 import fleetcast
 from fleetcast.config import FEATURES, HORIZON_DAYS, SEED, WATCHED_SUBSYSTEM
+from fleetcast.functions import sql
 from fleetcast.functions.keys import month_start
 from fleetcast.operators import matrix as mops
 from fleetcast.operators import model as mdl
@@ -352,3 +353,79 @@ def censored_horizon_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matrix rows whose horizon runs past the end of the interruption log."""
     return mops.censored_horizon_days(saved_matrix(spark, tables_dir), read_interruptions(spark, tables_dir))
 
+
+
+# Reference statements in DuckDB SQL of what the jobs above return, over the
+# source tables registered as views under their names.
+
+BUILD_TRAINING_MATRIX_SQL = sql.MATRIX
+
+KPI_SENSOR_JOIN_SQL = sql.FEATURE_ROWS
+
+MATRIX_ROUND_TRIP_SQL = sql.MATRIX
+
+CAST_AND_ENCODE_MATRIX_SQL = f"""
+SELECT aircraft_id, day, flight_hours, flight_cycles, delayed_minutes, sensor_avg,
+       CASE label WHEN 'NonMaintenance' THEN 0 WHEN 'Maintenance' THEN 1 END AS y,
+       flight_hours IS NOT NULL AND flight_cycles IS NOT NULL AND delayed_minutes IS NOT NULL
+         AND sensor_avg IS NOT NULL AND label IN ('NonMaintenance', 'Maintenance') AS valid
+FROM ({sql.MATRIX})
+"""
+
+MAJORITY_BASELINE_SQL = f"""
+WITH c AS (SELECT count(*) AS n_rows, count(*) FILTER (WHERE label = 'Maintenance') AS n_maintenance,
+                  count(*) FILTER (WHERE label = 'NonMaintenance') AS n_non_maintenance FROM ({sql.MATRIX}))
+SELECT *, CASE WHEN n_maintenance > n_non_maintenance THEN 'Maintenance' ELSE 'NonMaintenance' END
+          AS majority_label,
+       CASE WHEN n_rows > 0 THEN greatest(n_maintenance, n_non_maintenance) / n_rows END AS majority_accuracy
+FROM c
+"""
+
+LABEL_BALANCE_BY_AIRCRAFT_SQL = f"""
+SELECT aircraft_id, count(*) AS rows, count(*) FILTER (WHERE label = 'Maintenance') AS maintenance_rows,
+       count(*) FILTER (WHERE label = 'Maintenance') / count(*) AS share,
+       min(day) AS first_day, max(day) AS last_day
+FROM ({sql.MATRIX}) GROUP BY aircraft_id
+"""
+
+FEATURE_DRIFT_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS rows,
+       {sql.exact_avg('flight_hours')} AS mean_flight_hours, avg(flight_cycles) AS mean_flight_cycles,
+       {sql.exact_avg('delayed_minutes')} AS mean_delayed_minutes, avg(sensor_avg) AS mean_sensor_avg,
+       count(*) FILTER (WHERE label = 'Maintenance') / count(*) AS maintenance_share
+FROM ({sql.MATRIX}) GROUP BY ALL
+"""
+
+HORIZON_SENSITIVITY_SQL = f"""
+WITH m AS ({sql.MATRIX}),
+e AS (SELECT DISTINCT aircraft_id, CAST(start_time AS DATE) AS event_day
+      FROM interruptions WHERE subsystem = '3453' AND start_time IS NOT NULL),
+h AS (SELECT CAST(range AS INT) AS horizon FROM range(1, 15))
+SELECT horizon, rows, maintenance_rows, maintenance_rows / rows AS share
+FROM (SELECT h.horizon, (SELECT count(*) FROM m) AS rows,
+             (SELECT count(*) FROM m WHERE EXISTS (SELECT 1 FROM e WHERE e.aircraft_id = m.aircraft_id
+                AND e.event_day BETWEEN m.day AND m.day + (h.horizon - 1))) AS maintenance_rows
+      FROM h)
+"""
+
+SUBSYSTEM_POSITIVE_DAYS_SQL = f"""
+WITH f AS ({sql.FEATURE_ROWS}),
+codes AS (SELECT subsystem, count(*) AS reports,
+                 count(DISTINCT CASE WHEN start_time IS NOT NULL THEN (aircraft_id, CAST(start_time AS DATE)) END)
+                   AS event_days
+          FROM interruptions WHERE subsystem IS NOT NULL GROUP BY subsystem)
+SELECT subsystem, reports, event_days, positive_rows, feature_rows,
+       CASE WHEN feature_rows > 0 THEN positive_rows / feature_rows END AS share
+FROM (SELECT c.subsystem, c.reports, c.event_days,
+             (SELECT count(*) FROM f WHERE EXISTS (SELECT 1 FROM interruptions i WHERE i.subsystem = c.subsystem
+                AND i.aircraft_id = f.aircraft_id AND i.start_time IS NOT NULL
+                AND CAST(i.start_time AS DATE) BETWEEN f.day AND f.day + 6)) AS positive_rows,
+             (SELECT count(*) FROM f) AS feature_rows
+      FROM codes c)
+"""
+
+CENSORED_HORIZON_DAYS_SQL = f"""
+WITH e AS (SELECT max(CAST(start_time AS DATE)) AS log_end FROM interruptions)
+SELECT aircraft_id, day, label, e.log_end, CAST((day + 6) - e.log_end AS INT) AS days_uncovered
+FROM ({sql.MATRIX}) m, e WHERE day + 6 > e.log_end
+"""
