@@ -28,7 +28,8 @@ def _col(c: Column | str) -> Column:
 def strict_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text of exactly ten characters as a date, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(_DAY_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    # The pattern fixes the shape; the cast then rejects impossible dates.
+    return F.when(t.rlike(_DAY_TEXT), t.try_cast("date"))
 
 
 def aircraft_from_file_name(file_name: Column | str) -> Column:
@@ -42,8 +43,7 @@ def name_day_token(file_name: Column | str) -> Column:
 
 
 def _two_digit_year_date(yy: Column, mm: Column, dd: Column) -> Column:
-    text = F.concat(F.lit("20"), yy, F.lit("-"), mm, F.lit("-"), dd)
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return F.concat(F.lit("20"), yy, F.lit("-"), mm, F.lit("-"), dd).try_cast("date")
 
 
 def file_day(file_name: Column | str) -> Column:

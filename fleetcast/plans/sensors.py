@@ -15,6 +15,7 @@ from fleetcast.functions import sql
 from fleetcast.functions.keys import aircraft_from_file_name, line_day, month_start
 from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import samples as ops
+from fleetcast.sources.files import write_by_day
 from fleetcast.sources.tables import read_flight_samples
 from fleetcast.workspace import work_dir
 
@@ -185,7 +186,7 @@ def ingest_flight_samples(spark: SparkSession, tables_dir: str, out_dir: str | N
     quarantine = lines.where(F.col("day").isNull()).select(
         "file_name", "line_no", "sample_time", "received_at", ops.quarantine_reason("sample_time").alias("reason")
     )
-    readings.write.mode("overwrite").partitionBy("day").parquet(f"{out}/table")
+    write_by_day(readings, f"{out}/table")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return read_readings(spark, f"{out}/table")
 

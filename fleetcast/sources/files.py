@@ -100,6 +100,16 @@ def read_matrix(spark: SparkSession, path: str, fmt: str = "csv", as_text: bool
     return reader.format(fmt).load(path)
 
 
+def write_by_day(df: DataFrame, path: str, column: str = "day") -> None:
+    """Replace a table partitioned by ``column``.
+
+    The rebalance hint lets adaptive execution cut large days into several
+    files and merge small ones, instead of every task writing a file for
+    every day it happens to hold.
+    """
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
