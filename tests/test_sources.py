@@ -71,3 +71,16 @@ def test_markers_and_versions(spark, scratch_dir):
     table.commit(spark.range(3), note="one")
     table.commit(spark.range(5), note="two")
     assert table.read().count() == 5 and table.latest()["note"] == "two"
+
+
+def test_jdbc_range_options():
+    from fleetcast.sources.jdbc import jdbc_options
+
+    opts = jdbc_options(
+        "jdbc:postgresql://warehouse/dw", "public.utilization", partition_column="day",
+        lower_bound="2024-01-01", upper_bound="2025-12-31", num_partitions=64, fetch_size=5000,
+    )
+    assert opts["partitionColumn"] == "day" and opts["numPartitions"] == "64"
+    assert opts["fetchsize"] == "5000" and opts["lowerBound"] == "2024-01-01"
+    with pytest.raises(ValueError):
+        jdbc_options("jdbc:x", "t", partition_column="day")
