@@ -45,17 +45,19 @@ def label_rows(features: DataFrame, positive: DataFrame) -> DataFrame:
 
 def build_training_matrix(
     util: DataFrame,
-    samples: DataFrame,
+    lines: DataFrame,
     interruptions: DataFrame,
     subsystem: str = WATCHED_SUBSYSTEM,
     horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
     """KPIs joined to daily sensor means, labelled by watched interruptions.
 
-    One row per utilization row whose aircraft-day has sensor lines;
-    repeated and restated KPI rows each give a row.
+    ``lines`` are clean sensor lines (one row per file line, see
+    :func:`fleetcast.operators.samples.clean_lines`).  One row per
+    utilization row whose aircraft-day has sensor lines; repeated and
+    restated KPI rows each give a row.
     """
-    daily = daily_sensor_mean(day_lines(samples))
+    daily = daily_sensor_mean(day_lines(lines))
     features = kpi_sensor_join(util, daily)
     return label_rows(features, positive_days(interruptions, subsystem, horizon))
 

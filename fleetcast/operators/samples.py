@@ -8,6 +8,12 @@ the file line; ``max_by`` is combined map-side, so repeated copies of a line
 collapse before the shuffle and a line delivered thousands of times costs no
 more than one delivered twice.  Derived columns (the aircraft, the day) are
 computed before that shuffle so that long text columns are not moved.
+
+Most operators here take *clean lines* (see :func:`clean_lines`): one row
+per file line from its latest delivery, with the aircraft, the file's name
+day and the line's day already derived.  Jobs write that table once and read
+it back, so the deduplicating shuffle runs once per data change rather than
+once per report.
 """
 
 from __future__ import annotations
@@ -51,45 +57,58 @@ def latest_delivery(
     return projected.groupBy(*LINE_KEY).agg(*aggs)
 
 
-def dedupe_flight_samples(samples: DataFrame) -> DataFrame:
-    """Collapse re-delivered and double-loaded lines to one row per file line.
-
-    Keeps ``sample_time`` and ``value`` of the latest delivery and counts
-    the input rows of each line in ``copies``.
-    """
-    return latest_delivery(
-        samples,
-        {"sample_time": F.col("sample_time"), "value": F.col("value")},
-        with_copies=True,
-    ).select("file_name", "line_no", "sample_time", "value", "received_at", "copies")
+CLEAN_LINE_COLUMNS = [
+    "file_name",
+    "line_no",
+    "aircraft_id",
+    "file_day",
+    "day",
+    "sample_time",
+    "value",
+    "received_at",
+    "copies",
+]
 
 
-def day_lines(samples: DataFrame) -> DataFrame:
-    """Deduplicated lines keyed by aircraft and day.
+def clean_lines(samples: DataFrame) -> DataFrame:
+    """One row per file line from its latest delivery, with derived keys.
 
-    Columns: ``file_name, line_no, aircraft_id, day, value``.  Lines whose
-    latest delivery has no readable day are dropped.
+    Columns: ``file_name, line_no, aircraft_id, file_day, day, sample_time,
+    value, received_at, copies``.  ``day`` is NULL when the line's time has
+    no readable day; ``copies`` counts the input rows of the line.
     """
     lines = latest_delivery(
-        samples, {"day": line_day("sample_time"), "value": F.col("value")}
+        samples, {"sample_time": F.col("sample_time"), "value": F.col("value")}, with_copies=True
     )
-    return lines.where(F.col("day").isNotNull()).select(
+    return lines.select(
         "file_name",
         "line_no",
         aircraft_from_file_name("file_name").alias("aircraft_id"),
-        "day",
+        file_day("file_name").alias("file_day"),
+        line_day("sample_time").alias("day"),
+        "sample_time",
         "value",
+        "received_at",
+        "copies",
     )
 
 
-def timed_lines(samples: DataFrame) -> DataFrame:
-    """Deduplicated lines with their parsed time (NULL when unreadable).
+def dedupe_flight_samples(lines: DataFrame) -> DataFrame:
+    """One row per file line with the latest delivery's text and its copy count."""
+    return lines.select("file_name", "line_no", "sample_time", "value", "received_at", "copies")
+
+
+def day_lines(lines: DataFrame) -> DataFrame:
+    """Clean lines that have a day: ``file_name, line_no, aircraft_id, day, value``."""
+    return lines.where(F.col("day").isNotNull()).select("file_name", "line_no", "aircraft_id", "day", "value")
+
+
+def timed_lines(lines: DataFrame) -> DataFrame:
+    """Clean lines with their parsed time (NULL when unreadable).
 
     Columns: ``file_name, line_no, line_time, value``.
     """
-    return latest_delivery(
-        samples, {"line_time": line_time("sample_time"), "value": F.col("value")}
-    ).select("file_name", "line_no", "line_time", "value")
+    return lines.select("file_name", "line_no", line_time("sample_time").alias("line_time"), "value")
 
 
 def daily_sensor_mean(lines: DataFrame) -> DataFrame:
@@ -152,19 +171,18 @@ def approx_daily_sensor_median(lines: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def approx_sensor_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_sensor_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of each aircraft's values.
 
     Sketches merge map-side, so an aircraft holding a large share of all
     lines does not overload one task.
     """
-    lines = latest_delivery(samples, {"value": F.col("value")})
     q = F.percentile_approx(
         "value", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy
     )
     return (
         lines.where(F.col("value").isNotNull())
-        .groupBy(aircraft_from_file_name("file_name").alias("aircraft_id"))
+        .groupBy("aircraft_id")
         .agg(F.count("value").alias("samples"), q.alias("q"))
         .select(
             "aircraft_id",
@@ -176,9 +194,8 @@ def approx_sensor_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def sensor_value_histogram(samples: DataFrame, width: float = 5.0, top: float = 200.0) -> DataFrame:
+def sensor_value_histogram(lines: DataFrame, width: float = 5.0, top: float = 200.0) -> DataFrame:
     """Values per aircraft in bins of ``width``, open bins below 0 and at ``top``."""
-    lines = latest_delivery(samples, {"value": F.col("value")})
     v = F.col("value")
     bin_low = (
         F.when(v < 0, F.lit(-width))
@@ -188,7 +205,7 @@ def sensor_value_histogram(samples: DataFrame, width: float = 5.0, top: float =
     )
     counts = (
         lines.where(v.isNotNull())
-        .groupBy(aircraft_from_file_name("file_name").alias("aircraft_id"), bin_low.alias("bin_low"))
+        .groupBy("aircraft_id", bin_low.alias("bin_low"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # At most (top / width + 2) bins per aircraft, so the window stays small.
@@ -196,9 +213,9 @@ def sensor_value_histogram(samples: DataFrame, width: float = 5.0, top: float =
     return counts.select("aircraft_id", "bin_low", "n", (F.col("n") / total).alias("share"))
 
 
-def flight_summary(samples: DataFrame) -> DataFrame:
+def flight_summary(lines: DataFrame) -> DataFrame:
     """One summary row per flight file."""
-    lines = timed_lines(samples)
+    lines = timed_lines(lines)
     first = F.min("line_time")
     last = F.max("line_time")
     per_file = lines.groupBy("file_name").agg(
@@ -221,11 +238,10 @@ def flight_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-def midnight_crossing_flights(samples: DataFrame) -> DataFrame:
+def midnight_crossing_flights(lines: DataFrame) -> DataFrame:
     """Files whose lines fall on more than one calendar day."""
     per_day = (
-        latest_delivery(samples, {"day": line_day("sample_time")})
-        .where(F.col("day").isNotNull())
+        lines.where(F.col("day").isNotNull())
         .groupBy("file_name", "day")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -244,11 +260,10 @@ def midnight_crossing_flights(samples: DataFrame) -> DataFrame:
     )
 
 
-def file_day_mismatch(samples: DataFrame) -> DataFrame:
+def file_day_mismatch(lines: DataFrame) -> DataFrame:
     """Files whose name day differs from the day of their first readable line."""
     per_file = (
-        latest_delivery(samples, {"day": line_day("sample_time")})
-        .where(F.col("day").isNotNull())
+        lines.where(F.col("day").isNotNull())
         .groupBy("file_name")
         .agg(F.min_by("day", "line_no").alias("first_line_day"))
     )
@@ -286,14 +301,14 @@ def late_file_deliveries(samples: DataFrame, threshold_hours: float = 24.0) -> D
     )
 
 
-def sampling_interval_profile(samples: DataFrame) -> DataFrame:
+def sampling_interval_profile(lines: DataFrame) -> DataFrame:
     """Which sampling intervals each aircraft's files use.
 
     A file's interval is the most frequent gap in seconds between
     consecutive readable lines (by ``line_no``), ties to the smaller gap.
     The window holds the lines of one file, bounded by one flight's length.
     """
-    lines = timed_lines(samples)
+    lines = timed_lines(lines)
     per_file_lines = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     readable = lines.where(F.col("line_time").isNotNull())
     w = Window.partitionBy("file_name").orderBy("line_no")
@@ -359,7 +374,7 @@ def redelivered_files(samples: DataFrame) -> DataFrame:
     )
 
 
-def invalid_file_names(samples: DataFrame) -> DataFrame:
+def invalid_file_names(lines: DataFrame) -> DataFrame:
     """Files whose names break the ``DDMMYY-token-aircraft.csv`` rule.
 
     ``reason`` is the first failing check: extension, day_token, separator,
@@ -375,32 +390,8 @@ def invalid_file_names(samples: DataFrame) -> DataFrame:
         )
         .when(~aircraft_from_file_name(name).rlike(r"^[A-Z]{2}-[A-Z]{3}$"), F.lit("aircraft"))
     )
-    flagged = samples.select("file_name", "line_no", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-    return flagged.groupBy("file_name", "reason").agg(F.count_distinct("line_no").alias("lines"))
-
-
-def ingest_lines(samples: DataFrame) -> DataFrame:
-    """Typed readings: one row per file line from its latest delivery.
-
-    Columns: ``file_name, line_no, aircraft_id, file_day, day, value,
-    received_at, sample_time``; ``day`` is NULL for lines that belong in
-    quarantine.
-    """
-    lines = latest_delivery(
-        samples, {"sample_time": F.col("sample_time"), "value": F.col("value")}
-    )
-    return lines.select(
-        "file_name",
-        "line_no",
-        aircraft_from_file_name("file_name").alias("aircraft_id"),
-        file_day("file_name").alias("file_day"),
-        line_day("sample_time").alias("day"),
-        "value",
-        "received_at",
-        "sample_time",
-    )
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    return per_file.select("file_name", reason.alias("reason"), "lines").where(F.col("reason").isNotNull())
 
 
 def quarantine_reason(sample_time: Column | str) -> Column:
@@ -411,20 +402,15 @@ def quarantine_reason(sample_time: Column | str) -> Column:
     )
 
 
-def file_day_lines(samples: DataFrame) -> DataFrame:
-    """Deduplicated lines keyed by the aircraft and day token of their file.
+def file_day_lines(lines: DataFrame) -> DataFrame:
+    """Clean lines keyed by the aircraft and day token of their file.
 
     Columns: ``file_name, line_no, aircraft_id, day_token, value``.  The
     date inside each line is not used, so lines after midnight stay with
     the file's departure day.
     """
-    lines = latest_delivery(samples, {"value": F.col("value")})
     return lines.select(
-        "file_name",
-        "line_no",
-        aircraft_from_file_name("file_name").alias("aircraft_id"),
-        name_day_token("file_name").alias("day_token"),
-        "value",
+        "file_name", "line_no", "aircraft_id", name_day_token("file_name").alias("day_token"), "value"
     )
 
 

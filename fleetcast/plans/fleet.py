@@ -21,6 +21,7 @@ from fleetcast.functions.keys import (
 from fleetcast.operators import interruptions as iops
 from fleetcast.operators import samples as sops
 from fleetcast.operators import utilization as uops
+from fleetcast.plans.lines import clean_lines_table
 from fleetcast.sources.store import VersionedTable
 from fleetcast.sources.tables import (
     UTILIZATION_SCHEMA,
@@ -269,7 +270,7 @@ def aircraft_data_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_sensor_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor aircraft-days without any warehouse KPI row."""
-    daily = sops.daily_sensor_mean(sops.day_lines(read_flight_samples(spark, tables_dir)))
+    daily = sops.daily_sensor_mean(sops.day_lines(clean_lines_table(spark, tables_dir)))
     kpi = read_utilization(spark, tables_dir).select("aircraft_id", "day")
     return daily.join(kpi, ["aircraft_id", "day"], "left_anti").select("aircraft_id", "day", "samples", "files")
 
@@ -320,7 +321,7 @@ def cycles_vs_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hours_vs_sensor_airtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse flight hours against the airborne time recorded in files."""
-    lines = sops.timed_lines(read_flight_samples(spark, tables_dir))
+    lines = sops.timed_lines(clean_lines_table(spark, tables_dir))
     per_file = lines.groupBy("file_name").agg(
         F.count("line_time").alias("readable"),
         F.min("line_time").alias("first"),

@@ -97,7 +97,7 @@ def recompute_rows(
         "left_semi",
     ).select(*LINE_KEY).distinct()
     lines = samples_arrived.join(candidates, LINE_KEY, "left_semi")
-    daily = sops.daily_sensor_mean(sops.day_lines(lines)).join(keys, KEY, "left_semi")
+    daily = sops.daily_sensor_mean(sops.day_lines(sops.clean_lines(lines))).join(keys, KEY, "left_semi")
     features = mops.kpi_sensor_join(util_arrived.join(keys, KEY, "left_semi"), daily)
     positive = positive_days(events_arrived, subsystem, horizon).join(keys, KEY, "left_semi")
     return mops.label_rows(features, positive)
@@ -138,7 +138,9 @@ def refresh_training_matrix(
     util_arrived = _arrived(util, "loaded_at", None, cutoff)
     events_arrived = _arrived(events, "reported_at", None, cutoff)
     if previous is None:
-        matrix = mops.build_training_matrix(util_arrived, samples_arrived, events_arrived, subsystem, horizon)
+        matrix = mops.build_training_matrix(
+            util_arrived, sops.clean_lines(samples_arrived), events_arrived, subsystem, horizon
+        )
     else:
         keys = affected_days(
             samples_arrived,
@@ -152,4 +154,6 @@ def refresh_training_matrix(
         saved = table.read(MATRIX_SCHEMA)
         matrix = saved.join(keys, KEY, "left_anti").unionByName(fresh)
     table.commit(matrix.select(*MATRIX_SCHEMA.fieldNames()), cutoff=cutoff.isoformat(), code=fleetcast.__version__)
+    if previous is not None:
+        keys.unpersist()
     return table.read(MATRIX_SCHEMA)

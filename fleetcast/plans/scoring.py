@@ -13,10 +13,9 @@ from fleetcast.functions import sql
 from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import model as mdl
 from fleetcast.operators import requests as rops
-from fleetcast.operators import samples as sops
-from fleetcast.operators.matrix import kpi_sensor_join as join_features
 from fleetcast.operators.utilization import latest_utilization
 from fleetcast.plans import training
+from fleetcast.plans.lines import clean_lines_table, lines_of_day
 from fleetcast.sources.files import MATRIX_SCHEMA, load_model, save_model
 from fleetcast.sources.store import read_marker, write_marker
 from fleetcast.sources.tables import read_flight_samples, read_prediction_requests, read_utilization
@@ -57,7 +56,7 @@ def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rops.request_features(
         read_prediction_requests(spark, tables_dir),
         read_utilization(spark, tables_dir),
-        read_flight_samples(spark, tables_dir),
+        clean_lines_table(spark, tables_dir),
     )
 
 
@@ -68,23 +67,21 @@ def predict_maintenance_requests(spark: SparkSession, tables_dir: str) -> DataFr
         model,
         read_prediction_requests(spark, tables_dir),
         read_utilization(spark, tables_dir),
-        read_flight_samples(spark, tables_dir),
+        clean_lines_table(spark, tables_dir),
     )
 
 
 def score_fleet_day(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """Predict maintenance for every aircraft with KPIs and sensor lines on ``day``.
 
-    Without a day, the latest day that has both is scored.  Only files with a
-    line on that day are deduplicated: the day's text prefix is pushed into
-    the scan to find them.
+    Without a day, the latest day of the saved matrix (the days that have
+    both) is scored.  Only the clean lines of that day are read: the month
+    partition and the day's row-group statistics prune the rest.
     """
     model = training.saved_tree(spark, tables_dir)
-    samples = read_flight_samples(spark, tables_dir)
     util = read_utilization(spark, tables_dir)
     if day is None:
-        daily = sops.daily_sensor_mean(sops.day_lines(samples))
-        target = join_features(util, daily).agg(F.max("day")).first()[0]
+        target = training.saved_matrix(spark, tables_dir).agg(F.max("day")).first()[0]
     else:
         target = dt.date.fromisoformat(str(day))
     if target is None:
@@ -93,8 +90,7 @@ def score_fleet_day(spark: SparkSession, tables_dir: str, day: dt.date | str | N
             "aircraft_id string, day date, flight_hours double, flight_cycles int, "
             "delayed_minutes double, sensor_avg double, prediction string",
         )
-    files = samples.where(F.col("sample_time").startswith(target.isoformat())).select("file_name").distinct()
-    lines = sops.day_lines(samples.join(files, "file_name", "left_semi")).where(F.col("day") == F.lit(target))
+    lines = lines_of_day(clean_lines_table(spark, tables_dir), target)
     means = lines.groupBy("aircraft_id").agg(exact_avg("value").alias("sensor_avg"))
     kpis = latest_utilization(util.where(F.col("day") == F.lit(target)), with_versions=False)
     rows = kpis.join(means, "aircraft_id", "inner")
@@ -161,7 +157,7 @@ def run_forecast_from_stage(
         load_model(saved["path"]),
         read_prediction_requests(spark, tables_dir),
         read_utilization(spark, tables_dir),
-        read_flight_samples(spark, tables_dir),
+        clean_lines_table(spark, tables_dir),
     )
 
 

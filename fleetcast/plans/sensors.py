@@ -15,6 +15,7 @@ from fleetcast.functions import sql
 from fleetcast.functions.keys import aircraft_from_file_name, line_day, month_start
 from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import samples as ops
+from fleetcast.plans.lines import clean_lines_table
 from fleetcast.sources.files import write_by_day
 from fleetcast.sources.tables import read_flight_samples
 from fleetcast.workspace import work_dir
@@ -22,32 +23,32 @@ from fleetcast.workspace import work_dir
 
 def daily_sensor_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sensor value per aircraft and calendar day, pooled over files."""
-    return ops.daily_sensor_mean(ops.day_lines(read_flight_samples(spark, tables_dir)))
+    return ops.daily_sensor_mean(ops.day_lines(clean_lines_table(spark, tables_dir)))
 
 
 def sensor_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of the sensor per aircraft-day, as candidate features."""
-    return ops.sensor_daily_stats(ops.day_lines(read_flight_samples(spark, tables_dir)))
+    return ops.sensor_daily_stats(ops.day_lines(clean_lines_table(spark, tables_dir)))
 
 
 def sensor_daily_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and 95th percentile per aircraft-day."""
-    return ops.sensor_daily_median(ops.day_lines(read_flight_samples(spark, tables_dir)))
+    return ops.sensor_daily_median(ops.day_lines(clean_lines_table(spark, tables_dir)))
 
 
 def approx_daily_sensor_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median per aircraft-day, within one percent of rank."""
-    return ops.approx_daily_sensor_median(ops.day_lines(read_flight_samples(spark, tables_dir)))
+    return ops.approx_daily_sensor_median(ops.day_lines(clean_lines_table(spark, tables_dir)))
 
 
 def approx_sensor_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50th/90th/99th percentiles of each aircraft's values."""
-    return ops.approx_sensor_quantiles(read_flight_samples(spark, tables_dir))
+    return ops.approx_sensor_quantiles(clean_lines_table(spark, tables_dir))
 
 
 def sensor_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of each aircraft's values in bins of width five."""
-    return ops.sensor_value_histogram(read_flight_samples(spark, tables_dir))
+    return ops.sensor_value_histogram(clean_lines_table(spark, tables_dir))
 
 
 def sensor_anomaly_days(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
@@ -72,22 +73,22 @@ def sensor_anomaly_days(spark: SparkSession, tables_dir: str, z: float = 3.0) ->
 
 def dedupe_flight_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per file line from its latest delivery, with its copy count."""
-    return ops.dedupe_flight_samples(read_flight_samples(spark, tables_dir))
+    return ops.dedupe_flight_samples(clean_lines_table(spark, tables_dir))
 
 
 def flight_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per flight file."""
-    return ops.flight_summary(read_flight_samples(spark, tables_dir))
+    return ops.flight_summary(clean_lines_table(spark, tables_dir))
 
 
 def midnight_crossing_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose lines fall on more than one calendar day."""
-    return ops.midnight_crossing_flights(read_flight_samples(spark, tables_dir))
+    return ops.midnight_crossing_flights(clean_lines_table(spark, tables_dir))
 
 
 def file_day_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose name day differs from their first line's day."""
-    return ops.file_day_mismatch(read_flight_samples(spark, tables_dir))
+    return ops.file_day_mismatch(clean_lines_table(spark, tables_dir))
 
 
 def late_file_deliveries(spark: SparkSession, tables_dir: str, threshold_hours: float = 24.0) -> DataFrame:
@@ -97,7 +98,7 @@ def late_file_deliveries(spark: SparkSession, tables_dir: str, threshold_hours:
 
 def sampling_interval_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling intervals used by each aircraft's files."""
-    return ops.sampling_interval_profile(read_flight_samples(spark, tables_dir))
+    return ops.sampling_interval_profile(clean_lines_table(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose names break the naming rule the keys rely on."""
-    return ops.invalid_file_names(read_flight_samples(spark, tables_dir))
+    return ops.invalid_file_names(clean_lines_table(spark, tables_dir))
 
 
 def approx_top_aircraft_by_samples(spark: SparkSession, tables_dir: str, share: float = 0.05) -> DataFrame:
@@ -155,11 +156,9 @@ def flight_files_for_aircraft_day(
         aircraft, day = first_requested_aircraft_day(spark, tables_dir)
     day = dt.date.fromisoformat(str(day))
     token = day.strftime("%d%m%y")
-    rows = read_flight_samples(spark, tables_dir).where(
-        F.col("file_name").startswith(token)
-        & (aircraft_from_file_name("file_name") == F.lit(aircraft))
+    lines = clean_lines_table(spark, tables_dir).where(
+        F.col("file_name").startswith(token) & (F.col("aircraft_id") == F.lit(aircraft))
     )
-    lines = ops.latest_delivery(rows, {"value": F.col("value")})
     return lines.agg(
         F.count_distinct("file_name").alias("files"),
         F.count("value").alias("samples"),
@@ -181,8 +180,10 @@ def ingest_flight_samples(spark: SparkSession, tables_dir: str, out_dir: str | N
     readings table as written.
     """
     out = out_dir or work_dir(spark, tables_dir, "readings")
-    lines = ops.ingest_lines(read_flight_samples(spark, tables_dir))
-    readings = lines.where(F.col("day").isNotNull()).drop("sample_time")
+    lines = clean_lines_table(spark, tables_dir)
+    readings = lines.where(F.col("day").isNotNull()).select(
+        "file_name", "line_no", "aircraft_id", "file_day", "day", "value", "received_at"
+    )
     quarantine = lines.where(F.col("day").isNull()).select(
         "file_name", "line_no", "sample_time", "received_at", ops.quarantine_reason("sample_time").alias("reason")
     )

@@ -24,6 +24,7 @@ from fleetcast.functions.keys import month_start
 from fleetcast.operators import matrix as mops
 from fleetcast.operators import model as mdl
 from fleetcast.operators import samples as sops
+from fleetcast.plans.lines import clean_lines_table
 from fleetcast.sources.files import (
     MATRIX_SCHEMA,
     fingerprint,
@@ -33,7 +34,7 @@ from fleetcast.sources.files import (
     write_matrix,
 )
 from fleetcast.sources.store import read_marker, write_marker
-from fleetcast.sources.tables import read_flight_samples, read_interruptions, read_utilization, table_path
+from fleetcast.sources.tables import read_interruptions, read_utilization, table_path
 from fleetcast.workspace import work_dir
 
 MATRIX_SOURCES = ("flight_samples", "utilization", "interruptions")
@@ -53,7 +54,7 @@ def compute_training_matrix(
     """The labelled matrix as a lazy plan over the source tables."""
     return mops.build_training_matrix(
         read_utilization(spark, tables_dir),
-        read_flight_samples(spark, tables_dir),
+        clean_lines_table(spark, tables_dir),
         read_interruptions(spark, tables_dir),
         subsystem,
         horizon,
@@ -86,7 +87,7 @@ def saved_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_sensor_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled features: each KPI row with its aircraft-day's sensor mean."""
-    daily = sops.daily_sensor_mean(sops.day_lines(read_flight_samples(spark, tables_dir)))
+    daily = sops.daily_sensor_mean(sops.day_lines(clean_lines_table(spark, tables_dir)))
     return mops.kpi_sensor_join(read_utilization(spark, tables_dir), daily)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.operators import matrix as mops
+from fleetcast.operators.samples import clean_lines
 from fleetcast.plans import fleet, refresh, scoring, sensors, training
 from fleetcast.sources.tables import read_flight_samples, read_interruptions, read_table, read_utilization
 from fleetcast.streaming import jobs
@@ -19,7 +20,7 @@ from .compare import assert_same, rows_of_spark
 def _matrix_upto(spark, tables, cutoff):
     return mops.build_training_matrix(
         read_utilization(spark, tables).where(F.col("loaded_at") <= F.lit(cutoff)),
-        read_flight_samples(spark, tables).where(F.col("received_at") <= F.lit(cutoff)),
+        clean_lines(read_flight_samples(spark, tables).where(F.col("received_at") <= F.lit(cutoff))),
         read_interruptions(spark, tables).where(F.col("reported_at") <= F.lit(cutoff)),
     )
 
