@@ -1,6 +1,6 @@
 """The key rules of :mod:`fleetcast.functions.keys` spelled in DuckDB SQL.
 
-The reference statements next to the jobs (``*_SQL`` constants) use these
+The DuckDB statements next to the jobs (``*_SQL`` constants) use these
 fragments to state, independently of Spark, what each job returns.  Each
 fragment is an expression over the raw columns of the row in scope.
 """

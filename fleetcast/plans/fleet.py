@@ -349,7 +349,7 @@ def hours_vs_sensor_airtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference statements in DuckDB SQL of what the jobs above return, over the
+# DuckDB statements of what the jobs above return, over the
 # source tables registered as views under their names.
 
 LATEST_UTILIZATION_SQL = f"""

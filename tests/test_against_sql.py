@@ -1,4 +1,4 @@
-"""Each job with a reference statement returns exactly what the statement
+"""Each job with a DuckDB statement returns exactly what the statement
 returns, at the small scale and on the table copy with odd rows."""
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, request, scale, module, name):
+def test_job_matches_its_sql(spark, request, scale, module, name):
     tables = request.getfixturevalue(scale)
     statement = getattr(module, f"{name.upper()}_SQL")
     df = getattr(module, name)(spark, tables)

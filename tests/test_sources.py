@@ -76,6 +76,7 @@ def test_markers_and_versions(spark, scratch_dir):
 def test_jdbc_range_options():
     from fleetcast.sources.jdbc import jdbc_options
 
+    # The address is made up for the test; nothing connects to it.
     opts = jdbc_options(
         "jdbc:postgresql://warehouse/dw", "public.utilization", partition_column="day",
         lower_bound="2024-01-01", upper_bound="2025-12-31", num_partitions=64, fetch_size=5000,
