@@ -112,18 +112,20 @@ def days_since_last_interruption(keys: DataFrame, interruptions: DataFrame) -> D
     """For each ``(aircraft_id, day)``, the latest interruption started by then.
 
     Any subsystem counts.  Ties on start time go to the smallest report id.
-    Same merged-sequence technique as :func:`days_to_next_event`, looking
-    backwards.
+    Reports are first reduced to the latest one per aircraft-day (combined
+    map-side), so an aircraft with very many reports still brings at most
+    one row per calendar day into the backward-looking window.
     """
-    events = interruptions.where(F.col("start_time").isNotNull()).select(
-        "aircraft_id",
-        F.to_date("start_time").alias("day"),
-        F.struct(
-            F.col("start_time").alias("start_time"),
-            (-F.col("report_id")).alias("neg_id"),
-            F.col("subsystem").alias("subsystem"),
-            F.col("report_id").alias("report_id"),
-        ).alias("ev"),
+    latest = F.struct(
+        F.col("start_time").alias("start_time"),
+        (-F.col("report_id")).alias("neg_id"),
+        F.col("subsystem").alias("subsystem"),
+        F.col("report_id").alias("report_id"),
+    )
+    events = (
+        interruptions.where(F.col("start_time").isNotNull())
+        .groupBy("aircraft_id", F.to_date("start_time").alias("day"))
+        .agg(F.max(latest).alias("ev"))
     )
     tagged = keys.select(
         "aircraft_id", "day", F.lit(None).cast(events.schema["ev"].dataType).alias("ev")

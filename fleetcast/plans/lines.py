@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-import fleetcast
 from fleetcast.operators import samples as sops
 from fleetcast.sources.files import fingerprint
 from fleetcast.sources.store import read_marker, write_marker
 from fleetcast.sources.tables import FLIGHT_SAMPLES_SCHEMA, read_flight_samples, table_path
-from fleetcast.workspace import work_dir
+from fleetcast.workspace import code_digest, work_dir
 
 CLEAN_LINES_SCHEMA = StructType(
     [
@@ -39,7 +38,7 @@ CLEAN_LINES_SCHEMA = StructType(
 
 
 def _digest(spark: SparkSession, tables_dir: str) -> str:
-    return f"{fleetcast.__version__}:{fingerprint(spark, [table_path(tables_dir, 'flight_samples')])}"
+    return f"{code_digest()}:{fingerprint(spark, [table_path(tables_dir, 'flight_samples')])}"
 
 
 def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import fleetcast
 from fleetcast.config import HORIZON_DAYS, KEY, WATCHED_SUBSYSTEM
 from fleetcast.functions.keys import aircraft_from_file_name, line_day
 from fleetcast.operators import matrix as mops
@@ -38,7 +37,7 @@ from fleetcast.operators.interruptions import positive_days
 from fleetcast.sources.files import MATRIX_SCHEMA
 from fleetcast.sources.store import VersionedTable
 from fleetcast.sources.tables import read_flight_samples, read_interruptions, read_utilization
-from fleetcast.workspace import work_dir
+from fleetcast.workspace import code_digest, work_dir
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -122,7 +121,7 @@ def refresh_training_matrix(
     if cutoff is None:
         cutoff = latest_arrival(spark, tables_dir)
     last = table.latest()
-    if last is not None and last.get("code") != fleetcast.__version__:
+    if last is not None and last.get("code") != code_digest():
         last = None
     previous = dt.datetime.fromisoformat(last["cutoff"]) if last else None
     if cutoff is None or (previous is not None and cutoff <= previous):
@@ -153,7 +152,7 @@ def refresh_training_matrix(
         fresh = recompute_rows(keys, samples_arrived, util_arrived, events_arrived, subsystem, horizon)
         saved = table.read(MATRIX_SCHEMA)
         matrix = saved.join(keys, KEY, "left_anti").unionByName(fresh)
-    table.commit(matrix.select(*MATRIX_SCHEMA.fieldNames()), cutoff=cutoff.isoformat(), code=fleetcast.__version__)
+    table.commit(matrix.select(*MATRIX_SCHEMA.fieldNames()), cutoff=cutoff.isoformat(), code=code_digest())
     if previous is not None:
         keys.unpersist()
     return table.read(MATRIX_SCHEMA)

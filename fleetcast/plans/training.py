@@ -17,7 +17,6 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-import fleetcast
 from fleetcast.config import FEATURES, HORIZON_DAYS, SEED, WATCHED_SUBSYSTEM
 from fleetcast.functions import sql
 from fleetcast.functions.keys import month_start
@@ -35,14 +34,14 @@ from fleetcast.sources.files import (
 )
 from fleetcast.sources.store import read_marker, write_marker
 from fleetcast.sources.tables import read_interruptions, read_utilization, table_path
-from fleetcast.workspace import work_dir
+from fleetcast.workspace import code_digest, work_dir
 
 MATRIX_SOURCES = ("flight_samples", "utilization", "interruptions")
 
 
 def _sources_digest(spark: SparkSession, tables_dir: str) -> str:
     paths = [table_path(tables_dir, t) for t in MATRIX_SOURCES]
-    return f"{fleetcast.__version__}:{fingerprint(spark, paths)}"
+    return f"{code_digest()}:{fingerprint(spark, paths)}"
 
 
 def compute_training_matrix(

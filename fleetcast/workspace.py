@@ -44,6 +44,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def code_digest() -> str:
+    """A digest of the library's source files.
+
+    Saved outputs record it, so that outputs written by other code are
+    rebuilt instead of reused.
+    """
+    global _CODE_DIGEST
+    if _CODE_DIGEST is None:
+        root = os.path.dirname(os.path.abspath(__file__))
+        h = hashlib.sha1()
+        for folder, _, names in sorted(os.walk(root)):
+            for name in sorted(n for n in names if n.endswith(".py")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode("utf-8") + fh.read())
+        _CODE_DIGEST = h.hexdigest()[:16]
+    return _CODE_DIGEST
+
+
+_CODE_DIGEST: str | None = None
+
+
 def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for saved outputs derived from ``tables_dir``.
 
