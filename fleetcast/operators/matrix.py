@@ -172,6 +172,37 @@ def label_balance_by_aircraft(matrix: DataFrame) -> DataFrame:
     )
 
 
+def feature_label_correlation(matrix: DataFrame) -> DataFrame:
+    """How strongly each feature moves with the Maintenance label.
+
+    One row per feature: ``rows`` with both the feature and a known label,
+    the Pearson correlation of the feature with the 0/1 label, and the
+    feature's mean among Maintenance and NonMaintenance rows.  All four
+    features come out of one aggregation.
+    """
+    y = F.when(F.col("label") == F.lit(MAINTENANCE), F.lit(1.0)).when(
+        F.col("label") == F.lit("NonMaintenance"), F.lit(0.0)
+    )
+    cols = []
+    for i, c in enumerate(FEATURES):
+        x = F.when(y.isNotNull(), F.col(c).cast("double"))
+        yy = F.when(F.col(c).isNotNull(), y)
+        cols += [
+            F.count(x).alias(f"n{i}"),
+            F.corr(x, yy).alias(f"r{i}"),
+            F.avg(F.when(yy == 1.0, x)).alias(f"m{i}"),
+            F.avg(F.when(yy == 0.0, x)).alias(f"k{i}"),
+        ]
+    stats = matrix.agg(*cols)
+    stacked = F.expr(
+        "stack({n}, {rows}) as (feature, rows, correlation, mean_maintenance, mean_non_maintenance)".format(
+            n=len(FEATURES),
+            rows=", ".join(f"'{c}', n{i}, r{i}, m{i}, k{i}" for i, c in enumerate(FEATURES)),
+        )
+    )
+    return stats.select(stacked)
+
+
 def majority_baseline(matrix: DataFrame) -> DataFrame:
     """Accuracy of always predicting the more frequent label."""
     counts = matrix.agg(

@@ -327,6 +327,11 @@ def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mops.majority_baseline(saved_matrix(spark, tables_dir))
 
 
+def feature_label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each feature with the label, and its mean per class."""
+    return mops.feature_label_correlation(saved_matrix(spark, tables_dir))
+
+
 def label_balance_by_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and Maintenance share per aircraft."""
     return mops.label_balance_by_aircraft(saved_matrix(spark, tables_dir))
@@ -429,3 +434,17 @@ WITH e AS (SELECT max(CAST(start_time AS DATE)) AS log_end FROM interruptions)
 SELECT aircraft_id, day, label, e.log_end, CAST((day + 6) - e.log_end AS INT) AS days_uncovered
 FROM ({sql.MATRIX}) m, e WHERE day + 6 > e.log_end
 """
+
+FEATURE_LABEL_CORRELATION_SQL = f"""
+WITH m AS (SELECT *, CASE label WHEN 'Maintenance' THEN 1.0 WHEN 'NonMaintenance' THEN 0.0 END AS y
+           FROM ({sql.MATRIX})),
+l AS (SELECT 'flight_hours' AS feature, CAST(flight_hours AS DOUBLE) AS x, y FROM m
+      UNION ALL SELECT 'flight_cycles', CAST(flight_cycles AS DOUBLE), y FROM m
+      UNION ALL SELECT 'delayed_minutes', delayed_minutes, y FROM m
+      UNION ALL SELECT 'sensor_avg', sensor_avg, y FROM m)
+SELECT feature, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS rows,
+       corr(x, y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS correlation,
+       avg(x) FILTER (WHERE y = 1.0) AS mean_maintenance,
+       avg(x) FILTER (WHERE y = 0.0) AS mean_non_maintenance
+FROM l GROUP BY feature
+"""

@@ -56,6 +56,7 @@ CASES = [
     (training, "cast_and_encode_matrix"),
     (training, "majority_baseline"),
     (training, "label_balance_by_aircraft"),
+    (training, "feature_label_correlation"),
     (training, "feature_drift_monthly"),
     (training, "horizon_sensitivity"),
     (training, "subsystem_positive_days"),
