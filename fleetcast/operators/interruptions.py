@@ -21,6 +21,15 @@ def check_horizon(horizon: int) -> int:
     return int(horizon)
 
 
+def filter_subsystem(interruptions: DataFrame, subsystem: str = WATCHED_SUBSYSTEM) -> DataFrame:
+    """Reports of one subsystem, matched exactly on the raw column.
+
+    Comparing the raw column with a literal lets Parquet and JDBC sources
+    apply the test in the scan; a trailing space or NULL does not match.
+    """
+    return interruptions.where(F.col("subsystem") == F.lit(subsystem))
+
+
 def watched_event_days(interruptions: DataFrame, subsystem: str = WATCHED_SUBSYSTEM) -> DataFrame:
     """Distinct ``(aircraft_id, event_day)`` on which a watched interruption started.
 
@@ -28,9 +37,8 @@ def watched_event_days(interruptions: DataFrame, subsystem: str = WATCHED_SUBSYS
     reports included.
     """
     return (
-        interruptions.where(
-            (F.col("subsystem") == F.lit(subsystem)) & F.col("start_time").isNotNull()
-        )
+        filter_subsystem(interruptions, subsystem)
+        .where(F.col("start_time").isNotNull())
         .groupBy("aircraft_id", F.to_date("start_time").alias("event_day"))
         .agg(F.count(F.lit(1)).alias("reports"))
     )

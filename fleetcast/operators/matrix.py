@@ -23,6 +23,7 @@ from fleetcast.functions.measures import exact_avg
 from fleetcast.functions.labels import label_from_flag
 from fleetcast.operators.interruptions import check_horizon, expand_horizon, positive_days, watched_event_days
 from fleetcast.operators.samples import daily_sensor_mean, day_lines
+from fleetcast.operators.utilization import project_kpis
 
 MATRIX_COLUMNS = [*KEY, *FEATURES, "label"]
 KPI_COLUMNS = ["flight_hours", "flight_cycles", "delayed_minutes"]
@@ -30,7 +31,7 @@ KPI_COLUMNS = ["flight_hours", "flight_cycles", "delayed_minutes"]
 
 def kpi_sensor_join(util: DataFrame, daily: DataFrame) -> DataFrame:
     """Each KPI row joined to its aircraft-day's daily sensor mean (inner)."""
-    return util.select(*KEY, *KPI_COLUMNS).join(daily.select(*KEY, "sensor_avg"), KEY, "inner")
+    return project_kpis(util).join(daily.select(*KEY, "sensor_avg"), KEY, "inner")
 
 
 def label_rows(features: DataFrame, positive: DataFrame) -> DataFrame:

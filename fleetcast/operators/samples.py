@@ -125,6 +125,15 @@ def daily_sensor_mean(lines: DataFrame) -> DataFrame:
     )
 
 
+def sensor_mean(lines: DataFrame) -> DataFrame:
+    """Ungrouped files, samples and mean of the given lines: always one row."""
+    return lines.agg(
+        F.count_distinct("file_name").alias("files"),
+        F.count("value").alias("samples"),
+        exact_avg("value").alias("sensor_avg"),
+    )
+
+
 def sensor_daily_stats(lines: DataFrame) -> DataFrame:
     """Count, missing values, extremes and sample deviation per aircraft-day."""
     return lines.groupBy("aircraft_id", "day").agg(

@@ -21,6 +21,11 @@ KPI_COLUMNS = ["flight_hours", "flight_cycles", "delayed_minutes"]
 CURRENT_ORDER = ["loaded_at", "flight_hours", "flight_cycles", "delayed_minutes"]
 
 
+def project_kpis(util: DataFrame) -> DataFrame:
+    """The aircraft-day key and the three KPI features, nothing else."""
+    return util.select("aircraft_id", "day", *KPI_COLUMNS)
+
+
 def latest_utilization(util: DataFrame, with_versions: bool = True) -> DataFrame:
     """One current row per ``(aircraft_id, day)``.
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import sql
 from fleetcast.functions.keys import aircraft_from_file_name, line_day, month_start
-from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import samples as ops
 from fleetcast.plans.lines import clean_lines_table
 from fleetcast.sources.files import write_by_day
@@ -159,11 +158,7 @@ def flight_files_for_aircraft_day(
     lines = clean_lines_table(spark, tables_dir).where(
         F.col("file_name").startswith(token) & (F.col("aircraft_id") == F.lit(aircraft))
     )
-    return lines.agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count("value").alias("samples"),
-        exact_avg("value").alias("sensor_avg"),
-    ).select(
+    return ops.sensor_mean(lines).select(
         F.lit(aircraft).alias("aircraft_id"),
         F.lit(day).alias("day"),
         "files",

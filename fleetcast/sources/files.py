@@ -79,6 +79,20 @@ def scan_flight_files(
     )
 
 
+def union_readings(*frames: DataFrame) -> DataFrame:
+    """Readings from several scans (other folders or layouts) as one frame.
+
+    Columns are matched by name, so layouts that order them differently
+    combine correctly; a column one frame lacks is NULL there.
+    """
+    if not frames:
+        raise ValueError("union_readings needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def write_matrix(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Replace the matrix at ``path``; CSV gets a header row."""
     writer = df.select(*MATRIX_SCHEMA.fieldNames()).write.mode("overwrite")

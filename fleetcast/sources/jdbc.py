@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.config import WATCHED_SUBSYSTEM
+from fleetcast.operators.interruptions import filter_subsystem
 
 
 def jdbc_options(
@@ -72,8 +73,8 @@ def interruptions_from_jdbc(
     spark: SparkSession, url: str, table: str, subsystem: str = WATCHED_SUBSYSTEM, **options
 ) -> DataFrame:
     """Reports of one subsystem; the equality test runs in the database."""
-    df = scan_jdbc(spark, url, table, **options)
-    return df.where(F.col("subsystem") == F.lit(subsystem)).select(
+    df = filter_subsystem(scan_jdbc(spark, url, table, **options), subsystem)
+    return df.select(
         F.col("report_id").cast("bigint"),
         F.col("aircraft_id").cast("string"),
         F.col("start_time").cast("timestamp_ntz"),

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from fleetcast.config import WATCHED_SUBSYSTEM
 from fleetcast.functions.keys import to_date_of
+from fleetcast.operators.interruptions import filter_subsystem
 
 FLIGHT_SAMPLES_SCHEMA = StructType(
     [
@@ -109,8 +110,7 @@ def load_interruptions(
     The match is exact: a trailing space or NULL does not match.
     """
     return (
-        read_interruptions(spark, tables_dir)
-        .where(F.col("subsystem") == F.lit(subsystem))
+        filter_subsystem(read_interruptions(spark, tables_dir), subsystem)
         .select(
             "report_id",
             "aircraft_id",

@@ -28,7 +28,7 @@ from fleetcast.functions.keys import (
 )
 from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import requests as rops
-from fleetcast.operators.interruptions import check_horizon
+from fleetcast.operators.interruptions import check_horizon, filter_subsystem
 from fleetcast.operators.samples import quarantine_reason
 from fleetcast.sources.files import write_by_day
 from fleetcast.sources.tables import (
@@ -141,8 +141,8 @@ def stream_positive_days(
     keeps the earliest event day each positive day leads to.
     """
     h = check_horizon(horizon)
-    events = read_landing(spark, landing, INTERRUPTIONS_SCHEMA, max_files).where(
-        (F.col("subsystem") == F.lit(subsystem)) & F.col("start_time").isNotNull()
+    events = filter_subsystem(read_landing(spark, landing, INTERRUPTIONS_SCHEMA, max_files), subsystem).where(
+        F.col("start_time").isNotNull()
     ).select("aircraft_id", F.to_date("start_time").alias("event_day"))
     days = events.select(
         "aircraft_id", "event_day", F.explode(F.sequence(F.date_sub("event_day", h - 1), F.col("event_day"))).alias("day")

@@ -85,3 +85,12 @@ def test_jdbc_range_options():
     assert opts["fetchsize"] == "5000" and opts["lowerBound"] == "2024-01-01"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x", "t", partition_column="day")
+
+
+def test_union_of_layouts_matches_by_name(spark):
+    from fleetcast.sources.files import union_readings
+
+    a = spark.createDataFrame([("f1", 1.0)], "file_name string, value double")
+    b = spark.createDataFrame([(2.0, "f2", "x")], "value double, file_name string, extra string")
+    rows = {(r.file_name, r.value, r.extra) for r in union_readings(a, b).collect()}
+    assert rows == {("f1", 1.0, None), ("f2", 2.0, "x")}
