@@ -25,7 +25,6 @@ from fleetcast.operators.interruptions import check_horizon, expand_horizon, pos
 from fleetcast.operators.samples import daily_sensor_mean, day_lines
 from fleetcast.operators.utilization import project_kpis
 
-MATRIX_COLUMNS = [*KEY, *FEATURES, "label"]
 KPI_COLUMNS = ["flight_hours", "flight_cycles", "delayed_minutes"]
 
 
@@ -63,11 +62,6 @@ def build_training_matrix(
     return label_rows(features, positive_days(interruptions, subsystem, horizon))
 
 
-def relabel(matrix: DataFrame, interruptions: DataFrame, subsystem: str, horizon: int) -> DataFrame:
-    """The matrix with its label recomputed for another subsystem or horizon."""
-    return label_rows(matrix.select(*KEY, *FEATURES), positive_days(interruptions, subsystem, horizon))
-
-
 def horizon_sensitivity(
     matrix: DataFrame,
     interruptions: DataFrame,

@@ -24,8 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.config import FEATURES, MAINTENANCE, NON_MAINTENANCE, SEED, TREE_PARAMS, TRAIN_FRACTION
-from fleetcast.functions.labels import decode_prediction, encode_label
+from fleetcast.config import FEATURES, SEED, TREE_PARAMS, TRAIN_FRACTION
+from fleetcast.functions.labels import encode_label
 
 _BUCKETS = 1 << 30
 
@@ -237,10 +237,3 @@ def feature_importance(model: PipelineModel) -> list[tuple[str, float, int]]:
     order = sorted(range(len(FEATURES)), key=lambda i: (-values[i], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     return [(FEATURES[i], values[i], rank[i]) for i in range(len(FEATURES))]
-
-
-def predicted_class(df: DataFrame, prediction: str = "prediction") -> Column:
-    return decode_prediction(prediction)
-
-
-CLASSES = (NON_MAINTENANCE, MAINTENANCE)

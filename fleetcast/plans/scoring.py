@@ -18,7 +18,7 @@ from fleetcast.plans import training
 from fleetcast.plans.lines import clean_lines_table, lines_of_day
 from fleetcast.sources.files import MATRIX_SCHEMA, load_model, save_model
 from fleetcast.sources.store import read_marker, write_marker
-from fleetcast.sources.tables import read_flight_samples, read_prediction_requests, read_utilization
+from fleetcast.sources.tables import read_prediction_requests, read_utilization
 from fleetcast.workspace import work_dir
 
 STAGES = ("sources", "matrix", "model")

@@ -9,7 +9,6 @@ folder of part files).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,

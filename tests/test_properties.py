@@ -7,7 +7,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fleetcast.operators import interruptions as iops
 from fleetcast.operators import matrix as mops
