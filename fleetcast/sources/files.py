@@ -135,15 +135,13 @@ def load_model(path: str) -> PipelineModel:
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times).
 
-    Lists files only; no content is read.
+    One listing job for all paths; no content is read.
     """
-    parts = []
-    for p in paths:
-        listing = (
-            spark.read.format("binaryFile")
-            .load(p)
-            .select("path", "length", "modificationTime")
-            .collect()
-        )
-        parts.extend(sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in listing))
+    listing = (
+        spark.read.format("binaryFile")
+        .load(list(paths))
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    parts = sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in listing)
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
