@@ -161,8 +161,10 @@ def stream_interruption_counts(
     A report counts for its start day when it is entered at most
     ``allowed_hours`` after the day ends; later reports are counted as
     dropped.  A day's counted figures are therefore final once its
-    allowance has passed.  State is kept per (day, subsystem, aircraft), so
-    distinct aircraft are exact without holding sets of ids.
+    allowance has passed; after each run the days whose allowance has passed
+    by the newest report seen are written to ``final_days``.  State is kept
+    per (day, subsystem, aircraft), so distinct aircraft are exact without
+    holding sets of ids.
     """
     reports = read_landing(spark, landing, INTERRUPTIONS_SCHEMA, max_files).where(
         F.col("start_time").isNotNull() & F.col("subsystem").isNotNull()
@@ -170,15 +172,24 @@ def stream_interruption_counts(
     deadline = F.date_add("day", 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
     late = F.col("reported_at") > deadline
     per_aircraft = reports.groupBy("day", "subsystem", "aircraft_id").agg(
-        F.count_if(~late).alias("counted"), F.count_if(late).alias("dropped")
+        F.count_if(~late).alias("counted"),
+        F.count_if(late).alias("dropped"),
+        F.max("reported_at").alias("last_report"),
     )
     log = Changelog(spark, f"{state_dir}/counts", ["day", "subsystem", "aircraft_id"])
     run_to_end(per_aircraft.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
-    return log.read().groupBy("day", "subsystem").agg(
+    current = log.read()
+    counts = current.groupBy("day", "subsystem").agg(
         F.sum("counted").cast("bigint").alias("reports"),
         F.sum("dropped").cast("bigint").alias("late_dropped"),
         F.count_if(F.col("counted") > 0).alias("aircraft"),
     )
+    # Days whose allowance has passed by the newest report seen are final:
+    # any later report for them can only add to late_dropped.
+    seen_until = current.agg(F.max("last_report")).scalar()
+    day_deadline = F.date_add("day", 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
+    counts.where(day_deadline <= seen_until).write.mode("overwrite").parquet(f"{state_dir}/final_days")
+    return counts
 
 
 def stream_late_delivery_counts(
