@@ -134,37 +134,70 @@ def sensor_mean(lines: DataFrame) -> DataFrame:
     )
 
 
+def sorted_values(c: str = "value") -> Column:
+    """The group's non-NULL values in ascending order, as an array."""
+    return F.array_sort(F.collect_list(c))
+
+
+def interpolated_quantile(values: Column, q: float) -> Column:
+    """Quantile of a sorted array by linear interpolation at ``q * (n - 1)``.
+
+    For sorted values v(0)..v(n-1) and i = floor(q * (n - 1)), the result
+    is v(i) + (q * (n - 1) - i) * (v(i+1) - v(i)); NULL for an empty array.
+    """
+    n = F.size(values)
+    pos = F.lit(q) * (n - 1)
+    i = F.floor(pos).cast("int")
+    lo = F.element_at(values, i + 1)
+    hi = F.element_at(values, F.least(i + 2, n))
+    return F.when(n > 0, lo + (pos - i) * (hi - lo))
+
+
+def squared_deviations(values: Column, mean: Column) -> Column:
+    """Sum of (x - mean)^2 over a sorted array, added in array order."""
+    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+
+
 def sensor_daily_stats(lines: DataFrame) -> DataFrame:
-    """Count, missing values, extremes and sample deviation per aircraft-day."""
-    return lines.groupBy("aircraft_id", "day").agg(
+    """Count, missing values, extremes and sample deviation per aircraft-day.
+
+    The deviation uses two passes over the day's sorted values around the
+    exact mean, so it is accurate and does not depend on partition order.
+    A group holds one day of one aircraft, bounded by the sampling rate.
+    """
+    per_day = lines.groupBy("aircraft_id", "day").agg(
         F.count("value").alias("samples"),
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.stddev_samp("value").alias("std_value"),
+        exact_avg("value").alias("_mean"),
+        sorted_values().alias("_values"),
+    )
+    n = F.col("samples")
+    std = F.when(n >= 2, F.sqrt(squared_deviations(F.col("_values"), F.col("_mean")) / (n - 1)))
+    return per_day.select(
+        "aircraft_id", "day", "samples", "missing", "min_value", "max_value", std.alias("std_value")
     )
 
 
 def sensor_daily_median(lines: DataFrame) -> DataFrame:
     """Exact median and 95th percentile per aircraft-day.
 
-    Uses linear interpolation between the two nearest ranks.  The exact
-    percentile keeps one counter per distinct value of the group, and a day
-    holds at most one day of samples of one aircraft, so the state is
-    bounded by the sampling rate.
+    Linear interpolation between the two nearest ranks, on the day's sorted
+    values; a group holds one day of one aircraft, bounded by the sampling
+    rate.
     """
-    q = F.percentile("value", F.array(F.lit(0.5), F.lit(0.95)))
-    return (
+    per_day = (
         lines.where(F.col("value").isNotNull())
         .groupBy("aircraft_id", "day")
-        .agg(F.count("value").alias("samples"), q.alias("q"))
-        .select(
-            "aircraft_id",
-            "day",
-            "samples",
-            F.col("q")[0].alias("median_value"),
-            F.col("q")[1].alias("p95_value"),
-        )
+        .agg(F.count("value").alias("samples"), sorted_values().alias("_values"))
+    )
+    return per_day.select(
+        "aircraft_id",
+        "day",
+        "samples",
+        interpolated_quantile(F.col("_values"), 0.5).alias("median_value"),
+        interpolated_quantile(F.col("_values"), 0.95).alias("p95_value"),
     )
 
 

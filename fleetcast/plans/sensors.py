@@ -53,16 +53,22 @@ def sensor_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_anomaly_days(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
     """Aircraft-days whose mean lies more than ``z`` deviations from the usual.
 
-    The per-aircraft level is an aggregation joined back, so an aircraft
-    with many days is summarised map-side instead of held in one window.
+    The per-aircraft level (mean and population deviation of its daily
+    means) is an aggregation joined back; the deviation takes two passes
+    over the aircraft's sorted daily means, which number at most one per
+    calendar day.
     """
     daily = daily_sensor_mean(spark, tables_dir).where(F.col("sensor_avg").isNotNull())
-    level = daily.groupBy("aircraft_id").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.avg("sensor_avg").alias("aircraft_mean"),
-        F.stddev_pop("sensor_avg").alias("aircraft_std"),
+    per_aircraft = daily.groupBy("aircraft_id").agg(
+        F.count(F.lit(1)).alias("days"), ops.sorted_values("sensor_avg").alias("_means")
+    )
+    total = F.aggregate(F.col("_means"), F.lit(0.0), lambda acc, x: acc + x)
+    level = per_aircraft.withColumn("aircraft_mean", total / F.col("days"))
+    level = level.withColumn(
+        "aircraft_std",
+        F.sqrt(ops.squared_deviations(F.col("_means"), F.col("aircraft_mean")) / F.col("days")),
     ).where((F.col("days") >= 2) & (F.col("aircraft_std") > 0))
-    scored = daily.join(level, "aircraft_id").withColumn(
+    scored = daily.join(level.drop("_means"), "aircraft_id").withColumn(
         "z", (F.col("sensor_avg") - F.col("aircraft_mean")) / F.col("aircraft_std")
     )
     return scored.where(F.abs("z") > F.lit(z)).select(
@@ -200,21 +206,38 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 DAILY_SENSOR_MEAN_SQL = sql.DAILY_MEANS
 
 SENSOR_DAILY_STATS_SQL = f"""
-SELECT aircraft_id, day, count(value) AS samples, count(*) - count(value) AS missing,
-       min(value) AS min_value, max(value) AS max_value, stddev_samp(value) AS std_value
-FROM ({sql.DAY_LINES}) GROUP BY aircraft_id, day
+WITH g AS (
+  SELECT aircraft_id, day, count(value) AS samples, count(*) - count(value) AS missing,
+         min(value) AS min_value, max(value) AS max_value, {sql.exact_avg('value')} AS m,
+         list_sort(list(value) FILTER (WHERE value IS NOT NULL)) AS v
+  FROM ({sql.DAY_LINES}) GROUP BY aircraft_id, day)
+SELECT aircraft_id, day, samples, missing, min_value, max_value,
+       CASE WHEN samples >= 2 THEN
+         sqrt(list_reduce(list_transform(v, lambda x: (x - m) * (x - m)), lambda a, b: a + b, 0.0) / (samples - 1))
+       END AS std_value
+FROM g
 """
 
 SENSOR_DAILY_MEDIAN_SQL = f"""
-SELECT aircraft_id, day, count(value) AS samples,
-       quantile_cont(value, 0.5) AS median_value, quantile_cont(value, 0.95) AS p95_value
-FROM ({sql.DAY_LINES}) WHERE value IS NOT NULL GROUP BY aircraft_id, day
+WITH g AS (
+  SELECT aircraft_id, day, count(value) AS samples, list_sort(list(value)) AS v
+  FROM ({sql.DAY_LINES}) WHERE value IS NOT NULL GROUP BY aircraft_id, day),
+p AS (SELECT *, CAST(0.5 AS DOUBLE) * (samples - 1) AS p50, CAST(0.95 AS DOUBLE) * (samples - 1) AS p95 FROM g)
+SELECT aircraft_id, day, samples,
+       v[CAST(floor(p50) AS BIGINT) + 1] + (p50 - floor(p50))
+         * (v[least(CAST(floor(p50) AS BIGINT) + 2, samples)] - v[CAST(floor(p50) AS BIGINT) + 1]) AS median_value,
+       v[CAST(floor(p95) AS BIGINT) + 1] + (p95 - floor(p95))
+         * (v[least(CAST(floor(p95) AS BIGINT) + 2, samples)] - v[CAST(floor(p95) AS BIGINT) + 1]) AS p95_value
+FROM p
 """
 
 SENSOR_ANOMALY_DAYS_SQL = f"""
 WITH d AS (SELECT aircraft_id, day, sensor_avg FROM ({sql.DAILY_MEANS}) WHERE sensor_avg IS NOT NULL),
-lvl AS (SELECT aircraft_id, count(*) AS n, avg(sensor_avg) AS aircraft_mean,
-               stddev_pop(sensor_avg) AS aircraft_std FROM d GROUP BY aircraft_id)
+g AS (SELECT aircraft_id, count(*) AS n, list_sort(list(sensor_avg)) AS v FROM d GROUP BY aircraft_id),
+m AS (SELECT aircraft_id, n, v, list_reduce(v, lambda a, b: a + b, 0.0) / n AS aircraft_mean FROM g),
+lvl AS (SELECT aircraft_id, n, aircraft_mean,
+               sqrt(list_reduce(list_transform(v, lambda x: (x - aircraft_mean) * (x - aircraft_mean)),
+                                lambda a, b: a + b, 0.0) / n) AS aircraft_std FROM m)
 SELECT d.aircraft_id, d.day, d.sensor_avg, lvl.aircraft_mean, lvl.aircraft_std,
        (d.sensor_avg - lvl.aircraft_mean) / lvl.aircraft_std AS z
 FROM d JOIN lvl USING (aircraft_id)
