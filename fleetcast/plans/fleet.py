@@ -30,7 +30,7 @@ from fleetcast.sources.tables import (
     read_interruptions,
     read_utilization,
 )
-from fleetcast.workspace import work_dir
+from fleetcast.workspace import code_digest, work_dir
 
 
 def resolved_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +107,9 @@ def upsert_utilization(spark: SparkSession, tables_dir: str, state_dir: str | No
     together (see :class:`VersionedTable`); a run stopped before its commit
     leaves the previous table in force and is simply redone.
     """
-    table = VersionedTable(spark, state_dir or work_dir(spark, tables_dir, "utilization_current"))
+    table = VersionedTable(
+        spark, state_dir or work_dir(spark, tables_dir, f"utilization_current-{code_digest()}")
+    )
     last = table.latest()
     util = read_utilization(spark, tables_dir)
     load_day = F.to_date("loaded_at")

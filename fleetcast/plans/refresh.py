@@ -115,7 +115,9 @@ def refresh_training_matrix(
     Without a cutoff, everything that has arrived is merged.  Returns the
     whole saved matrix after the run.
     """
-    table = VersionedTable(spark, state_dir or work_dir(spark, tables_dir, "refreshed_matrix"))
+    table = VersionedTable(
+        spark, state_dir or work_dir(spark, tables_dir, f"refreshed_matrix-{code_digest()}")
+    )
     if isinstance(cutoff, str):
         cutoff = dt.datetime.fromisoformat(cutoff)
     if cutoff is None:
