@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from fleetcast.config import FEATURES
 from fleetcast.functions import sql
 from fleetcast.functions.measures import exact_avg
+from fleetcast.functions.labels import label_from_flag
 from fleetcast.operators import model as mdl
+from fleetcast.operators.interruptions import positive_days
 from fleetcast.operators import requests as rops
 from fleetcast.operators.utilization import latest_utilization
 from fleetcast.plans import training
 from fleetcast.plans.lines import clean_lines_table, lines_of_day
 from fleetcast.sources.files import MATRIX_SCHEMA, load_model, save_model
 from fleetcast.sources.store import read_marker, write_marker
-from fleetcast.sources.tables import read_prediction_requests, read_utilization
+from fleetcast.sources.tables import read_interruptions, read_prediction_requests, read_utilization
 from fleetcast.workspace import work_dir
 
 STAGES = ("sources", "matrix", "model")
@@ -71,6 +73,30 @@ def predict_maintenance_requests(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each scored request's forecast came true.
+
+    Every request scored ``ok`` by the saved tree is compared with what the
+    interruption log shows afterwards: ``actual`` is ``Maintenance`` when a
+    watched interruption started within the horizon of the requested day.
+    ``correct`` tells whether the forecast matched.  The positive days are
+    joined on the aircraft-day, so no request meets the log more than once.
+    """
+    scored = predict_maintenance_requests(spark, tables_dir).where(F.col("status") == F.lit(rops.STATUS_OK))
+    positive = positive_days(read_interruptions(spark, tables_dir)).select(
+        "aircraft_id", "day", F.lit(True).alias("_positive")
+    )
+    actual = label_from_flag(F.col("_positive").isNotNull())
+    return scored.join(positive, ["aircraft_id", "day"], "left").select(
+        "request_id",
+        "aircraft_id",
+        "day",
+        "prediction",
+        actual.alias("actual"),
+        (F.col("prediction") == actual).alias("correct"),
+    )
+
+
 def score_fleet_day(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """Predict maintenance for every aircraft with KPIs and sensor lines on ``day``.
 

@@ -103,3 +103,15 @@ def test_walk_forward_and_holdout_laws(spark, sf001):
     usable = mdl.usable(training.saved_matrix(spark, sf001))
     assert h.n_train + h.n_test == usable.count()
     assert h.train_aircraft + h.test_aircraft == usable.select("aircraft_id").distinct().count()
+
+
+def test_request_outcomes_agree_with_positive_days(spark, sf001):
+    from fleetcast.plans import fleet, scoring
+
+    out = scoring.request_outcomes(spark, sf001)
+    ok = scoring.predict_maintenance_requests(spark, sf001).where("status = 'ok'")
+    assert out.count() == ok.count()
+    pos = {(r.aircraft_id, r.day) for r in fleet.positive_days(spark, sf001).collect()}
+    for r in out.collect():
+        assert (r.actual == "Maintenance") == ((r.aircraft_id, r.day) in pos)
+        assert r.correct == (r.prediction == r.actual)
