@@ -135,13 +135,17 @@ def load_model(path: str) -> PipelineModel:
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times).
 
-    One listing job for all paths; no content is read.
+    The listing is reduced by Spark to one row -- file count, total size,
+    newest modification time and the XOR of per-file hashes -- so no file
+    list is gathered on the driver, however many files there are.  No file
+    content is read.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .load(list(paths))
-        .select("path", "length", "modificationTime")
-        .collect()
-    )
-    parts = sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in listing)
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+    listing = spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
+    row = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("newest"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mix"),
+    ).first()
+    text = f"{row['files']}|{row['bytes']}|{row['newest']}|{row['mix']}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()
