@@ -6,8 +6,8 @@ counts a ``(file_name, line_no)`` once, taking its content from the latest
 delivery.  ``latest_delivery`` does that with one hash aggregation keyed by
 the file line; ``max_by`` is combined map-side, so repeated copies of a line
 collapse before the shuffle and a line delivered thousands of times costs no
-more than one delivered twice.  Derived columns (the aircraft, the day) are
-computed before that shuffle so that long text columns are not moved.
+more than one delivered twice.  Only the columns a job asks for are carried
+through that shuffle.
 
 Most operators here take *clean lines* (see :func:`clean_lines`): one row
 per file line from its latest delivery, with the aircraft, the file's name
@@ -42,8 +42,8 @@ def latest_delivery(
     """One row per ``(file_name, line_no)`` from its latest delivery.
 
     ``columns`` maps output names to expressions over the raw line; each is
-    evaluated before the shuffle and taken from the row with the greatest
-    ``received_at``.  Rows tied on ``received_at`` are copies of each other,
+    evaluated before the shuffle (so only what is needed is moved) and taken
+    from the row with the greatest ``received_at``.  Rows tied on ``received_at`` are copies of each other,
     so the choice among them does not matter.  The result also carries
     ``received_at`` and, if asked, ``copies`` (input rows of the line).
     """

@@ -115,3 +115,22 @@ def test_request_outcomes_agree_with_positive_days(spark, sf001):
     for r in out.collect():
         assert (r.actual == "Maintenance") == ((r.aircraft_id, r.day) in pos)
         assert r.correct == (r.prediction == r.actual)
+
+
+def test_malformed_matrix_text_becomes_null_not_an_error(spark):
+    # Text rows made up for the test, including malformed values.
+    rows = [
+        ("XY-AAA", "2024-03-01", "4.5", "2", "15.0", "40.0", "Maintenance"),
+        ("XY-AAA", "2024-03-02", "abc", "2", "15.0", "40.0", "NonMaintenance"),
+        ("XY-AAA", "2024-03-03", "1.0", "2.5x", "", "40.0", "NonMaintenance"),
+        ("XY-AAA", "2024-03-04", "1.0", "1", "0", "40.0", "maintenance"),
+    ]
+    text = spark.createDataFrame(
+        rows, "aircraft_id string, day string, flight_hours string, flight_cycles string, "
+        "delayed_minutes string, sensor_avg string, label string"
+    )
+    out = {r.day: r for r in mdl.prepare(mdl.cast_features(text)).collect()}
+    assert out["2024-03-01"].valid and out["2024-03-01"].y == 1
+    assert out["2024-03-02"].flight_hours is None and not out["2024-03-02"].valid
+    assert out["2024-03-03"].flight_cycles is None and out["2024-03-03"].delayed_minutes is None
+    assert out["2024-03-04"].y is None and not out["2024-03-04"].valid
