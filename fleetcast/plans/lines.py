@@ -4,13 +4,18 @@ Every sensor report needs each file line once, from its latest delivery.
 Deduplicating is a shuffle of the whole sensor history, so it is done once:
 the clean lines are written under the workspace, partitioned by month of
 the line's day and sorted by day within each file (so Parquet statistics
-skip row groups of other days). A marker records the fingerprint of the
-source files it was built from. Later jobs read the table while the marker
-matches; a change of the sources rebuilds it.
+skip row groups of other days). Each build goes to a new folder, and a
+marker then records that folder and the fingerprint of the source files it
+was built from, so readers never see a half-written table, even while
+another build runs. Later jobs read the table while the marker matches; a
+change of the sources rebuilds it. Superseded folders are left for the
+storage's retention policy.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -45,6 +50,7 @@ def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicate the sensor lines and save them; returns the saved table."""
     out = work_dir(spark, tables_dir, "clean_lines")
     digest = _digest(spark, tables_dir)
+    path = f"{out}/table-{uuid.uuid4().hex}"
     lines = sops.clean_lines(read_flight_samples(spark, tables_dir)).withColumn(
         "month", F.trunc("day", "month")
     )
@@ -53,14 +59,14 @@ def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .sortWithinPartitions("month", "day")
         .write.mode("overwrite")
         .partitionBy("month")
-        .parquet(f"{out}/table")
+        .parquet(path)
     )
-    write_marker(spark, f"{out}/_complete", sources=digest)
-    return _read(spark, out)
+    write_marker(spark, f"{out}/_complete", sources=digest, path=path)
+    return _read(spark, path)
 
 
-def _read(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(CLEAN_LINES_SCHEMA).parquet(f"{out}/table")
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CLEAN_LINES_SCHEMA).parquet(path)
 
 
 def clean_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +79,7 @@ def clean_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     marker = read_marker(spark, f"{out}/_complete")
     if marker is None or marker.get("sources") != _digest(spark, tables_dir):
         return write_clean_lines(spark, tables_dir)
-    return _read(spark, out)
+    return _read(spark, marker["path"])
 
 
 def lines_of_day(lines: DataFrame, day) -> DataFrame:

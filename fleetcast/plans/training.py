@@ -1,7 +1,8 @@
 """Jobs that build the training matrix, train the tree and evaluate it.
 
-The matrix is built once and saved as a Parquet table next to a marker that
-records the source files it was built from.  Jobs that need the matrix read
+The matrix is built once and saved as a Parquet table in a new folder,
+then published by a marker that names the folder and records the source
+files it was built from.  Jobs that need the matrix read
 the saved table while the marker matches the current sources, so the
 expensive sensor aggregation runs once per data change, and lineage for the
 many MLlib passes starts at a table instead of at the raw lines.  The tree is
@@ -10,6 +11,7 @@ saved the same way, with the matrix version it was trained on.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -69,10 +71,10 @@ def build_training_matrix(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     out = out_dir or work_dir(spark, tables_dir, "matrix")
     digest = _sources_digest(spark, tables_dir)
-    matrix = compute_training_matrix(spark, tables_dir)
-    matrix.write.mode("overwrite").parquet(f"{out}/table")
-    write_marker(spark, f"{out}/_complete", sources=digest)
-    return spark.read.schema(MATRIX_SCHEMA).parquet(f"{out}/table")
+    path = f"{out}/table-{uuid.uuid4().hex}"
+    compute_training_matrix(spark, tables_dir).write.mode("overwrite").parquet(path)
+    write_marker(spark, f"{out}/_complete", sources=digest, path=path)
+    return spark.read.schema(MATRIX_SCHEMA).parquet(path)
 
 
 def saved_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def saved_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     marker = read_marker(spark, f"{out}/_complete")
     if marker is None or marker.get("sources") != _sources_digest(spark, tables_dir):
         return build_training_matrix(spark, tables_dir)
-    return spark.read.schema(MATRIX_SCHEMA).parquet(f"{out}/table")
+    return spark.read.schema(MATRIX_SCHEMA).parquet(marker["path"])
 
 
 def kpi_sensor_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,8 +152,9 @@ def train_maintenance_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = mdl.assign_part(mdl.usable(matrix))
     model = mdl.fit_tree(rows.where(F.col("part") == "train"))
     out = _tree_dir(spark, tables_dir)
-    save_model(model, f"{out}/model")
-    write_marker(spark, f"{out}/_complete", matrix=marker["sources"] if marker else None)
+    path = f"{out}/model-{uuid.uuid4().hex}"
+    save_model(model, path)
+    write_marker(spark, f"{out}/_complete", matrix=marker["sources"] if marker else None, path=path)
     return mdl.holdout_metrics(_scored_split(model, matrix))
 
 
@@ -169,7 +172,8 @@ def saved_tree(spark: SparkSession, tables_dir: str):
     )
     if not fresh:
         train_maintenance_tree(spark, tables_dir)
-    return load_model(f"{out}/model")
+        tree_marker = read_marker(spark, f"{out}/_complete")
+    return load_model(tree_marker["path"])
 
 
 def _test_part(matrix: DataFrame) -> DataFrame:
