@@ -37,9 +37,13 @@ class Changelog:
         )
 
     def read(self) -> DataFrame | None:
-        """The current rows: per key, the row from the latest batch."""
+        """The current rows: per key, the row from the latest batch.
+
+        With no batch written yet, an empty table of ``schema`` (or ``None``
+        when no schema was given).
+        """
         if not path_exists(self.spark, self.path):
-            return None
+            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
         raw = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*")
         data = [c for c in raw.columns if c not in ("_batch", "batch")]
         latest = raw.groupBy(*self.key).agg(

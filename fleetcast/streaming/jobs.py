@@ -41,6 +41,11 @@ from fleetcast.streaming.changelog import Changelog, run_to_end
 
 LINE_KEY = ["file_name", "line_no"]
 
+ALERT_SCHEMA = (
+    "request_id bigint, aircraft_id string, day date, flight_hours double, flight_cycles int, "
+    "delayed_minutes double, sensor_avg double, status string, prediction string"
+)
+
 
 def read_landing(spark: SparkSession, path: str, schema, max_files: int = 4) -> DataFrame:
     """A stream of the Parquet files arriving in ``path``."""
@@ -64,7 +69,7 @@ def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_
         F.max_by("value", "received_at").alias("value"),
         F.max("received_at").alias("received_at"),
     )
-    log = Changelog(spark, f"{state_dir}/lines", LINE_KEY)
+    log = Changelog(spark, f"{state_dir}/lines", LINE_KEY, schema=lines.schema)
     run_to_end(lines.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
     current = log.read()
     typed = current.select(
@@ -110,7 +115,7 @@ def stream_daily_sensor_mean(
         F.min_by(F.struct("aircraft_id", "day"), "received_at").alias("first"),
         F.count_if(on_time).alias("on_time_rows"),
     )
-    log = Changelog(spark, f"{state_dir}/lines", LINE_KEY)
+    log = Changelog(spark, f"{state_dir}/lines", LINE_KEY, schema=lines.schema)
     run_to_end(lines.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
     current = log.read()
     timely = F.col("on_time_rows") > 0
@@ -148,7 +153,7 @@ def stream_positive_days(
         "aircraft_id", "event_day", F.explode(F.sequence(F.date_sub("event_day", h - 1), F.col("event_day"))).alias("day")
     )
     positive = days.groupBy("aircraft_id", "day").agg(F.min("event_day").alias("next_event_day"))
-    log = Changelog(spark, f"{state_dir}/positive_days", ["aircraft_id", "day"])
+    log = Changelog(spark, f"{state_dir}/positive_days", ["aircraft_id", "day"], schema=positive.schema)
     run_to_end(positive.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
     return log.read().select("aircraft_id", "day", "next_event_day")
 
@@ -176,7 +181,7 @@ def stream_interruption_counts(
         F.count_if(late).alias("dropped"),
         F.max("reported_at").alias("last_report"),
     )
-    log = Changelog(spark, f"{state_dir}/counts", ["day", "subsystem", "aircraft_id"])
+    log = Changelog(spark, f"{state_dir}/counts", ["day", "subsystem", "aircraft_id"], schema=per_aircraft.schema)
     run_to_end(per_aircraft.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
     current = log.read()
     counts = current.groupBy("day", "subsystem").agg(
@@ -210,7 +215,7 @@ def stream_late_delivery_counts(
     deliveries = rows.groupBy("file_name", "received_at", "_arrival").agg(
         F.max(line_time("sample_time")).alias("last_sample"), F.count(F.lit(1)).alias("lines")
     )
-    log = Changelog(spark, f"{state_dir}/deliveries", ["file_name", "received_at"])
+    log = Changelog(spark, f"{state_dir}/deliveries", ["file_name", "received_at"], schema=deliveries.schema)
     run_to_end(deliveries.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
     current = log.read().drop("_arrival")
     is_late = F.coalesce(
@@ -240,7 +245,7 @@ def stream_feature_rows(
         F.max_by("value", "received_at").alias("value"),
         F.max("received_at").alias("received_at"),
     )
-    line_log = Changelog(spark, f"{state_dir}/lines", LINE_KEY)
+    line_log = Changelog(spark, f"{state_dir}/lines", LINE_KEY, schema=lines.schema)
     run_to_end(lines.writeStream.outputMode("update").foreachBatch(_sink(line_log)), f"{state_dir}/lines_checkpoint")
 
     util = read_landing(spark, util_landing, UTILIZATION_SCHEMA, max_files)
@@ -320,7 +325,7 @@ def stream_maintenance_alerts(
     Each request is scored once; a re-run of a micro-batch rewrites the same
     alerts.
     """
-    log = Changelog(spark, f"{state_dir}/alerts", ["request_id"])
+    log = Changelog(spark, f"{state_dir}/alerts", ["request_id"], schema=ALERT_SCHEMA)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         feats = rops.request_status(features_as_of(batch, util, samples))

@@ -110,3 +110,12 @@ def test_unknown_stage_writes_nothing(spark, sf001, scratch_dir):
     with pytest.raises(ValueError):
         scoring.run_forecast_from_stage(spark, sf001, "nonsense", run_dir=f"{scratch_dir}/r")
     assert not path_exists(spark, f"{scratch_dir}/r")
+
+
+def test_stream_with_no_arrivals_gives_empty_table(spark, scratch_dir):
+    import os
+
+    landing = f"{scratch_dir}/empty"
+    os.makedirs(landing)
+    out = jobs.stream_positive_days(spark, landing, f"{scratch_dir}/state")
+    assert out.count() == 0 and out.columns == ["aircraft_id", "day", "next_event_day"]
