@@ -14,6 +14,7 @@ storage's retention policy.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,3 +88,51 @@ def lines_of_day(lines: DataFrame, day) -> DataFrame:
     return lines.where(
         (F.col("month") == F.trunc(F.lit(day), "month")) & (F.col("day") == F.lit(day))
     )
+
+
+LINE_KEY = ["file_name", "line_no"]
+
+
+def refresh_clean_lines(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Merge deliveries that arrived since the last refresh into the clean lines.
+
+    For append-only sensor deliveries.  A delivery has arrived by ``cutoff``
+    when its ``received_at`` is at or before it (default: the newest one).
+    Only the file lines that received a new delivery are deduplicated again,
+    from all their arrived deliveries.  Every other line is kept as saved
+    through a broadcast anti-join, so the history is copied map-side instead
+    of being shuffled.  The result equals the clean lines of all rows arrived
+    by the cutoff; it is published like a full build, and once the cutoff
+    covers every delivery the table also serves :func:`clean_lines_table`.
+    """
+    out = work_dir(spark, tables_dir, "clean_lines")
+    samples = read_flight_samples(spark, tables_dir)
+    newest = samples.agg(F.max("received_at")).first()[0]
+    if cutoff is None:
+        cutoff = newest
+    if isinstance(cutoff, str):
+        cutoff = dt.datetime.fromisoformat(cutoff)
+    marker = read_marker(spark, f"{out}/_complete")
+    previous = None
+    if marker is not None and marker.get("code") == code_digest() and marker.get("cutoff"):
+        previous = dt.datetime.fromisoformat(marker["cutoff"])
+    if cutoff is None or (previous is not None and cutoff <= previous):
+        return _read(spark, marker["path"]) if marker is not None else clean_lines_table(spark, tables_dir)
+    arrived = samples.where(F.col("received_at") <= F.lit(cutoff))
+    if previous is None:
+        merged = sops.clean_lines(arrived).withColumn("month", F.trunc("day", "month"))
+        writer = merged.hint("rebalance", "month").sortWithinPartitions("month", "day")
+    else:
+        touched = arrived.where(F.col("received_at") > F.lit(previous)).select(*LINE_KEY).distinct()
+        fresh = sops.clean_lines(arrived.join(touched, LINE_KEY, "left_semi")).withColumn(
+            "month", F.trunc("day", "month")
+        )
+        kept = _read(spark, marker["path"]).join(touched, LINE_KEY, "left_anti")
+        writer = kept.unionByName(fresh)
+    path = f"{out}/table-{uuid.uuid4().hex}"
+    writer.write.mode("overwrite").partitionBy("month").parquet(path)
+    sources = _digest(spark, tables_dir) if newest is not None and cutoff >= newest else None
+    write_marker(
+        spark, f"{out}/_complete", sources=sources, path=path, cutoff=cutoff.isoformat(), code=code_digest()
+    )
+    return _read(spark, path)

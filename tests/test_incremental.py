@@ -119,3 +119,17 @@ def test_stream_with_no_arrivals_gives_empty_table(spark, scratch_dir):
     os.makedirs(landing)
     out = jobs.stream_positive_days(spark, landing, f"{scratch_dir}/state")
     assert out.count() == 0 and out.columns == ["aircraft_id", "day", "next_event_day"]
+
+
+def test_clean_lines_refresh_in_steps_equals_full_build(spark, sf001):
+    from fleetcast.operators.samples import clean_lines as build_clean
+    from fleetcast.plans.lines import clean_lines_table, refresh_clean_lines
+
+    for c in [dt.datetime(2024, 5, 1), dt.datetime(2025, 3, 1), None]:
+        got = refresh_clean_lines(spark, sf001, cutoff=c).drop("month")
+        raw = read_flight_samples(spark, sf001)
+        if c is not None:
+            raw = raw.where(F.col("received_at") <= F.lit(c))
+        assert_same(rows_of_spark(got), rows_of_spark(build_clean(raw)))
+    # Once every delivery is merged, the shared jobs reuse the refreshed table.
+    assert clean_lines_table(spark, sf001).inputFiles() == refresh_clean_lines(spark, sf001).inputFiles()
