@@ -7,9 +7,11 @@ the line's day and sorted by day within each file (so Parquet statistics
 skip row groups of other days). Each build goes to a new folder, and a
 marker then records that folder and the fingerprint of the source files it
 was built from, so readers never see a half-written table, even while
-another build runs. Later jobs read the table while the marker matches; a
-change of the sources rebuilds it. Superseded folders are left for the
-storage's retention policy.
+another build runs. Later jobs read the table while the marker matches.
+When the sources change, a checksum of the deliveries the table covered
+tells whether they were only appended to: then only the new deliveries are
+merged (:func:`refresh_clean_lines`), otherwise the table is rebuilt.
+Superseded folders are left for the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -47,6 +49,28 @@ def _digest(spark: SparkSession, tables_dir: str) -> str:
     return f"{code_digest()}:{fingerprint(spark, [table_path(tables_dir, 'flight_samples')])}"
 
 
+def history_checksum(samples: DataFrame, cutoff) -> str:
+    """A checksum of the deliveries received at or before ``cutoff``.
+
+    Row hashes are combined by count, XOR and a sum of their low 16 bits,
+    in one map-side aggregation.  If the checksum of the same cutoff is
+    unchanged later, the old deliveries were only appended to, and an
+    incremental refresh is safe.
+    """
+    h = F.xxhash64("file_name", "line_no", "sample_time", "value", "received_at")
+    row = (
+        samples.where(F.col("received_at") <= F.lit(cutoff))
+        .select(h.alias("h"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.bit_xor("h").alias("x"),
+            F.sum(F.col("h").bitwiseAND(F.lit(0xFFFF))).alias("s"),
+        )
+        .first()
+    )
+    return f"{row['n']}:{row['x']}:{row['s']}"
+
+
 def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicate the sensor lines and save them; returns the saved table."""
     out = work_dir(spark, tables_dir, "clean_lines")
@@ -62,7 +86,12 @@ def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .partitionBy("month")
         .parquet(path)
     )
-    write_marker(spark, f"{out}/_complete", sources=digest, path=path)
+    samples = read_flight_samples(spark, tables_dir)
+    cutoff = samples.agg(F.max("received_at")).first()[0]
+    meta = {"sources": digest, "path": path, "code": code_digest()}
+    if cutoff is not None:
+        meta.update(cutoff=cutoff.isoformat(), history=history_checksum(samples, cutoff))
+    write_marker(spark, f"{out}/_complete", **meta)
     return _read(spark, path)
 
 
@@ -78,9 +107,19 @@ def clean_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_dir(spark, tables_dir, "clean_lines")
     marker = read_marker(spark, f"{out}/_complete")
-    if marker is None or marker.get("sources") != _digest(spark, tables_dir):
-        return write_clean_lines(spark, tables_dir)
-    return _read(spark, marker["path"])
+    if marker is not None and marker.get("sources") == _digest(spark, tables_dir):
+        return _read(spark, marker["path"])
+    if appended_since(spark, tables_dir, marker):
+        return refresh_clean_lines(spark, tables_dir)
+    return write_clean_lines(spark, tables_dir)
+
+
+def appended_since(spark: SparkSession, tables_dir: str, marker: dict | None) -> bool:
+    """Whether the sensor deliveries only grew since ``marker`` was written."""
+    if marker is None or marker.get("code") != code_digest() or not marker.get("history"):
+        return False
+    cutoff = dt.datetime.fromisoformat(marker["cutoff"])
+    return history_checksum(read_flight_samples(spark, tables_dir), cutoff) == marker["history"]
 
 
 def lines_of_day(lines: DataFrame, day) -> DataFrame:
@@ -117,7 +156,7 @@ def refresh_clean_lines(spark: SparkSession, tables_dir: str, cutoff=None) -> Da
     if marker is not None and marker.get("code") == code_digest() and marker.get("cutoff"):
         previous = dt.datetime.fromisoformat(marker["cutoff"])
     if cutoff is None or (previous is not None and cutoff <= previous):
-        return _read(spark, marker["path"]) if marker is not None else clean_lines_table(spark, tables_dir)
+        return _read(spark, marker["path"]) if marker is not None else write_clean_lines(spark, tables_dir)
     arrived = samples.where(F.col("received_at") <= F.lit(cutoff))
     if previous is None:
         merged = sops.clean_lines(arrived).withColumn("month", F.trunc("day", "month"))
@@ -133,6 +172,12 @@ def refresh_clean_lines(spark: SparkSession, tables_dir: str, cutoff=None) -> Da
     writer.write.mode("overwrite").partitionBy("month").parquet(path)
     sources = _digest(spark, tables_dir) if newest is not None and cutoff >= newest else None
     write_marker(
-        spark, f"{out}/_complete", sources=sources, path=path, cutoff=cutoff.isoformat(), code=code_digest()
+        spark,
+        f"{out}/_complete",
+        sources=sources,
+        path=path,
+        cutoff=cutoff.isoformat(),
+        code=code_digest(),
+        history=history_checksum(samples, cutoff),
     )
     return _read(spark, path)

@@ -133,3 +133,35 @@ def test_clean_lines_refresh_in_steps_equals_full_build(spark, sf001):
         assert_same(rows_of_spark(got), rows_of_spark(build_clean(raw)))
     # Once every delivery is merged, the shared jobs reuse the refreshed table.
     assert clean_lines_table(spark, sf001).inputFiles() == refresh_clean_lines(spark, sf001).inputFiles()
+
+
+def test_shared_clean_lines_follow_appends_and_rewrites(spark, sf001, scratch_dir):
+    """Copies of the sample tables are grown, then rewritten (made up for the test)."""
+    from fleetcast.operators.samples import clean_lines as build_clean
+    from fleetcast.plans.lines import appended_since, clean_lines_table
+    from fleetcast.sources.store import read_marker
+    from fleetcast.workspace import work_dir
+
+    raw = read_flight_samples(spark, sf001)
+    cut = dt.datetime(2025, 1, 1)
+    folder = f"{scratch_dir}/tables"
+
+    def publish(df):
+        df.write.mode("overwrite").parquet(f"{folder}/flight_samples.parquet")
+
+    publish(raw.where(F.col("received_at") <= F.lit(cut)))
+    first = clean_lines_table(spark, folder).drop("month")
+    assert_same(rows_of_spark(first), rows_of_spark(build_clean(raw.where(F.col("received_at") <= F.lit(cut)))))
+
+    publish(raw)
+    marker = read_marker(spark, work_dir(spark, folder, "clean_lines", "_complete"))
+    assert appended_since(spark, folder, marker)
+    grown = clean_lines_table(spark, folder).drop("month")
+    assert_same(rows_of_spark(grown), rows_of_spark(build_clean(raw)))
+
+    changed = raw.withColumn("value", F.when(F.col("line_no") == 1, F.lit(-1.0)).otherwise(F.col("value")))
+    publish(changed)
+    marker = read_marker(spark, work_dir(spark, folder, "clean_lines", "_complete"))
+    assert not appended_since(spark, folder, marker)
+    rebuilt = clean_lines_table(spark, folder).drop("month")
+    assert_same(rows_of_spark(rebuilt), rows_of_spark(build_clean(changed)))
