@@ -121,18 +121,21 @@ def test_stream_with_no_arrivals_gives_empty_table(spark, scratch_dir):
     assert out.count() == 0 and out.columns == ["aircraft_id", "day", "next_event_day"]
 
 
-def test_clean_lines_refresh_in_steps_equals_full_build(spark, sf001):
+def test_clean_lines_refresh_in_steps_equals_full_build(spark, sf001, scratch_dir):
     from fleetcast.operators.samples import clean_lines as build_clean
     from fleetcast.plans.lines import clean_lines_table, refresh_clean_lines
 
+    # A private copy of the sensor table, so the refresh starts from nothing.
+    folder = f"{scratch_dir}/tables"
+    read_flight_samples(spark, sf001).write.parquet(f"{folder}/flight_samples.parquet")
     for c in [dt.datetime(2024, 5, 1), dt.datetime(2025, 3, 1), None]:
-        got = refresh_clean_lines(spark, sf001, cutoff=c).drop("month")
-        raw = read_flight_samples(spark, sf001)
+        got = refresh_clean_lines(spark, folder, cutoff=c).drop("month")
+        raw = read_flight_samples(spark, folder)
         if c is not None:
             raw = raw.where(F.col("received_at") <= F.lit(c))
         assert_same(rows_of_spark(got), rows_of_spark(build_clean(raw)))
     # Once every delivery is merged, the shared jobs reuse the refreshed table.
-    assert clean_lines_table(spark, sf001).inputFiles() == refresh_clean_lines(spark, sf001).inputFiles()
+    assert clean_lines_table(spark, folder).inputFiles() == refresh_clean_lines(spark, folder).inputFiles()
 
 
 def test_shared_clean_lines_follow_appends_and_rewrites(spark, sf001, scratch_dir):
