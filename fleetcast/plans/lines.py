@@ -76,9 +76,13 @@ def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, tables_dir, "clean_lines")
     digest = _digest(spark, tables_dir)
     path = f"{out}/table-{uuid.uuid4().hex}"
-    lines = sops.clean_lines(read_flight_samples(spark, tables_dir)).withColumn(
-        "month", F.trunc("day", "month")
-    )
+    samples = read_flight_samples(spark, tables_dir)
+    # Fix the covered deliveries first, so files landing during the build are
+    # left to the next refresh instead of being recorded as covered.
+    cutoff = samples.agg(F.max("received_at")).first()[0]
+    if cutoff is not None:
+        samples = samples.where(F.col("received_at") <= F.lit(cutoff))
+    lines = sops.clean_lines(samples).withColumn("month", F.trunc("day", "month"))
     (
         lines.hint("rebalance", "month")
         .sortWithinPartitions("month", "day")
@@ -86,8 +90,6 @@ def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .partitionBy("month")
         .parquet(path)
     )
-    samples = read_flight_samples(spark, tables_dir)
-    cutoff = samples.agg(F.max("received_at")).first()[0]
     meta = {"sources": digest, "path": path, "code": code_digest()}
     if cutoff is not None:
         meta.update(cutoff=cutoff.isoformat(), history=history_checksum(samples, cutoff))
