@@ -25,7 +25,7 @@ DEPTH = 3
 ALIKE = 0.7
 
 #: Lines of a leaf that are compared with one another; fuller leaves are dealt out in parts.
-LEAF_LINES = 2000
+LEAF_LINES = 500
 
 
 def masked(line: Column) -> Column:
