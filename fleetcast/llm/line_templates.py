@@ -9,12 +9,17 @@ furniture, and their lines are dropped.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcast.llm.storage import saved
 
@@ -27,10 +32,72 @@ ALIKE = 0.7
 #: Lines of a leaf that are compared with one another; fuller leaves are dealt out in parts.
 LEAF_LINES = 500
 
-
-def masked(line: Column) -> Column:
-    """A line with single spaces, in which tokens with digits are variable."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, r"\s+", " "), r"(?<! )[^ \d]*+\d[^ ]*", VARIABLE))
+#: Bits of the filter that spares lines of other leaves the shuffle (8 MiB).
+FILTER_BITS = 1 << 26
+
+_DIGIT = re.compile(r"\d")
+
+
+def lines_of(text: str, min_tokens: int) -> Iterator[tuple[int, int, bytes, str]]:
+    """Number, leaf, name and masked text of each line with enough tokens."""
+    for at, line in enumerate(text.split("\n")):
+        tokens = line.split()
+        if len(tokens) < min_tokens:
+            continue
+        if _DIGIT.search(line):
+            tokens = [VARIABLE if _DIGIT.search(t) else t for t in tokens]
+        masked = " ".join(tokens)
+        leaf = xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(tokens[:DEPTH])}".encode()) >> 1
+        yield at, leaf, xxhash.xxh3_128_digest(masked.encode("utf-8")), masked
+
+
+def _places(docs: DataFrame, min_tokens: int) -> DataFrame:
+    """Where every line stands, without its text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 1000):
+                part = batch.slice(k, 1000)
+                rows = [(row, *found[:3]) for row, text in enumerate(part.column(1)) for found in lines_of(text.as_py() or "", min_tokens)]
+                row, at, leaf, line = zip(*rows, strict=True) if rows else ((), (), (), ())
+                kinds = [pa.array(at, pa.int32()), pa.array(leaf, pa.int64()), pa.array(line, pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row, pa.int64())), *kinds], ["doc_id", "at", "leaf", "line"])
+
+    schema = T.StructType([docs.schema["doc_id"]]).add("at", T.IntegerType()).add("leaf", T.LongType()).add("line", T.BinaryType())
+    return docs.mapInArrow(run, schema)
+
+
+def _leaf_filter(leaves: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for each leaf, to pass over other leaves' lines early."""
+    bit = F.col("leaf") % FILTER_BITS + 1
+    parts = leaves.select(F.bitmap_bucket_number(bit).alias("k"), F.bitmap_bit_position(bit).alias("bit"))
+    size = 8 * 4096  # bits in one of Spark's bitmaps
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.groupBy("k").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+        at = (row["k"] - 1) * size // 8
+        bits[at : at + size // 8] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
+def _shared_lines(docs: DataFrame, leaves: DataFrame, min_tokens: int) -> DataFrame:
+    """Distinct masked lines of the given leaves."""
+    bits = docs.sparkSession.sparkContext.broadcast(_leaf_filter(leaves))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = bits.value
+        for batch in batches:
+            for k in range(0, batch.num_rows, 1000):
+                found = set()
+                for text in batch.column(1).slice(k, 1000):
+                    for _, leaf, line, masked in lines_of(text.as_py() or "", min_tokens):
+                        bit = leaf % FILTER_BITS
+                        if known[bit >> 3] >> (bit & 7) & 1:
+                            found.add((leaf, line, masked))
+                leaf, line, masked = zip(*found, strict=True) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array(leaf, pa.int64()), pa.array(line, pa.binary()), pa.array(masked, pa.string())], ["leaf", "line", "text"])
+
+    lines = docs.mapInArrow(run, "leaf long, line binary, text string")
+    return lines.groupBy("leaf", "line", "text").agg(F.count("*").alias("times")).join(leaves, "leaf")
 
 
 def templates_of(lines: list[list[str]]) -> list[str]:
@@ -55,10 +122,11 @@ def _generalised(lines: DataFrame) -> DataFrame:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         for _, leaf in groupby(rows, key=lambda r: r[:2]):
             leaf = list(leaf)
-            yield pd.DataFrame({"line": [r[2] for r in leaf], "template": templates_of([r[3].split(" ") for r in leaf])})
+            found = templates_of([r[3].split(" ") for r in leaf])
+            yield pd.DataFrame({"line": [r[2] for r in leaf], "template": [xxhash.xxh3_128_digest(t.encode("utf-8")) for t in found]})
 
     dealt = lines.select("leaf", "part", "line", "text").repartition("leaf", "part").sortWithinPartitions("leaf", "part", "text")
-    return dealt.mapInPandas(run, "line binary, template string")
+    return dealt.mapInPandas(run, "line binary, template binary")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 3) -> DataFrame:
@@ -70,17 +138,11 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 3
     once and lose the same lines.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).withColumn("text", masked(F.col("text")))
-    tokens = F.split("text", " ")
-    lines = lines.where(F.size(tokens) >= min_tokens)
-    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH))
-    lines = lines.select("doc_id", "at", leaf.alias("leaf"), F.unhex(F.md5("text")).alias("line"), "text")
-    places = saved(lines.drop("text"), "lines")
-
+    places = saved(_places(texts, min_tokens), "lines")
     leaves = places.select("leaf", "line").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
-    shared = lines.join(saved(leaves, "leaves"), "leaf").groupBy("leaf", "n", "line", "text").agg(F.count("*").alias("times"))
+    shared = _shared_lines(texts, saved(leaves, "leaves"), min_tokens)
     part = F.pmod(F.xxhash64("line"), F.ceil(F.col("n") / LEAF_LINES))
-    templates = _generalised(shared.withColumn("part", part)).select("line", F.unhex(F.md5("template")).alias("template"))
+    templates = _generalised(shared.withColumn("part", part)).select("line", "template")
     templates = saved(templates, "templates")
 
     known = places.join(templates, "line", "left").select("doc_id", "at", F.coalesce("template", "line").alias("template"))
