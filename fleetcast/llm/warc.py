@@ -63,7 +63,8 @@ def unchunked(body: bytes) -> bytes:
 def page_records(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> Iterator[bytes]:
     """The WARC records of one page: a revisit, or a response and its continuations."""
     own = f"WARC-Record-ID: <{PREFIX}{page}>"
-    about = [f"WARC-Target-URI: {re.sub(r'[\\r\\n]', '', url or '')}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response"]
+    address = (url or "").replace("\r", "").replace("\n", "")
+    about = [f"WARC-Target-URI: {address}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response"]
     if refers_to is not None:
         head = f"HTTP/1.1 200 OK\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
         yield _record(["WARC-Type: revisit", own, f"WARC-Refers-To: <{PREFIX}{refers_to}>", *about], head)
