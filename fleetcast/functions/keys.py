@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_SIX_DIGITS = r"^[0-9]{6}$"
+_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_SIX_DIGITS = r"^[0-9]{6}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -105,4 +105,4 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end`` as a double."""
-    return seconds_between(start, end) / F.lit(3600.0)
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3.6e9)

@@ -106,7 +106,7 @@ def score(model: PipelineModel, df: DataFrame, prefix: str = "") -> DataFrame:
     assembler = model.stages[0]
     out = tree.transform(assembler.transform(df))
     return out.withColumn(
-        f"{prefix}p_maintenance", vector_to_array(F.col(f"{prefix}probability"))[1]
+        f"{prefix}p_maintenance", F.get(vector_to_array(F.col(f"{prefix}probability")), F.lit(1))
     ).drop("features", f"{prefix}probability", f"{prefix}raw")
 
 

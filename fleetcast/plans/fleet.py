@@ -100,7 +100,8 @@ def upsert_utilization(spark: SparkSession, tables_dir: str, state_dir: str | No
     """Merge warehouse loads into a current KPI table keyed by aircraft-day.
 
     A load is the set of rows loaded on one calendar day.  Each run merges
-    every load after the last applied one, in one pass: the merge keeps the
+    every load from the last applied one on, whose day may have brought more
+    rows since, in one pass: the merge keeps the
     maximum under the current-row rule, which is associative and
     idempotent, so applying loads together, one by one, or twice gives the
     same table.  The new table and the last applied load date are committed
@@ -114,7 +115,7 @@ def upsert_utilization(spark: SparkSession, tables_dir: str, state_dir: str | No
     util = read_utilization(spark, tables_dir)
     load_day = F.to_date("loaded_at")
     if last is not None and last.get("last_load") is not None:
-        util = util.where(load_day > F.lit(dt.date.fromisoformat(last["last_load"])))
+        util = util.where(load_day >= F.lit(dt.date.fromisoformat(last["last_load"])))
     newest = util.agg(F.max(load_day)).first()[0]
     if newest is not None:
         current = table.read(UTILIZATION_SCHEMA)

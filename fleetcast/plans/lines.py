@@ -147,6 +147,8 @@ def refresh_clean_lines(spark: SparkSession, tables_dir: str, cutoff=None) -> Da
     covers every delivery the table also serves :func:`clean_lines_table`.
     """
     out = work_dir(spark, tables_dir, "clean_lines")
+    # Taken before the source is opened: files that land meanwhile are not covered.
+    digest = _digest(spark, tables_dir)
     samples = read_flight_samples(spark, tables_dir)
     newest = samples.agg(F.max("received_at")).first()[0]
     if cutoff is None:
@@ -172,7 +174,7 @@ def refresh_clean_lines(spark: SparkSession, tables_dir: str, cutoff=None) -> Da
         writer = kept.unionByName(fresh)
     path = f"{out}/table-{uuid.uuid4().hex}"
     writer.write.mode("overwrite").partitionBy("month").parquet(path)
-    sources = _digest(spark, tables_dir) if newest is not None and cutoff >= newest else None
+    sources = digest if newest is not None and cutoff >= newest else None
     write_marker(
         spark,
         f"{out}/_complete",

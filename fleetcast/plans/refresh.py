@@ -49,6 +49,17 @@ def _arrived(df: DataFrame, column: str, after: dt.datetime | None, upto: dt.dat
     return df.where(cond)
 
 
+def _progress(df: DataFrame, column: str, cutoff: dt.datetime, last: dict | None) -> tuple[dict, bool]:
+    """What has arrived of a source by ``cutoff``, and whether the part merged before is unchanged.
+
+    Rows can land later than their arrival time says; then the merged part has
+    grown, and the matrix must be built anew.
+    """
+    merged = F.col(column) <= F.lit(dt.datetime.fromisoformat(last["newest"])) if last and last["newest"] else F.lit(False)
+    newest, rows, before = df.where(F.col(column) <= F.lit(cutoff)).agg(F.max(column), F.count("*"), F.count_if(merged)).first()
+    return {"newest": newest.isoformat() if newest else None, "rows": rows}, last is None or before == last["rows"]
+
+
 def latest_arrival(spark: SparkSession, tables_dir: str) -> dt.datetime | None:
     """The newest arrival time over the three sources."""
     times = [
@@ -126,7 +137,7 @@ def refresh_training_matrix(
     if last is not None and last.get("code") != code_digest():
         last = None
     previous = dt.datetime.fromisoformat(last["cutoff"]) if last else None
-    if cutoff is None or (previous is not None and cutoff <= previous):
+    if cutoff is None or (previous is not None and cutoff < previous):
         saved = table.read(MATRIX_SCHEMA)
         return saved if saved is not None else spark.createDataFrame([], MATRIX_SCHEMA)
 
@@ -135,6 +146,15 @@ def refresh_training_matrix(
         read_utilization(spark, tables_dir),
         read_interruptions(spark, tables_dir),
     )
+    seen, unchanged = {}, True
+    for name, df, column in (("samples", samples, "received_at"), ("util", util, "loaded_at"), ("events", events, "reported_at")):
+        seen[name], same = _progress(df, column, cutoff, last["seen"][name] if last else None)
+        unchanged = unchanged and same
+    if last and unchanged and seen == last["seen"]:
+        return table.read(MATRIX_SCHEMA)
+    if not unchanged:
+        previous = None
+    after = {k: dt.datetime.fromisoformat(v["newest"]) if v["newest"] else None for k, v in last["seen"].items()} if last else {}
     samples_arrived = _arrived(samples, "received_at", None, cutoff)
     util_arrived = _arrived(util, "loaded_at", None, cutoff)
     events_arrived = _arrived(events, "reported_at", None, cutoff)
@@ -145,16 +165,16 @@ def refresh_training_matrix(
     else:
         keys = affected_days(
             samples_arrived,
-            _arrived(samples, "received_at", previous, cutoff),
-            _arrived(util, "loaded_at", previous, cutoff),
-            _arrived(events, "reported_at", previous, cutoff),
+            _arrived(samples, "received_at", after["samples"], cutoff),
+            _arrived(util, "loaded_at", after["util"], cutoff),
+            _arrived(events, "reported_at", after["events"], cutoff),
             subsystem,
             horizon,
         ).persist()
         fresh = recompute_rows(keys, samples_arrived, util_arrived, events_arrived, subsystem, horizon)
         saved = table.read(MATRIX_SCHEMA)
         matrix = saved.join(keys, KEY, "left_anti").unionByName(fresh)
-    table.commit(matrix.select(*MATRIX_SCHEMA.fieldNames()), cutoff=cutoff.isoformat(), code=code_digest())
+    table.commit(matrix.select(*MATRIX_SCHEMA.fieldNames()), cutoff=cutoff.isoformat(), seen=seen, code=code_digest())
     if previous is not None:
         keys.unpersist()
     return table.read(MATRIX_SCHEMA)

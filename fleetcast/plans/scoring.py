@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.config import FEATURES
+from fleetcast.config import FEATURES, HORIZON_DAYS
 from fleetcast.functions import sql
 from fleetcast.functions.measures import exact_avg
 from fleetcast.functions.labels import label_from_flag
@@ -73,20 +73,45 @@ def predict_maintenance_requests(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def predict_aircraft_day(
+    spark: SparkSession, tables_dir: str, aircraft: str | None = None, day: dt.date | str | None = None
+) -> DataFrame:
+    """Will one aircraft need unscheduled maintenance within the horizon of one day?
+
+    One row: the features, a ``status`` that says what is missing, and the saved
+    tree's ``prediction`` if it is ``ok``.  The filters on the aircraft, the day
+    and the file names reach the scans.  By default the first request with a
+    well-formed day is answered.
+    """
+    if aircraft is None or day is None:
+        aircraft, day = first_requested_aircraft_day(spark, tables_dir)
+    model = training.saved_tree(spark, tables_dir)
+    request = spark.createDataFrame([(0, aircraft, str(day))], "request_id long, aircraft_id string, requested_day string")
+    parsed = rops.parse_requests(request).first()["day"]
+    util = read_utilization(spark, tables_dir).where((F.col("aircraft_id") == aircraft) & (F.col("day") == F.lit(parsed)))
+    token = parsed.strftime("%d%m%y") if parsed else "no day"
+    lines = clean_lines_table(spark, tables_dir).where(F.col("file_name").startswith(token))
+    return rops.predict_requests(model, request, util, lines).drop("request_id")
+
+
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each scored request's forecast came true.
 
     Every request scored ``ok`` by the saved tree is compared with what the
     interruption log shows afterwards: ``actual`` is ``Maintenance`` when a
     watched interruption started within the horizon of the requested day.
-    ``correct`` tells whether the forecast matched.  The positive days are
+    ``correct`` tells whether the forecast matched.  Both are NULL when the horizon
+    runs past the newest interruption of the log and none has started so far.  The positive days are
     joined on the aircraft-day, so no request meets the log more than once.
     """
     scored = predict_maintenance_requests(spark, tables_dir).where(F.col("status") == F.lit(rops.STATUS_OK))
-    positive = positive_days(read_interruptions(spark, tables_dir)).select(
+    events = read_interruptions(spark, tables_dir)
+    log_end = events.agg(F.to_date(F.max("start_time")).alias("end"))
+    positive = positive_days(events).select(
         "aircraft_id", "day", F.lit(True).alias("_positive")
     )
-    actual = label_from_flag(F.col("_positive").isNotNull())
+    known = F.col("_positive").isNotNull() | (F.date_add("day", HORIZON_DAYS - 1) <= log_end.scalar())
+    actual = F.when(known, label_from_flag(F.col("_positive").isNotNull()))
     return scored.join(positive, ["aircraft_id", "day"], "left").select(
         "request_id",
         "aircraft_id",

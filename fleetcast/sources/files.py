@@ -38,8 +38,12 @@ MATRIX_SCHEMA = StructType(
 MATRIX_TEXT_SCHEMA = StructType([StructField(f.name, StringType()) for f in MATRIX_SCHEMA.fields])
 
 
+# Extensions are written in either case.
+ANY_CASE_CSV = "[cC][sS][vV]"
+
+
 def scan_sensor_csv(
-    spark: SparkSession, path: str, sep: str = ";", glob: str = "*.csv"
+    spark: SparkSession, path: str, sep: str = ";", glob: str = f"*.{ANY_CASE_CSV}"
 ) -> DataFrame:
     """All flight files of a folder as readings.
 
@@ -74,7 +78,7 @@ def scan_flight_files(
     files are never opened.
     """
     day = dt.date.fromisoformat(str(day))
-    return scan_sensor_csv(spark, path, sep=sep, glob=f"{day.strftime('%d%m%y')}-*{aircraft}.csv").where(
+    return scan_sensor_csv(spark, path, sep=sep, glob=f"{day.strftime('%d%m%y')}-*{aircraft}.{ANY_CASE_CSV}").where(
         F.col("aircraft_id") == F.lit(aircraft)
     )
 
@@ -97,7 +101,7 @@ def write_matrix(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Replace the matrix at ``path``; CSV gets a header row."""
     writer = df.select(*MATRIX_SCHEMA.fieldNames()).write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     writer.format(fmt).save(path)
 
 

@@ -15,6 +15,7 @@ from fleetcast.sources.tables import read_flight_samples, read_interruptions, re
 from fleetcast.streaming import jobs
 
 from .compare import assert_same, rows_of_spark
+from .fixtures import EXPECTED_MATRIX, T0, flight_rows, write_tables
 
 
 def _matrix_upto(spark, tables, cutoff):
@@ -92,6 +93,26 @@ def test_upsert_is_idempotent(spark, sf001, scratch_dir):
     assert_same(rows_of_spark(first), rows_of_spark(second))
 
 
+def test_upsert_takes_in_later_rows_of_the_same_day(spark, scratch_dir):
+    # KPI rows made up for the test.
+    day, noon = dt.date(2024, 3, 1), dt.datetime(2024, 3, 10, 12, 0)
+    morning = [("XY-AAA", day, 1.0, 1, 0.0, T0)]
+    fleet.upsert_utilization(spark, write_tables(spark, f"{scratch_dir}/a", util=morning), state_dir=f"{scratch_dir}/state")
+    later = write_tables(spark, f"{scratch_dir}/b", util=[*morning, ("XY-AAB", day, 2.0, 1, 0.0, noon)])
+    assert fleet.upsert_utilization(spark, later, state_dir=f"{scratch_dir}/state").count() == 2
+
+
+def test_refresh_takes_in_rows_that_land_behind_their_time(spark, scratch_dir):
+    # The second aircraft's files land after everything else, with an earlier arrival time.
+    late = [r for r in flight_rows() if "AAB" in r[0]]
+    early = write_tables(spark, f"{scratch_dir}/a", samples=[r for r in flight_rows() if r not in late])
+    refresh.refresh_training_matrix(spark, early, state_dir=f"{scratch_dir}/state")
+    behind = [(*r[:4], T0 - dt.timedelta(days=1)) for r in late]
+    whole = write_tables(spark, f"{scratch_dir}/b", samples=[r for r in flight_rows() if r not in late] + behind)
+    found = refresh.refresh_training_matrix(spark, whole, state_dir=f"{scratch_dir}/state")
+    assert {(r.aircraft_id, r.day) for r in found.collect()} == set(EXPECTED_MATRIX)
+
+
 @pytest.mark.parametrize("stage", ["sources", "matrix", "model"])
 def test_forecast_stages_agree(spark, sf001, scratch_dir, stage):
     run = f"{scratch_dir}/run"

@@ -114,7 +114,23 @@ def test_request_outcomes_agree_with_positive_days(spark, sf001):
     pos = {(r.aircraft_id, r.day) for r in fleet.positive_days(spark, sf001).collect()}
     for r in out.collect():
         assert (r.actual == "Maintenance") == ((r.aircraft_id, r.day) in pos)
-        assert r.correct == (r.prediction == r.actual)
+        assert r.correct == (None if r.actual is None else r.prediction == r.actual)
+
+
+def test_one_aircraft_day_is_answered_as_its_request_is(spark, sf001):
+    from fleetcast.plans import scoring
+
+    asked = scoring.predict_maintenance_requests(spark, sf001).where("day is not null").orderBy("request_id").limit(3).collect()
+    for r in asked:
+        (own,) = scoring.predict_aircraft_day(spark, sf001, r.aircraft_id, r.day).collect()
+        assert own.asDict() == {k: v for k, v in r.asDict().items() if k != "request_id"}
+    (bad,) = scoring.predict_aircraft_day(spark, sf001, "XY-AAA", "2024-04-31").collect()
+    assert (bad.status, bad.day, bad.prediction) == ("bad_day", None, None)
+
+
+def test_probability_of_a_tree_that_saw_one_class(spark):
+    rows = spark.createDataFrame([(1.0, 1, 0.0, float(k), 0.0) for k in range(5)], "flight_hours double, flight_cycles int, delayed_minutes double, sensor_avg double, y double")
+    assert [r.p_maintenance for r in mdl.score(mdl.fit_tree(rows), rows).collect()] == [None] * 5
 
 
 def test_malformed_matrix_text_becomes_null_not_an_error(spark):

@@ -47,6 +47,20 @@ def test_flight_files_of_one_day_skip_others(spark, scratch_dir):
     assert len(df.inputFiles()) == 2
 
 
+def test_extension_may_be_in_upper_case(spark, scratch_dir):
+    _write_flight_files(scratch_dir)
+    with open(os.path.join(scratch_dir, "010324-3-XY-AAA.CSV"), "w") as fh:
+        fh.write("date;Value\n2024-03-01 10:00:00;5\n")
+    assert files.scan_sensor_csv(spark, scratch_dir).count() == len(FLIGHT_LINES) + 1
+    assert files.scan_flight_files(spark, scratch_dir, "XY-AAA", "2024-03-01").select("file_name").distinct().count() == 3
+
+
+def test_matrix_text_keeps_spaces_in_ids(spark, scratch_dir):
+    row = spark.createDataFrame([("QA-AB ", dt.date(2024, 3, 1), 1.0, 1, 0.0, 2.0, "NonMaintenance")], files.MATRIX_SCHEMA)
+    files.write_matrix(row, f"{scratch_dir}/matrix")
+    assert files.read_matrix(spark, f"{scratch_dir}/matrix").collect() == row.collect()
+
+
 def test_reordered_header_fails_instead_of_misreading(spark, scratch_dir):
     _write_flight_files(scratch_dir)
     with open(os.path.join(scratch_dir, "090324-1-XY-AAA.csv"), "w") as fh:
