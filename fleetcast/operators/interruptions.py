@@ -67,6 +67,32 @@ def positive_days(
     return expand_horizon(watched_event_days(interruptions, subsystem), h)
 
 
+def interruption_precursors(
+    interruptions: DataFrame, util: DataFrame, subsystem: str = WATCHED_SUBSYSTEM, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """How often an interruption of each other subsystem is followed by a watched one.
+
+    ``followed_share`` is over the subsystem's distinct aircraft-days; ``lift``
+    compares it with the same share over all aircraft-days of ``util``.
+    """
+    positive = positive_days(interruptions, subsystem, horizon).select("aircraft_id", "day", F.lit(1).alias("followed"))
+    usual = (
+        util.select("aircraft_id", "day").distinct().join(positive, ["aircraft_id", "day"], "left")
+        .agg(F.try_divide(F.count("followed"), F.count("*")))
+        .scalar()
+    )
+    events = (
+        interruptions.where((F.col("subsystem") != F.lit(subsystem)) & F.col("start_time").isNotNull())
+        .select("subsystem", "aircraft_id", F.to_date("start_time").alias("day"))
+        .distinct()
+    )
+    counted = events.join(positive, ["aircraft_id", "day"], "left").groupBy("subsystem").agg(
+        F.count("*").alias("event_days"), F.count("followed").alias("followed_days")
+    )
+    shares = counted.withColumn("followed_share", F.col("followed_days") / F.col("event_days")).withColumn("usual_share", usual)
+    return shares.withColumn("lift", F.try_divide("followed_share", "usual_share"))
+
+
 def maintenance_episodes(positive: DataFrame) -> DataFrame:
     """Runs of consecutive positive days per aircraft.
 

@@ -16,6 +16,7 @@ of one aggregation over the scored DataFrame.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.config import FEATURES, SEED, TREE_PARAMS, TRAIN_FRACTION
-from fleetcast.functions.labels import encode_label
+from fleetcast.functions.labels import decode_prediction, encode_label
 
 _BUCKETS = 1 << 30
 
@@ -49,10 +50,12 @@ def cast_features(df: DataFrame) -> DataFrame:
 
 def prepare(matrix: DataFrame) -> DataFrame:
     """Encode the label as ``y`` and flag rows fit for training in ``valid``."""
-    valid = F.col("y").isNotNull()
-    for c in FEATURES:
-        valid = valid & F.col(c).isNotNull()
-    return matrix.withColumn("y", encode_label("label")).withColumn("valid", valid)
+    return matrix.withColumn("y", encode_label("label")).withColumn("valid", F.col("y").isNotNull() & all_features())
+
+
+def all_features(features: Iterable[str] = FEATURES) -> Column:
+    """Whether none of the features is NULL."""
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in features])
 
 
 def usable(matrix: DataFrame) -> DataFrame:
@@ -81,17 +84,17 @@ def assign_fold(df: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     return df.withColumn("fold", F.floor(u * F.lit(folds)).cast("int"))
 
 
-def tree_pipeline(seed: int = SEED, **params) -> Pipeline:
+def tree_pipeline(seed: int = SEED, features: list[str] = FEATURES, **params) -> Pipeline:
     """Assembler plus decision tree with the default settings overridden by ``params``."""
     settings = {**TREE_PARAMS, **params}
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     tree = DecisionTreeClassifier(labelCol="y", featuresCol="features", seed=seed, **settings)
     return Pipeline(stages=[assembler, tree])
 
 
-def fit_tree(train: DataFrame, seed: int = SEED, **params) -> PipelineModel:
+def fit_tree(train: DataFrame, seed: int = SEED, features: list[str] = FEATURES, **params) -> PipelineModel:
     """Fit the tree on rows prepared by :func:`usable`."""
-    return tree_pipeline(seed=seed, **params).fit(train.select(*FEATURES, "y"))
+    return tree_pipeline(seed=seed, features=features, **params).fit(train.select(*features, "y"))
 
 
 def score(model: PipelineModel, df: DataFrame, prefix: str = "") -> DataFrame:
@@ -230,6 +233,48 @@ def roc_auc(scored: DataFrame, label: str = "y", score_col: str = "p_maintenance
     )
 
 
+def predict_classes(
+    model: PipelineModel, df: DataFrame, eligible: Column, features: list[str] = FEATURES, output: str = "prediction"
+) -> DataFrame:
+    """Append ``output`` (class name) for rows where ``eligible`` holds.
+
+    Rows are assembled with NULL-tolerant settings and scored in one pass;
+    the prediction of ineligible rows is masked to NULL afterwards, so no
+    branch of the plan is evaluated twice.
+    """
+    tree = model.stages[-1].copy()
+    tree.setPredictionCol("_prediction").setProbabilityCol("_probability").setRawPredictionCol("_raw")
+    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
+    tree.setFeaturesCol("_features")
+    scored = tree.transform(assembler.transform(df.withColumn("_eligible", eligible)))
+    return scored.withColumn(output, F.when(F.col("_eligible"), decode_prediction("_prediction"))).drop(
+        "_features", "_prediction", "_probability", "_raw", "_eligible"
+    )
+
+
+def leaf_ranges(model: PipelineModel) -> list[tuple[list[float | None], list[float | None], int]]:
+    """Per leaf of the fitted tree: lower bounds, upper bounds and class.
+
+    The bounds follow the order of the features.  A row lies in a leaf if each
+    value is greater than its lower bound and at most its upper bound; ``None``
+    sets no limit.
+    """
+    leaves = []
+
+    def walk(node, above, upto):
+        if node.getClass().getSimpleName() == "LeafNode":
+            leaves.append((above, upto, int(node.prediction())))
+            return
+        at, limit = node.split().featureIndex(), node.split().threshold()
+        # Splits further down lie inside the range so far, so the last one is the tightest.
+        walk(node.leftChild(), above, [limit if i == at else x for i, x in enumerate(upto)])
+        walk(node.rightChild(), [limit if i == at else x for i, x in enumerate(above)], upto)
+
+    none = [None] * len(model.stages[0].getInputCols())
+    walk(model.stages[-1]._java_obj.rootNode(), none, none)
+    return leaves
+
+
 def feature_importance(model: PipelineModel) -> list[tuple[str, float, int]]:
     """``(feature, importance, rank)`` of the fitted tree, highest first."""
     imp = model.stages[-1].featureImportances.toArray().tolist()

@@ -99,8 +99,8 @@ def dedupe_flight_samples(lines: DataFrame) -> DataFrame:
 
 
 def day_lines(lines: DataFrame) -> DataFrame:
-    """Clean lines that have a day: ``file_name, line_no, aircraft_id, day, value``."""
-    return lines.where(F.col("day").isNotNull()).select("file_name", "line_no", "aircraft_id", "day", "value")
+    """Clean lines that have a day: ``file_name, aircraft_id, day, value``."""
+    return lines.where(F.col("day").isNotNull()).select("file_name", "aircraft_id", "day", "value")
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:

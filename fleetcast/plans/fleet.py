@@ -134,6 +134,11 @@ def watched_event_days(spark: SparkSession, tables_dir: str, subsystem: str = WA
     return iops.watched_event_days(read_interruptions(spark, tables_dir), subsystem)
 
 
+def interruption_precursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subsystems whose interruptions tend to announce one of the watched subsystem."""
+    return iops.interruption_precursors(read_interruptions(spark, tables_dir), read_utilization(spark, tables_dir))
+
+
 def positive_days(
     spark: SparkSession, tables_dir: str, subsystem: str = WATCHED_SUBSYSTEM, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -443,6 +448,21 @@ d AS (SELECT aircraft_id, event_day, CAST(unnest(generate_series(event_day - INT
 SELECT aircraft_id, day, min(event_day) AS next_event_day FROM d GROUP BY aircraft_id, day
 """
 
+INTERRUPTION_PRECURSORS_SQL = """
+WITH w AS (SELECT aircraft_id, CAST(start_time AS DATE) AS event_day FROM interruptions WHERE subsystem = '3453'),
+e AS (SELECT DISTINCT subsystem, aircraft_id, CAST(start_time AS DATE) AS day FROM interruptions
+      WHERE subsystem <> '3453' AND start_time IS NOT NULL),
+f AS (SELECT e.*, EXISTS (SELECT 1 FROM w WHERE w.aircraft_id = e.aircraft_id
+                          AND w.event_day BETWEEN e.day AND e.day + 6) AS followed FROM e),
+k AS (SELECT DISTINCT aircraft_id, day FROM utilization),
+u AS (SELECT count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.aircraft_id = k.aircraft_id
+                              AND w.event_day BETWEEN k.day AND k.day + 6)) / nullif(count(*), 0) AS share FROM k)
+SELECT subsystem, count(*) AS event_days, count(*) FILTER (WHERE followed) AS followed_days,
+       count(*) FILTER (WHERE followed) / count(*) AS followed_share, any_value(u.share) AS usual_share,
+       count(*) FILTER (WHERE followed) / count(*) / nullif(any_value(u.share), 0) AS lift
+FROM f, u GROUP BY subsystem
+"""
+
 MAINTENANCE_EPISODES_SQL = f"""
 WITH p AS ({POSITIVE_DAYS_SQL}),
 g AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY aircraft_id ORDER BY day) AS INT) AS run FROM p)

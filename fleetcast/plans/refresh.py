@@ -113,6 +113,16 @@ def recompute_rows(
     return mops.label_rows(features, positive)
 
 
+def _table(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> VersionedTable:
+    return VersionedTable(spark, state_dir or work_dir(spark, tables_dir, f"refreshed_matrix-{code_digest()}"))
+
+
+def refreshed_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The matrix as the last refresh left it; empty before the first."""
+    saved = _table(spark, tables_dir).read(MATRIX_SCHEMA)
+    return saved if saved is not None else spark.createDataFrame([], MATRIX_SCHEMA)
+
+
 def refresh_training_matrix(
     spark: SparkSession,
     tables_dir: str,
@@ -126,9 +136,7 @@ def refresh_training_matrix(
     Without a cutoff, everything that has arrived is merged.  Returns the
     whole saved matrix after the run.
     """
-    table = VersionedTable(
-        spark, state_dir or work_dir(spark, tables_dir, f"refreshed_matrix-{code_digest()}")
-    )
+    table = _table(spark, tables_dir, state_dir)
     if isinstance(cutoff, str):
         cutoff = dt.datetime.fromisoformat(cutoff)
     if cutoff is None:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.config import FEATURES, HORIZON_DAYS
+from fleetcast.config import HORIZON_DAYS
 from fleetcast.functions import sql
 from fleetcast.functions.measures import exact_avg
 from fleetcast.functions.labels import label_from_flag
@@ -18,7 +17,7 @@ from fleetcast.operators import requests as rops
 from fleetcast.operators.utilization import latest_utilization
 from fleetcast.plans import training
 from fleetcast.plans.lines import clean_lines_table, lines_of_day
-from fleetcast.sources.files import MATRIX_SCHEMA, load_model, save_model
+from fleetcast.sources.files import load_model
 from fleetcast.sources.store import read_marker, write_marker
 from fleetcast.sources.tables import read_interruptions, read_prediction_requests, read_utilization
 from fleetcast.workspace import work_dir
@@ -145,10 +144,7 @@ def score_fleet_day(spark: SparkSession, tables_dir: str, day: dt.date | str | N
     means = lines.groupBy("aircraft_id").agg(exact_avg("value").alias("sensor_avg"))
     kpis = latest_utilization(util.where(F.col("day") == F.lit(target)), with_versions=False)
     rows = kpis.join(means, "aircraft_id", "inner")
-    eligible = F.lit(True)
-    for c in FEATURES:
-        eligible = eligible & F.col(c).isNotNull()
-    scored = rops.predict_classes(model, rows, eligible)
+    scored = mdl.predict_classes(model, rows, mdl.all_features())
     return scored.select(
         "aircraft_id",
         "day",
@@ -160,52 +156,48 @@ def score_fleet_day(spark: SparkSession, tables_dir: str, day: dt.date | str | N
     )
 
 
-def resume_stage(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> str:
-    """The stage a stopped run should restart from: after its last saved output."""
-    base = run_dir or work_dir(spark, tables_dir, "forecast")
-    if read_marker(spark, f"{base}/_model_complete") is not None:
-        return "model"
-    if read_marker(spark, f"{base}/_matrix_complete") is not None:
+def resume_stage(spark: SparkSession, tables_dir: str) -> str:
+    """The stage a stopped run should restart from: after the last output it saved."""
+    run = read_marker(spark, _run_marker(spark, tables_dir)) or {"stage": "model", "matrix": None, "tree": None}
+    matrix, tree = training.last_matrix(spark, tables_dir), training.last_tree(spark, tables_dir)
+    if matrix is None or (run["stage"] == "sources" and run["matrix"] == matrix["path"]):
+        return "sources"
+    if tree is None or tree["table"] != matrix["path"] or (run["stage"] != "model" and run["tree"] == tree["path"]):
         return "matrix"
-    return "sources"
+    return "model"
 
 
-def run_forecast_from_stage(
-    spark: SparkSession, tables_dir: str, stage: str = "sources", run_dir: str | None = None
-) -> DataFrame:
+def _run_marker(spark: SparkSession, tables_dir: str) -> str:
+    return work_dir(spark, tables_dir, "forecast", "_started")
+
+
+def run_forecast_from_stage(spark: SparkSession, tables_dir: str, stage: str = "sources") -> DataFrame:
     """Run the forecast from a stage and score all requests.
 
     ``sources`` builds and saves the matrix, then trains and saves the tree;
     ``matrix`` reloads the saved matrix, trains and saves the tree; ``model``
-    reloads the saved tree.  Each output is written to a new folder and then
-    published by a marker that names it, so a stop midway never exposes a
-    partial output: the previous marker stays in force and
-    :func:`resume_stage` tells where to restart.  An unknown stage is
-    rejected before anything is written.
+    reloads the saved tree.  The outputs are those of
+    :func:`~fleetcast.plans.training.build_training_matrix` and
+    :func:`~fleetcast.plans.training.train_maintenance_tree`, so a stage can start
+    from what those jobs saved.  A run first notes which outputs it found; after a
+    stop, :func:`resume_stage` tells from that where to restart.  An unknown stage
+    is rejected before anything is written.
     """
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(STAGES)}")
-    base = run_dir or work_dir(spark, tables_dir, "forecast")
-    attempt = uuid.uuid4().hex
-    if stage == "sources":
-        path = f"{base}/matrix/{attempt}"
-        training.compute_training_matrix(spark, tables_dir).write.mode("overwrite").parquet(path)
-        write_marker(spark, f"{base}/_matrix_complete", path=path)
-    if stage in ("sources", "matrix"):
-        saved = read_marker(spark, f"{base}/_matrix_complete")
-        if saved is None:
-            raise RuntimeError("no complete saved matrix; run from stage 'sources'")
-        matrix = spark.read.schema(MATRIX_SCHEMA).parquet(saved["path"])
-        rows = mdl.assign_part(mdl.usable(matrix))
-        model = mdl.fit_tree(rows.where(F.col("part") == "train"))
-        path = f"{base}/model/{attempt}"
-        save_model(model, path)
-        write_marker(spark, f"{base}/_model_complete", path=path)
-    saved = read_marker(spark, f"{base}/_model_complete")
-    if saved is None:
+    matrix, tree = training.last_matrix(spark, tables_dir), training.last_tree(spark, tables_dir)
+    if stage == "matrix" and matrix is None:
+        raise RuntimeError("no complete saved matrix; run from stage 'sources'")
+    if stage == "model" and tree is None:
         raise RuntimeError("no complete saved tree; run from stage 'matrix' or 'sources'")
+    found = {"matrix": matrix and matrix["path"], "tree": tree and tree["path"]}
+    write_marker(spark, _run_marker(spark, tables_dir), stage=stage, **found)
+    if stage == "sources":
+        training.build_training_matrix(spark, tables_dir)
+    if stage != "model":
+        training.fit_saved_matrix(spark, tables_dir)
     return rops.predict_requests(
-        load_model(saved["path"]),
+        load_model(training.last_tree(spark, tables_dir)["path"]),
         read_prediction_requests(spark, tables_dir),
         read_utilization(spark, tables_dir),
         clean_lines_table(spark, tables_dir),

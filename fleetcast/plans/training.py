@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,7 +42,8 @@ from fleetcast.workspace import code_digest, work_dir
 MATRIX_SOURCES = ("flight_samples", "utilization", "interruptions")
 
 
-def _sources_digest(spark: SparkSession, tables_dir: str) -> str:
+def sources_digest(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever the sources of the matrix or the library's rules do."""
     paths = [table_path(tables_dir, t) for t in MATRIX_SOURCES]
     return f"{code_digest()}:{fingerprint(spark, paths)}"
 
@@ -70,7 +72,7 @@ def build_training_matrix(spark: SparkSession, tables_dir: str, out_dir: str | N
     saved table.
     """
     out = out_dir or work_dir(spark, tables_dir, "matrix")
-    digest = _sources_digest(spark, tables_dir)
+    digest = sources_digest(spark, tables_dir)
     path = f"{out}/table-{uuid.uuid4().hex}"
     compute_training_matrix(spark, tables_dir).write.mode("overwrite").parquet(path)
     write_marker(spark, f"{out}/_complete", sources=digest, path=path)
@@ -79,9 +81,8 @@ def build_training_matrix(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def saved_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved matrix if it matches the current sources, else a fresh build."""
-    out = work_dir(spark, tables_dir, "matrix")
-    marker = read_marker(spark, f"{out}/_complete")
-    if marker is None or marker.get("sources") != _sources_digest(spark, tables_dir):
+    marker = last_matrix(spark, tables_dir)
+    if marker is None or marker.get("sources") != sources_digest(spark, tables_dir):
         return build_training_matrix(spark, tables_dir)
     return spark.read.schema(MATRIX_SCHEMA).parquet(marker["path"])
 
@@ -147,23 +148,38 @@ def train_maintenance_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     The tree fitted on the training part (not refitted on all rows) is saved
     and reloads for scoring without retraining.
     """
-    matrix = saved_matrix(spark, tables_dir)
-    marker = read_marker(spark, f"{work_dir(spark, tables_dir, 'matrix')}/_complete")
+    saved_matrix(spark, tables_dir)
+    model, matrix = fit_saved_matrix(spark, tables_dir)
+    return mdl.holdout_metrics(_scored_split(model, matrix))
+
+
+def last_matrix(spark: SparkSession, tables_dir: str) -> dict | None:
+    """Marker of the last completely saved matrix: its ``path`` and ``sources``."""
+    return read_marker(spark, f"{work_dir(spark, tables_dir, 'matrix')}/_complete")
+
+
+def last_tree(spark: SparkSession, tables_dir: str) -> dict | None:
+    """Marker of the last completely saved tree: its ``path`` and the ``table`` it learned from."""
+    return read_marker(spark, f"{_tree_dir(spark, tables_dir)}/_complete")
+
+
+def fit_saved_matrix(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """Train on the last saved matrix, whatever its sources do meanwhile, and save the tree."""
+    marker = last_matrix(spark, tables_dir)
+    matrix = spark.read.schema(MATRIX_SCHEMA).parquet(marker["path"])
     rows = mdl.assign_part(mdl.usable(matrix))
     model = mdl.fit_tree(rows.where(F.col("part") == "train"))
     out = _tree_dir(spark, tables_dir)
     path = f"{out}/model-{uuid.uuid4().hex}"
     save_model(model, path)
-    write_marker(spark, f"{out}/_complete", matrix=marker["sources"] if marker else None, path=path)
-    return mdl.holdout_metrics(_scored_split(model, matrix))
+    write_marker(spark, f"{out}/_complete", matrix=marker["sources"], table=marker["path"], path=path)
+    return model, matrix
 
 
 def saved_tree(spark: SparkSession, tables_dir: str):
     """The saved tree if it was trained on the current matrix, else train one."""
-    out = _tree_dir(spark, tables_dir)
-    matrix_marker = read_marker(spark, f"{work_dir(spark, tables_dir, 'matrix')}/_complete")
-    tree_marker = read_marker(spark, f"{out}/_complete")
-    current = _sources_digest(spark, tables_dir)
+    matrix_marker, tree_marker = last_matrix(spark, tables_dir), last_tree(spark, tables_dir)
+    current = sources_digest(spark, tables_dir)
     fresh = (
         tree_marker is not None
         and matrix_marker is not None
@@ -172,7 +188,7 @@ def saved_tree(spark: SparkSession, tables_dir: str):
     )
     if not fresh:
         train_maintenance_tree(spark, tables_dir)
-        tree_marker = read_marker(spark, f"{out}/_complete")
+        tree_marker = last_tree(spark, tables_dir)
     return load_model(tree_marker["path"])
 
 

@@ -2,11 +2,9 @@
 
 Flight files arrive as one ``;``-separated CSV with a header per flight,
 named ``DDMMYY-<flight token>-<aircraft>.csv``.  A folder of them is read by
-one scan (one task per file split, not one job per file), with a fixed
-string schema that is cast afterwards, and with the file name taken from the
-scan's ``_metadata`` column.  ``enforceSchema=False`` makes Spark check
-every file's header against the schema, so a file whose columns are in
-another order fails loudly instead of being misread.
+one scan (not one job per file), with the file name taken from the scan's
+``_metadata`` column.  Each line is read as a variant keyed by its own file's
+header, so files may order their columns differently or hold further ones.
 """
 
 from __future__ import annotations
@@ -21,8 +19,6 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, Str
 
 from fleetcast.functions.keys import aircraft_from_file_name, file_day, line_day
 
-FLIGHT_CSV_SCHEMA = StructType([StructField("date", StringType()), StructField("Value", StringType())])
-
 MATRIX_SCHEMA = StructType(
     [
         StructField("aircraft_id", StringType()),
@@ -48,24 +44,29 @@ def scan_sensor_csv(
     """All flight files of a folder as readings.
 
     Columns: ``file_name, aircraft_id, file_day, sample_time, day, value``.
-    Empty or non-numeric values become NULL.
+    The columns ``date`` and ``Value`` are found by name, in any case.  Empty or
+    non-numeric values become NULL.
     """
     raw = (
-        spark.read.schema(FLIGHT_CSV_SCHEMA)
+        spark.read.option("singleVariantColumn", "line")
         .option("header", True)
         .option("sep", sep)
-        .option("enforceSchema", False)
         .option("pathGlobFilter", glob)
-        .csv(path)
     )
-    name = F.col("_metadata.file_name")
-    return raw.select(
+    for kind in ("dateFormat", "timestampFormat", "timestampNTZFormat"):
+        raw = raw.option(kind, "'text'")  # times stay as they are written
+    fields = F.transform_keys(F.col("line").cast("map<string,string>"), lambda key, _: F.lower(key))
+    # The scan reports names encoded as in a URL, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = raw.csv(path).select(name.alias("name"), fields.alias("fields"))
+    name = F.col("name")
+    return lines.select(
         name.alias("file_name"),
         aircraft_from_file_name(name).alias("aircraft_id"),
         file_day(name).alias("file_day"),
-        F.col("date").alias("sample_time"),
-        line_day("date").alias("day"),
-        F.col("Value").try_cast("double").alias("value"),
+        F.col("fields")["date"].alias("sample_time"),
+        line_day(F.col("fields")["date"]).alias("day"),
+        F.col("fields")["value"].try_cast("double").alias("value"),
     )
 
 

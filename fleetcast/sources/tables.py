@@ -9,6 +9,7 @@ folder of part files).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -74,6 +75,15 @@ SCHEMAS = {
 }
 
 
+def typed_columns(df: DataFrame, schema: StructType, names: dict[str, str]) -> DataFrame:
+    """Columns of an extract under the library's names and types.
+
+    ``names`` maps each wanted column of ``schema`` to the extract's own name for
+    it, whose case doesn't matter.
+    """
+    return df.select(*[F.col(f"`{theirs}`").cast(schema[ours].dataType).alias(ours) for ours, theirs in names.items()])
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

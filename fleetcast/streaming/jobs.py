@@ -28,6 +28,7 @@ from fleetcast.functions.keys import (
 )
 from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import requests as rops
+from fleetcast.operators.model import predict_classes
 from fleetcast.operators.interruptions import check_horizon, filter_subsystem
 from fleetcast.operators.samples import quarantine_reason
 from fleetcast.sources.files import write_by_day
@@ -329,7 +330,7 @@ def stream_maintenance_alerts(
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         feats = rops.request_status(features_as_of(batch, util, samples))
-        scored = rops.predict_classes(model, feats, F.col("status") == F.lit(rops.STATUS_OK))
+        scored = predict_classes(model, feats, F.col("status") == F.lit(rops.STATUS_OK))
         log.write(
             scored.select(
                 "request_id",
