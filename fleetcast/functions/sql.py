@@ -44,15 +44,6 @@ REQUESTED_DAY = (
     " THEN CAST(try_strptime(requested_day, '%Y-%m-%d') AS DATE) END)"
 )
 
-def exact_sum(c: str) -> str:
-    """Sum of a measured column in whole millionths, as the jobs compute it."""
-    return f"(CAST(sum(CAST(round({c} * 1000000) AS BIGINT)) AS DOUBLE) / 1000000)"
-
-
-def exact_avg(c: str) -> str:
-    """Mean of a measured column from its exact sum."""
-    return f"({exact_sum(c)} / nullif(count({c}), 0))"
-
 
 # Each (file_name, line_no) once, from its latest delivery.
 LATEST_LINES = (
@@ -75,7 +66,7 @@ DAY_LINES = (
 
 # Daily sensor means per aircraft-day.
 DAILY_MEANS = (
-    f"SELECT aircraft_id, day, {exact_avg('value')} AS sensor_avg, count(value) AS samples,"
+    f"SELECT aircraft_id, day, avg(value) AS sensor_avg, count(value) AS samples,"
     f" count(DISTINCT file_name) AS files FROM ({DAY_LINES}) GROUP BY aircraft_id, day"
 )
 

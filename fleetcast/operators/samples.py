@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.functions.measures import exact_avg
 from fleetcast.functions.keys import (
     aircraft_from_file_name,
     file_day,
@@ -119,7 +118,7 @@ def daily_sensor_mean(lines: DataFrame) -> DataFrame:
     lines with a value and ``files`` the distinct files of the day.
     """
     return lines.groupBy("aircraft_id", "day").agg(
-        exact_avg("value").alias("sensor_avg"),
+        F.avg("value").alias("sensor_avg"),
         F.count("value").alias("samples"),
         F.count_distinct("file_name").alias("files"),
     )
@@ -130,7 +129,7 @@ def sensor_mean(lines: DataFrame) -> DataFrame:
     return lines.agg(
         F.count_distinct("file_name").alias("files"),
         F.count("value").alias("samples"),
-        exact_avg("value").alias("sensor_avg"),
+        F.avg("value").alias("sensor_avg"),
     )
 
 
@@ -161,22 +160,14 @@ def squared_deviations(values: Column, mean: Column) -> Column:
 def sensor_daily_stats(lines: DataFrame) -> DataFrame:
     """Count, missing values, extremes and sample deviation per aircraft-day.
 
-    The deviation uses two passes over the day's sorted values around the
-    exact mean, so it is accurate and does not depend on partition order.
-    A group holds one day of one aircraft, bounded by the sampling rate.
+    All of them combine before the shuffle, so no day's values are gathered.
     """
-    per_day = lines.groupBy("aircraft_id", "day").agg(
+    return lines.groupBy("aircraft_id", "day").agg(
         F.count("value").alias("samples"),
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        exact_avg("value").alias("_mean"),
-        sorted_values().alias("_values"),
-    )
-    n = F.col("samples")
-    std = F.when(n >= 2, F.sqrt(squared_deviations(F.col("_values"), F.col("_mean")) / (n - 1)))
-    return per_day.select(
-        "aircraft_id", "day", "samples", "missing", "min_value", "max_value", std.alias("std_value")
+        F.stddev_samp("value").alias("std_value"),
     )
 
 
@@ -265,7 +256,7 @@ def flight_summary(lines: DataFrame) -> DataFrame:
         F.count("value").alias("samples"),
         first.alias("first_time"),
         last.alias("last_time"),
-        exact_avg("value").alias("mean_value"),
+        F.avg("value").alias("mean_value"),
     )
     return per_file.select(
         "file_name",
@@ -461,5 +452,5 @@ def file_day_means(lines: DataFrame) -> DataFrame:
     return lines.groupBy("aircraft_id", "day_token").agg(
         F.count_distinct("file_name").alias("files"),
         F.count("value").alias("samples"),
-        exact_avg("value").alias("sensor_avg"),
+        F.avg("value").alias("sensor_avg"),
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fleetcast.config import HORIZON_DAYS, WATCHED_SUBSYSTEM
 from fleetcast.functions import sql
-from fleetcast.functions.measures import exact_sum
 from fleetcast.functions.keys import (
     aircraft_from_file_name,
     file_day,
@@ -187,7 +186,7 @@ def interruption_rate_per_flight_hour(spark: SparkSession, tables_dir: str) -> D
     """Interruptions per thousand flight hours per aircraft and month."""
     hours = resolved_utilization(spark, tables_dir).groupBy(
         "aircraft_id", month_start("day").alias("month")
-    ).agg(exact_sum("flight_hours").alias("flight_hours"))
+    ).agg(F.sum("flight_hours").alias("flight_hours"))
     events = (
         read_interruptions(spark, tables_dir)
         .where(F.col("start_time").isNotNull())
@@ -388,8 +387,8 @@ FROM utilization GROUP BY aircraft_id, day HAVING count(*) >= 2
 
 ROLLING_7DAY_UTILIZATION_SQL = f"""
 WITH r AS ({sql.RESOLVED_UTILIZATION})
-SELECT a.aircraft_id, a.day, {sql.exact_sum('b.flight_hours')} AS hours_7d, sum(b.flight_cycles) AS cycles_7d,
-       {sql.exact_sum('b.delayed_minutes')} AS delay_7d, count(*) AS days_7d
+SELECT a.aircraft_id, a.day, sum(b.flight_hours) AS hours_7d, sum(b.flight_cycles) AS cycles_7d,
+       sum(b.delayed_minutes) AS delay_7d, count(*) AS days_7d
 FROM r a JOIN r b ON a.aircraft_id = b.aircraft_id AND b.day BETWEEN a.day - 6 AND a.day
 GROUP BY a.aircraft_id, a.day
 """
@@ -397,19 +396,19 @@ GROUP BY a.aircraft_id, a.day
 MONTHLY_UTILIZATION_ROLLUP_SQL = f"""
 WITH r AS (SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM ({sql.RESOLVED_UTILIZATION}))
 SELECT 'aircraft_month' AS level, aircraft_id, month, count(*) AS days,
-       coalesce({sql.exact_sum('flight_hours')}, 0) AS flight_hours, coalesce(sum(flight_cycles), 0) AS flight_cycles,
-       coalesce({sql.exact_sum('delayed_minutes')}, 0) AS delayed_minutes FROM r GROUP BY aircraft_id, month
+       coalesce(sum(flight_hours), 0) AS flight_hours, coalesce(sum(flight_cycles), 0) AS flight_cycles,
+       coalesce(sum(delayed_minutes), 0) AS delayed_minutes FROM r GROUP BY aircraft_id, month
 UNION ALL
-SELECT 'month', NULL, month, count(*), coalesce({sql.exact_sum('flight_hours')}, 0), coalesce(sum(flight_cycles), 0),
-       coalesce({sql.exact_sum('delayed_minutes')}, 0) FROM r GROUP BY month
+SELECT 'month', NULL, month, count(*), coalesce(sum(flight_hours), 0), coalesce(sum(flight_cycles), 0),
+       coalesce(sum(delayed_minutes), 0) FROM r GROUP BY month
 UNION ALL
-SELECT 'total', NULL, NULL, count(*), coalesce({sql.exact_sum('flight_hours')}, 0), coalesce(sum(flight_cycles), 0),
-       coalesce({sql.exact_sum('delayed_minutes')}, 0) FROM r
+SELECT 'total', NULL, NULL, count(*), coalesce(sum(flight_hours), 0), coalesce(sum(flight_cycles), 0),
+       coalesce(sum(delayed_minutes), 0) FROM r
 """
 
 TOP_DELAY_AIRCRAFT_MONTHLY_SQL = f"""
 WITH m AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, aircraft_id,
-                  {sql.exact_sum('delayed_minutes')} AS delay
+                  sum(delayed_minutes) AS delay
            FROM ({sql.RESOLVED_UTILIZATION}) GROUP BY ALL HAVING sum(delayed_minutes) IS NOT NULL),
 k AS (SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY delay DESC, aircraft_id ASC) AS INT)
              AS rank, aircraft_id, delay FROM m)
@@ -417,8 +416,8 @@ SELECT * FROM k WHERE rank <= 10
 """
 
 FLEET_DAILY_TOTALS_SQL = f"""
-WITH k AS (SELECT day, count(*) AS aircraft, {sql.exact_sum('flight_hours')} AS fh, sum(flight_cycles) AS fc,
-                  {sql.exact_sum('delayed_minutes')} AS dm FROM ({sql.RESOLVED_UTILIZATION}) GROUP BY day),
+WITH k AS (SELECT day, count(*) AS aircraft, sum(flight_hours) AS fh, sum(flight_cycles) AS fc,
+                  sum(delayed_minutes) AS dm FROM ({sql.RESOLVED_UTILIZATION}) GROUP BY day),
 e AS (SELECT CAST(start_time AS DATE) AS day, count(*) AS n, count(*) FILTER (WHERE subsystem = '3453') AS w
       FROM interruptions WHERE start_time IS NOT NULL GROUP BY ALL)
 SELECT coalesce(k.day, e.day) AS day, coalesce(aircraft, 0) AS aircraft, coalesce(fh, 0) AS flight_hours,
@@ -525,7 +524,7 @@ FROM interruptions WHERE subsystem = '3453'
 
 INTERRUPTION_RATE_PER_FLIGHT_HOUR_SQL = f"""
 WITH h AS (SELECT aircraft_id, CAST(date_trunc('month', day) AS DATE) AS month,
-                  {sql.exact_sum('flight_hours')} AS fh
+                  sum(flight_hours) AS fh
            FROM ({sql.RESOLVED_UTILIZATION}) GROUP BY ALL),
 e AS (SELECT aircraft_id, CAST(date_trunc('month', start_time) AS DATE) AS month,
              count(DISTINCT (start_time, subsystem)) AS n

@@ -3,7 +3,7 @@
 Every sensor report needs each file line once, from its latest delivery.
 Deduplicating is a shuffle of the whole sensor history, so it is done once:
 the clean lines are written under the workspace, partitioned by month of
-the line's day and sorted by day within each file (so Parquet statistics
+the line's day and of its file, and sorted by day within each file (so Parquet statistics
 skip row groups of other days). Each build goes to a new folder, and a
 marker then records that folder and the fingerprint of the source files it
 was built from, so readers never see a half-written table, even while
@@ -19,9 +19,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from fleetcast.operators import samples as sops
 from fleetcast.sources.files import fingerprint
@@ -41,10 +41,29 @@ CLEAN_LINES_SCHEMA = StructType(
         FLIGHT_SAMPLES_SCHEMA["received_at"],
         StructField("copies", LongType()),
         StructField("month", DateType()),
+        StructField("file_month", StringType()),
     ]
 )
 
 
+def file_month(token: Column) -> Column:
+    """Month and year (``MMYY``) of a ``DDMMYY`` file token."""
+    return F.substring(token, 3, 4)
+
+
+def _write(lines: DataFrame, path: str) -> None:
+    """Save clean lines by the month of their day and of their file, in day order."""
+    named = F.when(F.col("file_day").isNotNull(), file_month(F.col("file_name")))
+    (
+        lines.withColumn("month", F.trunc("day", "month"))
+        .withColumn("file_month", named)
+        .hint("rebalance", "month")
+        .sortWithinPartitions("month", "file_month", "day")
+        .write.partitionBy("month", "file_month")
+        .parquet(path)
+    )
+
+
 def _digest(spark: SparkSession, tables_dir: str) -> str:
     return f"{code_digest()}:{fingerprint(spark, [table_path(tables_dir, 'flight_samples')])}"
 
@@ -82,14 +101,7 @@ def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoff = samples.agg(F.max("received_at")).first()[0]
     if cutoff is not None:
         samples = samples.where(F.col("received_at") <= F.lit(cutoff))
-    lines = sops.clean_lines(samples).withColumn("month", F.trunc("day", "month"))
-    (
-        lines.hint("rebalance", "month")
-        .sortWithinPartitions("month", "day")
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    _write(sops.clean_lines(samples), path)
     meta = {"sources": digest, "path": path, "code": code_digest()}
     if cutoff is not None:
         meta.update(cutoff=cutoff.isoformat(), history=history_checksum(samples, cutoff))
@@ -131,6 +143,15 @@ def lines_of_day(lines: DataFrame, day) -> DataFrame:
     )
 
 
+def lines_of_files(spark: SparkSession, tables_dir: str, tokens: DataFrame) -> DataFrame:
+    """Clean lines of the months that ``tokens(day_token)`` name; other months aren't opened.
+
+    The months are gathered first: there are at most 1,200, as a token's year has two digits.
+    """
+    months = [r[0] for r in tokens.select(file_month(F.col("day_token"))).distinct().collect()]
+    return clean_lines_table(spark, tables_dir).where(F.col("file_month").isin([m for m in months if m]))
+
+
 LINE_KEY = ["file_name", "line_no"]
 
 
@@ -163,17 +184,14 @@ def refresh_clean_lines(spark: SparkSession, tables_dir: str, cutoff=None) -> Da
         return _read(spark, marker["path"]) if marker is not None else write_clean_lines(spark, tables_dir)
     arrived = samples.where(F.col("received_at") <= F.lit(cutoff))
     if previous is None:
-        merged = sops.clean_lines(arrived).withColumn("month", F.trunc("day", "month"))
-        writer = merged.hint("rebalance", "month").sortWithinPartitions("month", "day")
+        merged = sops.clean_lines(arrived)
     else:
         touched = arrived.where(F.col("received_at") > F.lit(previous)).select(*LINE_KEY).distinct()
-        fresh = sops.clean_lines(arrived.join(touched, LINE_KEY, "left_semi")).withColumn(
-            "month", F.trunc("day", "month")
-        )
+        fresh = sops.clean_lines(arrived.join(touched, LINE_KEY, "left_semi"))
         kept = _read(spark, marker["path"]).join(touched, LINE_KEY, "left_anti")
-        writer = kept.unionByName(fresh)
+        merged = kept.drop("month", "file_month").unionByName(fresh)
     path = f"{out}/table-{uuid.uuid4().hex}"
-    writer.write.mode("overwrite").partitionBy("month").parquet(path)
+    _write(merged, path)
     sources = digest if newest is not None and cutoff >= newest else None
     write_marker(
         spark,

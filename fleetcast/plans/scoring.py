@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.config import HORIZON_DAYS
 from fleetcast.functions import sql
-from fleetcast.functions.measures import exact_avg
+from fleetcast.functions.keys import day_token
 from fleetcast.functions.labels import label_from_flag
 from fleetcast.operators import model as mdl
 from fleetcast.operators.interruptions import positive_days
 from fleetcast.operators import requests as rops
 from fleetcast.operators.utilization import latest_utilization
 from fleetcast.plans import training
-from fleetcast.plans.lines import clean_lines_table, lines_of_day
+from fleetcast.plans.lines import clean_lines_table, lines_of_day, lines_of_files
 from fleetcast.sources.files import load_model
 from fleetcast.sources.store import read_marker, write_marker
 from fleetcast.sources.tables import read_interruptions, read_prediction_requests, read_utilization
@@ -52,23 +53,28 @@ def validate_prediction_requests(spark: SparkSession, tables_dir: str, out_dir:
     return checked
 
 
+def requested_lines(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """Clean lines of the months that ``requests`` ask for."""
+    return lines_of_files(spark, tables_dir, rops.parse_requests(requests).select(day_token("day").alias("day_token")))
+
+
 def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of every request, rebuilt from KPIs and the files named for it."""
+    requests = read_prediction_requests(spark, tables_dir)
     return rops.request_features(
-        read_prediction_requests(spark, tables_dir),
-        read_utilization(spark, tables_dir),
-        clean_lines_table(spark, tables_dir),
+        requests, read_utilization(spark, tables_dir), requested_lines(spark, tables_dir, requests)
     )
 
 
 def predict_maintenance_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each request with the saved tree (trained first if there is none)."""
-    model = training.saved_tree(spark, tables_dir)
+    return _score_requests(spark, tables_dir, training.saved_tree(spark, tables_dir))
+
+
+def _score_requests(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataFrame:
+    requests = read_prediction_requests(spark, tables_dir)
     return rops.predict_requests(
-        model,
-        read_prediction_requests(spark, tables_dir),
-        read_utilization(spark, tables_dir),
-        clean_lines_table(spark, tables_dir),
+        model, requests, read_utilization(spark, tables_dir), requested_lines(spark, tables_dir, requests)
     )
 
 
@@ -89,7 +95,7 @@ def predict_aircraft_day(
     parsed = rops.parse_requests(request).first()["day"]
     util = read_utilization(spark, tables_dir).where((F.col("aircraft_id") == aircraft) & (F.col("day") == F.lit(parsed)))
     token = parsed.strftime("%d%m%y") if parsed else "no day"
-    lines = clean_lines_table(spark, tables_dir).where(F.col("file_name").startswith(token))
+    lines = requested_lines(spark, tables_dir, request).where(F.col("file_name").startswith(token))
     return rops.predict_requests(model, request, util, lines).drop("request_id")
 
 
@@ -141,7 +147,7 @@ def score_fleet_day(spark: SparkSession, tables_dir: str, day: dt.date | str | N
             "delayed_minutes double, sensor_avg double, prediction string",
         )
     lines = lines_of_day(clean_lines_table(spark, tables_dir), target)
-    means = lines.groupBy("aircraft_id").agg(exact_avg("value").alias("sensor_avg"))
+    means = lines.groupBy("aircraft_id").agg(F.avg("value").alias("sensor_avg"))
     kpis = latest_utilization(util.where(F.col("day") == F.lit(target)), with_versions=False)
     rows = kpis.join(means, "aircraft_id", "inner")
     scored = mdl.predict_classes(model, rows, mdl.all_features())
@@ -196,12 +202,7 @@ def run_forecast_from_stage(spark: SparkSession, tables_dir: str, stage: str = "
         training.build_training_matrix(spark, tables_dir)
     if stage != "model":
         training.fit_saved_matrix(spark, tables_dir)
-    return rops.predict_requests(
-        load_model(training.last_tree(spark, tables_dir)["path"]),
-        read_prediction_requests(spark, tables_dir),
-        read_utilization(spark, tables_dir),
-        clean_lines_table(spark, tables_dir),
-    )
+    return _score_requests(spark, tables_dir, load_model(training.last_tree(spark, tables_dir)["path"]))
 
 
 # DuckDB statements of what the jobs above return, over the
@@ -224,7 +225,7 @@ WITH r AS (SELECT request_id, aircraft_id, {sql.REQUESTED_DAY} AS day FROM predi
 cur AS ({sql.RESOLVED_UTILIZATION}),
 cnt AS (SELECT aircraft_id, day, count(*) AS kpi_rows FROM utilization GROUP BY ALL),
 fm AS (SELECT {sql.AIRCRAFT} AS aircraft_id, substr(file_name, 1, 6) AS token,
-              count(DISTINCT file_name) AS files, count(value) AS samples, {sql.exact_avg('value')} AS sensor_avg
+              count(DISTINCT file_name) AS files, count(value) AS samples, avg(value) AS sensor_avg
        FROM ({sql.LATEST_LINES}) GROUP BY ALL)
 SELECT r.request_id, r.aircraft_id, r.day, coalesce(cnt.kpi_rows, 0) AS kpi_rows,
        cur.flight_hours, cur.flight_cycles, cur.delayed_minutes,

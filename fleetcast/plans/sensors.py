@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions import sql
 from fleetcast.functions.keys import aircraft_from_file_name, line_day, month_start
 from fleetcast.operators import samples as ops
-from fleetcast.plans.lines import clean_lines_table
+from fleetcast.plans.lines import clean_lines_table, file_month
 from fleetcast.sources.files import write_by_day
 from fleetcast.sources.tables import read_flight_samples
 from fleetcast.workspace import work_dir
@@ -151,7 +151,7 @@ def flight_files_for_aircraft_day(
     """Sensor mean of one aircraft's files for one day, chosen by file name.
 
     The files are those named ``<DDMMYY>-...-<aircraft>.csv``; the prefix
-    test is pushed into the scan, so row groups of other days are skipped.
+    test is pushed into the scan, which opens the files' month only.
     Exactly one row, even when nothing matches.  Without arguments the
     aircraft-day of the first well-formed prediction request is used.
     """
@@ -162,7 +162,9 @@ def flight_files_for_aircraft_day(
     day = dt.date.fromisoformat(str(day))
     token = day.strftime("%d%m%y")
     lines = clean_lines_table(spark, tables_dir).where(
-        F.col("file_name").startswith(token) & (F.col("aircraft_id") == F.lit(aircraft))
+        (F.col("file_month") == file_month(F.lit(token)))
+        & F.col("file_name").startswith(token)
+        & (F.col("aircraft_id") == F.lit(aircraft))
     )
     return ops.sensor_mean(lines).select(
         F.lit(aircraft).alias("aircraft_id"),
@@ -206,16 +208,9 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 DAILY_SENSOR_MEAN_SQL = sql.DAILY_MEANS
 
 SENSOR_DAILY_STATS_SQL = f"""
-WITH g AS (
-  SELECT aircraft_id, day, count(value) AS samples, count(*) - count(value) AS missing,
-         min(value) AS min_value, max(value) AS max_value, {sql.exact_avg('value')} AS m,
-         list_sort(list(value) FILTER (WHERE value IS NOT NULL)) AS v
-  FROM ({sql.DAY_LINES}) GROUP BY aircraft_id, day)
-SELECT aircraft_id, day, samples, missing, min_value, max_value,
-       CASE WHEN samples >= 2 THEN
-         sqrt(list_reduce(list_transform(v, lambda x: (x - m) * (x - m)), lambda a, b: a + b, 0.0) / (samples - 1))
-       END AS std_value
-FROM g
+SELECT aircraft_id, day, count(value) AS samples, count(*) - count(value) AS missing,
+       min(value) AS min_value, max(value) AS max_value, stddev_samp(value) AS std_value
+FROM ({sql.DAY_LINES}) GROUP BY aircraft_id, day
 """
 
 SENSOR_DAILY_MEDIAN_SQL = f"""
@@ -266,7 +261,7 @@ FLIGHT_SUMMARY_SQL = f"""
 WITH l AS (SELECT file_name, line_no, value, {sql.LINE_TIME} AS t FROM ({sql.LATEST_LINES}))
 SELECT file_name, {sql.AIRCRAFT} AS aircraft_id, {sql.FILE_DAY} AS file_day,
        count(*) AS lines, count(value) AS samples, min(t) AS first_time, max(t) AS last_time,
-       date_diff('second', min(t), max(t)) / 60.0 AS duration_minutes, {sql.exact_avg('value')} AS mean_value
+       date_diff('second', min(t), max(t)) / 60.0 AS duration_minutes, avg(value) AS mean_value
 FROM l GROUP BY file_name
 """
 
@@ -353,7 +348,7 @@ WITH target AS (
 l AS (SELECT x.* FROM ({sql.LATEST_LINES}) x, target
       WHERE substr(file_name, 1, 6) = strftime(target.d, '%d%m%y') AND {sql.AIRCRAFT} = target.a)
 SELECT target.a AS aircraft_id, target.d AS day, (SELECT count(DISTINCT file_name) FROM l) AS files,
-       (SELECT count(value) FROM l) AS samples, (SELECT {sql.exact_avg('value')} FROM l) AS sensor_avg
+       (SELECT count(value) FROM l) AS samples, (SELECT avg(value) FROM l) AS sensor_avg
 FROM target
 """
 

@@ -415,8 +415,8 @@ FROM ({sql.MATRIX}) GROUP BY aircraft_id
 
 FEATURE_DRIFT_MONTHLY_SQL = f"""
 SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS rows,
-       {sql.exact_avg('flight_hours')} AS mean_flight_hours, avg(flight_cycles) AS mean_flight_cycles,
-       {sql.exact_avg('delayed_minutes')} AS mean_delayed_minutes, avg(sensor_avg) AS mean_sensor_avg,
+       avg(flight_hours) AS mean_flight_hours, avg(flight_cycles) AS mean_flight_cycles,
+       avg(delayed_minutes) AS mean_delayed_minutes, avg(sensor_avg) AS mean_sensor_avg,
        count(*) FILTER (WHERE label = 'Maintenance') / count(*) AS maintenance_share
 FROM ({sql.MATRIX}) GROUP BY ALL
 """

@@ -26,7 +26,6 @@ from fleetcast.functions.keys import (
     line_day,
     line_time,
 )
-from fleetcast.functions.measures import exact_avg
 from fleetcast.operators import requests as rops
 from fleetcast.operators.model import predict_classes
 from fleetcast.operators.interruptions import check_horizon, filter_subsystem
@@ -127,7 +126,7 @@ def stream_daily_sensor_mean(
         (~timely).alias("late"),
     )
     return per_line.groupBy("aircraft_id", "day").agg(
-        exact_avg("value").alias("sensor_avg"),
+        F.avg("value").alias("sensor_avg"),
         F.count("value").alias("samples"),
         F.count_if("late").alias("late_lines"),
     )
@@ -261,7 +260,7 @@ def stream_feature_rows(
         line_log.read()
         .where(F.col("day").isNotNull())
         .groupBy(aircraft_from_file_name("file_name").alias("aircraft_id"), "day")
-        .agg(exact_avg("value").alias("sensor_avg"))
+        .agg(F.avg("value").alias("sensor_avg"))
     )
     return kpis.select("aircraft_id", "day", "flight_hours", "flight_cycles", "delayed_minutes").join(
         daily, ["aircraft_id", "day"], "inner"
@@ -296,7 +295,7 @@ def features_as_of(requests: DataFrame, util: DataFrame, samples: DataFrame) ->
     )
     line_values = visible.groupBy("request_id", *LINE_KEY).agg(F.max_by("value", "received_at").alias("value"))
     means = line_values.groupBy("request_id").agg(
-        F.count("value").alias("samples"), exact_avg("value").alias("sensor_avg")
+        F.count("value").alias("samples"), F.avg("value").alias("sensor_avg")
     )
     return req.join(kpi_pick, "request_id", "left").join(means, "request_id", "left").select(
         "request_id",

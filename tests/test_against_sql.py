@@ -37,6 +37,7 @@ CASES = [
     (fleet, "lookup_aircraft_day"),
     (fleet, "watched_event_days"),
     (fleet, "positive_days"),
+    (fleet, "interruption_precursors"),
     (fleet, "maintenance_episodes"),
     (fleet, "days_to_next_interruption"),
     (fleet, "days_since_last_interruption"),

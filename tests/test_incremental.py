@@ -113,24 +113,45 @@ def test_refresh_takes_in_rows_that_land_behind_their_time(spark, scratch_dir):
     assert {(r.aircraft_id, r.day) for r in found.collect()} == set(EXPECTED_MATRIX)
 
 
-@pytest.mark.parametrize("stage", ["sources", "matrix", "model"])
-def test_forecast_stages_agree(spark, sf001, scratch_dir, stage):
-    run = f"{scratch_dir}/run"
-    if stage != "sources":
-        scoring.run_forecast_from_stage(spark, sf001, "sources", run_dir=run)
-    out = scoring.run_forecast_from_stage(spark, sf001, stage, run_dir=run)
-    assert out.count() == read_table(spark, sf001, "prediction_requests").count()
-    ok = out.where("status = 'ok'")
-    assert ok.where("prediction is null").count() == 0
-    assert out.where("status <> 'ok' and prediction is not null").count() == 0
+def _requested(spark, folder):
+    """The small tables with a request for every matrix row and one impossible day."""
+    days = [*EXPECTED_MATRIX, ("XY-AAA", "2024-02-30")]
+    return write_tables(spark, folder, requests=[(i, a, str(d), T0) for i, (a, d) in enumerate(days)])
 
 
-def test_unknown_stage_writes_nothing(spark, sf001, scratch_dir):
-    from fleetcast.sources.store import path_exists
+def test_forecast_stages_agree(spark, scratch_dir):
+    tables = _requested(spark, scratch_dir)
+    first = sorted(scoring.run_forecast_from_stage(spark, tables, "sources").collect())
+    assert {r.status for r in first} == {"ok", "bad_day", "no_samples"}
+    for stage in ("matrix", "model"):
+        assert sorted(scoring.run_forecast_from_stage(spark, tables, stage).collect()) == first
 
+
+def test_stopped_runs_resume_after_their_own_outputs(spark, scratch_dir, monkeypatch):
+    tables = _requested(spark, scratch_dir)
+    assert scoring.resume_stage(spark, tables) == "sources"
+    scoring.run_forecast_from_stage(spark, tables)
+    assert scoring.resume_stage(spark, tables) == "model"
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for job, stage in (("build_training_matrix", "sources"), ("fit_saved_matrix", "matrix")):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(scoring.training, job, stop)
+            scoring.run_forecast_from_stage(spark, tables)
+        assert scoring.resume_stage(spark, tables) == stage
+
+
+def test_stages_start_from_what_single_jobs_saved(spark, scratch_dir):
+    tables = _requested(spark, scratch_dir)
+    training.build_training_matrix(spark, tables)
+    assert scoring.run_forecast_from_stage(spark, tables, "matrix").count() == len(EXPECTED_MATRIX) + 1
+
+
+def test_unknown_stage_is_rejected(spark, scratch_dir):
     with pytest.raises(ValueError):
-        scoring.run_forecast_from_stage(spark, sf001, "nonsense", run_dir=f"{scratch_dir}/r")
-    assert not path_exists(spark, f"{scratch_dir}/r")
+        scoring.run_forecast_from_stage(spark, scratch_dir, "nonsense")
 
 
 def test_stream_with_no_arrivals_gives_empty_table(spark, scratch_dir):
@@ -150,7 +171,7 @@ def test_clean_lines_refresh_in_steps_equals_full_build(spark, sf001, scratch_di
     folder = f"{scratch_dir}/tables"
     read_flight_samples(spark, sf001).write.parquet(f"{folder}/flight_samples.parquet")
     for c in [dt.datetime(2024, 5, 1), dt.datetime(2025, 3, 1), None]:
-        got = refresh_clean_lines(spark, folder, cutoff=c).drop("month")
+        got = refresh_clean_lines(spark, folder, cutoff=c).drop("month", "file_month")
         raw = read_flight_samples(spark, folder)
         if c is not None:
             raw = raw.where(F.col("received_at") <= F.lit(c))
@@ -174,18 +195,18 @@ def test_shared_clean_lines_follow_appends_and_rewrites(spark, sf001, scratch_di
         df.write.mode("overwrite").parquet(f"{folder}/flight_samples.parquet")
 
     publish(raw.where(F.col("received_at") <= F.lit(cut)))
-    first = clean_lines_table(spark, folder).drop("month")
+    first = clean_lines_table(spark, folder).drop("month", "file_month")
     assert_same(rows_of_spark(first), rows_of_spark(build_clean(raw.where(F.col("received_at") <= F.lit(cut)))))
 
     publish(raw)
     marker = read_marker(spark, work_dir(spark, folder, "clean_lines", "_complete"))
     assert appended_since(spark, folder, marker)
-    grown = clean_lines_table(spark, folder).drop("month")
+    grown = clean_lines_table(spark, folder).drop("month", "file_month")
     assert_same(rows_of_spark(grown), rows_of_spark(build_clean(raw)))
 
     changed = raw.withColumn("value", F.when(F.col("line_no") == 1, F.lit(-1.0)).otherwise(F.col("value")))
     publish(changed)
     marker = read_marker(spark, work_dir(spark, folder, "clean_lines", "_complete"))
     assert not appended_since(spark, folder, marker)
-    rebuilt = clean_lines_table(spark, folder).drop("month")
+    rebuilt = clean_lines_table(spark, folder).drop("month", "file_month")
     assert_same(rows_of_spark(rebuilt), rows_of_spark(build_clean(changed)))

@@ -37,6 +37,12 @@ def test_day_lookup_prunes_month_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(month" in plan
 
 
+def test_scoring_reads_the_requested_months_only(spark, sf001):
+    plan = _plan(scoring.predict_aircraft_day(spark, sf001, "QA-AAB", "2024-04-17"))
+    assert "PartitionFilters: [isnotnull(file_month" in plan and "(file_month#" in plan
+    assert "file_month" in _plan(scoring.request_features(spark, sf001)).split("PartitionFilters", 1)[1]
+
+
 def test_matrix_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(training.compute_training_matrix(spark, sf001))
     assert "ReadSchema: struct<aircraft_id:string,day:date,value:double>" in plan

@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -75,7 +76,18 @@ def test_moving_lines_between_files_keeps_the_daily_mean(spark, values, cut):
     a = lines(0).select("sensor_avg", "samples").first()
     b = lines(min(cut, len(values))).select("sensor_avg", "samples").first()
     assert a.samples == b.samples == sum(v is not None for v in values)
-    assert a.sensor_avg == b.sensor_avg
     if a.samples:
-        exact = sum(round(v * 1_000_000) for v in values if v is not None) / 1_000_000 / a.samples
-        assert a.sensor_avg == exact
+        mean = math.fsum(v for v in values if v is not None) / a.samples
+        assert math.isclose(a.sensor_avg, mean, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(a.sensor_avg, b.sensor_avg, rel_tol=1e-9, abs_tol=1e-9)
+    else:
+        assert a.sensor_avg is None and b.sensor_avg is None
+
+
+def test_tiny_values_and_nan_average_as_usual(spark):
+    def mean(*values):
+        rows = [("010324-1-XY-AAA.csv", i, "2024-03-01 08:00:00", v, T0) for i, v in enumerate(values)]
+        return sops.daily_sensor_mean(sops.day_lines(sops.clean_lines(spark.createDataFrame(rows, FLIGHT_SAMPLES_SCHEMA)))).first().sensor_avg
+
+    assert math.isclose(mean(1e-7, 3e-7), 2e-7)
+    assert math.isnan(mean(1.0, math.nan))

@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from fleetcast.plans import training
+from fleetcast.plans import exports, training
 from fleetcast.sources import files
 from fleetcast.sources.store import VersionedTable, read_marker, write_marker
 
-from .fixtures import FLIGHT_LINES
+from .fixtures import EXPECTED_MATRIX, FLIGHT_LINES, INTERRUPTIONS, UTILIZATION
 
 
 def _write_flight_files(folder: str, header: str = "date;Value") -> None:
@@ -61,12 +61,27 @@ def test_matrix_text_keeps_spaces_in_ids(spark, scratch_dir):
     assert files.read_matrix(spark, f"{scratch_dir}/matrix").collect() == row.collect()
 
 
-def test_reordered_header_fails_instead_of_misreading(spark, scratch_dir):
+def test_columns_are_found_by_name_in_each_file(spark, scratch_dir):
     _write_flight_files(scratch_dir)
-    with open(os.path.join(scratch_dir, "090324-1-XY-AAA.csv"), "w") as fh:
-        fh.write("Value;date\n5;2024-03-09 10:00:00\n")
-    with pytest.raises(Exception):
-        files.scan_sensor_csv(spark, scratch_dir).collect()
+    with open(os.path.join(scratch_dir, "090324-a b+c%20-XY-AAA.csv"), "w") as fh:
+        fh.write('VALUE;unit;Date\n5.25;"a;b";2024-03-09T10:00:00.000\n;;2024-03-09 10:05:00\n')
+    rows = files.scan_sensor_csv(spark, scratch_dir).where("day = '2024-03-09'").orderBy("sample_time").collect()
+    assert [(r.file_name, r.sample_time, r.value) for r in rows] == [
+        ("090324-a b+c%20-XY-AAA.csv", "2024-03-09 10:05:00", None),
+        ("090324-a b+c%20-XY-AAA.csv", "2024-03-09T10:00:00.000", 5.25),
+    ]
+
+
+def test_matrix_from_files_and_extracts(spark, scratch_dir):
+    _write_flight_files(scratch_dir)
+    # Extracts under names made up for the test.
+    kpis = spark.createDataFrame(UTILIZATION, "Tail string, timeid date, flighthours double, flightcycles int, delayedminutes double")
+    log = spark.createDataFrame(INTERRUPTIONS, "aircraftregistration string, starttime timestamp_ntz, subsystem string")
+    names = {**exports.UTILIZATION_COLUMNS, "aircraft_id": "tail"}
+    out = f"{scratch_dir}/out"
+    matrix = exports.build_matrix_from_exports(spark, f"{scratch_dir}/*.csv", kpis, log, out, names)
+    assert {(r.aircraft_id, r.day): (r.sensor_avg, r.label) for r in matrix.collect()} == EXPECTED_MATRIX
+    assert spark.read.parquet(read_marker(spark, f"{out}/_complete")["path"]).count() == len(EXPECTED_MATRIX)
 
 
 def test_matrix_text_round_trip_keeps_nulls(spark, sf001):
