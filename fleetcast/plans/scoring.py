@@ -21,7 +21,7 @@ from fleetcast.plans.lines import clean_lines_table, lines_of_day, lines_of_file
 from fleetcast.sources.files import load_model
 from fleetcast.sources.store import read_marker, write_marker
 from fleetcast.sources.tables import read_interruptions, read_prediction_requests, read_utilization
-from fleetcast.workspace import work_dir
+from fleetcast.workspace import new_dir, work_dir
 
 STAGES = ("sources", "matrix", "model")
 
@@ -48,7 +48,7 @@ def validate_prediction_requests(spark: SparkSession, tables_dir: str, out_dir:
     checked = rops.validate_requests(
         read_prediction_requests(spark, tables_dir), read_utilization(spark, tables_dir)
     )
-    out = out_dir or work_dir(spark, tables_dir, "request_quarantine")
+    out = out_dir or new_dir(spark, tables_dir, "request_quarantine")
     checked.where(F.col("status") != F.lit(rops.STATUS_OK)).write.mode("overwrite").parquet(out)
     return checked
 

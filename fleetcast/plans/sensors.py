@@ -17,7 +17,7 @@ from fleetcast.operators import samples as ops
 from fleetcast.plans.lines import clean_lines_table, file_month
 from fleetcast.sources.files import write_by_day
 from fleetcast.sources.tables import read_flight_samples
-from fleetcast.workspace import work_dir
+from fleetcast.workspace import new_dir
 
 
 def daily_sensor_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def ingest_flight_samples(spark: SparkSession, tables_dir: str, out_dir: str | N
     a readable day go to a quarantine folder with a reason.  Returns the
     readings table as written.
     """
-    out = out_dir or work_dir(spark, tables_dir, "readings")
+    out = out_dir or new_dir(spark, tables_dir, "readings")
     lines = clean_lines_table(spark, tables_dir)
     readings = lines.where(F.col("day").isNotNull()).select(
         "file_name", "line_no", "aircraft_id", "file_day", "day", "value", "received_at"
@@ -192,14 +192,7 @@ def ingest_flight_samples(spark: SparkSession, tables_dir: str, out_dir: str | N
     )
     write_by_day(readings, f"{out}/table")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return read_readings(spark, f"{out}/table")
-
-
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """The readings table, columns in their documented order."""
-    return spark.read.parquet(path).select(
-        "file_name", "line_no", "aircraft_id", "file_day", "day", "value", "received_at"
-    )
+    return spark.read.schema(readings.schema).parquet(f"{out}/table").select(readings.columns)
 
 
 # DuckDB statements of what the jobs above return, over the

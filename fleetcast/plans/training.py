@@ -37,7 +37,7 @@ from fleetcast.sources.files import (
 )
 from fleetcast.sources.store import read_marker, write_marker
 from fleetcast.sources.tables import read_interruptions, read_utilization, table_path
-from fleetcast.workspace import code_digest, work_dir
+from fleetcast.workspace import code_digest, new_dir, work_dir
 
 MATRIX_SOURCES = ("flight_samples", "utilization", "interruptions")
 
@@ -95,7 +95,7 @@ def kpi_sensor_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matrix_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the matrix as delimited text with a header and load it back typed."""
-    out = out_dir or work_dir(spark, tables_dir, "matrix_text")
+    out = out_dir or new_dir(spark, tables_dir, "matrix_text")
     write_matrix(saved_matrix(spark, tables_dir), out, fmt="csv")
     return read_matrix(spark, out, fmt="csv")
 
@@ -106,7 +106,7 @@ def cast_and_encode_matrix(spark: SparkSession, tables_dir: str, out_dir: str |
     Malformed values become NULL instead of failing; rows that cannot train
     are also written aside with the reason.
     """
-    out = out_dir or work_dir(spark, tables_dir, "matrix_text")
+    out = out_dir or new_dir(spark, tables_dir, "matrix_text")
     write_matrix(saved_matrix(spark, tables_dir), out, fmt="csv")
     text = read_matrix(spark, out, fmt="csv", as_text=True)
     typed = mdl.prepare(
@@ -118,7 +118,7 @@ def cast_and_encode_matrix(spark: SparkSession, tables_dir: str, out_dir: str |
         F.when(F.col("y").isNull(), F.lit("unknown_label")),
     )
     rejected = typed.where(~F.col("valid")).withColumn("reason", reasons)
-    rejected.write.mode("overwrite").parquet(work_dir(spark, tables_dir, "matrix_rejects"))
+    rejected.write.mode("overwrite").parquet(new_dir(spark, tables_dir, "matrix_rejects"))
     return typed.drop("label")
 
 
@@ -245,7 +245,7 @@ def tune_tree_depth(spark: SparkSession, tables_dir: str, depths: range = range(
         seed=SEED,
     )
     fitted = cv.fit(rows)
-    save_model(fitted.bestModel, work_dir(spark, tables_dir, "tuned_tree", "model"))
+    save_model(fitted.bestModel, new_dir(spark, tables_dir, "tuned_tree"))
     means = list(fitted.avgMetrics)
     stds = list(fitted.stdMetrics)
     best = max(range(len(means)), key=lambda i: (means[i], -i))

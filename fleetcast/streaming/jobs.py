@@ -82,13 +82,12 @@ def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_
         "received_at",
         "sample_time",
     )
-    write_by_day(typed.where(F.col("day").isNotNull()).drop("sample_time"), f"{state_dir}/readings")
+    readings = typed.where(F.col("day").isNotNull()).drop("sample_time")
+    write_by_day(readings, f"{state_dir}/readings")
     typed.where(F.col("day").isNull()).select(
         "file_name", "line_no", "sample_time", "received_at", quarantine_reason("sample_time").alias("reason")
     ).write.mode("overwrite").parquet(f"{state_dir}/quarantine")
-    return spark.read.parquet(f"{state_dir}/readings").select(
-        "file_name", "line_no", "aircraft_id", "file_day", "day", "value", "received_at"
-    )
+    return spark.read.schema(readings.schema).parquet(f"{state_dir}/readings").select(readings.columns)
 
 
 def stream_daily_sensor_mean(

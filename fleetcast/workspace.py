@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +76,8 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     name = os.path.basename(norm.rstrip("/")) or "tables"
     base = f"{checkpoint_root(spark)}/fleetcast/{name}-{tag}"
     return "/".join([base, *parts]) if parts else base
+
+
+def new_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A folder nobody has used yet, so that earlier results stay readable."""
+    return work_dir(spark, tables_dir, name, uuid.uuid4().hex)

@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from fleetcast.plans import exports, training
+from fleetcast.plans import exports, sensors, training
 from fleetcast.sources import files
 from fleetcast.sources.store import VersionedTable, read_marker, write_marker
 
-from .fixtures import EXPECTED_MATRIX, FLIGHT_LINES, INTERRUPTIONS, UTILIZATION
+from .fixtures import EXPECTED_MATRIX, FLIGHT_LINES, INTERRUPTIONS, UTILIZATION, write_tables
 
 
 def _write_flight_files(folder: str, header: str = "date;Value") -> None:
@@ -123,3 +123,15 @@ def test_union_of_layouts_matches_by_name(spark):
     b = spark.createDataFrame([(2.0, "f2", "x")], "value double, file_name string, extra string")
     rows = {(r.file_name, r.value, r.extra) for r in union_readings(a, b).collect()}
     assert rows == {("f1", 1.0, None), ("f2", 2.0, "x")}
+
+
+def test_results_outlive_later_jobs(spark, scratch_dir):
+    tables = write_tables(spark, scratch_dir)
+    first = training.matrix_round_trip(spark, tables)
+    training.cast_and_encode_matrix(spark, tables)
+    assert first.count() == len(EXPECTED_MATRIX)
+
+
+def test_no_lines_give_no_readings(spark, scratch_dir):
+    tables = write_tables(spark, scratch_dir, samples=[])
+    assert sensors.ingest_flight_samples(spark, tables).count() == 0
