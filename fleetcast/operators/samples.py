@@ -79,6 +79,26 @@ def clean_lines(samples: DataFrame) -> DataFrame:
     lines = latest_delivery(
         samples, {"sample_time": F.col("sample_time"), "value": F.col("value")}, with_copies=True
     )
+    return _with_keys(lines)
+
+
+def merge_clean_lines(lines: DataFrame, newer: DataFrame) -> DataFrame:
+    """Clean lines of two sets of deliveries as if cleaned together.
+
+    The latest delivery over both decides a line, and its copies add up, so the
+    deliveries behind ``lines`` need not be read again.
+    """
+    both = lines.select(CLEAN_LINE_COLUMNS).unionByName(newer.select(CLEAN_LINE_COLUMNS))
+    merged = both.groupBy(*LINE_KEY).agg(
+        F.max_by("sample_time", "received_at").alias("sample_time"),
+        F.max_by("value", "received_at").alias("value"),
+        F.max("received_at").alias("received_at"),
+        F.sum("copies").alias("copies"),
+    )
+    return _with_keys(merged)
+
+
+def _with_keys(lines: DataFrame) -> DataFrame:
     return lines.select(
         "file_name",
         "line_no",

@@ -2,32 +2,42 @@
 
 Every sensor report needs each file line once, from its latest delivery.
 Deduplicating is a shuffle of the whole sensor history, so it is done once:
-the clean lines are written under the workspace, partitioned by month of
-the line's day and of its file, and sorted by day within each file (so Parquet statistics
-skip row groups of other days). Each build goes to a new folder, and a
-marker then records that folder and the fingerprint of the source files it
-was built from, so readers never see a half-written table, even while
-another build runs. Later jobs read the table while the marker matches.
-When the sources change, a checksum of the deliveries the table covered
-tells whether they were only appended to: then only the new deliveries are
-merged (:func:`refresh_clean_lines`), otherwise the table is rebuilt.
-Superseded folders are left for the storage's retention policy.
+the clean lines are written under the workspace, partitioned by the month in
+the file's name and the month of the line's day, and sorted by day within each
+file (so Parquet statistics skip row groups of other days).
+
+A marker records which source files the table covers.  When files were only
+added, their lines are merged into the saved ones: no covered file is opened
+again, and only the months that the new files name are rewritten, as all
+deliveries of a line carry the same file name.  When a covered file changed or
+vanished, the table is rebuilt.
+
+Each write goes to a new ``run`` folder, and the marker then names the run that
+holds each month.  Readers therefore never see a half-written table, even while
+another build runs.  Superseded folders are left for the storage's retention
+policy.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from fleetcast.functions.keys import file_day
 from fleetcast.operators import samples as sops
-from fleetcast.sources.files import fingerprint
+from fleetcast.sources.files import fingerprint, list_files, listing_digest
 from fleetcast.sources.store import read_marker, write_marker
 from fleetcast.sources.tables import FLIGHT_SAMPLES_SCHEMA, read_flight_samples, table_path
-from fleetcast.workspace import code_digest, work_dir
+from fleetcast.workspace import work_dir
+
+#: Raise it when the rules for clean lines or their layout change; older tables are then rebuilt.
+RULES = 1
+
+#: Stands for the month of files whose names hold no day.
+NO_MONTH = "none"
 
 CLEAN_LINES_SCHEMA = StructType(
     [
@@ -51,89 +61,104 @@ def file_month(token: Column) -> Column:
     return F.substring(token, 3, 4)
 
 
-def _write(lines: DataFrame, path: str) -> None:
-    """Save clean lines by the month of their day and of their file, in day order."""
-    named = F.when(F.col("file_day").isNotNull(), file_month(F.col("file_name")))
+def _month_of_name() -> Column:
+    name = F.col("file_name")
+    return F.when(file_day(name).isNotNull(), file_month(name)).otherwise(F.lit(NO_MONTH))
+
+
+def _months(df: DataFrame) -> list[str]:
+    """The file months of some lines: at most 1,201, as a token's year has two digits."""
+    return [r[0] for r in df.select(_month_of_name().alias("m")).distinct().collect()]
+
+
+def _write(lines: DataFrame, out: str) -> str:
+    """Save clean lines by month, in day order; returns the name of the run."""
+    run = uuid.uuid4().hex
     (
         lines.withColumn("month", F.trunc("day", "month"))
-        .withColumn("file_month", named)
-        .hint("rebalance", "month")
-        .sortWithinPartitions("month", "file_month", "day")
-        .write.partitionBy("month", "file_month")
-        .parquet(path)
+        .withColumn("file_month", _month_of_name())
+        .hint("rebalance", "file_month", "month")
+        .sortWithinPartitions("file_month", "month", "day")
+        .write.partitionBy("file_month", "month")
+        .parquet(f"{out}/run={run}")
     )
+    return run
 
 
-def _digest(spark: SparkSession, tables_dir: str) -> str:
-    return f"{code_digest()}:{fingerprint(spark, [table_path(tables_dir, 'flight_samples')])}"
-
+def _read(spark: SparkSession, out: str, runs: dict[str, str]) -> DataFrame:
+    """Clean lines whose file months lie in the given runs."""
+    if not runs:
+        return spark.createDataFrame([], CLEAN_LINES_SCHEMA)
+    paths = [f"{out}/run={run}/file_month={month}" for month, run in sorted(runs.items())]
+    reader = spark.read.schema(CLEAN_LINES_SCHEMA).option("basePath", out)
+    return reader.parquet(*paths).select(CLEAN_LINES_SCHEMA.fieldNames())
 
-def history_checksum(samples: DataFrame, cutoff) -> str:
-    """A checksum of the deliveries received at or before ``cutoff``.
 
-    Row hashes are combined by count, XOR and a sum of their low 16 bits,
-    in one map-side aggregation.  If the checksum of the same cutoff is
-    unchanged later, the old deliveries were only appended to, and an
-    incremental refresh is safe.
-    """
-    h = F.xxhash64("file_name", "line_no", "sample_time", "value", "received_at")
-    row = (
-        samples.where(F.col("received_at") <= F.lit(cutoff))
-        .select(h.alias("h"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.bit_xor("h").alias("x"),
-            F.sum(F.col("h").bitwiseAND(F.lit(0xFFFF))).alias("s"),
-        )
-        .first()
-    )
-    return f"{row['n']}:{row['x']}:{row['s']}"
+def _landed_since(spark: SparkSession, tables_dir: str, listing: DataFrame) -> list[str]:
+    now = list_files(spark, [table_path(tables_dir, "flight_samples")])
+    return [r[0] for r in now.join(listing, "path", "left_anti").select("file_path").collect()]
 
 
-def write_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicate the sensor lines and save them; returns the saved table."""
-    out = work_dir(spark, tables_dir, "clean_lines")
-    digest = _digest(spark, tables_dir)
-    path = f"{out}/table-{uuid.uuid4().hex}"
+def _build(spark: SparkSession, tables_dir: str, out: str, listing: DataFrame) -> dict[str, str]:
+    """Clean the lines of all listed files anew."""
     samples = read_flight_samples(spark, tables_dir)
-    # Fix the covered deliveries first, so files landing during the build are
-    # left to the next refresh instead of being recorded as covered.
-    cutoff = samples.agg(F.max("received_at")).first()[0]
-    if cutoff is not None:
-        samples = samples.where(F.col("received_at") <= F.lit(cutoff))
-    _write(sops.clean_lines(samples), path)
-    meta = {"sources": digest, "path": path, "code": code_digest()}
-    if cutoff is not None:
-        meta.update(cutoff=cutoff.isoformat(), history=history_checksum(samples, cutoff))
-    write_marker(spark, f"{out}/_complete", **meta)
-    return _read(spark, path)
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_LINES_SCHEMA).parquet(path)
+    # Files that landed after the listing are left to the next refresh.
+    landed = _landed_since(spark, tables_dir, listing)
+    if landed:
+        samples = samples.where(~F.col("_metadata.file_path").isin(landed))
+    run = _write(sops.clean_lines(samples), out)
+    written = spark.read.schema(CLEAN_LINES_SCHEMA).parquet(f"{out}/run={run}")
+    return {r[0]: run for r in written.select("file_month").distinct().collect()}
+
+
+def _merge(spark: SparkSession, out: str, runs: dict[str, str], added: list[str]) -> dict[str, str]:
+    """Merge the lines of added files into the months that they name."""
+    samples = spark.read.schema(FLIGHT_SAMPLES_SCHEMA).parquet(*added)
+    months = _months(samples)
+    if not months:
+        return runs
+    saved = _read(spark, out, {m: run for m, run in runs.items() if m in months})
+    run = _write(sops.merge_clean_lines(saved, sops.clean_lines(samples)), out)
+    return runs | dict.fromkeys(months, run)
+
+
+def current_runs(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """The run that holds each file month, once the table covers all source files."""
+    out = work_dir(spark, tables_dir, "clean_lines")
+    source = [table_path(tables_dir, "flight_samples")]
+    marker = read_marker(spark, f"{out}/_complete")
+    if marker is not None and marker.get("rules") != RULES:
+        marker = None
+    if marker is not None and marker["sources"] == fingerprint(spark, source):
+        return marker["runs"]
+
+    files = f"{out}/files-{uuid.uuid4().hex}"
+    list_files(spark, source).write.parquet(files)
+    listing = spark.read.parquet(files)
+    runs = None
+    if marker is not None:
+        covered, same = spark.read.parquet(marker["files"]), ["path", "length", "modificationTime"]
+        if not covered.join(listing, same, "left_anti").take(1):
+            added = [r[0] for r in listing.join(covered, same, "left_anti").select("path").collect()]
+            runs = _merge(spark, out, marker["runs"], added) if added else marker["runs"]
+    if runs is None:
+        runs = _build(spark, tables_dir, out, listing)
+    write_marker(spark, f"{out}/_complete", rules=RULES, sources=listing_digest(listing), files=files, runs=runs)
+    return runs
+
+
+def lines_of_runs(spark: SparkSession, tables_dir: str, runs: dict[str, str]) -> DataFrame:
+    """Clean lines as they stood when :func:`current_runs` returned ``runs``, or of some of its months."""
+    return _read(spark, work_dir(spark, tables_dir, "clean_lines"), runs)
 
 
 def clean_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved clean lines if they match the current sources, else a rebuild.
+    """The saved clean lines, brought up to date with the source files first.
 
     Columns are those of :func:`fleetcast.operators.samples.clean_lines`
-    plus the ``month`` partition column.
+    plus the partition columns ``month`` and ``file_month``.
     """
-    out = work_dir(spark, tables_dir, "clean_lines")
-    marker = read_marker(spark, f"{out}/_complete")
-    if marker is not None and marker.get("sources") == _digest(spark, tables_dir):
-        return _read(spark, marker["path"])
-    if appended_since(spark, tables_dir, marker):
-        return refresh_clean_lines(spark, tables_dir)
-    return write_clean_lines(spark, tables_dir)
-
-
-def appended_since(spark: SparkSession, tables_dir: str, marker: dict | None) -> bool:
-    """Whether the sensor deliveries only grew since ``marker`` was written."""
-    if marker is None or marker.get("code") != code_digest() or not marker.get("history"):
-        return False
-    cutoff = dt.datetime.fromisoformat(marker["cutoff"])
-    return history_checksum(read_flight_samples(spark, tables_dir), cutoff) == marker["history"]
+    return lines_of_runs(spark, tables_dir, current_runs(spark, tables_dir))
 
 
 def lines_of_day(lines: DataFrame, day) -> DataFrame:
@@ -150,56 +175,3 @@ def lines_of_files(spark: SparkSession, tables_dir: str, tokens: DataFrame) -> D
     """
     months = [r[0] for r in tokens.select(file_month(F.col("day_token"))).distinct().collect()]
     return clean_lines_table(spark, tables_dir).where(F.col("file_month").isin([m for m in months if m]))
-
-
-LINE_KEY = ["file_name", "line_no"]
-
-
-def refresh_clean_lines(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
-    """Merge deliveries that arrived since the last refresh into the clean lines.
-
-    For append-only sensor deliveries.  A delivery has arrived by ``cutoff``
-    when its ``received_at`` is at or before it (default: the newest one).
-    Only the file lines that received a new delivery are deduplicated again,
-    from all their arrived deliveries.  Every other line is kept as saved
-    through a broadcast anti-join, so the history is copied map-side instead
-    of being shuffled.  The result equals the clean lines of all rows arrived
-    by the cutoff; it is published like a full build, and once the cutoff
-    covers every delivery the table also serves :func:`clean_lines_table`.
-    """
-    out = work_dir(spark, tables_dir, "clean_lines")
-    # Taken before the source is opened: files that land meanwhile are not covered.
-    digest = _digest(spark, tables_dir)
-    samples = read_flight_samples(spark, tables_dir)
-    newest = samples.agg(F.max("received_at")).first()[0]
-    if cutoff is None:
-        cutoff = newest
-    if isinstance(cutoff, str):
-        cutoff = dt.datetime.fromisoformat(cutoff)
-    marker = read_marker(spark, f"{out}/_complete")
-    previous = None
-    if marker is not None and marker.get("code") == code_digest() and marker.get("cutoff"):
-        previous = dt.datetime.fromisoformat(marker["cutoff"])
-    if cutoff is None or (previous is not None and cutoff <= previous):
-        return _read(spark, marker["path"]) if marker is not None else write_clean_lines(spark, tables_dir)
-    arrived = samples.where(F.col("received_at") <= F.lit(cutoff))
-    if previous is None:
-        merged = sops.clean_lines(arrived)
-    else:
-        touched = arrived.where(F.col("received_at") > F.lit(previous)).select(*LINE_KEY).distinct()
-        fresh = sops.clean_lines(arrived.join(touched, LINE_KEY, "left_semi"))
-        kept = _read(spark, marker["path"]).join(touched, LINE_KEY, "left_anti")
-        merged = kept.drop("month", "file_month").unionByName(fresh)
-    path = f"{out}/table-{uuid.uuid4().hex}"
-    _write(merged, path)
-    sources = digest if newest is not None and cutoff >= newest else None
-    write_marker(
-        spark,
-        f"{out}/_complete",
-        sources=sources,
-        path=path,
-        cutoff=cutoff.isoformat(),
-        code=code_digest(),
-        history=history_checksum(samples, cutoff),
-    )
-    return _read(spark, path)

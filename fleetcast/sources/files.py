@@ -137,15 +137,22 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification times).
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Files under ``paths``: ``path, length, modificationTime`` and ``file_path``, as scans report it.
+
+    No file content is read.
+    """
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.select("path", "length", "modificationTime", "_metadata.file_path")
+
+
+def listing_digest(listing: DataFrame) -> str:
+    """A digest of a :func:`list_files` result (names, sizes, modification times).
 
     The listing is reduced by Spark to one row -- file count, total size,
-    newest modification time and the XOR of per-file hashes -- so no file
-    list is gathered on the driver, however many files there are.  No file
-    content is read.
+    newest modification time and the XOR of per-file hashes -- so it is not
+    gathered, however many files there are.
     """
-    listing = spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
     row = listing.agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("length").alias("bytes"),
@@ -154,3 +161,8 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     ).first()
     text = f"{row['files']}|{row['bytes']}|{row['newest']}|{row['mix']}"
     return hashlib.sha1(text.encode("utf-8")).hexdigest()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` that changes when any of them does."""
+    return listing_digest(list_files(spark, paths))

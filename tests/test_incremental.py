@@ -4,15 +4,19 @@ steps and across restarts (arrival batches made up from the sample tables)."""
 from __future__ import annotations
 
 import datetime as dt
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.operators import matrix as mops
 from fleetcast.operators.samples import clean_lines
-from fleetcast.plans import fleet, refresh, scoring, sensors, training
-from fleetcast.sources.tables import read_flight_samples, read_interruptions, read_table, read_utilization
+from fleetcast.plans import fleet, lines, refresh, scoring, sensors, training
+from fleetcast.plans.lines import clean_lines_table
+from fleetcast.sources.store import read_marker
+from fleetcast.sources.tables import FLIGHT_SAMPLES_SCHEMA, read_flight_samples, read_interruptions, read_table, read_utilization
 from fleetcast.streaming import jobs
+from fleetcast.workspace import work_dir
 
 from .compare import assert_same, rows_of_spark
 from .fixtures import EXPECTED_MATRIX, T0, flight_rows, write_tables
@@ -163,50 +167,64 @@ def test_stream_with_no_arrivals_gives_empty_table(spark, scratch_dir):
     assert out.count() == 0 and out.columns == ["aircraft_id", "day", "next_event_day"]
 
 
-def test_clean_lines_refresh_in_steps_equals_full_build(spark, sf001, scratch_dir):
-    from fleetcast.operators.samples import clean_lines as build_clean
-    from fleetcast.plans.lines import clean_lines_table, refresh_clean_lines
+def _clean(spark, folder):
+    return rows_of_spark(clean_lines_table(spark, folder).drop("month", "file_month"))
 
-    # A private copy of the sensor table, so the refresh starts from nothing.
-    folder = f"{scratch_dir}/tables"
-    read_flight_samples(spark, sf001).write.parquet(f"{folder}/flight_samples.parquet")
-    for c in [dt.datetime(2024, 5, 1), dt.datetime(2025, 3, 1), None]:
-        got = refresh_clean_lines(spark, folder, cutoff=c).drop("month", "file_month")
-        raw = read_flight_samples(spark, folder)
-        if c is not None:
-            raw = raw.where(F.col("received_at") <= F.lit(c))
-        assert_same(rows_of_spark(got), rows_of_spark(build_clean(raw)))
-    # Once every delivery is merged, the shared jobs reuse the refreshed table.
-    assert clean_lines_table(spark, folder).inputFiles() == refresh_clean_lines(spark, folder).inputFiles()
-
-
-def test_shared_clean_lines_follow_appends_and_rewrites(spark, sf001, scratch_dir):
-    """Copies of the sample tables are grown, then rewritten (made up for the test)."""
-    from fleetcast.operators.samples import clean_lines as build_clean
-    from fleetcast.plans.lines import appended_since, clean_lines_table
-    from fleetcast.sources.store import read_marker
-    from fleetcast.workspace import work_dir
 
+def test_clean_lines_follow_appended_files(spark, sf001, scratch_dir):
+    """Deliveries land in three parts; each refresh equals cleaning all of them at once."""
     raw = read_flight_samples(spark, sf001)
-    cut = dt.datetime(2025, 1, 1)
-    folder = f"{scratch_dir}/tables"
-
-    def publish(df):
-        df.write.mode("overwrite").parquet(f"{folder}/flight_samples.parquet")
-
-    publish(raw.where(F.col("received_at") <= F.lit(cut)))
-    first = clean_lines_table(spark, folder).drop("month", "file_month")
-    assert_same(rows_of_spark(first), rows_of_spark(build_clean(raw.where(F.col("received_at") <= F.lit(cut)))))
-
-    publish(raw)
-    marker = read_marker(spark, work_dir(spark, folder, "clean_lines", "_complete"))
-    assert appended_since(spark, folder, marker)
-    grown = clean_lines_table(spark, folder).drop("month", "file_month")
-    assert_same(rows_of_spark(grown), rows_of_spark(build_clean(raw)))
-
-    changed = raw.withColumn("value", F.when(F.col("line_no") == 1, F.lit(-1.0)).otherwise(F.col("value")))
-    publish(changed)
-    marker = read_marker(spark, work_dir(spark, folder, "clean_lines", "_complete"))
-    assert not appended_since(spark, folder, marker)
-    rebuilt = clean_lines_table(spark, folder).drop("month", "file_month")
-    assert_same(rows_of_spark(rebuilt), rows_of_spark(build_clean(changed)))
+    table = f"{scratch_dir}/flight_samples.parquet"
+    cuts = [dt.datetime(2024, 1, 1), dt.datetime(2024, 5, 1), dt.datetime(2025, 3, 1), dt.datetime(2030, 1, 1)]
+    for after, upto in pairwise(cuts):
+        raw.where((F.col("received_at") > F.lit(after)) & (F.col("received_at") <= F.lit(upto))).write.mode("append").parquet(table)
+        assert_same(_clean(spark, scratch_dir), rows_of_spark(clean_lines(read_flight_samples(spark, scratch_dir))))
+
+
+def test_added_file_rewrites_only_its_months_and_opens_no_covered_file(spark, scratch_dir, monkeypatch):
+    write_tables(spark, scratch_dir)
+    before = lines.current_runs(spark, scratch_dir)
+    # A second delivery of one file corrects a value, and a file without a day in its name arrives.
+    later = T0 + dt.timedelta(days=2)
+    added = [("010324-1-XY-AAB.csv", 1, "2024-03-01 12:00:00", 7.0, later), ("unnamed.csv", 1, "2024-03-01 12:00:00", 1.0, later)]
+    spark.createDataFrame(added, FLIGHT_SAMPLES_SCHEMA).write.mode("append").parquet(f"{scratch_dir}/flight_samples.parquet")
+
+    def opened(*_):
+        raise AssertionError("the whole source was read")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lines, "read_flight_samples", opened)
+        after = lines.current_runs(spark, scratch_dir)
+    assert set(before) == {"0224", "0324"} and set(after) == {"0224", "0324", lines.NO_MONTH}
+    assert after["0224"] == before["0224"] and after["0324"] != before["0324"]
+    assert_same(_clean(spark, scratch_dir), rows_of_spark(clean_lines(read_flight_samples(spark, scratch_dir))))
+
+
+def test_files_that_land_during_a_build_are_taken_in_once_by_the_next(spark, scratch_dir, monkeypatch):
+    write_tables(spark, scratch_dir)
+    extra = spark.createDataFrame([("050324-1-XY-AAA.csv", 1, "2024-03-05 12:00:00", 7.0, T0)], FLIGHT_SAMPLES_SCHEMA)
+
+    def land_first(*args):
+        extra.write.mode("append").parquet(f"{scratch_dir}/flight_samples.parquet")
+        return read_flight_samples(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lines, "read_flight_samples", land_first)
+        assert len(flight_rows()) == clean_lines_table(spark, scratch_dir).count()
+    assert_same(_clean(spark, scratch_dir), rows_of_spark(clean_lines(read_flight_samples(spark, scratch_dir))))
+
+
+def test_rewritten_files_rebuild_the_clean_lines_once(spark, scratch_dir):
+    write_tables(spark, scratch_dir)
+    clean_lines_table(spark, scratch_dir)
+    write_tables(spark, scratch_dir, samples=[(*r[:3], -1.0, r[4]) for r in flight_rows()])
+    assert {r.value for r in clean_lines_table(spark, scratch_dir).collect()} == {-1.0}
+    marker = f"{work_dir(spark, scratch_dir, 'clean_lines')}/_complete"
+    settled = read_marker(spark, marker)
+    clean_lines_table(spark, scratch_dir)
+    assert read_marker(spark, marker) == settled
+
+
+def test_clean_lines_of_an_empty_table(spark, scratch_dir):
+    write_tables(spark, scratch_dir, samples=[])
+    assert clean_lines_table(spark, scratch_dir).count() == 0
