@@ -4,52 +4,57 @@ Structured Streaming re-runs a micro-batch whose output was not committed to
 the checkpoint.  A sink is exactly-once when such a re-run replaces, instead
 of adding to, what the first attempt wrote.  ``Changelog`` writes micro-batch
 ``n`` to its own folder ``batch=n`` with overwrite, so a re-run rewrites the
-same folder; each batch holds only the rows that changed.  Reading compacts:
-for every key, the row of the highest batch wins.
+same folder.
 
-Writes stay proportional to the change, never to the table, and a reader can
-compact (or a maintenance job can rewrite the compacted table) at any time.
+A job states how the rows of a key combine (latest value, sum, maximum...).
+Each micro-batch is combined on its own before it is written, and reading
+combines the batches in the same way.  Streams therefore keep nothing in the
+state store, however many keys they have seen, and a row counts no matter how
+late or out of order it lands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetcast.sources.store import path_exists
 
 
 class Changelog:
-    """Rows keyed by ``key``; later micro-batches replace earlier rows."""
+    """Rows combined by ``key`` over all micro-batches.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema=None):
+    ``combine`` maps each other column to the aggregate that combines it.  It is
+    applied to single rows and again to its own results, so it must not matter
+    how rows are grouped on the way: ``sum``, ``min``, ``max``, ``min_by`` and
+    ``max_by`` qualify.  ``schema`` is that of the combined rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], combine: dict[str, Column], schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.combine = combine
         self.schema = schema
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*[how.alias(name) for name, how in self.combine.items()])
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's changed rows (idempotent per ``batch_id``)."""
-        batch.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
-            f"{self.path}/batch={int(batch_id)}"
-        )
+        """Write one micro-batch (idempotent per ``batch_id``)."""
+        self._combined(batch).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
 
-    def read(self) -> DataFrame | None:
-        """The current rows: per key, the row from the latest batch.
+    def follow(self, rows: DataFrame, checkpoint: str) -> DataFrame:
+        """Take in everything that has newly arrived on the stream ``rows``; returns the current table."""
+        run_to_end(rows.writeStream.foreachBatch(self.write), checkpoint)
+        return self.read()
 
-        With no batch written yet, an empty table of ``schema`` (or ``None``
-        when no schema was given).
-        """
+    def read(self) -> DataFrame:
+        """The current rows; empty before the first micro-batch."""
         if not path_exists(self.spark, self.path):
-            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
-        raw = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*")
-        data = [c for c in raw.columns if c not in ("_batch", "batch")]
-        latest = raw.groupBy(*self.key).agg(
-            F.max_by(F.struct(*[c for c in data if c not in self.key]), "_batch").alias("_row")
-        )
-        return latest.select(*self.key, "_row.*")
+            return self.spark.createDataFrame([], self.schema)
+        return self._combined(self.spark.read.schema(self.schema).parquet(self.path))
 
 
 def run_to_end(query_builder, checkpoint: str):

@@ -1,11 +1,11 @@
 """Streaming jobs: incremental versions of the batch jobs.
 
 Every job reads a landing folder of Parquet files (new files are new
-arrivals) with ``readStream``, keeps its per-key state in Spark's state store,
-and writes each micro-batch's changed rows to a :class:`Changelog`, which is
-exactly-once across restarts.  The ``checkpointLocation`` under ``state_dir``
-records progress: running a job again after a stop resumes from the last
-committed micro-batch and gives the same final table as an unbroken run.
+arrivals) with ``readStream`` and adds each micro-batch to a
+:class:`Changelog`, which is exactly-once across restarts and keeps nothing in
+the state store.  The ``checkpointLocation`` under ``state_dir`` records
+progress: running a job again after a stop resumes from the last committed
+micro-batch and gives the same final table as an unbroken run.
 
 The rules are stated on each row's own timestamps (when it was received,
 loaded or reported, and the day it belongs to), not on the order in which
@@ -15,6 +15,8 @@ arrivals are cut into batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from fleetcast.operators.model import predict_classes
 from fleetcast.operators.interruptions import check_horizon, filter_subsystem
 from fleetcast.operators.samples import quarantine_reason
 from fleetcast.sources.files import write_by_day
+from fleetcast.sources.store import path_exists
 from fleetcast.sources.tables import (
     FLIGHT_SAMPLES_SCHEMA,
     INTERRUPTIONS_SCHEMA,
@@ -52,26 +55,26 @@ def read_landing(spark: SparkSession, path: str, schema, max_files: int = 4) ->
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def _sink(log: Changelog):
-    return lambda batch, batch_id: log.write(batch, batch_id)
+def _latest_lines(spark: SparkSession, path: str) -> Changelog:
+    """File lines as their latest delivery has them."""
+    combine = {
+        "sample_time": F.max_by("sample_time", "received_at"),
+        "value": F.max_by("value", "received_at"),
+        "received_at": F.max("received_at"),
+    }
+    schema = "file_name string, line_no int, sample_time string, value double, received_at timestamp_ntz"
+    return Changelog(spark, path, LINE_KEY, combine, schema)
 
 
 def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_files: int = 4) -> DataFrame:
     """Keep the typed readings table current as flight file lines arrive.
 
-    The state store keeps, per file line, its latest delivery; a re-delivery
-    replaces the earlier version of its lines.  After the stream has caught
-    up, the readings (lines with a day) are written partitioned by day and
-    the other lines to a quarantine folder with the reason.
+    A re-delivery replaces the earlier version of its lines.  After the stream
+    has caught up, the readings (lines with a day) are written partitioned by
+    day and the other lines to a quarantine folder with the reason.
     """
-    lines = read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files).groupBy(*LINE_KEY).agg(
-        F.max_by("sample_time", "received_at").alias("sample_time"),
-        F.max_by("value", "received_at").alias("value"),
-        F.max("received_at").alias("received_at"),
-    )
-    log = Changelog(spark, f"{state_dir}/lines", LINE_KEY, schema=lines.schema)
-    run_to_end(lines.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
-    current = log.read()
+    log = _latest_lines(spark, f"{state_dir}/lines")
+    current = log.follow(read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files), f"{state_dir}/checkpoint")
     typed = current.select(
         "file_name",
         "line_no",
@@ -83,11 +86,12 @@ def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_
         "sample_time",
     )
     readings = typed.where(F.col("day").isNotNull()).drop("sample_time")
-    write_by_day(readings, f"{state_dir}/readings")
+    out = f"{state_dir}/tables-{uuid.uuid4().hex}"
+    write_by_day(readings, f"{out}/readings")
     typed.where(F.col("day").isNull()).select(
         "file_name", "line_no", "sample_time", "received_at", quarantine_reason("sample_time").alias("reason")
-    ).write.mode("overwrite").parquet(f"{state_dir}/quarantine")
-    return spark.read.schema(readings.schema).parquet(f"{state_dir}/readings").select(readings.columns)
+    ).write.parquet(f"{out}/quarantine")
+    return spark.read.schema(readings.schema).parquet(f"{out}/readings").select(readings.columns)
 
 
 def stream_daily_sensor_mean(
@@ -100,34 +104,37 @@ def stream_daily_sensor_mean(
     once, from its earliest on-time delivery; a line with no on-time
     delivery is counted as late.
     """
-    rows = read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files).select(
-        *LINE_KEY,
-        "received_at",
-        "value",
-        aircraft_from_file_name("file_name").alias("aircraft_id"),
-        line_day("sample_time").alias("day"),
-    ).where(F.col("day").isNotNull())
     deadline = F.date_add("day", 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
-    on_time = F.col("received_at") <= deadline
-    lines = rows.groupBy(*LINE_KEY).agg(
-        F.min_by(F.struct("aircraft_id", "day", "value"), F.when(on_time, F.col("received_at"))).alias("kept"),
-        F.min_by(F.struct("aircraft_id", "day"), "received_at").alias("first"),
-        F.count_if(on_time).alias("on_time_rows"),
-    )
-    log = Changelog(spark, f"{state_dir}/lines", LINE_KEY, schema=lines.schema)
-    run_to_end(lines.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
-    current = log.read()
-    timely = F.col("on_time_rows") > 0
-    per_line = current.select(
-        F.when(timely, F.col("kept.aircraft_id")).otherwise(F.col("first.aircraft_id")).alias("aircraft_id"),
-        F.when(timely, F.col("kept.day")).otherwise(F.col("first.day")).alias("day"),
-        F.when(timely, F.col("kept.value")).alias("value"),
-        (~timely).alias("late"),
+    aircraft_day = F.struct(aircraft_from_file_name("file_name").alias("aircraft_id"), "day", "value")
+    rows = (
+        read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files)
+        .withColumn("day", line_day("sample_time"))
+        .where(F.col("day").isNotNull())
+        .select(
+            *LINE_KEY,
+            aircraft_day.alias("timely"),
+            F.when(F.col("received_at") <= deadline, F.col("received_at")).alias("timely_at"),
+            aircraft_day.alias("first"),
+            F.col("received_at").alias("first_at"),
+        )
     )
-    return per_line.groupBy("aircraft_id", "day").agg(
-        F.avg("value").alias("sensor_avg"),
-        F.count("value").alias("samples"),
-        F.count_if("late").alias("late_lines"),
+    combine = {
+        "timely": F.min_by("timely", "timely_at"),
+        "timely_at": F.min("timely_at"),
+        "first": F.min_by("first", "first_at"),
+        "first_at": F.min("first_at"),
+    }
+    kept = "struct<aircraft_id: string, day: date, value: double>"
+    schema = f"file_name string, line_no int, timely {kept}, timely_at timestamp_ntz, first {kept}, first_at timestamp_ntz"
+    current = Changelog(spark, f"{state_dir}/lines", LINE_KEY, combine, schema).follow(rows, f"{state_dir}/checkpoint")
+    on_time = F.col("timely_at").isNotNull()
+    line = F.when(on_time, F.col("timely")).otherwise(F.col("first"))
+    per_line = current.select(line.alias("line"), on_time.alias("on_time"))
+    value = F.when(F.col("on_time"), F.col("line.value"))
+    return per_line.groupBy(F.col("line.aircraft_id").alias("aircraft_id"), F.col("line.day").alias("day")).agg(
+        F.avg(value).alias("sensor_avg"),
+        F.count(value).alias("samples"),
+        F.count_if(~F.col("on_time")).alias("late_lines"),
     )
 
 
@@ -141,20 +148,19 @@ def stream_positive_days(
 ) -> DataFrame:
     """Keep the Maintenance-horizon days current as interruption reports arrive.
 
-    However late a report arrives, it adds its horizon; the state store
-    keeps the earliest event day each positive day leads to.
+    However late a report arrives, it adds its horizon; each positive day keeps
+    the earliest event day it leads to.
     """
     h = check_horizon(horizon)
     events = filter_subsystem(read_landing(spark, landing, INTERRUPTIONS_SCHEMA, max_files), subsystem).where(
         F.col("start_time").isNotNull()
-    ).select("aircraft_id", F.to_date("start_time").alias("event_day"))
-    days = events.select(
-        "aircraft_id", "event_day", F.explode(F.sequence(F.date_sub("event_day", h - 1), F.col("event_day"))).alias("day")
-    )
-    positive = days.groupBy("aircraft_id", "day").agg(F.min("event_day").alias("next_event_day"))
-    log = Changelog(spark, f"{state_dir}/positive_days", ["aircraft_id", "day"], schema=positive.schema)
-    run_to_end(positive.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
-    return log.read().select("aircraft_id", "day", "next_event_day")
+    ).select("aircraft_id", F.to_date("start_time").alias("next_event_day"))
+    first, last = F.date_sub("next_event_day", h - 1), F.col("next_event_day")
+    days = events.select("aircraft_id", "next_event_day", F.explode(F.sequence(first, last)).alias("day"))
+    schema = "aircraft_id string, day date, next_event_day date"
+    combine = {"next_event_day": F.min("next_event_day")}
+    log = Changelog(spark, f"{state_dir}/positive_days", ["aircraft_id", "day"], combine, schema)
+    return log.follow(days, f"{state_dir}/checkpoint")
 
 
 def stream_interruption_counts(
@@ -164,35 +170,35 @@ def stream_interruption_counts(
 
     A report counts for its start day when it is entered at most
     ``allowed_hours`` after the day ends; later reports are counted as
-    dropped.  A day's counted figures are therefore final once its
-    allowance has passed; after each run the days whose allowance has passed
-    by the newest report seen are written to ``final_days``.  State is kept
-    per (day, subsystem, aircraft), so distinct aircraft are exact without
-    holding sets of ids.
+    dropped.  A day's counted figures are therefore final once its allowance
+    has passed.  After each run, the days whose allowance has passed by the
+    newest report seen, and that no earlier run closed, are added to
+    ``final_days``; reports that come in later still raise ``late_dropped`` in
+    the returned table.
     """
-    reports = read_landing(spark, landing, INTERRUPTIONS_SCHEMA, max_files).where(
-        F.col("start_time").isNotNull() & F.col("subsystem").isNotNull()
-    ).withColumn("day", F.to_date("start_time"))
     deadline = F.date_add("day", 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
-    late = F.col("reported_at") > deadline
-    per_aircraft = reports.groupBy("day", "subsystem", "aircraft_id").agg(
-        F.count_if(~late).alias("counted"),
-        F.count_if(late).alias("dropped"),
-        F.max("reported_at").alias("last_report"),
+    late = (F.col("reported_at") > deadline).cast("long")
+    reports = (
+        read_landing(spark, landing, INTERRUPTIONS_SCHEMA, max_files)
+        .where(F.col("start_time").isNotNull() & F.col("subsystem").isNotNull())
+        .withColumn("day", F.to_date("start_time"))
+        .select("day", "subsystem", "aircraft_id", (1 - late).alias("counted"), late.alias("dropped"), F.col("reported_at").alias("last_report"))
     )
-    log = Changelog(spark, f"{state_dir}/counts", ["day", "subsystem", "aircraft_id"], schema=per_aircraft.schema)
-    run_to_end(per_aircraft.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
-    current = log.read()
+    combine = {"counted": F.sum("counted"), "dropped": F.sum("dropped"), "last_report": F.max("last_report")}
+    schema = "day date, subsystem string, aircraft_id string, counted bigint, dropped bigint, last_report timestamp_ntz"
+    log = Changelog(spark, f"{state_dir}/counts", ["day", "subsystem", "aircraft_id"], combine, schema)
+    current = log.follow(reports, f"{state_dir}/checkpoint")
     counts = current.groupBy("day", "subsystem").agg(
-        F.sum("counted").cast("bigint").alias("reports"),
-        F.sum("dropped").cast("bigint").alias("late_dropped"),
-        F.count_if(F.col("counted") > 0).alias("aircraft"),
+        F.coalesce(F.sum("counted"), F.lit(0)).alias("reports"),
+        F.coalesce(F.sum("dropped"), F.lit(0)).alias("late_dropped"),
+        F.count_if((F.col("counted") > 0) & F.col("aircraft_id").isNotNull()).alias("aircraft"),
     )
-    # Days whose allowance has passed by the newest report seen are final:
-    # any later report for them can only add to late_dropped.
-    seen_until = current.agg(F.max("last_report")).scalar()
-    day_deadline = F.date_add("day", 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
-    counts.where(day_deadline <= seen_until).write.mode("overwrite").parquet(f"{state_dir}/final_days")
+    seen_until = current.agg(F.max("last_report")).first()[0]
+    closed = counts.where(deadline <= F.lit(seen_until).cast("timestamp_ntz"))
+    final = f"{state_dir}/final_days"
+    if path_exists(spark, final):
+        closed = closed.join(spark.read.schema(counts.schema).parquet(final), ["day", "subsystem"], "left_anti")
+    closed.write.mode("append").parquet(final)
     return counts
 
 
@@ -201,29 +207,23 @@ def stream_late_delivery_counts(
 ) -> DataFrame:
     """Hourly counts of flight file deliveries and of late ones.
 
-    A delivery is a distinct (file, arrival time); it is late when it
-    arrives more than ``late_hours`` after its last sample.  The watermark
-    on the arrival time lets the state store drop deliveries a day after
-    they arrived.
+    A delivery is a distinct (file, arrival time), wherever its lines land; it is
+    late when it arrives more than ``late_hours`` after its last sample.
     """
-    rows = (
-        read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files)
-        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", "1 day")
-    )
-    deliveries = rows.groupBy("file_name", "received_at", "_arrival").agg(
-        F.max(line_time("sample_time")).alias("last_sample"), F.count(F.lit(1)).alias("lines")
+    rows = read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files).select(
+        "file_name", "received_at", line_time("sample_time").alias("last_sample"), F.lit(1).cast("long").alias("lines")
     )
-    log = Changelog(spark, f"{state_dir}/deliveries", ["file_name", "received_at"], schema=deliveries.schema)
-    run_to_end(deliveries.writeStream.outputMode("update").foreachBatch(_sink(log)), f"{state_dir}/checkpoint")
-    current = log.read().drop("_arrival")
+    combine = {"last_sample": F.max("last_sample"), "lines": F.sum("lines")}
+    schema = "file_name string, received_at timestamp_ntz, last_sample timestamp_ntz, lines bigint"
+    log = Changelog(spark, f"{state_dir}/deliveries", ["file_name", "received_at"], combine, schema)
+    current = log.follow(rows, f"{state_dir}/checkpoint")
     is_late = F.coalesce(
         F.col("received_at") > F.col("last_sample") + F.make_dt_interval(F.lit(0), F.lit(late_hours)), F.lit(False)
     )
     return current.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(is_late).alias("late"),
-        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("lines").alias("lines"),
     )
 
 
@@ -237,15 +237,8 @@ def stream_feature_rows(
     separate).  The feature rows are the KPI rows joined to the daily means
     of the lines arrived so far.
     """
-    lines = read_landing(spark, samples_landing, FLIGHT_SAMPLES_SCHEMA, max_files).select(
-        *LINE_KEY, "received_at", "value", line_day("sample_time").alias("day")
-    ).groupBy(*LINE_KEY).agg(
-        F.max_by("day", "received_at").alias("day"),
-        F.max_by("value", "received_at").alias("value"),
-        F.max("received_at").alias("received_at"),
-    )
-    line_log = Changelog(spark, f"{state_dir}/lines", LINE_KEY, schema=lines.schema)
-    run_to_end(lines.writeStream.outputMode("update").foreachBatch(_sink(line_log)), f"{state_dir}/lines_checkpoint")
+    arrivals = read_landing(spark, samples_landing, FLIGHT_SAMPLES_SCHEMA, max_files)
+    lines = _latest_lines(spark, f"{state_dir}/lines").follow(arrivals, f"{state_dir}/lines_checkpoint")
 
     util = read_landing(spark, util_landing, UTILIZATION_SCHEMA, max_files)
     util_path = f"{state_dir}/kpi_rows"
@@ -254,9 +247,10 @@ def stream_feature_rows(
         batch.write.mode("overwrite").parquet(f"{util_path}/batch={int(batch_id)}")
 
     run_to_end(util.writeStream.outputMode("append").foreachBatch(append_kpis), f"{state_dir}/kpi_checkpoint")
-    kpis = spark.read.schema(UTILIZATION_SCHEMA).parquet(f"{util_path}/batch=*")
+    arrived = path_exists(spark, util_path)
+    kpis = spark.read.schema(UTILIZATION_SCHEMA).parquet(util_path) if arrived else spark.createDataFrame([], UTILIZATION_SCHEMA)
     daily = (
-        line_log.read()
+        lines.withColumn("day", line_day("sample_time"))
         .where(F.col("day").isNotNull())
         .groupBy(aircraft_from_file_name("file_name").alias("aircraft_id"), "day")
         .agg(F.avg("value").alias("sensor_avg"))
@@ -324,25 +318,14 @@ def stream_maintenance_alerts(
     Each request is scored once; a re-run of a micro-batch rewrites the same
     alerts.
     """
-    log = Changelog(spark, f"{state_dir}/alerts", ["request_id"], schema=ALERT_SCHEMA)
+    columns = ["aircraft_id", "day", "flight_hours", "flight_cycles", "delayed_minutes", "sensor_avg", "status", "prediction"]
+    combine = {c: F.first(c) for c in columns}  # a request is scored once
+    log = Changelog(spark, f"{state_dir}/alerts", ["request_id"], combine, ALERT_SCHEMA)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         feats = rops.request_status(features_as_of(batch, util, samples))
         scored = predict_classes(model, feats, F.col("status") == F.lit(rops.STATUS_OK))
-        log.write(
-            scored.select(
-                "request_id",
-                "aircraft_id",
-                "day",
-                "flight_hours",
-                "flight_cycles",
-                "delayed_minutes",
-                "sensor_avg",
-                "status",
-                "prediction",
-            ),
-            batch_id,
-        )
+        log.write(scored.select("request_id", *columns), batch_id)
 
     requests = read_landing(spark, landing, PREDICTION_REQUESTS_SCHEMA, max_files)
     run_to_end(requests.writeStream.foreachBatch(score_batch), f"{state_dir}/checkpoint")

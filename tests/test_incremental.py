@@ -14,7 +14,7 @@ from fleetcast.operators.samples import clean_lines
 from fleetcast.plans import fleet, lines, refresh, scoring, sensors, training
 from fleetcast.plans.lines import clean_lines_table
 from fleetcast.sources.store import read_marker
-from fleetcast.sources.tables import FLIGHT_SAMPLES_SCHEMA, read_flight_samples, read_interruptions, read_table, read_utilization
+from fleetcast.sources.tables import FLIGHT_SAMPLES_SCHEMA, INTERRUPTIONS_SCHEMA, read_flight_samples, read_interruptions, read_table, read_utilization
 from fleetcast.streaming import jobs
 from fleetcast.workspace import work_dir
 
@@ -76,11 +76,40 @@ def test_stream_daily_mean_without_late_lines_equals_batch(spark, sf001, scratch
     streamed = jobs.stream_daily_sensor_mean(spark, path, f"{scratch_dir}/state")
     on_time = streamed.where("late_lines = 0").select("aircraft_id", "day", "sensor_avg", "samples")
     batch = sensors.daily_sensor_mean(spark, sf001).select("aircraft_id", "day", "sensor_avg", "samples")
-    joined = on_time.join(batch, ["aircraft_id", "day"])
-    assert joined.count() == on_time.count()
+    assert_same(rows_of_spark(on_time), rows_of_spark(batch.join(on_time, ["aircraft_id", "day"], "left_semi")))
     assert streamed.agg(F.sum("late_lines")).first()[0] > 0
 
 
+def test_stream_counts_deliveries_that_land_out_of_order(spark, scratch_dir):
+    # One delivery is split over two landings, and another lands weeks behind its time.
+    name, day = "010324-1-XY-AAA.csv", dt.datetime(2024, 3, 1, 8)
+    landings = [
+        [(name, 1, "2024-03-01 08:00:00", 1.0, day + dt.timedelta(days=30))],
+        [(name, 1, "2024-03-01 08:00:00", 1.0, day), (name, 2, "2024-03-01 08:05:00", 1.0, day + dt.timedelta(days=30))],
+    ]
+    for rows in landings:
+        spark.createDataFrame(rows, FLIGHT_SAMPLES_SCHEMA).write.mode("append").parquet(f"{scratch_dir}/land")
+        found = jobs.stream_late_delivery_counts(spark, f"{scratch_dir}/land", f"{scratch_dir}/state")
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(1, 0, 1), (1, 1, 2)]
+
+
+def test_stream_closes_each_day_of_interruptions_once(spark, scratch_dir):
+    def report(i, start, reported):
+        return (i, "XY-AAA", start, "3453", "Delay", 5, reported)
+
+    day = dt.datetime(2024, 3, 1, 8)
+    landings = [
+        [report(1, day, day), report(2, day + dt.timedelta(days=9), day + dt.timedelta(days=9))],
+        [report(3, day, day + dt.timedelta(days=20))],
+    ]
+    for rows in landings:
+        spark.createDataFrame(rows, INTERRUPTIONS_SCHEMA).write.mode("append").parquet(f"{scratch_dir}/land")
+        counts = jobs.stream_interruption_counts(spark, f"{scratch_dir}/land", f"{scratch_dir}/state")
+    final = spark.read.parquet(f"{scratch_dir}/state/final_days")
+    assert sorted(tuple(r)[2:] for r in counts.collect()) == [(1, 0, 1), (1, 1, 1)]
+    assert sorted((r.day.day, r.reports) for r in final.collect()) == [(1, 1), (10, 1)]
+
+
 def test_stream_feature_rows_equal_batch_join(spark, sf001, scratch_dir):
     s, _ = _landing(spark, sf001, "flight_samples", "received_at", f"{scratch_dir}/ls")
     u, _ = _landing(spark, sf001, "utilization", "loaded_at", f"{scratch_dir}/lu")
