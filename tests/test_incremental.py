@@ -146,6 +146,32 @@ def test_refresh_takes_in_rows_that_land_behind_their_time(spark, scratch_dir):
     assert {(r.aircraft_id, r.day) for r in found.collect()} == set(EXPECTED_MATRIX)
 
 
+def test_refresh_after_each_landing_equals_a_full_build(spark, sf001, scratch_dir, monkeypatch):
+    raw = {name: read_table(spark, sf001, name) for name in ("flight_samples", "utilization", "interruptions")}
+    arrival = {"flight_samples": "received_at", "utilization": "loaded_at", "interruptions": "reported_at"}
+    built = []
+    whole = mops.build_training_matrix
+    for after, upto in pairwise([dt.datetime(2020, 1, 1), dt.datetime(2025, 10, 1), dt.datetime(2025, 11, 1), dt.datetime(2030, 1, 1)]):
+        for name, df in raw.items():
+            landed = (F.col(arrival[name]) > F.lit(after)) & (F.col(arrival[name]) <= F.lit(upto))
+            df.where(landed).write.mode("append").parquet(f"{scratch_dir}/{name}.parquet")
+        with monkeypatch.context() as patch:
+            patch.setattr(refresh.mops, "build_training_matrix", lambda *args: built.append(upto) or whole(*args))
+            found = refresh.refresh_training_matrix(spark, scratch_dir)
+        assert_same(rows_of_spark(found), rows_of_spark(_matrix_upto(spark, sf001, upto)))
+    assert len(built) == 1  # only the first run builds the whole matrix
+
+
+def test_refresh_moves_a_line_to_its_corrected_day(spark, scratch_dir):
+    write_tables(spark, scratch_dir)
+    refresh.refresh_training_matrix(spark, scratch_dir)
+    # The only line of 8 March is delivered again, now dated 3 March.
+    moved = [("080324-1-XY-AAA.csv", 1, "2024-03-03 12:00:00", 80.0, T0 + dt.timedelta(days=1))]
+    spark.createDataFrame(moved, FLIGHT_SAMPLES_SCHEMA).write.mode("append").parquet(f"{scratch_dir}/flight_samples.parquet")
+    days = {r.day.day for r in refresh.refresh_training_matrix(spark, scratch_dir).where("aircraft_id = 'XY-AAA'").collect()}
+    assert days == {29, 1, 2, 3, 7}
+
+
 def _requested(spark, folder):
     """The small tables with a request for every matrix row and one impossible day."""
     days = [*EXPECTED_MATRIX, ("XY-AAA", "2024-02-30")]
