@@ -3,7 +3,8 @@
 Lines go down a tree of fixed depth: by their number of tokens, then by their
 first tokens; tokens with digits count as variable from the start.  Where several
 lines reach one leaf, those that agree in most places share a template in which
-the other places are variable.  Templates found in enough documents are page
+the other places are variable, and so do lines that a chain of such lines
+connects, however full the leaf is.  Templates found in enough documents are page
 furniture, and their lines are dropped.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetcast.llm.components import components
 from fleetcast.llm.storage import saved
 
 VARIABLE = "<*>"
@@ -29,8 +31,10 @@ VARIABLE = "<*>"
 DEPTH = 3
 ALIKE = 0.7
 
-#: Lines of a leaf that are compared with one another; fuller leaves are dealt out in parts.
+#: Lines of a leaf that meet in one group. In fuller leaves, lines meet wherever they share a run of tokens;
+#: lines with more tokens than ``RUN_TOKENS`` have too many runs for that, and always meet in one group.
 LEAF_LINES = 500
+RUN_TOKENS = 200
 
 #: Bits of the filter that spares lines of other leaves the shuffle (8 MiB).
 FILTER_BITS = 1 << 26
@@ -100,33 +104,56 @@ def _shared_lines(docs: DataFrame, leaves: DataFrame, min_tokens: int) -> DataFr
     return lines.groupBy("leaf", "line", "text").agg(F.count("*").alias("times")).join(leaves, "leaf")
 
 
-def templates_of(lines: list[list[str]]) -> list[str]:
-    """The template of each line of a leaf; all have the same number of tokens."""
-    found: list[list[str]] = []
-    members: list[int] = []
-    for tokens in lines:
-        for k, template in enumerate(found):
-            same = sum(a == b or a == VARIABLE for a, b in zip(template, tokens, strict=True))
-            if same >= ALIKE * len(tokens):
-                found[k] = [a if a == b else VARIABLE for a, b in zip(template, tokens, strict=True)]
-                members.append(k)
-                break
-        else:
-            members.append(len(found))
-            found.append(tokens)
-    return [" ".join(found[k]) for k in members]
-
-
-def _generalised(lines: DataFrame) -> DataFrame:
+def runs_of(tokens: list[str]) -> list[int]:
+    """Names of the runs that a line's tokens after the first ``DEPTH`` are cut into.
+
+    There is one run more than places in which alike lines may differ, so two alike
+    lines of a leaf have at least one run in common.
+    """
+    rest = tokens[DEPTH:]
+    runs = int(len(tokens) * (1 - ALIKE) + 1e-6) + 1
+    cuts = [k * len(rest) // runs for k in range(runs + 1)]
+    return [xxhash.xxh3_64_intdigest(f"{k} {' '.join(rest[a:b])}".encode()) >> 1 for k, (a, b) in enumerate(pairwise(cuts))]
+
+
+def first_alike(lines: list[list[str]]) -> list[int]:
+    """For each line, the first one that a chain of alike lines connects it to; all have the same number of tokens."""
+    codes: dict[str, int] = {}
+    left = np.array([[codes.setdefault(t, len(codes)) for t in tokens] for tokens in lines], np.int32)
+    at, first = np.arange(len(lines)), np.arange(len(lines))
+    while len(at):
+        start, reached = at[0], [left[0]]
+        at, left = at[1:], left[1:]
+        while reached and len(at):
+            near = (left == reached.pop()).sum(axis=1) >= ALIKE * left.shape[1]
+            if near.any():
+                first[at[near]] = start
+                reached.extend(left[near])
+                at, left = at[~near], left[~near]
+    return first.tolist()
+
+
+def _templates(lines: DataFrame) -> DataFrame:
+    """``line, template`` for lines that share their template, which is named after one of its lines."""
+
+    @F.pandas_udf("array<long>")
+    def runs(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: runs_of(text.split(" ")))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        for _, leaf in groupby(rows, key=lambda r: r[:2]):
-            leaf = list(leaf)
-            found = templates_of([r[3].split(" ") for r in leaf])
-            yield pd.DataFrame({"line": [r[2] for r in leaf], "template": [xxhash.xxh3_128_digest(t.encode("utf-8")) for t in found]})
+        for _, group in groupby(rows, key=lambda r: r[:2]):
+            group = list(group)
+            first = first_alike([r[3].split(" ") for r in group]) if len(group) > 1 else [0]
+            links = [(group[a][2], group[b][2]) for b, a in enumerate(first) if a != b]
+            if links:
+                yield pd.DataFrame(links, columns=["a", "b"])
 
-    dealt = lines.select("leaf", "part", "line", "text").repartition("leaf", "part").sortWithinPartitions("leaf", "part", "text")
-    return dealt.mapInPandas(run, "line binary, template binary")
+    full = (F.col("n") > LEAF_LINES) & (F.size(F.split("text", " ")) <= RUN_TOKENS)
+    whole = lines.where(~full).select("leaf", F.lit(-1).cast("long").alias("run"), "line", "text")
+    met = whole.union(lines.where(full).select("leaf", F.explode(runs("text")).alias("run"), "line", "text"))
+    links = met.repartition("leaf", "run").sortWithinPartitions("leaf", "run", "text").mapInPandas(run, "a binary, b binary")
+    return components(links).select(F.col("node").alias("line"), F.col("root").alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 3) -> DataFrame:
@@ -140,10 +167,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 3
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     places = saved(_places(texts, min_tokens), "lines")
     leaves = places.select("leaf", "line").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
-    shared = _shared_lines(texts, saved(leaves, "leaves"), min_tokens)
-    part = F.pmod(F.xxhash64("line"), F.ceil(F.col("n") / LEAF_LINES))
-    templates = _generalised(shared.withColumn("part", part)).select("line", "template")
-    templates = saved(templates, "templates")
+    templates = _templates(saved(_shared_lines(texts, saved(leaves, "leaves"), min_tokens), "shared-lines"))
 
     known = places.join(templates, "line", "left").select("doc_id", "at", F.coalesce("template", "line").alias("template"))
     known = saved(known, "line-templates")

@@ -190,6 +190,26 @@ def test_lines_recurring_but_for_fields_go(spark, no_docs):
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_templates_are_found_in_full_leaves(spark):
+    # Documents made up for the test.
+    choose = random.Random(4)
+    words = ["".join(choose.choices("abcdefgh", k=4)) for _ in range(300)]
+    others = "\n".join(f"sent to you {' '.join(choose.choices(words, k=7))}" for _ in range(8000))
+    names = ["anna", "bela", "carl", "dora", "emil", "fritz"]
+    rows = [(k, f"sent to you by {name} from our new front desk", None) for k, name in enumerate(names)]
+    found = _by_id(line_templates.drop_recurring_lines(spark.createDataFrame([*rows, (9, others, None)], DOCS), min_docs=5))
+    assert all(found[k]["dropped"] == [0] for k in range(6)) and found[9]["text"] == others
+
+
+def test_lines_connected_by_runs_as_by_comparing_all(spark, monkeypatch):
+    choose = random.Random(5)
+    texts = {" ".join(["a", "b", "c", *choose.choices("defg", k=size - 3)]) for size in (4, 5, 7, 10, 13) for _ in range(60)}
+    lines = spark.createDataFrame([(len(t), t.encode(), t, 1000) for t in texts], "leaf long, line binary, text string, n long")
+    by_runs = {tuple(r) for r in line_templates._templates(lines).collect()}
+    monkeypatch.setattr(line_templates, "LEAF_LINES", 1000)
+    assert by_runs and by_runs == {tuple(r) for r in line_templates._templates(lines).collect()}
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     # Texts and insults made up for the test.
     choose = random.Random(6)
