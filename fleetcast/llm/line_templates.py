@@ -5,7 +5,8 @@ first tokens; tokens with digits count as variable from the start.  Where severa
 lines reach one leaf, those that agree in most places share a template in which
 the other places are variable, and so do lines that a chain of such lines
 connects, however full the leaf is.  Templates found in enough documents are page
-furniture, and their lines are dropped.
+furniture, and their lines are dropped.  Long lines are passages that were copied:
+two documents are enough for them, and one occurrence stays.
 """
 
 from __future__ import annotations
@@ -36,14 +37,17 @@ ALIKE = 0.7
 LEAF_LINES = 500
 RUN_TOKENS = 200
 
+#: Tokens from which on a line is a passage.
+PASSAGE_TOKENS = 50
+
 #: Bits of the filter that spares lines of other leaves the shuffle (8 MiB).
 FILTER_BITS = 1 << 26
 
 _DIGIT = re.compile(r"\d")
 
 
-def lines_of(text: str, min_tokens: int) -> Iterator[tuple[int, int, bytes, str]]:
-    """Number, leaf, name and masked text of each line with enough tokens."""
+def lines_of(text: str, min_tokens: int) -> Iterator[tuple[int, int, bytes, bool, str]]:
+    """Number, leaf, name, whether it is a passage, and masked text of each line with enough tokens."""
     for at, line in enumerate(text.split("\n")):
         tokens = line.split()
         if len(tokens) < min_tokens:
@@ -52,7 +56,7 @@ def lines_of(text: str, min_tokens: int) -> Iterator[tuple[int, int, bytes, str]
             tokens = [VARIABLE if _DIGIT.search(t) else t for t in tokens]
         masked = " ".join(tokens)
         leaf = xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(tokens[:DEPTH])}".encode()) >> 1
-        yield at, leaf, xxhash.xxh3_128_digest(masked.encode("utf-8")), masked
+        yield at, leaf, xxhash.xxh3_128_digest(masked.encode("utf-8")), len(tokens) >= PASSAGE_TOKENS, masked
 
 
 def _places(docs: DataFrame, min_tokens: int) -> DataFrame:
@@ -62,12 +66,12 @@ def _places(docs: DataFrame, min_tokens: int) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
                 part = batch.slice(k, 1000)
-                rows = [(row, *found[:3]) for row, text in enumerate(part.column(1)) for found in lines_of(text.as_py() or "", min_tokens)]
-                row, at, leaf, line = zip(*rows, strict=True) if rows else ((), (), (), ())
-                kinds = [pa.array(at, pa.int32()), pa.array(leaf, pa.int64()), pa.array(line, pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row, pa.int64())), *kinds], ["doc_id", "at", "leaf", "line"])
+                rows = [(row, *found[:4]) for row, text in enumerate(part.column(1)) for found in lines_of(text.as_py() or "", min_tokens)]
+                row, at, leaf, line, passage = zip(*rows, strict=True) if rows else ((), (), (), (), ())
+                kinds = [pa.array(at, pa.int32()), pa.array(leaf, pa.int64()), pa.array(line, pa.binary()), pa.array(passage, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row, pa.int64())), *kinds], ["doc_id", "at", "leaf", "line", "passage"])
 
-    schema = T.StructType([docs.schema["doc_id"]]).add("at", T.IntegerType()).add("leaf", T.LongType()).add("line", T.BinaryType())
+    schema = T.StructType([docs.schema["doc_id"]]).add("at", T.IntegerType()).add("leaf", T.LongType()).add("line", T.BinaryType()).add("passage", T.BooleanType())
     return docs.mapInArrow(run, schema)
 
 
@@ -93,7 +97,7 @@ def _shared_lines(docs: DataFrame, leaves: DataFrame, min_tokens: int) -> DataFr
             for k in range(0, batch.num_rows, 1000):
                 found = set()
                 for text in batch.column(1).slice(k, 1000):
-                    for _, leaf, line, masked in lines_of(text.as_py() or "", min_tokens):
+                    for _, leaf, line, _, masked in lines_of(text.as_py() or "", min_tokens):
                         bit = leaf % FILTER_BITS
                         if known[bit >> 3] >> (bit & 7) & 1:
                             found.add((leaf, line, masked))
@@ -159,6 +163,8 @@ def _templates(lines: DataFrame) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 3) -> DataFrame:
     """``docs(doc_id, text)`` without the lines whose template at least ``min_docs`` documents hold.
 
+    Of a passage that two documents or more hold, the first occurrence in the
+    document with the smallest id stays, so copied documents don't all lose their text.
     Returns ``doc_id, text`` (what is left), ``n_lines`` and ``dropped`` (numbers of
     the dropped lines, from 0).  Lines of fewer than ``min_tokens`` tokens stay.  A
     null text stays null and has no lines; documents repeated under one id count
@@ -169,10 +175,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 3
     leaves = places.select("leaf", "line").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
     templates = _templates(saved(_shared_lines(texts, saved(leaves, "leaves"), min_tokens), "shared-lines"))
 
-    known = places.join(templates, "line", "left").select("doc_id", "at", F.coalesce("template", "line").alias("template"))
+    known = places.join(templates, "line", "left").select("doc_id", "at", "passage", F.coalesce("template", "line").alias("template"))
     known = saved(known, "line-templates")
-    common = known.select("template", "doc_id").distinct().groupBy("template").count().where(F.col("count") >= min_docs)
-    dropped = known.join(saved(common.select("template"), "recurring"), "template", "left_semi")
+    held = known.groupBy("template", "passage", "doc_id").agg(F.min("at").alias("at"))
+    common = held.groupBy("template", "passage").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
+    common = common.where(F.col("n") >= F.when(F.col("passage"), 2).otherwise(min_docs))
+    stays = F.when(F.col("passage"), F.col("first"))
+    dropped = known.join(saved(common.select("template", stays.alias("stays")), "recurring"), "template")
+    dropped = dropped.where(~F.struct("doc_id", "at").eqNullSafe(F.col("stays")))
     dropped = dropped.groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("dropped"))
 
     split = F.split("text", "\n")

@@ -201,6 +201,15 @@ def test_templates_are_found_in_full_leaves(spark):
     assert all(found[k]["dropped"] == [0] for k in range(6)) and found[9]["text"] == others
 
 
+def test_one_occurrence_of_a_shared_passage_stays(spark):
+    # Documents made up for the test.
+    passage = " ".join(f"w{'abcdefghij'[k % 10]}{'klmnop'[k // 10]}" for k in range(60))
+    rows = [(3, f"{passage}\nthe third one ends here"), (1, f"an own line first\n{passage}\n{passage}"), (2, passage), (4, "nothing shared in here")]
+    found = _by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {k: r["dropped"] for k, r in found.items()} == {1: [2], 2: [0], 3: [0], 4: []}
+    assert found[1]["text"] == f"an own line first\n{passage}"
+
+
 def test_lines_connected_by_runs_as_by_comparing_all(spark, monkeypatch):
     choose = random.Random(5)
     texts = {" ".join(["a", "b", "c", *choose.choices("defg", k=size - 3)]) for size in (4, 5, 7, 10, 13) for _ in range(60)}
