@@ -29,8 +29,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without the lines that recur across them."""
-    return line_templates.drop_recurring_lines(_table(spark, tables_dir, "documents"))
+    """All documents without the lines that recur across them, short ones too."""
+    return line_templates.drop_recurring_lines(_table(spark, tables_dir, "documents"), min_tokens=1)
 
 
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

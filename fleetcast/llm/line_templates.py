@@ -47,12 +47,15 @@ _DIGIT = re.compile(r"\d")
 
 
 def lines_of(text: str, min_tokens: int) -> Iterator[tuple[int, int, bytes, bool, str]]:
-    """Number, leaf, name, whether it is a passage, and masked text of each line with enough tokens."""
+    """Number, leaf, name, whether it is a passage, and masked text of each line with enough tokens.
+
+    Lines of fewer than ``DEPTH`` tokens have no variable ones: they recur only as they are.
+    """
     for at, line in enumerate(text.split("\n")):
         tokens = line.split()
         if len(tokens) < min_tokens:
             continue
-        if _DIGIT.search(line):
+        if len(tokens) >= DEPTH and _DIGIT.search(line):
             tokens = [VARIABLE if _DIGIT.search(t) else t for t in tokens]
         masked = " ".join(tokens)
         leaf = xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(tokens[:DEPTH])}".encode()) >> 1

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetcast.llm import bpe, byte_bpe, exact_dedup, graph_search, line_templates, packing, resharding, simhash, token_counts, toxicity, warc
+from fleetcast.llm import bpe, byte_bpe, exact_dedup, graph_search, jobs, line_templates, packing, resharding, simhash, token_counts, toxicity, warc
 
 DOCS = "doc_id long, text string, source string"
 LONG = " ".join(f"word{k % 97} and{k % 13}" for k in range(9000))
@@ -210,6 +210,14 @@ def test_one_occurrence_of_a_shared_passage_stays(spark):
     assert found[1]["text"] == f"an own line first\n{passage}"
 
 
+def test_short_lines_recur_as_they_are(spark, tmp_path):
+    # Documents made up for the test.
+    rows = [(k, f"Main menu\n{k}\n\nItem {k}\nHome", None) for k in range(6)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = _by_id(jobs.drop_template_lines(spark, str(tmp_path)))
+    assert all(found[k]["text"] == f"{k}\n\nItem {k}" for k in range(6))
+
+
 def test_lines_connected_by_runs_as_by_comparing_all(spark, monkeypatch):
     choose = random.Random(5)
     texts = {" ".join(["a", "b", "c", *choose.choices("defg", k=size - 3)]) for size in (4, 5, 7, 10, 13) for _ in range(60)}
