@@ -12,7 +12,7 @@ many landmarks there are, and gives the same score.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import log
 
@@ -21,9 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that the fit reads, for each label, and characters of each.
+#: Labelled documents that the fit reads, for each label.
 SAMPLE_DOCS = 1500
-SAMPLE_CHARS = 8000
 
 LANDMARKS = 320
 DECAY = 0.7
@@ -152,22 +151,21 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(away, -30, 30)))
 
 
-def _words(text: str) -> list[str]:
-    """Words of letters and digits, in lower case."""
-    return ["".join(filter(str.isalnum, w)) for w in text.lower().split()]
+def distinct_words(text: str) -> list[str]:
+    """The different words of letters and digits in a text, in lower case."""
+    return sorted({"".join(filter(str.isalnum, w)) for w in set(text.lower().split())} - {""})
 
 
-def _telling_words(toxic: list[str], clean: list[str]) -> Counter:
+def _telling_words(toxic: list[list[str]], clean: list[list[str]]) -> Counter:
     """Words of toxic texts that hold four characters in a row which set these texts apart."""
 
-    def grams(text: str) -> set[str]:
-        joined = f" {' '.join(_words(text))} "
-        return {joined[i : i + 4] for i in range(len(joined) - 3)}
+    def grams(words: list[str]) -> set[str]:
+        return {f" {word} "[i : i + 4] for word in words for i in range(len(word) - 1)}
 
     there, elsewhere = Counter(), Counter()
     for texts, counts in ((toxic, there), (clean, elsewhere)):
-        for text in texts:
-            counts.update(grams(text))
+        for words in texts:
+            counts.update(grams(words))
     share = len(toxic) / max(1, len(toxic) + len(clean))
 
     def surprise(n: int, other: int) -> float:
@@ -175,11 +173,11 @@ def _telling_words(toxic: list[str], clean: list[str]) -> Counter:
         both = n + other
         return n * log(n / both / share) + (other * log(other / both / (1 - share)) if other else 0.0) if n > both * share else 0.0
 
-    strong = {g for g, n in there.items() if " " not in g[1:-1] and surprise(n, elsewhere[g]) > SURPRISE}
-    known = {w for text in clean for w in _words(text)}
+    strong = {g for g, n in there.items() if surprise(n, elsewhere[g]) > SURPRISE}
+    known = {w for words in clean for w in words}
     found: Counter = Counter()
-    for text in toxic:
-        for word in sorted(set(_words(text)) - known):
+    for words in toxic:
+        for word in sorted(set(words) - known):
             marks = [f" {word} "[i : i + 4] in strong for i in range(len(word) - 1)]
             if 2 < len(word) <= 40 and sum(marks) >= 3 - marks[0]:
                 found[word] += 1
@@ -208,17 +206,16 @@ def _table(used: np.ndarray, values: np.ndarray) -> np.ndarray:
     return table
 
 
-def fit(toxic: list[str], clean: list[str]) -> Model:
-    """Fit on labelled texts; without telling words the model finds nothing toxic."""
+def learn(toxic: list[list[str]], clean: list[list[str]]) -> np.ndarray:
+    """Weights of subsequences from the distinct words of labelled texts; all zero without telling words."""
     random = np.random.default_rng(5)
     insults = [w for w, _ in _telling_words(toxic, clean).most_common(2000)]
     if not insults:
-        return Model(np.zeros(CODES**3, np.float32), 1.0, 4.0)
+        return np.zeros(CODES**3, np.float32)
     # The same words with a stray letter inside, as people write them to get past filters.
     strays = [w[:at] + "xqz"[k % 3] + w[at:] for k, w in enumerate(insults[:500]) for at in [int(random.integers(1, len(w)))]]
-    plain = sorted({w for text in clean for w in _words(text) if 0 < len(w) <= 40})
+    plain = sorted({w for words in clean for w in words if len(w) <= 40})
     others = list(random.permutation(plain)[:6000])
-    model = None
     for _ in range(3):
         half = LANDMARKS // 2
         marks = [*insults[:half], *others[-half:]]
@@ -232,36 +229,64 @@ def fit(toxic: list[str], clean: list[str]) -> Model:
         y = np.where(np.arange(len(alike)) < len(insults) + len(strays), 1.0, -1.0)
         w = _svm(alike @ whiten, y)
         weights = _table(used, (whiten @ w[:-1]) @ places)
-        model = Model(weights, 0.0, 4.0)
         # Clean words that come too close join the next round, the closest as landmarks.
-        scores = model.highest(plain) if plain else np.zeros(0)
+        scores = Model(weights, 0.0, 4.0).highest(plain) if plain else np.zeros(0)
         near = [plain[i] for i in np.argsort(scores)[::-1][:2000]]
         others = list(dict.fromkeys([*others, *reversed(near)]))
-    low = max([0.0, *model.highest(clean)]) if clean else 0.0
-    gap = max(float(np.median(model.highest(toxic))) - low, 0.1)
+    return weights
+
+
+def set_apart(weights: np.ndarray, toxic: list[float], clean: list[float]) -> Model:
+    """Model with its mark between the highest word scores of whole clean and toxic texts."""
+    if not weights.any():
+        return Model(weights, 1.0, 4.0)
+    low = max([0.0, *clean])
+    gap = max(float(np.median(toxic)) - low, 0.1)
     return Model(weights, low + gap / 4, 8.0 / gap)
 
 
+def fit(toxic: list[str], clean: list[str]) -> Model:
+    """Fit on labelled texts; without telling words the model finds nothing toxic."""
+    weights = learn([distinct_words(x) for x in toxic], [distinct_words(x) for x in clean])
+    found = [Model(weights, 0.0, 4.0).highest(texts).tolist() if texts else [] for texts in (toxic, clean)]
+    return set_apart(weights, *found)
+
+
 def fit_sample(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Model:
     """Fit on a bounded sample of the labelled ``docs(doc_id, text)``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null for unknown), and
     ``learn_from`` says which of its rows may be used.  Of each label,
-    ``SAMPLE_DOCS`` documents are taken by the hash of their id, up to
-    ``SAMPLE_CHARS`` characters of each.
+    ``SAMPLE_DOCS`` documents are taken by the hash of their id.  Their whole texts
+    stay on the executors, which return distinct words and then the highest scores.
     """
     usable = labels.where(learn_from).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = {}
+    labelled = {}
     for label in (0, 1):
         chosen = usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-        ids = [r[0] for r in chosen.select("doc_id").collect()]
-        found = docs.where(F.col("doc_id").isin(ids)).select("doc_id", F.substring("text", 1, SAMPLE_CHARS)).dropDuplicates(["doc_id"])
-        texts[label] = [r[1] for r in sorted(found.collect()) if r[1]]
-    return fit(texts[1], texts[0])
+        labelled |= {r[0]: label for r in chosen.select("doc_id").collect()}
+    texts = docs.where(F.col("doc_id").isin(list(labelled)) & (F.length("text") > 0))
+
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(distinct_words)
+
+    def by_label(found: Column) -> tuple[list, list]:
+        """What is found in the toxic and in the clean texts."""
+        rows = sorted(texts.select("doc_id", found.alias("found")).dropDuplicates(["doc_id"]).collect())
+        return [r[1] for r in rows if labelled[r[0]] == 1], [r[1] for r in rows if labelled[r[0]] == 0]
+
+    weights = learn(*by_label(words("text")))
+    return set_apart(weights, *by_label(_of_texts(F.col("text"), Model(weights, 0.0, 4.0).highest)))
 
 
 def toxicity(text: Column, model: Model) -> Column:
     """Score of each whole text; null and empty texts have the lowest."""
+    return _of_texts(text, model.score)
+
+
+def _of_texts(text: Column, scores: Callable[[list[str]], np.ndarray]) -> Column:
+    """``scores`` of whole texts, some at a time."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -271,10 +296,10 @@ def toxicity(text: Column, model: Model) -> Column:
                 run.append(text or "")
                 size += len(run[-1])
                 if size > 1 << 19:
-                    out.append(model.score(run))
+                    out.append(scores(run))
                     run, size = [], 0
             if run:
-                out.append(model.score(run))
+                out.append(scores(run))
             yield pd.Series(np.concatenate(out) if out else np.zeros(0))
 
     return score(F.coalesce(text, F.lit("")))

@@ -243,5 +243,11 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     frame = spark.createDataFrame([(1, None, None), (2, "", None), (3, "fudwit", None)], DOCS)
     scores = {r[0]: r[1] for r in frame.select("doc_id", toxicity.toxicity(F.col("text"), model)).collect()}
     assert scores[1] == scores[2] < toxicity.TOXIC <= scores[3]
+    # The insults stand at the end of long texts.
+    texts = [f"{' '.join(choose.choices(clean_words, k=2500))} {text(k < 120)}" for k in range(300)]
+    assert min(map(len, texts)) > 9000
+    labels = spark.createDataFrame([(k, int(k < 120)) for k in range(300)], "doc_id long, toxic int")
+    late = toxicity.fit_sample(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), labels, F.lit(True))
+    assert (late.score(texts[:120]) >= toxicity.TOXIC).mean() > 0.95 and (late.score(texts[120:]) < toxicity.TOXIC).all()
     nothing = toxicity.fit_sample(no_docs, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True))
     assert nothing.score(["fudwit"])[0] < toxicity.TOXIC
