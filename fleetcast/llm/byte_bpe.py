@@ -34,6 +34,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def read_model(name: str, folder: str | None = None) -> bytes:
+    """The content of a tokenizer's binary model file, from the same folder."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def byte_of_character() -> dict[str, int]:
     """The byte each character of a vocabulary file stands for.
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import bpe, exact_dedup, graph_search, line_templates, packing, resharding, simhash, token_counts, toxicity, warc
-from fleetcast.llm.byte_bpe import read_vocabulary
+from fleetcast.llm import alignment, bpe, exact_dedup, graph_search, line_templates, packing, resharding, simhash, token_counts, toxicity, warc
+from fleetcast.llm.byte_bpe import read_model, read_vocabulary
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 24
 
 
@@ -83,3 +84,9 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash and the group of near copies it belongs to."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), words=3, max_bits=2)
+
+
+def align_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    return alignment.align_documents(docs, read_vocabulary(BYTE_VOCABULARY), read_model(PIECE_MODEL), with_groups=False)

@@ -24,7 +24,7 @@ from fleetcast.llm.storage import saved
 RUN = 8
 
 #: Consecutive nodes that share a window: whole runs, and few enough for any task.
-BLOCK = RUN**4
+BLOCK = RUN**3
 
 #: Siblings to the left and right of each node on the way from a leaf to the root.
 PATH = "array<struct<left: string, right: string>>"
