@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import alignment, bpe, exact_dedup, graph_search, line_templates, packing, resharding, simhash, token_counts, toxicity, warc
+from fleetcast.llm import alignment, bpe, exact_dedup, graph_search, line_templates, packing, quality, resharding, simhash, token_counts, toxicity, warc
 from fleetcast.llm.byte_bpe import read_model, read_vocabulary
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -18,9 +18,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def usable_labels() -> Column:
-    """Labels that models may learn from; a third, by the hash of the id, is held out."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1
+def usable_labels(parts: int = 3, held_out: int = 1) -> Column:
+    """Labels that models may learn from; one of ``parts``, by the hash of the id, is held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts != held_out
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +90,11 @@ def align_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     docs = _table(spark, tables_dir, "documents")
     return alignment.align_documents(docs, read_vocabulary(BYTE_VOCABULARY), read_model(PIECE_MODEL), with_groups=False)
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from three quarters of the labels."""
+    docs, usable = _table(spark, tables_dir, "documents").select("doc_id", "text"), usable_labels(4, 2)
+    model = quality.fit_sample(docs, _table(spark, tables_dir, "labels"), usable)
+    scored = docs.select("doc_id", (~usable).alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
