@@ -92,17 +92,22 @@ def tree_pipeline(seed: int = SEED, features: list[str] = FEATURES, **params) ->
     return Pipeline(stages=[assembler, tree])
 
 
-def fit_tree(train: DataFrame, seed: int = SEED, features: list[str] = FEATURES, **params) -> PipelineModel:
-    """Fit the tree on rows prepared by :func:`usable`."""
+def fit_tree(train: DataFrame, seed: int = SEED, features: list[str] = FEATURES, **params) -> PipelineModel | None:
+    """Fit the tree on rows prepared by :func:`usable`; without rows there is no tree."""
+    if train.isEmpty():
+        return None
     return tree_pipeline(seed=seed, features=features, **params).fit(train.select(*features, "y"))
 
 
-def score(model: PipelineModel, df: DataFrame, prefix: str = "") -> DataFrame:
-    """Append ``prediction`` (0/1) and ``p_maintenance`` to ``df``.
+def score(model: PipelineModel | None, df: DataFrame, prefix: str = "") -> DataFrame:
+    """Append ``prediction`` (0/1) and ``p_maintenance`` to ``df``; both are NULL without a tree.
 
     ``p_maintenance`` is the Maintenance share of training rows in the
     row's leaf.  Prediction runs in the JVM; no Python per row.
     """
+    if model is None:
+        nothing = F.lit(None).cast("double")
+        return df.withColumns({f"{prefix}prediction": nothing, f"{prefix}p_maintenance": nothing})
     tree = model.stages[-1].copy()
     tree.setPredictionCol(f"{prefix}prediction").setProbabilityCol(f"{prefix}probability")
     tree.setRawPredictionCol(f"{prefix}raw")
@@ -234,14 +239,16 @@ def roc_auc(scored: DataFrame, label: str = "y", score_col: str = "p_maintenance
 
 
 def predict_classes(
-    model: PipelineModel, df: DataFrame, eligible: Column, features: list[str] = FEATURES, output: str = "prediction"
+    model: PipelineModel | None, df: DataFrame, eligible: Column, features: list[str] = FEATURES, output: str = "prediction"
 ) -> DataFrame:
-    """Append ``output`` (class name) for rows where ``eligible`` holds.
+    """Append ``output`` (class name) for rows where ``eligible`` holds; NULL without a tree.
 
     Rows are assembled with NULL-tolerant settings and scored in one pass;
     the prediction of ineligible rows is masked to NULL afterwards, so no
     branch of the plan is evaluated twice.
     """
+    if model is None:
+        return df.withColumn(output, F.lit(None).cast("string"))
     tree = model.stages[-1].copy()
     tree.setPredictionCol("_prediction").setProbabilityCol("_probability").setRawPredictionCol("_raw")
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
@@ -252,13 +259,15 @@ def predict_classes(
     )
 
 
-def leaf_ranges(model: PipelineModel) -> list[tuple[list[float | None], list[float | None], int]]:
+def leaf_ranges(model: PipelineModel | None) -> list[tuple[list[float | None], list[float | None], int]]:
     """Per leaf of the fitted tree: lower bounds, upper bounds and class.
 
     The bounds follow the order of the features.  A row lies in a leaf if each
     value is greater than its lower bound and at most its upper bound; ``None``
     sets no limit.
     """
+    if model is None:
+        return []
     leaves = []
 
     def walk(node, above, upto):
@@ -275,9 +284,9 @@ def leaf_ranges(model: PipelineModel) -> list[tuple[list[float | None], list[flo
     return leaves
 
 
-def feature_importance(model: PipelineModel) -> list[tuple[str, float, int]]:
-    """``(feature, importance, rank)`` of the fitted tree, highest first."""
-    imp = model.stages[-1].featureImportances.toArray().tolist()
+def feature_importance(model: PipelineModel | None) -> list[tuple[str, float, int]]:
+    """``(feature, importance, rank)`` of the fitted tree, highest first; all 0 without a tree."""
+    imp = model.stages[-1].featureImportances.toArray().tolist() if model else []
     values = [float(imp[i]) if i < len(imp) else 0.0 for i in range(len(FEATURES))]
     order = sorted(range(len(FEATURES)), key=lambda i: (-values[i], i))
     rank = {i: r + 1 for r, i in enumerate(order)}

@@ -23,10 +23,10 @@ def _marker(spark: SparkSession, tables_dir: str) -> str:
 def train_on_refreshed_matrix(spark: SparkSession, tables_dir: str) -> None:
     """Train on the matrix of the last refresh and save the tree; without usable rows there is none."""
     rows = mdl.assign_part(mdl.usable(refreshed_matrix(spark, tables_dir))).where("part = 'train'")
-    path = None
-    if not rows.isEmpty():
+    tree, path = mdl.fit_tree(rows), None
+    if tree is not None:
         path = work_dir(spark, tables_dir, "nightly_tree", uuid.uuid4().hex)
-        save_model(mdl.fit_tree(rows), path)
+        save_model(tree, path)
     write_marker(spark, _marker(spark, tables_dir), path=path)
 
 
@@ -34,10 +34,7 @@ def forecast_latest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each aircraft on its latest day without a missing feature, with the last nightly tree."""
     row = F.max(F.struct("day", *FEATURES)).alias("row")
     latest = refreshed_matrix(spark, tables_dir).where(mdl.all_features()).groupBy("aircraft_id").agg(row).select("aircraft_id", "row.*")
-    path = read_marker(spark, _marker(spark, tables_dir))["path"]
-    if path is None:
-        return latest.withColumn("prediction", F.lit(None).cast("string"))
-    return mdl.predict_classes(load_model(path), latest, F.lit(True))
+    return mdl.predict_classes(load_model(read_marker(spark, _marker(spark, tables_dir))["path"]), latest, F.lit(True))
 
 
 def nightly_fleet_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | str | None = None) -> DataFrame:

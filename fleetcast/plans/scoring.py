@@ -71,7 +71,7 @@ def predict_maintenance_requests(spark: SparkSession, tables_dir: str) -> DataFr
     return _score_requests(spark, tables_dir, training.saved_tree(spark, tables_dir))
 
 
-def _score_requests(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataFrame:
+def _score_requests(spark: SparkSession, tables_dir: str, model: PipelineModel | None) -> DataFrame:
     requests = read_prediction_requests(spark, tables_dir)
     return rops.predict_requests(
         model, requests, read_utilization(spark, tables_dir), requested_lines(spark, tables_dir, requests)

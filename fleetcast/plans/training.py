@@ -149,7 +149,11 @@ def train_maintenance_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     and reloads for scoring without retraining.
     """
     saved_matrix(spark, tables_dir)
-    model, matrix = fit_saved_matrix(spark, tables_dir)
+    return holdout_metrics(*fit_saved_matrix(spark, tables_dir))
+
+
+def holdout_metrics(model: PipelineModel | None, matrix: DataFrame) -> DataFrame:
+    """One row of figures over the test part of ``matrix``: zero and NULL without a tree."""
     return mdl.holdout_metrics(_scored_split(model, matrix))
 
 
@@ -163,19 +167,37 @@ def last_tree(spark: SparkSession, tables_dir: str) -> dict | None:
     return read_marker(spark, f"{_tree_dir(spark, tables_dir)}/_complete")
 
 
-def fit_saved_matrix(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+def fit_saved_matrix(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel | None, DataFrame]:
     """Train on the last saved matrix, whatever its sources do meanwhile, and save the tree."""
-    marker = last_matrix(spark, tables_dir)
+    return fit_matrix_in(spark, work_dir(spark, tables_dir, "matrix"), _tree_dir(spark, tables_dir))
+
+
+def fit_matrix_in(spark: SparkSession, matrix_dir: str, tree_dir: str) -> tuple[PipelineModel | None, DataFrame]:
+    """Train on the matrix that an earlier run saved in ``matrix_dir``, and save the tree in ``tree_dir``.
+
+    Without a usable row the marker in ``tree_dir`` says that there is no tree.
+    """
+    marker = read_marker(spark, f"{matrix_dir}/_complete")
+    if marker is None:
+        raise RuntimeError(f"no complete matrix in {matrix_dir}")
     matrix = spark.read.schema(MATRIX_SCHEMA).parquet(marker["path"])
     rows = mdl.assign_part(mdl.usable(matrix))
-    model = mdl.fit_tree(rows.where(F.col("part") == "train"))
-    out = _tree_dir(spark, tables_dir)
-    path = f"{out}/model-{uuid.uuid4().hex}"
-    save_model(model, path)
-    write_marker(spark, f"{out}/_complete", matrix=marker["sources"], table=marker["path"], path=path)
+    model, path = mdl.fit_tree(rows.where(F.col("part") == "train")), None
+    if model is not None:
+        path = f"{tree_dir}/model-{uuid.uuid4().hex}"
+        save_model(model, path)
+    write_marker(spark, f"{tree_dir}/_complete", matrix=marker["sources"], table=marker["path"], path=path)
     return model, matrix
 
 
+def tree_in(spark: SparkSession, tree_dir: str) -> PipelineModel | None:
+    """The tree that an earlier run saved in ``tree_dir``, or None if it had nothing to learn from."""
+    marker = read_marker(spark, f"{tree_dir}/_complete")
+    if marker is None:
+        raise RuntimeError(f"no complete tree in {tree_dir}")
+    return load_model(marker["path"])
+
+
 def saved_tree(spark: SparkSession, tables_dir: str):
     """The saved tree if it was trained on the current matrix, else train one."""
     matrix_marker, tree_marker = last_matrix(spark, tables_dir), last_tree(spark, tables_dir)
@@ -231,6 +253,9 @@ def tune_tree_depth(spark: SparkSession, tables_dir: str, depths: range = range(
     all rows; ties go to the smaller depth.
     """
     rows = mdl.assign_fold(mdl.usable(saved_matrix(spark, tables_dir)), folds).select(*FEATURES, "y", "fold")
+    columns = "max_depth int, folds int, mean_accuracy double, std_accuracy double, best boolean"
+    if rows.isEmpty():
+        return spark.createDataFrame([], columns)
     pipeline = mdl.tree_pipeline()
     tree = pipeline.getStages()[-1]
     grid = ParamGridBuilder().addGrid(tree.maxDepth, list(depths)).build()
@@ -253,9 +278,7 @@ def tune_tree_depth(spark: SparkSession, tables_dir: str, depths: range = range(
         (int(d), int(folds), float(means[i]), float(stds[i]), i == best)
         for i, d in enumerate(depths)
     ]
-    return spark.createDataFrame(
-        out, "max_depth int, folds int, mean_accuracy double, std_accuracy double, best boolean"
-    )
+    return spark.createDataFrame(out, columns)
 
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:

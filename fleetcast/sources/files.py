@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from fleetcast.functions.keys import aircraft_from_file_name, file_day, line_day
+from fleetcast.functions.keys import aircraft_from_file_name, file_day, line_day, name_day_token
 
 MATRIX_SCHEMA = StructType(
     [
@@ -39,9 +39,9 @@ ANY_CASE_CSV = "[cC][sS][vV]"
 
 
 def scan_sensor_csv(
-    spark: SparkSession, path: str, sep: str = ";", glob: str = f"*.{ANY_CASE_CSV}"
+    spark: SparkSession, path: str | list[str], sep: str = ";", glob: str = f"*.{ANY_CASE_CSV}"
 ) -> DataFrame:
-    """All flight files of a folder as readings.
+    """All flight files of one or several folders as readings.
 
     Columns: ``file_name, aircraft_id, file_day, sample_time, day, value``.
     The columns ``date`` and ``Value`` are found by name, in any case.  Empty or
@@ -84,6 +84,18 @@ def scan_flight_files(
     )
 
 
+def scan_requested_files(spark: SparkSession, path: str | list[str], wanted: DataFrame, sep: str = ";") -> DataFrame:
+    """Readings of the files named for the aircraft and days in ``wanted(aircraft_id, day)``.
+
+    The scan compares names before it opens a file.  It needs the wanted names at
+    planning time, so one short text per different aircraft-day is gathered.
+    """
+    key = F.concat(F.date_format("day", "ddMMyy"), F.col("aircraft_id"))
+    keys = [r[0] for r in wanted.select(key.alias("key")).where("key IS NOT NULL").distinct().collect()]
+    named = F.concat(name_day_token("file_name"), aircraft_from_file_name("file_name"))
+    return scan_sensor_csv(spark, path, sep=sep).where(named.isin(keys))
+
+
 def union_readings(*frames: DataFrame) -> DataFrame:
     """Readings from several scans (other folders or layouts) as one frame.
 
@@ -133,8 +145,9 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str | None) -> PipelineModel | None:
+    """The model saved at ``path``; no path stands for a run that had nothing to learn from."""
+    return None if path is None else PipelineModel.load(path)
 
 
 def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -101,8 +101,8 @@ def stream_daily_sensor_mean(
 
     A delivery of a line is on time when it arrives at most
     ``allowed_hours`` after the end of the line's day.  Each line counts
-    once, from its earliest on-time delivery; a line with no on-time
-    delivery is counted as late.
+    once, from its latest on-time delivery, which replaces earlier ones; a line
+    with no on-time delivery is counted as late, on the day of its latest delivery.
     """
     deadline = F.date_add("day", 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
     aircraft_day = F.struct(aircraft_from_file_name("file_name").alias("aircraft_id"), "day", "value")
@@ -114,21 +114,21 @@ def stream_daily_sensor_mean(
             *LINE_KEY,
             aircraft_day.alias("timely"),
             F.when(F.col("received_at") <= deadline, F.col("received_at")).alias("timely_at"),
-            aircraft_day.alias("first"),
-            F.col("received_at").alias("first_at"),
+            aircraft_day.alias("latest"),
+            F.col("received_at").alias("latest_at"),
         )
     )
     combine = {
-        "timely": F.min_by("timely", "timely_at"),
-        "timely_at": F.min("timely_at"),
-        "first": F.min_by("first", "first_at"),
-        "first_at": F.min("first_at"),
+        "timely": F.max_by("timely", "timely_at"),
+        "timely_at": F.max("timely_at"),
+        "latest": F.max_by("latest", "latest_at"),
+        "latest_at": F.max("latest_at"),
     }
     kept = "struct<aircraft_id: string, day: date, value: double>"
-    schema = f"file_name string, line_no int, timely {kept}, timely_at timestamp_ntz, first {kept}, first_at timestamp_ntz"
+    schema = f"file_name string, line_no int, timely {kept}, timely_at timestamp_ntz, latest {kept}, latest_at timestamp_ntz"
     current = Changelog(spark, f"{state_dir}/lines", LINE_KEY, combine, schema).follow(rows, f"{state_dir}/checkpoint")
     on_time = F.col("timely_at").isNotNull()
-    line = F.when(on_time, F.col("timely")).otherwise(F.col("first"))
+    line = F.when(on_time, F.col("timely")).otherwise(F.col("latest"))
     per_line = current.select(line.alias("line"), on_time.alias("on_time"))
     value = F.when(F.col("on_time"), F.col("line.value"))
     return per_line.groupBy(F.col("line.aircraft_id").alias("aircraft_id"), F.col("line.day").alias("day")).agg(
