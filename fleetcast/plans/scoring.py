@@ -68,10 +68,11 @@ def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_maintenance_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each request with the saved tree (trained first if there is none)."""
-    return _score_requests(spark, tables_dir, training.saved_tree(spark, tables_dir))
+    return score_requests(spark, tables_dir, training.saved_tree(spark, tables_dir))
 
 
-def _score_requests(spark: SparkSession, tables_dir: str, model: PipelineModel | None) -> DataFrame:
+def score_requests(spark: SparkSession, tables_dir: str, model: PipelineModel | None) -> DataFrame:
+    """Score all requests with the given tree."""
     requests = read_prediction_requests(spark, tables_dir)
     return rops.predict_requests(
         model, requests, read_utilization(spark, tables_dir), requested_lines(spark, tables_dir, requests)
@@ -202,7 +203,7 @@ def run_forecast_from_stage(spark: SparkSession, tables_dir: str, stage: str = "
         training.build_training_matrix(spark, tables_dir)
     if stage != "model":
         training.fit_saved_matrix(spark, tables_dir)
-    return _score_requests(spark, tables_dir, load_model(training.last_tree(spark, tables_dir)["path"]))
+    return score_requests(spark, tables_dir, load_model(training.last_tree(spark, tables_dir)["path"]))
 
 
 # DuckDB statements of what the jobs above return, over the
