@@ -11,15 +11,25 @@ Each micro-batch is combined on its own before it is written, and reading
 combines the batches in the same way.  Streams therefore keep nothing in the
 state store, however many keys they have seen, and a row counts no matter how
 late or out of order it lands.
+
+Once enough batches have gathered, a finished run merges them into a base: one
+row per key, sorted by key.  A marker names it and the last batch it holds, so
+readers open the base and the batches after it, and never the older ones.  A stop
+before the marker is written leaves all as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetcast.sources.store import path_exists, read_marker, write_marker
 
-from fleetcast.sources.store import path_exists
+#: Batches read one by one before they are merged into a base.
+MOST_BATCHES = 16
 
 
 class Changelog:
@@ -45,16 +55,36 @@ class Changelog:
         """Write one micro-batch (idempotent per ``batch_id``)."""
         self._combined(batch).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
 
-    def follow(self, rows: DataFrame, checkpoint: str) -> DataFrame:
+    def follow(self, rows: DataFrame, checkpoint: str, most_batches: int = MOST_BATCHES) -> DataFrame:
         """Take in everything that has newly arrived on the stream ``rows``; returns the current table."""
-        run_to_end(rows.writeStream.foreachBatch(self.write), checkpoint)
+        query = run_to_end(rows.writeStream.foreachBatch(self.write), checkpoint)
+        # All batches are committed now, so none of them will be written again.
+        last = max((progress["batchId"] for progress in query.recentProgress), default=-1)
+        if last - self._base()["batch"] >= most_batches:
+            self.compact(last)
         return self.read()
 
+    def compact(self, last: int) -> None:
+        """Merge the base and all batches up to ``last``, which must be committed, into a new base."""
+        path = f"{self.path}-base/{uuid.uuid4().hex}"
+        self._combined(self._stored(last)).repartitionByRange(*self.key).sortWithinPartitions(*self.key).write.parquet(path)
+        write_marker(self.spark, f"{self.path}-base/_complete", batch=last, path=path)
+
+    def _base(self) -> dict:
+        return read_marker(self.spark, f"{self.path}-base/_complete") or {"batch": -1, "path": None}
+
+    def _stored(self, last: int | None = None) -> DataFrame:
+        """Rows of the base and of the batches after it, up to ``last`` if given."""
+        base = self._base()
+        batches = self.spark.read.schema(f"{self.schema}, batch int").parquet(self.path).where(F.col("batch") > base["batch"])
+        rows = (batches if last is None else batches.where(F.col("batch") <= last)).drop("batch")
+        return rows if base["path"] is None else self.spark.read.schema(self.schema).parquet(base["path"]).union(rows)
+
     def read(self) -> DataFrame:
         """The current rows; empty before the first micro-batch."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self._combined(self.spark.read.schema(self.schema).parquet(self.path))
+        return self._combined(self._stored())
 
 
 def run_to_end(query_builder, checkpoint: str):
