@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetcast.llm.storage import saved
 
 #: Distinct vectors per shard; edges per vector; beam width; how much closer a kept edge must be to drop another.
-SHARD_VECTORS = 4096
+SHARD_VECTORS = 16384
 DEGREE = 32
 BEAM = 64
 SLACK = 1.2
@@ -24,9 +24,18 @@ SLACK = 1.2
 #: Queries that walk a shard's graph in one task.
 QUERY_BLOCK = 4096
 
+#: Cosines closer than this are equal: double precision can't rank them.
+SAME = 1e-12
+
 _STEP = 4  # vectors of each beam that are opened at a time
 
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distance of each pair; taken from differences, it stays exact for close vectors."""
+    between = a - b
+    return np.einsum("...d,...d->...", between, between)
+
+
 def beam_search(graph: np.ndarray, vectors: np.ndarray, queries: np.ndarray, start: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` nearest vectors met on the way, nearest first, and their distances.
 
@@ -38,7 +47,7 @@ def beam_search(graph: np.ndarray, vectors: np.ndarray, queries: np.ndarray, sta
     ids = np.full((n, beam), -1, np.int32)
     far = np.full((n, beam), np.inf, np.float32)
     opened = np.ones((n, beam), bool)
-    ids[:, 0], far[:, 0], opened[:, 0] = start, 2 - 2 * queries @ vectors[start], False
+    ids[:, 0], far[:, 0], opened[:, 0] = start, _apart(queries, vectors[start]), False
     seen[:, start] = True
     while not opened.all():
         at = np.argsort(opened, axis=1, kind="stable")[:, :_STEP]
@@ -51,7 +60,7 @@ def beam_search(graph: np.ndarray, vectors: np.ndarray, queries: np.ndarray, sta
         seen[np.broadcast_to(row, found.shape)[new], found[new]] = True
         away = np.full(found.shape, np.inf, np.float32)
         which = np.nonzero(new)
-        away[which] = 2 - 2 * np.einsum("ij,ij->i", queries[which[0]], vectors[found[which]])
+        away[which] = _apart(queries[which[0]], vectors[found[which]])
         all_far = np.concatenate((far, away), axis=1)
         best = np.argsort(all_far, axis=1, kind="stable")[:, :beam]
         far = all_far[row, best]
@@ -66,10 +75,12 @@ def robust_prune(own: np.ndarray, candidates: np.ndarray, vectors: np.ndarray, d
     candidates = np.sort(candidates, axis=1)
     usable = (candidates >= 0) & (candidates != own[:, None])
     usable[:, 1:] &= candidates[:, 1:] != candidates[:, :-1]
-    far = np.where(usable, 2 - 2 * np.einsum("id,icd->ic", vectors[own], vectors[candidates]), np.inf)
+    way = vectors[candidates] - vectors[own][:, None]
+    size = np.einsum("icd,icd->ic", way, way)
+    far = np.where(usable, size, np.inf)
     order = np.argsort(far, axis=1, kind="stable")
-    candidates, far = candidates[row, order], far[row, order]
-    between = 2 - 2 * np.matmul(vectors[candidates], vectors[candidates].transpose(0, 2, 1))
+    candidates, far, way, size = candidates[row, order], far[row, order], way[row, order], size[row, order]
+    between = size[:, :, None] + size[:, None] - 2 * np.matmul(way, way.transpose(0, 2, 1))
     alive = np.isfinite(far)
     kept = np.full((len(own), degree), -1, np.int32)
     for k in range(degree):
@@ -120,19 +131,40 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _index(classes: DataFrame) -> DataFrame:
-    """The graph of every shard, as its vectors with their edges; edge -1 is none."""
+    """The graph of every shard, as its vectors with their edges; edge -1 is none.
+
+    Vectors of one direction are one node, whose edges stand with each of them.
+    """
 
     def build(shard: pa.Table) -> pa.Table:
-        graph, start = build_graph(_unit(_matrix(shard["embedding"])))
-        rows = pa.array(range(len(graph)), pa.int32())
-        edges = pa.array(graph.tolist(), pa.list_(pa.int32()))
-        begins = pa.array([start] * len(graph), pa.int32())
-        return pa.table({**{c: shard[c] for c in shard.column_names}, "node": rows, "start": begins, "edges": edges})
+        directions, node = np.unique(_unit(_matrix(shard["embedding"])), axis=0, return_inverse=True)
+        graph, start = build_graph(directions)
+        edges = pa.array(graph[node].tolist(), pa.list_(pa.int32()))
+        begins = pa.array([start] * len(node), pa.int32())
+        return pa.table({**{c: shard[c] for c in shard.column_names}, "node": pa.array(node.astype(np.int32)), "start": begins, "edges": edges})
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
     return classes.groupBy("size", "shard").applyInArrow(build, f"{kinds}, node int, start int, edges array<int>")
 
 
+def _near(graph: np.ndarray, directions: np.ndarray, queries: np.ndarray, start: int, k: int) -> list[np.ndarray]:
+    """The directions met around each query.
+
+    The beam widens for queries whose last vector is as near as the ``k``-th: there
+    may be more of them.
+    """
+    found: list = [None] * len(queries)
+    left, beam = np.arange(len(queries)), max(BEAM, 2 * k)
+    while len(left):
+        met, far = beam_search(graph, directions, queries[left], start, beam)
+        # Half a squared distance is what the cosine lacks to one.
+        open_end = np.isfinite(far[:, -1]) & (far[:, -1] - far[:, k] <= 2 * SAME)
+        for at, nodes in zip(left[~open_end].tolist(), met[~open_end], strict=True):
+            found[at] = nodes[nodes >= 0]
+        left, beam = left[open_end], beam * 4
+    return found
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Rows of ``vectors(vec_id, embedding)`` that have a direction."""
     values = F.col("embedding").cast("array<double>")
@@ -150,6 +182,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_vectors: i
 
     Equal vectors are one entry of the index, which keeps its ``k + 1`` smallest
     ids: no query can need more, so nothing is lost however many copies there are.
+    All vectors that a query meets are ranked in double precision.
     """
     rows = usable_vectors(vectors).dropDuplicates(["vec_id", "embedding"])
     # Copies are thinned in parts before they meet.
@@ -173,22 +206,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_vectors: i
         if len(shard) and len(block):
             shard = shard.sort_by("node")
             own, wanted = _matrix(shard["embedding"]), _matrix(block["query"])
-            edges = np.array(shard["edges"].to_pylist(), np.int32)
+            own /= np.linalg.norm(own, axis=1, keepdims=True)
+            nodes, first = np.unique(shard["node"].to_numpy(), return_index=True)
+            ends = np.append(first[1:], len(own))
+            edges, start = np.array(shard["edges"].take(pa.array(first)).to_pylist(), np.int32), shard["start"][0].as_py()
             ids, askers = shard["ids"].to_pylist(), block["query_id"].to_pylist()
-            own_size, unit = np.sqrt(np.einsum("ij,ij->i", own, own)), _unit(own)
             for at in range(0, len(wanted), 256):
-                part = wanted[at : at + 256]
-                met, _ = beam_search(edges, unit, _unit(part), shard["start"][0].as_py(), max(BEAM, 2 * k))
-                met = met[:, : 4 * k]
-                scores = np.einsum("qd,qcd->qc", part, own[met]) / np.sqrt(np.einsum("ij,ij->i", part, part))[:, None] / own_size[met]
-                for asker, nodes, found in zip(askers[at : at + 256], met.tolist(), scores.tolist(), strict=True):
-                    best = sorted((-s, i) for node, s in zip(nodes, found, strict=True) if node >= 0 for i in ids[node] if i != asker)[:k]
+                part = wanted[at : at + 256] / np.linalg.norm(wanted[at : at + 256], axis=1, keepdims=True)
+                for asker, query, met in zip(askers[at : at + 256], part, _near(edges, own[first].astype(np.float32), part.astype(np.float32), start, k), strict=True):
+                    rows = np.concatenate([np.arange(first[n], ends[n]) for n in met])
+                    scores = own[rows] @ query
+                    order = np.argsort(-scores)
+                    floor = scores[order[min(k, len(order) - 1)]] - SAME
+                    best = sorted((-round(s, 12), i, s) for row, s in zip(rows[order].tolist(), scores[order].tolist(), strict=True) if s >= floor for i in ids[row] if i != asker)[:k]
                     out[0].extend([asker] * len(best))
-                    out[1].extend(i for _, i in best)
-                    out[2].extend(-s for s, _ in best)
+                    out[1].extend(i for _, i, _ in best)
+                    out[2].extend(s for _, _, s in best)
         return pa.table([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.float64())], ["query_id", "vec_id", "score"])
 
     keys = ["size", "shard", "block"]
     found = walked.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -251,3 +251,21 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert (late.score(texts[:120]) >= toxicity.TOXIC).mean() > 0.95 and (late.score(texts[120:]) < toxicity.TOXIC).all()
     nothing = toxicity.fit_sample(no_docs, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True))
     assert nothing.score(["fudwit"])[0] < toxicity.TOXIC
+
+
+@pytest.mark.parametrize("kind", ["near copies", "equal directions"])
+def test_close_vectors_are_ranked_exactly(spark, kind):
+    rng = np.random.default_rng(3)
+    centres = np.repeat(rng.normal(size=(40, 32)), 50, axis=0)
+    made = centres + rng.normal(size=centres.shape) * 1e-4 if kind == "near copies" else centres * rng.uniform(0.1, 9, (len(centres), 1))
+    made = made[rng.permutation(len(made))].astype(np.float32)
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made)], "vec_id long, embedding array<float>")
+    own: dict[int, list] = {}
+    for r in sorted(graph_search.nearest(frame, frame.where("vec_id % 50 = 0"), shard_vectors=1100).collect(), key=lambda r: r["rank"]):
+        own.setdefault(r["query_id"], []).append(r["vec_id"])
+    unit = made.astype(float) / np.linalg.norm(made.astype(float), axis=1, keepdims=True)
+    hits = 0
+    for query, found in own.items():
+        scores = (unit @ unit[query]).round(12)
+        hits += len(set(found) & set([k for k in np.lexsort((np.arange(len(made)), -scores)).tolist() if k != query][:5]))
+    assert len(own) == 40 and hits >= 0.95 * 5 * 40
