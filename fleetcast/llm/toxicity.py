@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 SAMPLE_DOCS = 1500
 
 LANDMARKS = 320
+NEAR_WORDS = 4000  # plain words that join the fit in each round
 DECAY = 0.7
 SPAN = 5  # from the first to the last character of a subsequence
 CODES = 64
@@ -32,10 +33,16 @@ CODES = 64
 #: Characters often written for a letter.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
-#: From this on, more toxic texts share four characters than chance explains; checked for some 100,000 of them.
+#: From this on, more toxic texts share six characters than chance explains; checked for some 100,000 of them.
 SURPRISE = 12.0
 
-#: Score where toxic is set apart from clean: a quarter of the way from the highest clean document to the usual toxic one.
+#: Words added to each text's count, so that one doubtful word doesn't condemn a short text.
+BLANKS = 60
+
+#: How many missed toxic documents in a hundred weigh as much as a flagged clean one in a hundred.
+FLAG_COST = 4.0
+
+#: Score where toxic is set apart from clean.
 TOXIC = 0.7
 
 
@@ -131,36 +138,46 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Model:
-    """Weights of subsequences, and how a document's highest word score becomes a score."""
+    """Weights of subsequences, the machine's intercept, and how a document's share of insults becomes a score."""
 
     weights: np.ndarray
-    middle: float
-    slope: float
+    intercept: float
+    middle: float = 1.0
+    slope: float = 4.0
+
+    def share(self, texts: list[str]) -> np.ndarray:
+        """Share of insults among each text's words, with ``BLANKS`` words more.
 
-    def highest(self, texts: list[str]) -> np.ndarray:
-        """The highest word score in each text; texts without words have -1."""
+        A word counts fully from the machine's margin on, and less the closer it is to
+        the plain words.
+        """
         codes, starts = encode(texts)
         scores, begins = word_scores(codes, self.weights)
-        out = np.full(len(texts), -1.0)
-        np.maximum.at(out, np.searchsorted(starts, begins, side="right") - 1, scores)
-        return out
+        text, n = np.searchsorted(starts, begins, side="right") - 1, len(texts)
+        return np.bincount(text, np.clip(scores + self.intercept, 0, 1), n) / (np.bincount(text, minlength=n) + BLANKS)
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Between 0 and 1; the higher, the likelier toxic."""
-        away = self.slope * (self.highest(texts) - self.middle) + np.log(TOXIC / (1 - TOXIC))
+        away = self.slope * (self.share(texts) - self.middle) + np.log(TOXIC / (1 - TOXIC))
         return 1 / (1 + np.exp(-np.clip(away, -30, 30)))
 
 
 def distinct_words(text: str) -> list[str]:
     """The different words of letters and digits in a text, in lower case."""
-    return sorted({"".join(filter(str.isalnum, w)) for w in set(text.lower().split())} - {""})
+    return sorted({"".join(c for c in w if c.isalnum() and c <= "\uffff") for w in set(text.lower().split())} - {""})
 
 
 def _telling_words(toxic: list[list[str]], clean: list[list[str]]) -> Counter:
-    """Words of toxic texts that hold four characters in a row which set these texts apart."""
+    """Words of toxic texts that hold six characters in a row which set these texts apart.
+
+    The white space around a word counts; a shorter word is taken whole.
+    """
+
+    def grams_of(word: str) -> list[str]:
+        return [f" {word} "[i : i + 6] for i in range(max(1, len(word) - 3))]
 
     def grams(words: list[str]) -> set[str]:
-        return {f" {word} "[i : i + 4] for word in words for i in range(len(word) - 1)}
+        return {gram for word in words for gram in grams_of(word)}
 
     there, elsewhere = Counter(), Counter()
     for texts, counts in ((toxic, there), (clean, elsewhere)):
@@ -174,20 +191,16 @@ def _telling_words(toxic: list[list[str]], clean: list[list[str]]) -> Counter:
         return n * log(n / both / share) + (other * log(other / both / (1 - share)) if other else 0.0) if n > both * share else 0.0
 
     strong = {g for g, n in there.items() if surprise(n, elsewhere[g]) > SURPRISE}
-    known = {w for words in clean for w in words}
-    found: Counter = Counter()
-    for words in toxic:
-        for word in sorted(set(words) - known):
-            marks = [f" {word} "[i : i + 4] in strong for i in range(len(word) - 1)]
-            if 2 < len(word) <= 40 and sum(marks) >= 3 - marks[0]:
-                found[word] += 1
-    return found
-
-
-def _svm(x: np.ndarray, y: np.ndarray, cost: float = 20.0, steps: int = 30) -> np.ndarray:
-    """Weights (the last is the intercept) of a linear machine with squared hinge loss, by Newton steps."""
+    return Counter(word for words in toxic for word in words if len(word) > 2 and not strong.isdisjoint(grams_of(word)))
+
+
+def _svm(x: np.ndarray, y: np.ndarray, often: np.ndarray, cost: float = 20.0, steps: int = 30) -> np.ndarray:
+    """Weights (the last is the intercept) of a linear machine with squared hinge loss, by Newton steps.
+
+    ``often`` weighs the rows of each class against one another; both classes weigh the same.
+    """
     x = np.hstack((x, np.ones((len(x), 1))))
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())) * len(y)
+    share = often * np.where(y > 0, 0.5 / often[y > 0].sum(), 0.5 / max(often[y < 0].sum(), 1e-9)) * len(y)
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
     ridge[-1, -1] = 1e-3
     for _ in range(steps):
@@ -200,56 +213,72 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: float = 20.0, steps: int = 30) -> n
     return w
 
 
-def _table(used: np.ndarray, values: np.ndarray) -> np.ndarray:
-    table = np.zeros(CODES**3, np.float32)
-    table[used] = values
-    return table
-
+def learn(toxic: list[list[str]], clean: list[list[str]]) -> Model:
+    """Learn word scores from the distinct words of labelled texts; without telling words all are zero.
 
-def learn(toxic: list[list[str]], clean: list[list[str]]) -> np.ndarray:
-    """Weights of subsequences from the distinct words of labelled texts; all zero without telling words."""
+    A word may stand on both sides, as texts of either kind hold it.  Words weigh as much as they have texts.  Of the plain words, those that lie near the
+    insults decide where the machine's border runs: each round scores all of them and
+    adds the nearest.
+    """
     random = np.random.default_rng(5)
-    insults = [w for w, _ in _telling_words(toxic, clean).most_common(2000)]
+    telling = _telling_words(toxic, clean)
+    insults = [w for w, _ in telling.most_common()]
     if not insults:
-        return np.zeros(CODES**3, np.float32)
+        return Model(np.zeros(CODES**3, np.float32), 0.0)
     # The same words with a stray letter inside, as people write them to get past filters.
-    strays = [w[:at] + "xqz"[k % 3] + w[at:] for k, w in enumerate(insults[:500]) for at in [int(random.integers(1, len(w)))]]
-    plain = sorted({w for words in clean for w in words if len(w) <= 40})
-    others = list(random.permutation(plain)[:6000])
+    strays = [w[:at] + "xqz"[k % 3] + w[at:] for k, w in enumerate(insults) for at in [int(random.integers(1, len(w)))]]
+    counts = Counter(w for words in clean for w in words)
+    plain = sorted(counts)
+    others = list(random.permutation(plain)[:NEAR_WORDS])
     for _ in range(3):
         half = LANDMARKS // 2
         marks = [*insults[:half], *others[-half:]]
         words = [*insults, *strays, *others]
-        codes, _ = encode([" ".join(words)])
+        codes, _ = encode(["  ".join(words)])  # one space would join single letters
         used, places = subsequences(marks)
         alike = np.stack([word_scores(codes, _table(used, place))[0] for place in places], axis=1).astype(np.float64)
         values, vectors = np.linalg.eigh(places @ places.T)
         good = values > 1e-6 * values[-1]
         whiten = vectors[:, good] / np.sqrt(values[good])
         y = np.where(np.arange(len(alike)) < len(insults) + len(strays), 1.0, -1.0)
-        w = _svm(alike @ whiten, y)
-        weights = _table(used, (whiten @ w[:-1]) @ places)
-        # Clean words that come too close join the next round, the closest as landmarks.
-        scores = Model(weights, 0.0, 4.0).highest(plain) if plain else np.zeros(0)
-        near = [plain[i] for i in np.argsort(scores)[::-1][:2000]]
+        often = np.array([*(telling[w] for w in insults), *(telling[w] / 4 for w in insults), *(counts[w] for w in others)], float)
+        w = _svm(alike @ whiten, y, often)
+        model = Model(_table(used, (whiten @ w[:-1]) @ places), float(w[-1]))
+        scores = word_scores(encode(["  ".join(plain)])[0], model.weights)[0] if plain else np.zeros(0)
+        near = [plain[i] for i in np.argsort(scores)[::-1][:NEAR_WORDS]]
         others = list(dict.fromkeys([*others, *reversed(near)]))
-    return weights
+    return model
+
+
+def _table(used: np.ndarray, values: np.ndarray) -> np.ndarray:
+    table = np.zeros(CODES**3, np.float32)
+    table[used] = values
+    return table
+
 
+def set_apart(model: Model, toxic: list[float], clean: list[float]) -> Model:
+    """The model with its mark where the fewest labelled texts fall on the wrong side.
 
-def set_apart(weights: np.ndarray, toxic: list[float], clean: list[float]) -> Model:
-    """Model with its mark between the highest word scores of whole clean and toxic texts."""
-    if not weights.any():
-        return Model(weights, 1.0, 4.0)
-    low = max([0.0, *clean])
-    gap = max(float(np.median(toxic)) - low, 0.1)
-    return Model(weights, low + gap / 4, 8.0 / gap)
+    The mark lies in the middle of the best gap between two shares, so that single
+    texts, or a few wrong labels, don't move it far.
+    """
+    if not toxic or max(toxic) <= 0:
+        return Model(model.weights, model.intercept)
+    bad, good = np.sort(toxic), np.sort(clean)
+    shares = np.unique(np.concatenate(([0.0], bad, good)))
+    marks = (shares[1:] + shares[:-1]) / 2
+    missed = np.searchsorted(bad, marks) / len(bad)
+    flagged = 1 - np.searchsorted(good, marks) / max(len(good), 1) if len(good) else np.zeros(len(marks))
+    loss = missed + FLAG_COST * flagged
+    best = np.flatnonzero(loss <= loss.min() + 1e-9)
+    mark = float(marks[best[np.argmax(np.diff(shares)[best])]])
+    return Model(model.weights, model.intercept, mark, 4.0 / max(float(np.median(bad)) - mark, mark / 4))
 
 
 def fit(toxic: list[str], clean: list[str]) -> Model:
     """Fit on labelled texts; without telling words the model finds nothing toxic."""
-    weights = learn([distinct_words(x) for x in toxic], [distinct_words(x) for x in clean])
-    found = [Model(weights, 0.0, 4.0).highest(texts).tolist() if texts else [] for texts in (toxic, clean)]
-    return set_apart(weights, *found)
+    model = learn([distinct_words(x) for x in toxic], [distinct_words(x) for x in clean])
+    return set_apart(model, *(model.share(texts).tolist() if texts else [] for texts in (toxic, clean)))
 
 
 def fit_sample(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Model:
@@ -276,8 +305,8 @@ def fit_sample(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Model:
         rows = sorted(texts.select("doc_id", found.alias("found")).dropDuplicates(["doc_id"]).collect())
         return [r[1] for r in rows if labelled[r[0]] == 1], [r[1] for r in rows if labelled[r[0]] == 0]
 
-    weights = learn(*by_label(words("text")))
-    return set_apart(weights, *by_label(_of_texts(F.col("text"), Model(weights, 0.0, 4.0).highest)))
+    model = learn(*by_label(words("text")))
+    return set_apart(model, *by_label(_of_texts(F.col("text"), model.share)))
 
 
 def toxicity(text: Column, model: Model) -> Column:
