@@ -3,7 +3,8 @@
 A word starts as its characters.  Its parts and the merge ranks of neighbouring
 parts lie in two rows of an array; the smallest rank is looked up, the boundary
 there is deleted, and the ranks beside it are refreshed, until no neighbours
-merge.  All new words of a batch go through these steps together.
+merge.  All new words of a batch go through these steps together.  A very long word
+takes its merges from a heap instead, with the same result.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from unicodedata import normalize
 
 import numpy as np
@@ -28,6 +30,9 @@ from fleetcast.llm.byte_bpe import byte_of_character
 MAX_REMEMBERED = 500_000
 TOGETHER = 1 << 20
 
+#: Bytes from which a word counts as very long.
+LONG = 512
+
 #: Characters that Python takes for white space and the vocabulary doesn't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
@@ -64,6 +69,7 @@ class WordBpe:
         order = np.argsort(keys, kind="stable")
         self.pairs, self.rank = keys[order], order.astype(np.int32)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int32)
+        self.merges: dict[int, tuple[int, int]] | None = None
         self.known: dict[str, tuple[bytes, str]] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -106,9 +112,44 @@ class WordBpe:
             before = at > 0
             ranks[row[before], at[before] - 1] = self._ranks(parts[row[before], at[before] - 1], parts[row[before], at[before]])
 
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Ids of one long word, in time that grows little faster than the word.
+
+        The parts are linked to their neighbours, and a heap holds the merges that are
+        possible; those whose parts have changed since are skipped.
+        """
+        if self.merges is None:
+            self.merges = {key: (rank, int(self.merged[rank])) for key, rank in zip(self.pairs.tolist(), self.rank.tolist(), strict=True)}
+        parts = [*self.inner[np.frombuffer(word[:-1], np.uint8)].tolist(), int(self.final[word[-1]])]
+        before, after = list(range(-1, len(parts) - 1)), [*range(1, len(parts)), -1]
+        found = (self.merges.get(a << 32 | b) for a, b in zip(parts, parts[1:], strict=False))
+        heap = [(merge[0], at) for at, merge in enumerate(found) if merge]
+        heapify(heap)
+        while heap:
+            rank, at = heappop(heap)
+            other = after[at]
+            merge = self.merges.get(parts[at] << 32 | parts[other]) if parts[at] >= 0 and other >= 0 else None
+            if merge is None or merge[0] != rank:
+                continue
+            parts[at], parts[other] = merge[1], -1
+            after[at] = after[other]
+            if after[at] >= 0:
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                merge = self.merges.get(parts[left] << 32 | parts[right]) if left >= 0 and right >= 0 else None
+                if merge:
+                    heappush(heap, (merge[0], left))
+        return np.array([part for part in parts if part >= 0], np.int32)
+
+    def _remember(self, word: bytes, ids: np.ndarray) -> None:
+        self.known[word.decode("utf-8")] = (ids.astype("<u4").tobytes(), " ".join(map(self.tokens.__getitem__, ids.tolist())))
+
     def _learn_words(self, words: set[str]) -> None:
         """Make these words known, in runs of similar length."""
         new = sorted((w.encode("utf-8") for w in words.difference(self.known)), key=len)
+        while new and len(new[-1]) > LONG:
+            word = new.pop()
+            self._remember(word, self.merge_long(word))
         at, token = 0, self.tokens.__getitem__
         while at < len(new):
             end = bisect_right(new, len(new[at]) + 1, at, min(len(new), at + (1 << 19) // (len(new[at]) + 2) + 1), key=len)

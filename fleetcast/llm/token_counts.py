@@ -3,9 +3,10 @@
 Short texts are encoded in one go.  A huge text is encoded in overlapping
 chunks, so that memory stays bounded.  The counts of two neighbouring chunks
 are spliced at a token boundary that both encodings show inside their overlap
-and that no longer context can move: a space right after a printable
-character, which the vocabulary's split rule never joins.  If an overlap holds
-no such boundary it is widened until one turns up.
+and that no longer context can move: a space right after a character that is
+none, which the vocabulary's split rule never joins.  If an overlap holds no such
+boundary it is widened until one turns up.  Text without any is encoded from its last
+boundary on, in chunks that double, so that its time stays in proportion.
 """
 
 from __future__ import annotations
@@ -37,10 +38,23 @@ def _character(data: bytes, at: int) -> int:
     return at
 
 
+def _after_text(data: bytes, at: int) -> bool:
+    """Whether the character before byte ``at`` is no white space."""
+    return not data[_character(data, at - 1) : at].decode("utf-8").isspace()
+
+
+def _last_break(data: bytes, lo: int, hi: int) -> int:
+    """The last space in ``data[lo + 1:hi]`` that follows text, or -1."""
+    at = data.rfind(b" ", lo + 1, hi)
+    while at > 0 and not _after_text(data, at):
+        at = data.rfind(b" ", lo + 1, at)
+    return at
+
+
 def _stable(data: bytes, left: np.ndarray, right: np.ndarray) -> int | None:
     """The last boundary common to both encodings that more context cannot move."""
     for at in np.intersect1d(left, right, assume_unique=False)[::-1].tolist():
-        if at > right[0] and data[at] == 0x20 and 0x20 < data[at - 1] < 0x7F:
+        if at > right[0] and data[at] == 0x20 and _after_text(data, at):
             return at
     return None
 
@@ -53,10 +67,11 @@ def count_tokens(coder: ByteBpe, text: str, chunk: int = CHUNK_BYTES, overlap: i
     total, lo, hi = 0, 0, _character(data, chunk)
     left = _starts(coder, data, lo, hi)
     while hi < len(data):
-        width, at = overlap, None
+        spot, at = _last_break(data, lo, hi), None
+        width = max(overlap, hi - spot + 1) if spot > lo else hi - lo
         while at is None:
             begin = max(lo, _character(data, hi - width))
-            end = _character(data, min(len(data), hi + chunk))
+            end = _character(data, min(len(data), hi + max(chunk, hi - lo)))
             right = _starts(coder, data, begin, end)
             at = lo if begin == lo else _stable(data, left, right)
             width *= 2

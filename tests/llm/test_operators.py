@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -269,3 +270,26 @@ def test_close_vectors_are_ranked_exactly(spark, kind):
         scores = (unit @ unit[query]).round(12)
         hits += len(set(found) & set([k for k in np.lexsort((np.arange(len(made)), -scores)).tolist() if k != query][:5]))
     assert len(own) == 40 and hits >= 0.95 * 5 * 40
+
+
+def test_long_words_have_the_ids_of_the_library():
+    coder, library, choose = bpe.load(byte_bpe.read_vocabulary("word_bpe_49k.json")), _library("word_bpe_49k.json"), random.Random(12)
+    for letters in ("ab", "etaoinshrd", "漢字仮名", "aé🙂z"):
+        for size in (600, 5000):
+            word = "".join(choose.choices(letters, k=size))
+            (ids, _), = coder.encode_decode([word])
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("letters", ["漢字仮名交文", "a", "é 漢", "　 x"])
+def test_ten_times_the_text_takes_about_ten_times_as_long(letters):
+    tokens, words, choose = byte_bpe.load(byte_bpe.read_vocabulary("byte_bpe_50k.json")), bpe.load(byte_bpe.read_vocabulary("word_bpe_49k.json")), random.Random(5)
+    text = "".join(choose.choices(letters, k=200_000))
+    assert token_counts.count_tokens(tokens, text) == len(tokens.encode(text))
+    for work in (lambda t: token_counts.count_tokens(tokens, t), lambda t: list(words.encode_decode([t]))):
+        times = []
+        for size in (20_000, 200_000):
+            begin = time.process_time()
+            work(text[-size:])
+            times.append(time.process_time() - begin)
+        assert times[1] < 30 * max(times[0], 0.02)
