@@ -148,13 +148,13 @@ class Model:
     def share(self, texts: list[str]) -> np.ndarray:
         """Share of insults among each text's words, with ``BLANKS`` words more.
 
-        A word counts fully from the machine's margin on, and less the closer it is to
-        the plain words.
+        A word counts fully close to the machine's margin, and not at all below half of
+        it, as many doubtful words would add up.
         """
         codes, starts = encode(texts)
         scores, begins = word_scores(codes, self.weights)
         text, n = np.searchsorted(starts, begins, side="right") - 1, len(texts)
-        return np.bincount(text, np.clip(scores + self.intercept, 0, 1), n) / (np.bincount(text, minlength=n) + BLANKS)
+        return np.bincount(text, np.clip(3 * (scores + self.intercept) - 1.4, 0, 1), n) / (np.bincount(text, minlength=n) + BLANKS)
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Between 0 and 1; the higher, the likelier toxic."""
@@ -216,7 +216,8 @@ def _svm(x: np.ndarray, y: np.ndarray, often: np.ndarray, cost: float = 20.0, st
 def learn(toxic: list[list[str]], clean: list[list[str]]) -> Model:
     """Learn word scores from the distinct words of labelled texts; without telling words all are zero.
 
-    A word may stand on both sides, as texts of either kind hold it.  Words weigh as much as they have texts.  Of the plain words, those that lie near the
+    A word may stand on both sides, as texts of either kind hold it.  Telling words weigh as much as they have texts; plain ones weigh more alike, or the
+    most common would decide alone.  Of the plain words, those that lie near the
     insults decide where the machine's border runs: each round scores all of them and
     adds the nearest.
     """
@@ -241,7 +242,7 @@ def learn(toxic: list[list[str]], clean: list[list[str]]) -> Model:
         good = values > 1e-6 * values[-1]
         whiten = vectors[:, good] / np.sqrt(values[good])
         y = np.where(np.arange(len(alike)) < len(insults) + len(strays), 1.0, -1.0)
-        often = np.array([*(telling[w] for w in insults), *(telling[w] / 4 for w in insults), *(counts[w] for w in others)], float)
+        often = np.array([*(telling[w] for w in insults), *(telling[w] / 4 for w in insults), *(1 + log(counts[w]) for w in others)], float)
         w = _svm(alike @ whiten, y, often)
         model = Model(_table(used, (whiten @ w[:-1]) @ places), float(w[-1]))
         scores = word_scores(encode(["  ".join(plain)])[0], model.weights)[0] if plain else np.zeros(0)
