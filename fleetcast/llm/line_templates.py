@@ -2,7 +2,7 @@
 
 Lines go down a tree of fixed depth: by their number of tokens, then by their
 first tokens; tokens with digits count as variable from the start.  Where several
-lines reach one leaf, those that agree in most places share a template in which
+lines reach one leaf, those that agree in most further places share a template in which
 the other places are variable, and so do lines that a chain of such lines
 connects, however full the leaf is.  Templates found in enough documents are page
 furniture, and their lines are dropped.  Long lines are passages that were copied:
@@ -28,7 +28,7 @@ from fleetcast.llm.storage import saved
 
 VARIABLE = "<*>"
 
-#: Leading tokens that lead to a leaf, and the share of equal places in a template.
+#: Leading tokens that lead to a leaf, and the share of equal places after them in a template.
 DEPTH = 3
 ALIKE = 0.7
 
@@ -46,10 +46,16 @@ FILTER_BITS = 1 << 26
 _DIGIT = re.compile(r"\d")
 
 
-def lines_of(text: str, min_tokens: int) -> Iterator[tuple[int, int, bytes, bool, str]]:
+def may_differ(tokens: int) -> int:
+    """Places in which two lines of so many tokens may differ and still share a template."""
+    return int(max(tokens - DEPTH, 0) * (1 - ALIKE) + 1e-6)
+
+
+def lines_of(text: str, min_tokens: int) -> Iterator[tuple[int, int | None, bytes, bool, str]]:
     """Number, leaf, name, whether it is a passage, and masked text of each line with enough tokens.
 
     Lines of fewer than ``DEPTH`` tokens have no variable ones: they recur only as they are.
+    Lines too short to differ anywhere are their own templates and need no leaf.
     """
     for at, line in enumerate(text.split("\n")):
         tokens = line.split()
@@ -58,7 +64,7 @@ def lines_of(text: str, min_tokens: int) -> Iterator[tuple[int, int, bytes, bool
         if len(tokens) >= DEPTH and _DIGIT.search(line):
             tokens = [VARIABLE if _DIGIT.search(t) else t for t in tokens]
         masked = " ".join(tokens)
-        leaf = xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(tokens[:DEPTH])}".encode()) >> 1
+        leaf = xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(tokens[:DEPTH])}".encode()) >> 1 if may_differ(len(tokens)) else None
         yield at, leaf, xxhash.xxh3_128_digest(masked.encode("utf-8")), len(tokens) >= PASSAGE_TOKENS, masked
 
 
@@ -101,8 +107,8 @@ def _shared_lines(docs: DataFrame, leaves: DataFrame, min_tokens: int) -> DataFr
                 found = set()
                 for text in batch.column(1).slice(k, 1000):
                     for _, leaf, line, _, masked in lines_of(text.as_py() or "", min_tokens):
-                        bit = leaf % FILTER_BITS
-                        if known[bit >> 3] >> (bit & 7) & 1:
+                        bit = (leaf or 0) % FILTER_BITS
+                        if leaf is not None and known[bit >> 3] >> (bit & 7) & 1:
                             found.add((leaf, line, masked))
                 leaf, line, masked = zip(*found, strict=True) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays([pa.array(leaf, pa.int64()), pa.array(line, pa.binary()), pa.array(masked, pa.string())], ["leaf", "line", "text"])
@@ -118,7 +124,7 @@ def runs_of(tokens: list[str]) -> list[int]:
     lines of a leaf have at least one run in common.
     """
     rest = tokens[DEPTH:]
-    runs = int(len(tokens) * (1 - ALIKE) + 1e-6) + 1
+    runs = may_differ(len(tokens)) + 1
     cuts = [k * len(rest) // runs for k in range(runs + 1)]
     return [xxhash.xxh3_64_intdigest(f"{k} {' '.join(rest[a:b])}".encode()) >> 1 for k, (a, b) in enumerate(pairwise(cuts))]
 
@@ -132,7 +138,7 @@ def first_alike(lines: list[list[str]]) -> list[int]:
         start, reached = at[0], [left[0]]
         at, left = at[1:], left[1:]
         while reached and len(at):
-            near = (left == reached.pop()).sum(axis=1) >= ALIKE * left.shape[1]
+            near = (left != reached.pop()).sum(axis=1) <= may_differ(left.shape[1])
             if near.any():
                 first[at[near]] = start
                 reached.extend(left[near])
@@ -175,7 +181,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 3
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     places = saved(_places(texts, min_tokens), "lines")
-    leaves = places.select("leaf", "line").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
+    leaves = places.where("leaf is not null").select("leaf", "line").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
     templates = _templates(saved(_shared_lines(texts, saved(leaves, "leaves"), min_tokens), "shared-lines"))
 
     known = places.join(templates, "line", "left").select("doc_id", "at", "passage", F.coalesce("template", "line").alias("template"))
@@ -188,8 +194,16 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 3
     dropped = dropped.where(~F.struct("doc_id", "at").eqNullSafe(F.col("stays")))
     dropped = dropped.groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("dropped"))
 
-    split = F.split("text", "\n")
-    none = F.array().cast("array<int>")
-    left = F.filter(split, lambda x, i: ~F.array_contains("dropped", i))
-    out = texts.join(dropped, "doc_id", "left").withColumn("dropped", F.coalesce("dropped", none))
-    return out.select("doc_id", F.array_join(left, "\n").alias("text"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), "dropped")
+    @F.pandas_udf("string")
+    def left(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+        out = []
+        for text, gone in zip(texts, numbers, strict=True):
+            if text is not None and gone is not None:
+                gone = set(gone.tolist())
+                text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines")
+    numbers = F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
+    return texts.join(dropped, "doc_id", "left").select("doc_id", left("text", "dropped").alias("text"), n_lines, numbers)

@@ -113,12 +113,12 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     runs = plan(counts, capacity)
     parts = [-(-counts.get(n, 0) // RANKED_TOGETHER) or 1 for n in range(capacity + 1)]
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.get(F.lit(parts), F.col("length").cast("int")))
-    dealt = pieces.withColumn("_part", part)
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy("length", "_part").count()
-    sizes = sizes.select("length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
-    ranked = dealt.withColumn("_rank", F.row_number().over(within) - 1).join(sizes, ["length", "_part"])
+    dealt = pieces.select(F.struct("*").alias("row"), "doc_id", "piece", "length", part.alias("part"))
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("length", "part").count()
+    sizes = sizes.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
+    ranked = dealt.select("row", "length", "part", (F.row_number().over(within) - 1).alias("rank")).join(sizes, ["length", "part"])
 
     @F.pandas_udf("sequence_id long, offset long")
     def slot(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
@@ -126,9 +126,9 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         run = runs[np.searchsorted(firsts, lengths.to_numpy() << 44 | ranks.to_numpy(), side="right") - 1]
         return pd.DataFrame({"sequence_id": run[:, 2] + ranks.to_numpy() - run[:, 1], "offset": run[:, 3]})
 
-    placed = ranked.withColumn("_slot", slot("length", F.col("_rank") + F.col("_before")))
-    kept = [F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return placed.select(*kept, "_slot.sequence_id", "_slot.offset")
+    placed = ranked.select("row", slot("length", F.col("rank") + F.col("before")).alias("slot"))
+    kept = [F.col(f"row.`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return placed.select(*kept, "slot.sequence_id", "slot.offset")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = True) -> DataFrame:

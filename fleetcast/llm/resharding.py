@@ -3,8 +3,8 @@
 Every shard is made of blocks of rows.  From the old shards' sizes and the new
 capacities, a minimum-cost flow says how many bytes go from each old shard to
 each new one, where staying costs nothing; whole blocks then fill these amounts,
-and only shards that lose or gain a block are written anew.  Only block sizes,
-of which there are a fixed number at most, reach the planner.
+and only shards that lose or gain a block are written anew.  Only block sizes
+reach the planner, about one for each gigabyte.
 """
 
 from __future__ import annotations
@@ -15,10 +15,14 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.llm.storage import new_folder
+from fleetcast.llm.storage import new_folder, saved
 
-#: Blocks that each old shard is cut into.
+#: Blocks that each old shard is cut into; shards that would exceed ``BLOCK_BYTES`` a block get more.
 BLOCKS = 1024
+BLOCK_BYTES = 1 << 30
+
+#: How far from equal shares the new shards may be, as a share of their size.
+EVEN = 0.001
 
 
 def cheapest_flow(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int], int]:
@@ -59,74 +63,92 @@ def cheapest_flow(sizes: list[int], capacities: list[int]) -> dict[tuple[int, in
     return {k: v for k, v in flow.items() if v}
 
 
-def place_blocks(blocks: dict[tuple[int, int], int], flow: dict[tuple[int, int], int]) -> dict[tuple[int, int], int]:
+def place_blocks(
+    blocks: dict[tuple[int, int], int], flow: dict[tuple[int, int], int], capacities: list[int], tolerance: int = 0
+) -> dict[tuple[int, int], int]:
     """New shard of every block ``(old shard, block)``, close to the planned flow.
 
-    From large to small, a block goes where its shard's flow still misses most
-    bytes; among small ones this evens out what large ones overshot.
+    From large to small, a block takes the way that misses most bytes of its shard's
+    flow, so small blocks fill the small flows; staying is one of the ways.  What
+    whole blocks can't match moves on from the fullest shard to the emptiest one.
+    With a ``tolerance`` this ends once no two shards are further apart than that,
+    seen from their capacities; without one, the capacities are limits.
     """
     ways: dict[int, list[int]] = defaultdict(list)
-    short: dict[int, int] = defaultdict(int)
-    for (i, j), amount in flow.items():
+    for i, j in flow:
         ways[i].append(j)
-        short[j] += amount
-    missing, target = dict(flow), {}
-    for (i, block), size in sorted(blocks.items(), key=lambda x: (-x[1], x[0])):
-        open_ways = [j for j in ways[i] if missing[i, j] > 0] or ways[i]
-        j = max(open_ways, key=lambda j: (short[j], -j)) if size <= max(short[j] for j in open_ways) else max(open_ways, key=lambda j: (missing[i, j], -j))
-        target[i, block] = j
+    missing, target, room = dict(flow), {}, list(capacities)
+    inside: list[list[tuple[int, tuple[int, int]]]] = [[] for _ in capacities]
+    for block, size in sorted(blocks.items(), key=lambda x: (-x[1], x[0])):
+        i = block[0]
+        j = max(ways[i], key=lambda j: (missing[i, j], i == j, -j))
         missing[i, j] -= size
-        short[j] -= size
-    # What blocks can't match exactly is evened out by moving the best fitting ones.
-    inside: dict[int, list[tuple[int, tuple[int, int]]]] = defaultdict(list)
-    for block, j in target.items():
-        insort(inside[j], (blocks[block], block))
-    for _ in range(20 * len(short)):
-        over, under = min(short, key=short.get), max(short, key=short.get)
-        gap = short[under] - short[over]
-        at = bisect_left(inside[over], (gap // 2 + 1,)) - 1
-        if at < 0:
-            break
-        size, block = inside[over].pop(at)
+        room[j] -= size
+        target[block] = j
+        inside[j].append((size, block))
+    for held in inside:
+        held.sort()
+    while True:
+        over, under = (pick(range(len(room)), key=room.__getitem__) for pick in (min, max))
+        gap = room[under] - room[over]
+        if gap <= tolerance or (not tolerance and room[over] >= 0):
+            return target
+        held = inside[over]
+        at = bisect_left(held, (-room[over],))
+        if tolerance or at == len(held) or held[at][0] > room[under]:
+            at = max(bisect_left(held, (gap // 2 + 1,)) - 1, 0)
+        if not held or held[at][0] >= gap:
+            if tolerance:
+                return target
+            raise ValueError(f"the rows don't fit the new shards: {-room[over]} bytes are left over, and no shard has room for them")
+        size, block = held.pop(at)
         insort(inside[under], (size, block))
         target[block] = under
-        short[over] += size
-        short[under] -= size
-    return target
+        room[over] += size
+        room[under] -= size
 
 
 def reshard(docs: DataFrame, old_shard: Column, old_count: int, capacities: list[int] | None = None, new_count: int = 24) -> DataFrame:
     """Move ``docs(doc_id, text, ...)`` from ``old_count`` shards into new ones.
 
-    A row's size is its text's UTF-8 bytes plus 8; a null text has none.  Without
-    ``capacities`` the new shards get equal shares of all bytes.  Returns the rows
-    with ``size``, ``shard``, ``slot`` (from 0 without gaps in each shard) and
-    ``moved``, read back from the shards' new files; rows of shards that nothing
-    enters or leaves come from where they were.  Columns of these names are
-    replaced.  Repeated rows each take a slot, and an empty table stays empty.
+    A row's size is its text's UTF-8 bytes plus 8; a null text has none.  No shard
+    exceeds its capacity; if whole rows can't be placed so, this fails.  Without
+    ``capacities`` the new shards get equal shares of all bytes, as far as whole
+    rows allow.  Returns the rows with ``size``, ``shard``, ``slot`` (from 0 without
+    gaps in each shard) and ``moved``, read back from the shards' new files; rows of
+    shards that nothing enters or leaves come from where they were.  Columns of
+    these names are replaced.  Rows without an old shard count as lying in shard 0.
+    Repeated rows each take a slot, and an empty table stays empty.
     """
     spark, own = docs.sparkSession, ("size", "shard", "slot", "moved")
     size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + 8
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in own], size.alias("size"), old_shard.cast("int").alias("_old"))
-    rows = rows.withColumn("_block", F.pmod(F.xxhash64("doc_id", "size"), F.lit(BLOCKS)).cast("int"))
-    found = rows.groupBy("_old", "_block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()  # old_count * BLOCKS at most
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in own])  # apart from the columns that are added here
+    rows = docs.select(kept.alias("row"), size.alias("size"), F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old"))
+    rows = rows.withColumn("hash", F.xxhash64("row.doc_id", "size"))
+    measured = saved(rows.select("old", "hash", "size"), "sizes")
+    held = {r["old"]: r["bytes"] for r in measured.groupBy("old").agg(F.sum("size").alias("bytes")).collect()}
+    sizes = [held.get(k, 0) for k in range(old_count)]
+    cuts = F.array(*[F.lit(max(BLOCKS, n // BLOCK_BYTES)) for n in sizes])
+    block = F.pmod(F.col("hash"), cuts[F.col("old")]).cast("int").alias("block")
+    found = measured.groupBy("old", block).agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
     blocks, counts = {(r[0], r[1]): r[2] for r in found}, {(r[0], r[1]): r[3] for r in found}
-    sizes = [sum(v for (i, _), v in blocks.items() if i == k) for k in range(old_count)]
     total = sum(sizes)
     shares = [total * (k + 1) // new_count - total * k // new_count for k in range(new_count)]
-    target = place_blocks(blocks, cheapest_flow(sizes, capacities or shares))
+    tolerance = 0 if capacities else max(1, int(EVEN * total / new_count))
+    target = place_blocks(blocks, cheapest_flow(sizes, capacities or shares), capacities or shares, tolerance)
 
     filled: dict[int, int] = defaultdict(int)
     placed = []
-    for (i, block), shard in sorted(target.items()):
-        placed.append((i, block, shard, filled[shard]))
-        filled[shard] += counts[i, block]
+    for (i, k), shard in sorted(target.items()):
+        placed.append((i, k, shard, filled[shard]))
+        filled[shard] += counts[i, k]
     touched = sorted({k for (i, _), shard in target.items() if i != shard for k in (i, shard)})
-    places = spark.createDataFrame(placed, "_old int, _block int, shard int, _before long")
-    dealt = rows.join(F.broadcast(places), ["_old", "_block"]).withColumn("moved", F.col("_old") != F.col("shard"))
-    keys = ["shard", "_old", "_block"]
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id")) - 1
-    dealt = dealt.repartitionByRange(*keys).withColumn("slot", F.col("_before") + rank).drop("_old", "_block", "_before")
+    places = spark.createDataFrame(placed, "old int, block int, shard int, before long")
+    dealt = rows.select("row", "size", "old", block).join(F.broadcast(places), ["old", "block"])
+    keys = ["shard", "old", "block"]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("row.doc_id")) - 1
+    dealt = dealt.repartitionByRange(*keys).withColumn("slot", F.col("before") + rank)
+    dealt = dealt.select("row.*", "size", "shard", "slot", (F.col("old") != F.col("shard")).alias("moved"))
 
     changed = dealt.where(F.col("shard").isin(touched))
     path = new_folder(spark, "shards")

@@ -145,6 +145,43 @@ def test_flow_moves_only_what_does_not_fit():
     assert sum(n for (i, j), n in flow.items() if i != j) == 30 and sum(flow.values()) == 60
 
 
+@pytest.mark.parametrize("rows_a_block", [1, 40])
+@pytest.mark.parametrize("spread", [0.02, 0.5])
+def test_little_more_moves_than_must(rows_a_block, spread):
+    choose = random.Random(9)
+    blocks = {}
+    for i in range(24):
+        for k in range(int(1024 * choose.uniform(1 - spread, 1))):
+            blocks[i, k] = sum(int(choose.lognormvariate(7, 1)) for _ in range(rows_a_block))
+    sizes = [sum(n for (i, _), n in blocks.items() if i == k) for k in range(24)]
+    total = sum(sizes)
+    for room, tolerance in ((1.0, total // 24_000), (1.01, 0)):
+        capacities = [int(total * room) // 24 + 1] * 24
+        flow = resharding.cheapest_flow(sizes, capacities)
+        target = resharding.place_blocks(blocks, flow, capacities, tolerance)
+        filled = [sum(blocks[b] for b, j in target.items() if j == k) for k in range(24)]
+        assert max(filled) <= capacities[0] + tolerance
+        least = sum(max(n - capacities[0], 0) for n in sizes)
+        assert sum(n for b, n in blocks.items() if b[0] != target[b]) <= 1.05 * least + total / 2000
+
+
+def test_capacities_are_limits(spark):
+    rows = [(k, "x" * (k % 90), "kept", k) for k in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, before string, old int")
+    capacities = [9000, 30_000, 11_000]
+    found = resharding.reshard(frame, F.when(F.col("doc_id") % 9 > 0, F.col("doc_id") % 2), 2, capacities).collect()
+    assert sorted((r["doc_id"], r["text"], r["before"], r["old"]) for r in found) == rows
+    assert all(sum(r["size"] for r in found if r["shard"] == k) <= most for k, most in enumerate(capacities))
+    with pytest.raises(ValueError, match="don't fit"):
+        resharding.place_blocks({(0, 0): 10, (0, 1): 10}, {(0, 0): 15, (0, 1): 5}, [15, 5])
+
+
+def test_packing_keeps_columns_of_any_name(spark):
+    pieces = spark.createDataFrame([(k, 0, k % 5 + 1, k, "r", k) for k in range(50)], "doc_id long, piece int, length long, part int, row string, before int")
+    found = packing.pack(pieces, 8).collect()
+    assert sorted(tuple(r)[:6] for r in found) == sorted(tuple(r) for r in pieces.collect())
+
+
 def test_archives_give_back_every_page(spark):
     # Pages made up for the test.
     long = "<p>ä" * 30_000
@@ -228,6 +265,34 @@ def test_lines_connected_by_runs_as_by_comparing_all(spark, monkeypatch):
     assert by_runs and by_runs == {tuple(r) for r in line_templates._templates(lines).collect()}
 
 
+def test_recurring_lines_as_by_comparing_all(spark):
+    # Documents made up for the test.
+    choose = random.Random(7)
+    starts = ["was it here", "sent to you", "page 3 of"]
+    texts = ["\n".join(" ".join([choose.choice(starts), *choose.choices("abcd", k=choose.choice([0, 1, 2, 4, 7]))]) for _ in range(4)) for _ in range(60)]
+    masked = [[["<*>" if any(map(str.isdigit, t)) else t for t in line.split()] for line in text.split("\n")] for text in texts]
+    lines = sorted({tuple(line) for doc in masked for line in doc})
+    root = list(range(len(lines)))
+    for _ in lines:
+        for i, a in enumerate(lines):
+            alike = [j for j, b in enumerate(lines) if len(a) == len(b) and a[:3] == b[:3] and 10 * sum(x == y for x, y in zip(a[3:], b[3:], strict=True)) >= 7 * len(a[3:])]
+            root[i] = min(root[j] for j in alike)
+    template = dict(zip(lines, root, strict=True))
+    held = [{template[tuple(line)] for line in doc} for doc in masked]
+    common = {t for t in root if sum(t in h for h in held) >= 5}
+    found = _by_id(line_templates.drop_recurring_lines(spark.createDataFrame([*enumerate(texts), (0, None)], "doc_id long, text string").where("text is not null")))
+    expected = {k: [at for at, line in enumerate(doc) if template[tuple(line)] in common] for k, doc in enumerate(masked)}
+    assert {k: r["dropped"] for k, r in found.items()} == expected
+    assert any(expected.values()) and any(len(e) < 4 for e in expected.values())
+
+
+def test_four_word_lines_that_only_begin_alike_stay(spark):
+    # Documents made up for the test.
+    rows = [(k, f"was erlytion that {word}\nthe end") for k, word in enumerate(["one", "two", "red", "blue", "dog", "cat"])]
+    found = _by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_docs=5))
+    assert all(found[k]["text"] == text for k, text in rows)
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     # Texts and insults made up for the test.
     choose = random.Random(6)
