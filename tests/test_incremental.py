@@ -283,3 +283,10 @@ def test_rewritten_files_rebuild_the_clean_lines_once(spark, scratch_dir):
 def test_clean_lines_of_an_empty_table(spark, scratch_dir):
     write_tables(spark, scratch_dir, samples=[])
     assert clean_lines_table(spark, scratch_dir).count() == 0
+
+
+def test_cleaning_lines_moves_and_sorts_them_once(spark):
+    samples = spark.createDataFrame([("010324-1-XY-AAA.csv", 1, "2024-03-01 08:00:00", 1.0, dt.datetime(2024, 3, 1, 9))], FLIGHT_SAMPLES_SCHEMA)
+    plan = clean_lines(samples)._jdf.queryExecution().sparkPlan().toString()
+    full = clean_lines(samples)._jdf.queryExecution().executedPlan().toString()
+    assert full.count("Exchange") == 1 and plan.count("Aggregate") == full[: full.index("Exchange")].count("Aggregate")
