@@ -7,19 +7,21 @@ of adding to, what the first attempt wrote.  ``Changelog`` writes micro-batch
 same folder.
 
 A job states how the rows of a key combine (latest value, sum, maximum...).
-Each micro-batch is combined on its own before it is written, and reading
-combines the batches in the same way.  Streams therefore keep nothing in the
-state store, however many keys they have seen, and a row counts no matter how
-late or out of order it lands.
+Each micro-batch is combined on its own before it is written, unless its keys
+hardly repeat, and reading combines the batches in the same way.  Streams therefore
+keep nothing in the state store, however many keys they have seen, and a row counts
+no matter how late or out of order it lands.
 
 Once enough batches have gathered, a finished run merges them into a base: one
 row per key, sorted by key.  A marker names it and the last batch it holds, so
-readers open the base and the batches after it, and never the older ones.  A stop
-before the marker is written leaves all as it was.
+readers open the base and the batches after it, and never the older ones.  A base
+without later batches is read as it is.  A stop before the marker is written leaves
+all as it was.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -38,22 +40,32 @@ class Changelog:
     ``combine`` maps each other column to the aggregate that combines it.  It is
     applied to single rows and again to its own results, so it must not matter
     how rows are grouped on the way: ``sum``, ``min``, ``max``, ``min_by`` and
-    ``max_by`` qualify.  ``schema`` is that of the combined rows.
+    ``max_by`` qualify.  ``schema`` is that of the combined rows.  Where a key seldom
+    repeats within a batch, ``shrinks=False`` writes batches as they come, without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], combine: dict[str, Column], schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], combine: dict[str, Column], schema: str, shrinks: bool = True
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.combine = combine
         self.schema = schema
+        self.shrinks = shrinks
 
     def _combined(self, rows: DataFrame) -> DataFrame:
+        if not self.shrinks:  # combining ahead of the shuffle would only sort the rows once more
+            rows = rows.repartition(self.key[0])
+        return self._grouped(rows)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*[how.alias(name) for name, how in self.combine.items()])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch (idempotent per ``batch_id``)."""
-        self._combined(batch).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        rows = self._combined(batch) if self.shrinks else batch.select(*self.key, *self.combine)
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
 
     def follow(self, rows: DataFrame, checkpoint: str, most_batches: int = MOST_BATCHES) -> DataFrame:
         """Take in everything that has newly arrived on the stream ``rows``; returns the current table."""
@@ -67,7 +79,8 @@ class Changelog:
     def compact(self, last: int) -> None:
         """Merge the base and all batches up to ``last``, which must be committed, into a new base."""
         path = f"{self.path}-base/{uuid.uuid4().hex}"
-        self._combined(self._stored(last)).repartitionByRange(*self.key).sortWithinPartitions(*self.key).write.parquet(path)
+        # Ranges of keys hold all rows of a key, so one shuffle serves both combining and order.
+        self._grouped(self._stored(last).repartitionByRange(*self.key)).sortWithinPartitions(*self.key).write.parquet(path)
         write_marker(self.spark, f"{self.path}-base/_complete", batch=last, path=path)
 
     def _base(self) -> dict:
@@ -84,8 +97,16 @@ class Changelog:
         """The current rows; empty before the first micro-batch."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
+        base = self._base()
+        if base["path"] is not None and self._newest() <= base["batch"]:
+            return self.spark.read.schema(self.schema).parquet(base["path"])
         return self._combined(self._stored())
 
+    def _newest(self) -> int:
+        """Number of the newest batch, from the names of the folders."""
+        files = self.spark.read.schema(f"{self.schema}, batch int").parquet(self.path)
+        return max((int(re.search(r"/batch=(\d+)/", f)[1]) for f in files.inputFiles()), default=-1)
+
 
 def run_to_end(query_builder, checkpoint: str):
     """Start a streaming query that processes everything available, then stops.

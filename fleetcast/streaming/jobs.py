@@ -50,9 +50,14 @@ ALERT_SCHEMA = (
 )
 
 
-def read_landing(spark: SparkSession, path: str, schema, max_files: int = 4) -> DataFrame:
-    """A stream of the Parquet files arriving in ``path``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+#: Arrivals taken in at once: by size, so that many small files don't make many micro-batches.
+BATCH_BYTES = 512 << 20
+
+
+def read_landing(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving in ``path``, by ``max_files`` at once or else by size."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def _latest_lines(spark: SparkSession, path: str) -> Changelog:
@@ -63,10 +68,10 @@ def _latest_lines(spark: SparkSession, path: str) -> Changelog:
         "received_at": F.max("received_at"),
     }
     schema = "file_name string, line_no int, sample_time string, value double, received_at timestamp_ntz"
-    return Changelog(spark, path, LINE_KEY, combine, schema)
+    return Changelog(spark, path, LINE_KEY, combine, schema, shrinks=False)
 
 
-def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_files: int = 4) -> DataFrame:
+def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the typed readings table current as flight file lines arrive.
 
     A re-delivery replaces the earlier version of its lines.  After the stream
@@ -74,7 +79,8 @@ def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_
     day and the other lines to a quarantine folder with the reason.
     """
     log = _latest_lines(spark, f"{state_dir}/lines")
-    current = log.follow(read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files), f"{state_dir}/checkpoint")
+    arrivals = read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files)
+    current = log.follow(arrivals, f"{state_dir}/checkpoint")
     typed = current.select(
         "file_name",
         "line_no",
@@ -95,7 +101,7 @@ def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_
 
 
 def stream_daily_sensor_mean(
-    spark: SparkSession, landing: str, state_dir: str, allowed_hours: int = 72, max_files: int = 4
+    spark: SparkSession, landing: str, state_dir: str, allowed_hours: int = 72, max_files: int | None = None
 ) -> DataFrame:
     """Daily sensor means kept current as lines arrive, with a lateness allowance.
 
@@ -105,36 +111,39 @@ def stream_daily_sensor_mean(
     with no on-time delivery is counted as late, on the day of its latest delivery.
     """
     deadline = F.date_add("day", 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
-    aircraft_day = F.struct(aircraft_from_file_name("file_name").alias("aircraft_id"), "day", "value")
     rows = (
         read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files)
         .withColumn("day", line_day("sample_time"))
         .where(F.col("day").isNotNull())
         .select(
             *LINE_KEY,
-            aircraft_day.alias("timely"),
+            F.col("day").alias("timely_day"),
+            F.col("value").alias("timely_value"),
             F.when(F.col("received_at") <= deadline, F.col("received_at")).alias("timely_at"),
-            aircraft_day.alias("latest"),
+            F.col("day").alias("latest_day"),
             F.col("received_at").alias("latest_at"),
         )
     )
     combine = {
-        "timely": F.max_by("timely", "timely_at"),
+        "timely_day": F.max_by("timely_day", "timely_at"),
+        "timely_value": F.max_by("timely_value", "timely_at"),
         "timely_at": F.max("timely_at"),
-        "latest": F.max_by("latest", "latest_at"),
+        "latest_day": F.max_by("latest_day", "latest_at"),
         "latest_at": F.max("latest_at"),
     }
-    kept = "struct<aircraft_id: string, day: date, value: double>"
-    schema = f"file_name string, line_no int, timely {kept}, timely_at timestamp_ntz, latest {kept}, latest_at timestamp_ntz"
-    current = Changelog(spark, f"{state_dir}/lines", LINE_KEY, combine, schema).follow(rows, f"{state_dir}/checkpoint")
+    schema = (
+        "file_name string, line_no int, timely_day date, timely_value double, timely_at timestamp_ntz, "
+        "latest_day date, latest_at timestamp_ntz"
+    )
+    log = Changelog(spark, f"{state_dir}/lines", LINE_KEY, combine, schema, shrinks=False)
+    current = log.follow(rows, f"{state_dir}/checkpoint")
     on_time = F.col("timely_at").isNotNull()
-    line = F.when(on_time, F.col("timely")).otherwise(F.col("latest"))
-    per_line = current.select(line.alias("line"), on_time.alias("on_time"))
-    value = F.when(F.col("on_time"), F.col("line.value"))
-    return per_line.groupBy(F.col("line.aircraft_id").alias("aircraft_id"), F.col("line.day").alias("day")).agg(
+    day = F.when(on_time, F.col("timely_day")).otherwise(F.col("latest_day"))
+    value = F.when(on_time, F.col("timely_value"))
+    return current.groupBy(aircraft_from_file_name("file_name").alias("aircraft_id"), day.alias("day")).agg(
         F.avg(value).alias("sensor_avg"),
         F.count(value).alias("samples"),
-        F.count_if(~F.col("on_time")).alias("late_lines"),
+        F.count_if(~on_time).alias("late_lines"),
     )
 
 
@@ -144,7 +153,7 @@ def stream_positive_days(
     state_dir: str,
     subsystem: str = WATCHED_SUBSYSTEM,
     horizon: int = HORIZON_DAYS,
-    max_files: int = 4,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep the Maintenance-horizon days current as interruption reports arrive.
 
@@ -164,7 +173,7 @@ def stream_positive_days(
 
 
 def stream_interruption_counts(
-    spark: SparkSession, landing: str, state_dir: str, allowed_hours: int = 48, max_files: int = 4
+    spark: SparkSession, landing: str, state_dir: str, allowed_hours: int = 48, max_files: int | None = None
 ) -> DataFrame:
     """Daily interruption counts per subsystem by start day.
 
@@ -203,7 +212,7 @@ def stream_interruption_counts(
 
 
 def stream_late_delivery_counts(
-    spark: SparkSession, landing: str, state_dir: str, late_hours: int = 24, max_files: int = 4
+    spark: SparkSession, landing: str, state_dir: str, late_hours: int = 24, max_files: int | None = None
 ) -> DataFrame:
     """Hourly counts of flight file deliveries and of late ones.
 
@@ -228,7 +237,7 @@ def stream_late_delivery_counts(
 
 
 def stream_feature_rows(
-    spark: SparkSession, samples_landing: str, util_landing: str, state_dir: str, max_files: int = 4
+    spark: SparkSession, samples_landing: str, util_landing: str, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Training feature rows kept current as KPI rows and flight files arrive.
 
@@ -310,7 +319,7 @@ def stream_maintenance_alerts(
     samples: DataFrame,
     model: PipelineModel,
     state_dir: str,
-    max_files: int = 4,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Score each prediction request as it arrives, with the data arrived by then.
 

@@ -68,7 +68,7 @@ class SilenceWatch(StatefulProcessor):
         """Nothing is held open."""
 
 
-def stream_silent_aircraft(spark: SparkSession, landing: str, state_dir: str, limit_hours: int = 72, max_files: int = 4) -> DataFrame:
+def stream_silent_aircraft(spark: SparkSession, landing: str, state_dir: str, limit_hours: int = 72, max_files: int | None = None) -> DataFrame:
     """One row per silence of more than ``limit_hours`` between an aircraft's arrivals.
 
     Every row counts as a sign of life, whatever it holds.  Time is the newest arrival

@@ -63,3 +63,19 @@ def test_silence_is_told_while_it_lasts_and_once(spark, tmp_path):
     assert arrive(1, ("AAB", 73)) == [("AAA", 0, None)]
     assert arrive(2, ("AAB", 100)) == [("AAA", 0, None)]
     assert arrive(3, ("AAA", 120), ("AAB", 300)) == [("AAA", 0, 120), ("AAA", 120, None), ("AAB", 100, 300)]
+
+
+def test_merged_lines_are_read_without_combining_them_again(spark, tmp_path):
+    for part in range(3):
+        _arrive(spark, tmp_path / "land", part, [("010324-1-XY-AAA.csv", 1, None, float(part), dt.datetime(2024, 3, 1 + part))])
+    log = jobs._latest_lines(spark, f"{tmp_path}/log")
+    now = log.follow(jobs.read_landing(spark, f"{tmp_path}/land/part=*", SAMPLES), f"{tmp_path}/checkpoint", most_batches=1)
+    assert [r["value"] for r in now.collect()] == [2.0]
+    assert "Exchange" not in now._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_small_arrivals_share_a_batch(spark, tmp_path):
+    for part in range(6):
+        _arrive(spark, tmp_path / "land", part, [("010324-1-XY-AAA.csv", part, "2024-03-01 08:00:00", 1.0, dt.datetime(2024, 3, 1, 9))])
+    assert jobs.stream_daily_sensor_mean(spark, f"{tmp_path}/land/part=*", f"{tmp_path}/state").first()["samples"] == 6
+    assert [p.name for p in (tmp_path / "state" / "lines").glob("batch=*")] == ["batch=0"]
