@@ -80,7 +80,8 @@ def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_
     """
     log = _latest_lines(spark, f"{state_dir}/lines")
     arrivals = read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files)
-    current = log.follow(arrivals, f"{state_dir}/checkpoint")
+    # Both tables are written from the merged lines, which are combined once.
+    current = log.follow(arrivals, f"{state_dir}/checkpoint", most_batches=1)
     typed = current.select(
         "file_name",
         "line_no",
