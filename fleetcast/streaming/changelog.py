@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.operators.dealing import tasks_for
 from fleetcast.sources.store import path_exists, read_marker, write_marker
 
 #: Batches read one by one before they are merged into a base.
@@ -56,7 +57,7 @@ class Changelog:
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         if not self.shrinks:  # combining ahead of the shuffle would only sort the rows once more
-            rows = rows.repartition(self.key[0])
+            rows = rows.repartition(tasks_for(rows), self.key[0])
         return self._grouped(rows)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ class Changelog:
         """Merge the base and all batches up to ``last``, which must be committed, into a new base."""
         path = f"{self.path}-base/{uuid.uuid4().hex}"
         # Ranges of keys hold all rows of a key, so one shuffle serves both combining and order.
-        self._grouped(self._stored(last).repartitionByRange(*self.key)).sortWithinPartitions(*self.key).write.parquet(path)
+        stored = self._stored(last)
+        self._grouped(stored.repartitionByRange(tasks_for(stored), *self.key)).sortWithinPartitions(*self.key).write.parquet(path)
         write_marker(self.spark, f"{self.path}-base/_complete", batch=last, path=path)
 
     def _base(self) -> dict:

@@ -1,93 +1,56 @@
 """Alerts for aircraft that have stopped delivering flight files.
 
-Each aircraft has a timer that its next row puts off.  When time, as the arrivals of
-all aircraft tell it, passes the timer, the alert goes out, while the silence still
-lasts; the aircraft's return is noted on the same alert later.
+Each micro-batch adds its arrivals to a log and raises an alert for every aircraft that
+is silent by then, as the arrivals of all aircraft tell the time.  The silences
+themselves, with the aircraft's return, are read from the log of arrivals, so they come
+out right in whatever order the files land.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fleetcast.functions.keys import aircraft_from_file_name
 from fleetcast.sources.tables import FLIGHT_SAMPLES_SCHEMA
-from fleetcast.streaming.changelog import Changelog
+from fleetcast.streaming.changelog import Changelog, run_to_end
 from fleetcast.streaming.jobs import read_landing
 
-SILENCE_SCHEMA = "aircraft_id string, silent_since timestamp_ntz, alert_at timestamp_ntz, resumed_at timestamp_ntz"
-
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _wall_clock(micros: str) -> Column:
-    """Microseconds since 1970 as a time without a zone."""
-    seconds = (F.col(micros) / 1_000_000).cast("decimal(18,6)")
-    return F.expr(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-
 
-class SilenceWatch(StatefulProcessor):
-    """Keeps an aircraft's last arrival; emits ``aircraft_id, since, resumed`` in microseconds."""
+def _later(time: str, hours: int) -> Column:
+    return F.col(time) + F.make_dt_interval(F.lit(0), F.lit(hours))
 
-    def __init__(self, limit: int):
-        self.limit = limit
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", "at long")
+def silences(arrivals: DataFrame, limit_hours: int) -> DataFrame:
+    """Gaps of more than ``limit_hours`` in ``arrivals(aircraft_id, received_at)``, up to the newest of all.
 
-    def _alerts(self, key: tuple, found: list[tuple]) -> Iterator[pd.DataFrame]:
-        rows = [(key[0], *row) for row in found]
-        yield pd.DataFrame(rows, columns=["aircraft_id", "since", "resumed"]).astype({"since": "Int64", "resumed": "Int64"})
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        """Note the silences that end in this batch, and put the timer off."""
-        arrivals = sorted({int(at) for part in rows for at in part["at"]})
-        last, found = self.last.get()[0] if self.last.exists() else None, []
-        for at in arrivals:
-            if last is not None and at - last > self.limit:
-                found.append((last, at))
-            last = at if last is None else max(last, at)
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        # Timers count in milliseconds; exactly the limit is no silence yet.
-        self.handle.registerTimer((last + self.limit) // 1000 + 1)
-        self.last.update((last,))
-        yield from self._alerts(key, found)
-
-    def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[pd.DataFrame]:
-        """The aircraft has been silent for too long."""
-        yield from self._alerts(key, [(self.last.get()[0], None)])
-
-    def close(self) -> None:
-        """Nothing is held open."""
+    ``resumed_at`` is NULL while an aircraft is silent.
+    """
+    newest = arrivals.agg(F.max("received_at").alias("newest"))
+    resumed = F.lead("received_at").over(Window.partitionBy("aircraft_id").orderBy("received_at"))
+    gaps = arrivals.select("aircraft_id", F.col("received_at").alias("silent_since"), _later("received_at", limit_hours).alias("alert_at"), resumed.alias("resumed_at"))
+    return gaps.crossJoin(F.broadcast(newest)).where(F.coalesce("resumed_at", "newest") > F.col("alert_at")).drop("newest")
 
 
 def stream_silent_aircraft(spark: SparkSession, landing: str, state_dir: str, limit_hours: int = 72, max_files: int | None = None) -> DataFrame:
     """One row per silence of more than ``limit_hours`` between an aircraft's arrivals.
 
     Every row counts as a sign of life, whatever it holds.  Time is the newest arrival
-    of any aircraft.  The state survives restarts, and an alert repeated by a re-run is
-    the same row of the log.
+    of any aircraft.  Alerts go to ``alerts`` under ``state_dir`` with the micro-batch that
+    finds the aircraft silent, before it returns; one repeated by a re-run is the same row.
     """
-    session = spark.newSession()  # timers need a state store that other streams may not want
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    limit = limit_hours * 3_600_000_000
-    at = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col("received_at"))
-    arrivals = read_landing(session, landing, FLIGHT_SAMPLES_SCHEMA, max_files).select(aircraft_from_file_name("file_name").alias("aircraft_id"), at.alias("at"))
-    timed = arrivals.withColumn("event_time", F.timestamp_micros("at")).withWatermark("event_time", "0 seconds")
-    alerts = timed.groupBy("aircraft_id").transformWithStateInPandas(
-        SilenceWatch(limit), "aircraft_id string, since long, resumed long", outputMode="Append", timeMode="EventTime"
-    )
-    combine = {"alert_at": F.max("alert_at"), "resumed_at": F.max("resumed_at")}
-    log = Changelog(session, f"{state_dir}/alerts", ["aircraft_id", "silent_since"], combine, SILENCE_SCHEMA)
-    rows = alerts.withColumn("until", F.col("since") + limit).select(
-        "aircraft_id", _wall_clock("since").alias("silent_since"), _wall_clock("until").alias("alert_at"), _wall_clock("resumed").alias("resumed_at")
+    log = Changelog(spark, f"{state_dir}/arrivals", ["aircraft_id", "received_at"], {"lines": F.sum("lines")}, "aircraft_id string, received_at timestamp_ntz, lines bigint")
+    last = Changelog(spark, f"{state_dir}/last", ["aircraft_id"], {"received_at": F.max("received_at")}, "aircraft_id string, received_at timestamp_ntz")
+    raised = {"alert_at": F.max("alert_at")}
+    alerts = Changelog(spark, f"{state_dir}/alerts", ["aircraft_id", "silent_since"], raised, "aircraft_id string, silent_since timestamp_ntz, alert_at timestamp_ntz")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        last.write(spark.read.schema(log.schema).parquet(f"{log.path}/batch={int(batch_id)}"), batch_id)
+        alerts.write(silences(last.read(), limit_hours), batch_id)
+
+    rows = read_landing(spark, landing, FLIGHT_SAMPLES_SCHEMA, max_files).select(
+        aircraft_from_file_name("file_name").alias("aircraft_id"), "received_at", F.lit(1).cast("long").alias("lines")
     )
-    log.follow(rows, f"{state_dir}/checkpoint")
-    return Changelog(spark, log.path, log.key, combine, SILENCE_SCHEMA).read()
+    run_to_end(rows.writeStream.foreachBatch(take_in), f"{state_dir}/checkpoint")
+    return silences(log.read().select("aircraft_id", "received_at"), limit_hours)

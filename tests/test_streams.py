@@ -79,3 +79,32 @@ def test_many_small_arrivals_share_a_batch(spark, tmp_path):
         _arrive(spark, tmp_path / "land", part, [("010324-1-XY-AAA.csv", part, "2024-03-01 08:00:00", 1.0, dt.datetime(2024, 3, 1, 9))])
     assert jobs.stream_daily_sensor_mean(spark, f"{tmp_path}/land/part=*", f"{tmp_path}/state").first()["samples"] == 6
     assert [p.name for p in (tmp_path / "state" / "lines").glob("batch=*")] == ["batch=0"]
+
+
+def test_silences_come_out_right_when_files_land_out_of_order(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    for part, hour in enumerate((0, 200, 60, 120)):
+        _arrive(spark, tmp_path / "land", part, [("010324-1-XY-AAA.csv", 1, None, None, start + dt.timedelta(hours=hour))])
+    rows = silence.stream_silent_aircraft(spark, f"{tmp_path}/land/part=*", f"{tmp_path}/state", max_files=1).collect()
+    assert [(r["silent_since"], r["resumed_at"]) for r in rows] == [(start + dt.timedelta(hours=120), start + dt.timedelta(hours=200))]
+
+
+def test_an_alert_is_raised_before_the_aircraft_returns(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    for part, (aircraft, hour) in enumerate((("AAA", 0), ("AAB", 100), ("AAA", 110))):
+        _arrive(spark, tmp_path / "land", part, [(f"010324-1-XY-{aircraft}.csv", 1, None, None, start + dt.timedelta(hours=hour))])
+    silence.stream_silent_aircraft(spark, f"{tmp_path}/land/part=*", f"{tmp_path}/state", max_files=1)
+    raised = spark.read.parquet(f"{tmp_path}/state/alerts").collect()
+    assert [(r["batch"], r["aircraft_id"], r["silent_since"]) for r in raised] == [(1, "XY-AAA", start)]
+
+
+def test_requests_see_the_delivery_of_their_time(spark, tmp_path):
+    def at(hour):
+        return dt.datetime(2024, 3, 1, hour)
+
+    name = "010324-1-XY-AAA.csv"
+    rows = [(name, 1, None, 1.0, at(9)), (name, 1, None, 1.0, at(9)), (name, 2, None, 3.0, at(9)), (name, 1, None, 7.0, at(12)), (name, 2, None, None, at(14))]
+    samples = spark.createDataFrame(rows, SAMPLES)
+    keys = spark.createDataFrame([(h, "XY-AAA", "010324", at(h)) for h in (8, 9, 12, 15)], "request_id long, aircraft_id string, day_token string, requested_at timestamp_ntz")
+    found = {r["request_id"]: (r["samples"], r["sensor_avg"]) for r in jobs.means_as_of(keys, samples).collect()}
+    assert found == {9: (2, 2.0), 12: (2, 5.0), 15: (1, 7.0)}
