@@ -32,6 +32,7 @@ from fleetcast.config import HORIZON_DAYS, KEY, WATCHED_SUBSYSTEM
 from fleetcast.functions.keys import aircraft_from_file_name, line_day
 from fleetcast.operators import matrix as mops
 from fleetcast.operators import samples as sops
+from fleetcast.operators.dealing import tasks_for
 from fleetcast.operators.interruptions import positive_days
 from fleetcast.plans.lines import current_runs, lines_of_runs
 from fleetcast.sources.files import MATRIX_SCHEMA
@@ -182,7 +183,7 @@ def refresh_training_matrix(
         matrix = table.read(MATRIX_SCHEMA).join(keys, KEY, "left_anti").unionByName(fresh)
     else:
         if lines is None:
-            lines = sops.clean_lines(arrived)
+            lines = sops.clean_lines(arrived, tasks_for(samples))
         matrix = mops.build_training_matrix(util_arrived, lines, events_arrived, subsystem, horizon)
     until = cutoff.isoformat() if cutoff else None
     table.commit(matrix.select(*MATRIX_SCHEMA.fieldNames()), cutoff=until, seen=seen, runs=runs, code=code_digest())
