@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetcast.config import HORIZON_DAYS
 from fleetcast.functions.keys import aircraft_from_file_name, line_time
 from fleetcast.operators import samples as sops
+from fleetcast.operators.dealing import tasks_for
 from fleetcast.operators.interruptions import watched_event_days
 from fleetcast.plans.lines import clean_lines_table, current_runs, lines_of_runs
 from fleetcast.sources.store import read_marker, write_marker
@@ -137,8 +138,9 @@ def sensor_operating_band(spark: SparkSession, tables_dir: str, months: int = 12
 
 def flight_curves(lines: DataFrame) -> DataFrame:
     """Each flight's non-NULL values in line order: ``file_name, aircraft_id, first_time, line_nos, curve``."""
+    lines = lines.select("file_name", "line_no", "value", line_time("sample_time").alias("time")).repartition(tasks_for(lines), "file_name")
     points = F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("line_no", "value"))))
-    flights = lines.groupBy("file_name").agg(points.alias("points"), F.min(line_time("sample_time")).alias("first_time"))
+    flights = lines.groupBy("file_name").agg(points.alias("points"), F.min("time").alias("first_time"))
     return flights.select(
         "file_name", aircraft_from_file_name("file_name").alias("aircraft_id"), "first_time", F.col("points.line_no").alias("line_nos"), F.col("points.value").alias("curve")
     )
@@ -220,10 +222,10 @@ def similar_past_flights(spark: SparkSession, tables_dir: str, nearest: int = 5)
 
     flights = flight_curves(clean_lines_table(spark, tables_dir)).where((F.size("curve") > 0) & F.col("first_time").isNotNull())
     latest = flights.groupBy("aircraft_id").agg(F.max(F.struct("first_time", "file_name", "curve")).alias("latest"))
-    past = flights.withColumnRenamed("file_name", "past_file").join(latest, "aircraft_id").where(F.col("first_time") < F.col("latest.first_time"))
-    # Few long flights cost most of the time, so pairs are dealt out evenly.
+    # There is one latest flight an aircraft, so it goes to the others; they lie dealt out evenly by their names.
+    past = flights.withColumnRenamed("file_name", "past_file").join(F.broadcast(latest), "aircraft_id").where(F.col("first_time") < F.col("latest.first_time"))
     past = past.select("aircraft_id", F.col("latest.file_name").alias("file_name"), "past_file", "first_time", "curve", F.col("latest.curve").alias("now"))
-    compared = past.repartition("past_file").withColumn("distance", distance("now", "curve")).drop("curve", "now")
+    compared = past.withColumn("distance", distance("now", "curve")).drop("curve", "now")
     rank = F.row_number().over(Window.partitionBy("aircraft_id").orderBy("distance", "past_file"))
     ranked = compared.withColumn("rank", rank).where(F.col("rank") <= nearest)
     return _followed(F.to_date("first_time"), read_interruptions(spark, tables_dir), ranked).select(
