@@ -23,6 +23,7 @@ from fleetcast.config import FEATURES, HORIZON_DAYS, KEY, MAINTENANCE, WATCHED_S
 from fleetcast.functions.keys import aircraft_from_file_name, line_day, month_start
 from fleetcast.functions.labels import label_from_flag
 from fleetcast.operators import model as mdl
+from fleetcast.operators.dealing import tasks_for
 from fleetcast.operators.interruptions import filter_subsystem
 from fleetcast.operators.utilization import KPI_COLUMNS
 from fleetcast.plans.training import saved_matrix, sources_digest
@@ -44,8 +45,10 @@ def known_from(arrival: str) -> Column:
 def monthly_sensor_means(samples: DataFrame, last_month: dt.date) -> DataFrame:
     """``sensor_avg`` of every aircraft-day as known at each month start up to ``last_month``."""
     line = ["file_name", "line_no"]
+    # Lines seldom arrive twice within a month, so combining them ahead of the shuffle would only sort them once more.
+    dealt = samples.select(*line, "sample_time", "value", "received_at").repartition(tasks_for(samples), "file_name")
     # Of the deliveries that arrive within a month, only the last one is ever current.
-    current = samples.groupBy(*line, known_from("received_at").alias("known")).agg(
+    current = dealt.groupBy(*line, known_from("received_at").alias("known")).agg(
         F.max_by(F.struct("sample_time", "value"), "received_at").alias("row")
     )
     until = F.lead("known").over(Window.partitionBy(*line).orderBy("known"))
