@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcast.config import HORIZON_DAYS, WATCHED_SUBSYSTEM
@@ -29,6 +29,7 @@ from fleetcast.functions.keys import (
     line_time,
 )
 from fleetcast.operators import requests as rops
+from fleetcast.operators.dealing import tasks_for
 from fleetcast.operators.model import predict_classes
 from fleetcast.operators.interruptions import check_horizon, filter_subsystem
 from fleetcast.operators.samples import quarantine_reason
@@ -53,6 +54,9 @@ ALERT_SCHEMA = (
 #: Arrivals taken in at once: by size, so that many small files don't make many micro-batches.
 BATCH_BYTES = 512 << 20
 
+#: Aircraft-days that are sent to all tasks, a few dozen bytes each, instead of moving the sensor lines to them.
+MOST_SENT = 1_000_000
+
 
 def read_landing(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``path``, by ``max_files`` at once or else by size."""
@@ -94,7 +98,7 @@ def stream_flight_ingest(spark: SparkSession, landing: str, state_dir: str, max_
     )
     readings = typed.where(F.col("day").isNotNull()).drop("sample_time")
     out = f"{state_dir}/tables-{uuid.uuid4().hex}"
-    write_by_day(readings, f"{out}/readings")
+    write_by_day(readings, f"{out}/readings", tasks_for(current))
     typed.where(F.col("day").isNull()).select(
         "file_name", "line_no", "sample_time", "received_at", quarantine_reason("sample_time").alias("reason")
     ).write.parquet(f"{out}/quarantine")
@@ -270,6 +274,30 @@ def stream_feature_rows(
     )
 
 
+def means_as_of(keys: DataFrame, samples: DataFrame) -> DataFrame:
+    """``samples`` and ``sensor_avg`` of the files named for each request, as delivered by then.
+
+    A delivery of a line counts until the line's next one arrives.  Lines that count over the
+    same time are summed first, so each request meets a few sums instead of all lines.
+    """
+    named = samples.select(
+        *LINE_KEY, "value", "received_at", aircraft_from_file_name("file_name").alias("aircraft_id"), F.substring("file_name", 1, 6).alias("day_token")
+    )
+    files = ["aircraft_id", "day_token"]
+    wanted = keys.select(*files).where("day_token IS NOT NULL").distinct()
+    if wanted.count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)
+    dealt = named.join(wanted, files, "left_semi").repartition(tasks_for(samples), "file_name")
+    # Rows of a line with the same arrival time are copies.
+    deliveries = dealt.groupBy(*files, *LINE_KEY, "received_at").agg(F.first("value").alias("value"))
+    until = F.lead("received_at").over(Window.partitionBy("file_name", "line_no").orderBy("received_at"))
+    sums = deliveries.withColumn("until", until).groupBy(*files, "received_at", "until").agg(F.count("value").alias("n"), F.sum("value").alias("total"))
+    current = (F.col("received_at") <= F.col("requested_at")) & (F.col("until").isNull() | (F.col("until") > F.col("requested_at")))
+    return keys.join(sums, files).where(current).groupBy("request_id").agg(
+        F.sum("n").alias("samples"), F.try_divide(F.sum("total"), F.sum("n")).alias("sensor_avg")
+    )
+
+
 def features_as_of(requests: DataFrame, util: DataFrame, samples: DataFrame) -> DataFrame:
     """Request features using only KPI rows and lines that had arrived by the request.
 
@@ -285,21 +313,7 @@ def features_as_of(requests: DataFrame, util: DataFrame, samples: DataFrame) ->
         F.count(F.lit(1)).alias("kpi_rows"),
         F.max(F.struct("loaded_at", "flight_hours", "flight_cycles", "delayed_minutes")).alias("cur"),
     )
-    named = samples.select(
-        "file_name",
-        "line_no",
-        "value",
-        "received_at",
-        aircraft_from_file_name("file_name").alias("aircraft_id"),
-        F.substring("file_name", 1, 6).alias("day_token"),
-    )
-    visible = named.join(keys.drop("day"), ["aircraft_id", "day_token"], "inner").where(
-        F.col("received_at") <= F.col("requested_at")
-    )
-    line_values = visible.groupBy("request_id", *LINE_KEY).agg(F.max_by("value", "received_at").alias("value"))
-    means = line_values.groupBy("request_id").agg(
-        F.count("value").alias("samples"), F.avg("value").alias("sensor_avg")
-    )
+    means = means_as_of(keys.drop("day"), samples)
     return req.join(kpi_pick, "request_id", "left").join(means, "request_id", "left").select(
         "request_id",
         "aircraft_id",
