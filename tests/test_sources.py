@@ -72,6 +72,12 @@ def test_columns_are_found_by_name_in_each_file(spark, scratch_dir):
     ]
 
 
+def test_quoted_values_may_hold_line_breaks(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "010324-1-XY-AAA.csv"), "w") as fh:
+        fh.write('Unit;date;Value\n"bar\n(gauge)";2024-03-01 10:00:00;5\nbar;"2024-03-01 10:05:00\n";6\n')
+    assert [(r.day, r.value) for r in files.scan_sensor_csv(spark, scratch_dir).collect()] == [(dt.date(2024, 3, 1), 5.0), (dt.date(2024, 3, 1), 6.0)]
+
+
 def test_matrix_from_files_and_extracts(spark, scratch_dir):
     _write_flight_files(scratch_dir)
     # Extracts under names made up for the test.
