@@ -46,18 +46,17 @@ def monthly_sensor_means(samples: DataFrame, last_month: dt.date) -> DataFrame:
     """``sensor_avg`` of every aircraft-day as known at each month start up to ``last_month``."""
     line = ["file_name", "line_no"]
     # Lines seldom arrive twice within a month, so combining them ahead of the shuffle would only sort them once more.
-    dealt = samples.select(*line, "sample_time", "value", "received_at").repartition(tasks_for(samples), "file_name")
+    # Of a line's time only the day is moved.
+    dealt = samples.select(*line, line_day("sample_time").alias("day"), "value", "received_at").repartition(tasks_for(samples), "file_name")
     # Of the deliveries that arrive within a month, only the last one is ever current.
     current = dealt.groupBy(*line, known_from("received_at").alias("known")).agg(
-        F.max_by(F.struct("sample_time", "value"), "received_at").alias("row")
+        F.max_by("day", "received_at").alias("day"), F.max_by("value", "received_at").alias("value")
     )
     until = F.lead("known").over(Window.partitionBy(*line).orderBy("known"))
     spans = (
         current.withColumn("until", until)
-        .groupBy(
-            aircraft_from_file_name("file_name").alias("aircraft_id"), line_day("row.sample_time").alias("day"), "known", "until"
-        )
-        .agg(F.sum("row.value").alias("total"), F.count("row.value").alias("n"))
+        .groupBy(aircraft_from_file_name("file_name").alias("aircraft_id"), "day", "known", "until")
+        .agg(F.sum("value").alias("total"), F.count("value").alias("n"))
     )
     end = F.least(F.add_months("until", -1), F.lit(last_month))
     months = F.explode(F.expr("sequence(known, end, interval 1 month)")).alias("tree_month")

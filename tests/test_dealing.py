@@ -43,6 +43,12 @@ def test_curves_and_histories_sort_lines_after_the_shuffle_only(spark, samples):
     assert not _combined_before_shuffle(means) and [r.sensor_avg for r in means.collect()] == [2.0]
 
 
+def test_histories_move_the_day_of_a_line_but_not_its_time(spark, samples):
+    plan = monthly_sensor_means(samples, dt.date(2024, 4, 1))._jdf.queryExecution().executedPlan().toString()
+    moved, read = plan[: plan.rindex("Exchange")], plan[plan.rindex("Exchange") :]
+    assert "sample_time" in read and "sample_time" not in moved
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, samples, tmp_path):
     write_by_day(clean_lines(samples), f"{tmp_path}/by_day", dealing.tasks_for(samples))
     assert len(list((tmp_path / "by_day" / "day=2024-03-01").glob("*.parquet"))) > 10
