@@ -27,6 +27,9 @@ BASELINE_DAYS, SLACK, LIMIT = 30, 0.5, 5.0
 #: Size of the quantile sketches: their rank error is well below half a percent.
 SKETCH_SIZE = 800
 
+#: Values of the curves that are compared together; their partial sums then stay in the processor's cache.
+VALUES_AT_ONCE = 1 << 15
+
 
 def _followed(start: Column, interruptions: DataFrame, rows: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Add ``maintenance_followed``: did a watched interruption start from ``start`` to the end of the horizon?"""
@@ -193,21 +196,53 @@ def flight_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def warping_distance(a: np.ndarray, b: np.ndarray) -> float:
-    """Smallest sum of absolute differences when both curves are walked from end to end.
+def _side_by_side(curves: list[np.ndarray]) -> np.ndarray:
+    """One column per curve; shorter ones are filled up with zeros."""
+    lengths = np.array([len(curve) for curve in curves])
+    table = np.zeros((len(curves), lengths.max()))
+    table[np.arange(table.shape[1]) < lengths[:, None]] = np.concatenate(curves)
+    return np.ascontiguousarray(table.T)
+
+
+def _walk_together(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Distances of some pairs, whose tables of partial sums are filled at once.
 
-    The table of partial sums is filled by diagonals, whose cells don't depend on one another.
+    The tables are filled by diagonals, whose cells don't depend on one another.  A cell depends
+    only on earlier values, so what fills up a shorter curve changes nothing.
     """
-    n, m = len(a), len(b)
-    before, last = np.full(n + 1, np.inf), np.full(n + 1, np.inf)
+    rows, ends = np.array([len(x) for x in a]), np.array([len(x) + len(y) - 2 for x, y in zip(a, b, strict=True)])
+    a, b = _side_by_side(a), _side_by_side(b)
+    n, m, found = len(a), len(b), np.empty(len(rows))
+    before, last = np.full((2, n + 1, len(rows)), np.inf)
     before[0] = 0.0  # ahead of both first values
-    for d in range(n + m - 1):
+    for d in range(ends.max() + 1):
         low, high = max(0, d - m + 1), min(n - 1, d)
-        i = np.arange(low, high + 1)
-        now = np.full(n + 1, np.inf)
-        now[i + 1] = np.abs(a[i] - b[d - i]) + np.minimum(np.minimum(last[i], last[i + 1]), before[i])
+        now = np.full_like(last, np.inf)
+        nearest = np.minimum(np.minimum(last[low : high + 1], last[low + 1 : high + 2]), before[low : high + 1])
+        now[low + 1 : high + 2] = np.abs(a[low : high + 1] - b[d - high : d - low + 1][::-1]) + nearest
+        done = np.flatnonzero(ends == d)
+        found[done] = now[rows[done], done]
         before, last = last, now
-    return float(last[n])
+    return found
+
+
+def warping_distances(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Per pair, the smallest sum of absolute differences when both curves are walked from end to end.
+
+    Pairs of like lengths are compared together, as many as ``VALUES_AT_ONCE`` allows.
+    """
+    found, start = np.empty(len(a)), 0
+    order = sorted(range(len(a)), key=lambda k: (len(a[k]), len(b[k])), reverse=True)
+    while start < len(order):
+        some = order[start : start + max(1, VALUES_AT_ONCE // len(a[order[start]]))]
+        found[some] = _walk_together([a[k] for k in some], [b[k] for k in some])
+        start += len(some)
+    return found
+
+
+def warping_distance(a: np.ndarray, b: np.ndarray) -> float:
+    """The distance of a single pair (see :func:`warping_distances`)."""
+    return float(warping_distances([a], [b])[0])
 
 
 def similar_past_flights(spark: SparkSession, tables_dir: str, nearest: int = 5) -> DataFrame:
@@ -218,7 +253,7 @@ def similar_past_flights(spark: SparkSession, tables_dir: str, nearest: int = 5)
 
     @F.pandas_udf("double")
     def distance(ours: pd.Series, theirs: pd.Series) -> pd.Series:
-        return pd.Series([warping_distance(np.asarray(a, float), np.asarray(b, float)) for a, b in zip(ours, theirs, strict=True)], dtype="float64")
+        return pd.Series(warping_distances([np.asarray(a, float) for a in ours], [np.asarray(b, float) for b in theirs]), dtype="float64")
 
     flights = flight_curves(clean_lines_table(spark, tables_dir)).where((F.size("curve") > 0) & F.col("first_time").isNotNull())
     latest = flights.groupBy("aircraft_id").agg(F.max(F.struct("first_time", "file_name", "curve")).alias("latest"))

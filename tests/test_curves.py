@@ -146,6 +146,13 @@ def test_distance_equals_filling_the_whole_table():
         assert curves.warping_distance(a, b) == _walked(a, b) == curves.warping_distance(b, a)
 
 
+def test_curves_of_different_lengths_are_compared_together(monkeypatch):
+    monkeypatch.setattr(curves, "VALUES_AT_ONCE", 40)
+    choose = np.random.default_rng(7)
+    a, b = ([choose.integers(0, 9, choose.integers(1, 12)).astype(float) for _ in range(100)] for _ in range(2))
+    assert curves.warping_distances(a, b).tolist() == [_walked(x, y) for x, y in zip(a, b, strict=True)]
+
+
 def test_nearest_past_flights_equal_comparing_all(spark, tmp_path):
     tables = write_tables(spark, str(tmp_path))
     own = defaultdict(list)
