@@ -8,6 +8,7 @@ import pytest
 
 from fleetcast.operators import dealing
 from fleetcast.operators.samples import clean_lines
+from fleetcast.plans import lines
 from fleetcast.plans.curves import flight_curves
 from fleetcast.plans.history import monthly_sensor_means
 from fleetcast.sources import files
@@ -62,3 +63,27 @@ def test_many_small_flight_files_share_few_tasks(spark, tmp_path, monkeypatch):
     lines = files.scan_sensor_csv(spark, str(tmp_path))
     assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(r.value for r in lines.collect()) == [float(k) for k in range(400)]
+
+
+def _most_rows_in_a_file(df) -> int:
+    return max(r["count"] for r in df.groupBy("_metadata.file_path").count().collect())
+
+
+def test_cleaning_reads_few_lines_per_task_and_saves_small_files(spark, samples, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_SCAN", 10)
+    monkeypatch.setattr(lines, "ROWS_PER_FILE", 3)
+    samples.repartitionByRange(40, "file_name").write.parquet(f"{tmp_path}/tables/flight_samples.parquet")
+    source = spark.read.parquet(f"{tmp_path}/tables/flight_samples.parquet")
+    scans, write = [source.rdd.getNumPartitions()], lines._write
+
+    def watched(rows, out):
+        scans.append(source.select("*").rdd.getNumPartitions())
+        return write(rows, out)
+
+    monkeypatch.setattr(lines, "_write", watched)
+    cleaned = lines.clean_lines_table(spark, f"{tmp_path}/tables")
+    scans.append(source.select("*").rdd.getNumPartitions())
+    assert scans[0] == scans[2] < 20 <= scans[1]
+    assert cleaned.count() == 200
+    runs = f"{lines.work_dir(spark, f'{tmp_path}/tables', 'clean_lines')}/run=*"
+    assert _most_rows_in_a_file(spark.read.parquet(runs)) <= 3
