@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.operators.dealing import tasks_for
+from fleetcast.operators.dealing import ROWS_PER_FILE, scans_shared, tasks_for
 from fleetcast.sources.store import path_exists, read_marker, write_marker
 
 #: Batches read one by one before they are merged into a base.
@@ -66,7 +66,7 @@ class Changelog:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch (idempotent per ``batch_id``)."""
         rows = self._combined(batch) if self.shrinks else batch.select(*self.key, *self.combine)
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.path}/batch={int(batch_id)}")
 
     def follow(self, rows: DataFrame, checkpoint: str, most_batches: int = MOST_BATCHES) -> DataFrame:
         """Take in everything that has newly arrived on the stream ``rows``; returns the current table."""
@@ -82,7 +82,9 @@ class Changelog:
         path = f"{self.path}-base/{uuid.uuid4().hex}"
         # Ranges of keys hold all rows of a key, so one shuffle serves both combining and order.
         stored = self._stored(last)
-        self._grouped(stored.repartitionByRange(tasks_for(stored), *self.key)).sortWithinPartitions(*self.key).write.parquet(path)
+        tasks = tasks_for(stored)
+        with scans_shared(self.spark, tasks):
+            self._grouped(stored.repartitionByRange(tasks, *self.key)).sortWithinPartitions(*self.key).write.parquet(path)
         write_marker(self.spark, f"{self.path}-base/_complete", batch=last, path=path)
 
     def _base(self) -> dict:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcast.operators import dealing
 from fleetcast.operators.samples import clean_lines
@@ -14,6 +15,7 @@ from fleetcast.plans.history import monthly_sensor_means
 from fleetcast.sources import files
 from fleetcast.sources.files import write_by_day
 from fleetcast.sources.tables import FLIGHT_SAMPLES_SCHEMA
+from fleetcast.streaming import changelog
 
 
 @pytest.fixture()
@@ -87,3 +89,12 @@ def test_cleaning_reads_few_lines_per_task_and_saves_small_files(spark, samples,
     assert cleaned.count() == 200
     runs = f"{lines.work_dir(spark, f'{tmp_path}/tables', 'clean_lines')}/run=*"
     assert _most_rows_in_a_file(spark.read.parquet(runs)) <= 3
+
+
+def test_arrived_lines_are_kept_in_small_files(spark, samples, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "ROWS_PER_FILE", 3)
+    combine = {"value": F.max_by("value", "received_at"), "received_at": F.max("received_at")}
+    schema = "file_name string, line_no int, value double, received_at timestamp_ntz"
+    log = changelog.Changelog(spark, f"{tmp_path}/log", ["file_name", "line_no"], combine, schema, shrinks=False)
+    log.write(samples, 0)
+    assert log.read().count() == 200 and _most_rows_in_a_file(spark.read.parquet(f"{tmp_path}/log")) <= 3
